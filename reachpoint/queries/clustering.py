@@ -10,7 +10,7 @@ from reachpoint.plans import clustering, studies, tuning
 from reachpoint.plans.incremental import DailyCoresets, LocationWeights, calendar_batches
 from reachpoint.plans.model import KCenterModel
 from reachpoint.plans.resumable import ResumableSearch
-from reachpoint.queries.inputs import SHARDS, K, Z, invoices, pickups, points, x_and_y
+from reachpoint.queries.inputs import SHARDS, K, Z, invoices, pickups, point_sets, points, x_and_y
 from reachpoint.scale.lineage import fresh_folder, materialize
 from reachpoint.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def coreset_error(spark: SparkSession, folder: str) -> DataFrame:
 
 def initial_radius(spark: SparkSession, folder: str) -> DataFrame:
     """The first radius guess for each point set."""
-    sets = _point_sets(spark, folder)
+    sets = point_sets(spark, folder)
     return radius_search.initial_radius(sets, k=5, z=10, by=["set_id"])
 
 
@@ -98,7 +98,7 @@ def kcenter_outliers_direct(spark: SparkSession, folder: str) -> DataFrame:
 
 def kcenter_outliers_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Up to three centers for each weighted point set."""
-    sets = valid_weights(_point_sets(spark, folder))
+    sets = valid_weights(point_sets(spark, folder))
     return kcenter.kcenter_outliers_by_group(sets, ["set_id"], k=3, z=2).drop("features")
 
 
@@ -205,7 +205,3 @@ def trimmed_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pickup_centers(located: DataFrame) -> DataFrame:
     return materialize(kcenter.kcenter_outliers(located, K, Z, SHARDS))
-
-
-def _point_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return points(spark, folder, "grouped_points").where(F.isnotnull("set_id"))

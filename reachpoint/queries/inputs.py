@@ -31,6 +31,11 @@ def pickups(spark: SparkSession, folder: str) -> DataFrame:
     return points(spark, folder, "pickup_points")
 
 
+def point_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable points that belong to a set."""
+    return points(spark, folder, "grouped_points").where(F.isnotnull("set_id"))
+
+
 def pickup_stream(spark: SparkSession, folder: str) -> DataFrame:
     return valid_points(stream_table(spark, folder, "pickup_points"), DIMENSIONS["pickup_points"])
 

@@ -7,7 +7,7 @@ from reachpoint.functions import vectors
 from reachpoint.operators import balls, components, density, neighbours, nets, proximity, similarity
 from reachpoint.operators.assignment import assign_nearest
 from reachpoint.operators.points import as_centers, valid_weights
-from reachpoint.queries.inputs import DIMENSIONS, pickups, points, x_and_y
+from reachpoint.queries.inputs import DIMENSIONS, pickups, point_sets, points, x_and_y
 
 
 def euclidean(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,7 @@ def euclidean(spark: SparkSession, folder: str) -> DataFrame:
 
 def pairwise_distances(spark: SparkSession, folder: str) -> DataFrame:
     """The distance of every pair of points within each point set."""
-    return proximity.pairwise_distances(points(spark, folder, "grouped_points"), by=["set_id"])
+    return proximity.pairwise_distances(point_sets(spark, folder), by=["set_id"])
 
 
 def radius_join(spark: SparkSession, folder: str) -> DataFrame:

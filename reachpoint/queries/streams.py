@@ -48,7 +48,7 @@ def stream_center_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The raw pickups that no current center covers within half a degree."""
     job = OutlierAlerts(spark, fresh_folder(spark, "alerts"), layout(spark, folder), radius=0.5)
-    return job.catch_up(stream_table(spark, folder, "pickup_text")).drop("features")
+    return job.catch_up(stream_table(spark, folder, "pickup_text"))
 
 
 def stream_kcenter_objective(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,4 +102,4 @@ class OutlierAlerts(CenterMonitor):
         self.rejected.append(rejected_lines(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("features")
