@@ -36,14 +36,19 @@ def strip_trailing_commas(text: ColumnOrName) -> Column:
     return F.rtrim(text, F.lit(","))
 
 
-def parse_vector(text: ColumnOrName) -> Column:
-    """Comma-separated finite decimal numbers as an `array<double>`.
+def parse_numbers(text: ColumnOrName) -> Column:
+    """Comma-separated decimal numbers as an `array<double>`; huge ones become infinite.
 
     Spaces may surround each number, and commas at the very end are ignored.
     """
-    numbers = F.split(_matching(strip_trailing_commas(text), VECTOR), ",")
-    vector = numbers.try_cast("array<double>")
-    return F.when(is_finite(F.array_min(vector)) & is_finite(F.array_max(vector)), vector)
+    text = _matching(text, f"{VECTOR},*+")
+    return F.split(strip_trailing_commas(text), ",").try_cast("array<double>")
+
+
+def parse_vector(text: ColumnOrName) -> Column:
+    """`parse_numbers`, if every number is finite as a double."""
+    numbers = parse_numbers(text)
+    return F.when(is_finite(F.array_min(numbers)) & is_finite(F.array_max(numbers)), numbers)
 
 
 def _matching(text: ColumnOrName, pattern: str) -> Column:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Longer vectors are handled as arrays: the JVM does not compile very long generated methods.
+_UNROLLED_AXES = 16
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -26,31 +29,43 @@ def coordinates(vector: ColumnOrName, dimension: int) -> list[Column]:
 
 def norm(parts: Iterable[Column]) -> Column:
     """The Euclidean length of a vector given coordinate by coordinate."""
-    return F.sqrt(reduce(operator.add, (part * part for part in parts)))
+    return F.sqrt(reduce(operator.add, (F.pow(part, 2.0) for part in parts)))
 
 
 def euclidean(a: ColumnOrName, b: ColumnOrName, dimension: int | None = None) -> Column:
     """The Euclidean distance between two vectors.
 
-    With `dimension` the sum is written out and stays in generated code. Without it, vectors of any
-    length are accepted, and the result is null if their lengths differ.
+    With a small `dimension` the sum is written out and stays in generated code. Otherwise vectors
+    of any length are accepted, and the result is null if their lengths differ.
     """
-    if dimension is not None:
+    if dimension is not None and dimension <= _UNROLLED_AXES:
         return norm(map(operator.sub, coordinates(a, dimension), coordinates(b, dimension)))
     squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def distances_to(vector: str, others: Sequence[Sequence[float]]) -> Column:
-    """An array with the distance from the column `vector` to each of a few known vectors."""
+def distances_to(axes: Sequence[str], others: Iterable[Sequence[float]]) -> Column:
+    """An array with the distance from the coordinate columns `axes` to a few known vectors."""
 
     def distance(other: Sequence[float]) -> str:
-        gaps = [f"(get(`{vector}`, {axis}) - {float(x)!r}D)" for axis, x in enumerate(other)]
+        gaps = [f"(`{axis}` - {float(x)!r}D)" for axis, x in zip(axes, other, strict=True)]
         return "sqrt({})".format(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
     return F.expr("array({})".format(", ".join(map(distance, others))))
 
 
+def location_keys(vector: ColumnOrName, dimension: int) -> dict[str, Column]:
+    """Named columns that are equal for equal vectors, and faster to group and join by than arrays."""
+    if dimension > _UNROLLED_AXES:
+        return {"_location": as_column(vector)}
+    return {f"_location{axis}": x for axis, x in enumerate(coordinates(vector, dimension))}
+
+
+def vector_from_keys(keys: Iterable[str]) -> Column:
+    """The vector that `location_keys` took apart."""
+    return F.col("_location") if "_location" in keys else F.array(*keys)
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN and both infinities; Spark orders NaN above every number."""
     return F.abs(number) < math.inf

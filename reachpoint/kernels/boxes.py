@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from reachpoint.kernels.geometry import box_gap, distance
+from reachpoint.kernels.geometry import box_gap
 
 # Query and box pairs that are examined at once; more are worked off in parts.
 _PAIRS_AT_ONCE = 2**15
@@ -67,31 +67,3 @@ class BoxTree:
                 at = queries.take(query, axis=0)
                 close = box_gap(low, high, at, at) <= reach[query]
                 pending.append((level + 1, query[close], node[close]))
-
-
-class NeighbourIndex:
-    """Finds the `k` nearest of some targets exactly; fewer if there are fewer targets."""
-
-    def __init__(self, targets: np.ndarray, k: int):
-        self.k = min(k, len(targets))
-        self._tree = BoxTree(targets, leaf_size=max(16, 4 * k))
-        self._leaves = targets[self._tree.rows]
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the target rows and their distances, nearest first; ties to earlier rows."""
-        at_home = self._distances(queries, self._tree.home(queries))
-        reach = np.nan_to_num(np.sort(at_home, axis=1)[:, self.k - 1], nan=np.inf, posinf=np.inf)
-        rows = np.empty((len(queries), self.k), int)
-        distances = np.empty((len(queries), self.k))
-        for query, leaf in self._tree.within(queries, reach):
-            found = self._distances(queries[query], leaf)
-            pair, slot = np.nonzero(found <= reach[query, None])
-            query, row, found = query[pair], self._tree.rows[leaf[pair], slot], found[pair, slot]
-            starts = np.flatnonzero(np.diff(query, prepend=-1))
-            best = np.lexsort((row, found, query))[starts[:, None] + np.arange(self.k)]
-            rows[query[starts]], distances[query[starts]] = row[best], found[best]
-        return rows, distances
-
-    def _distances(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        found = distance(queries[:, None], self._leaves.take(leaves, axis=0))
-        return np.where(self._tree.real.take(leaves, axis=0), found, np.nan)

@@ -5,13 +5,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reachpoint.kernels.boxes import BoxTree, NeighbourIndex
+from reachpoint.kernels.boxes import BoxTree
 from reachpoint.kernels.geometry import box_gap, box_span, distance, distance_matrix
+from reachpoint.kernels.nearest import NeighbourIndex, first_copies
 from reachpoint.kernels.traversal import Assignment
 
 # Up to this many points, one distance matrix is cheaper than boxes.
 _MATRIX_POINTS = 400
 _LEAF_SIZE = 64
+_MOST_LEAVES = 1024
 # The most picks that are spent on proving that small radii must fail.
 _PACKING_PICKS = 256
 
@@ -67,10 +69,10 @@ class CoverProblem:
         """The first cover that leaves at most `z`, the initial radius and the number of guesses."""
         initial = smallest_distance(self.points[: k + z + 1]) / 2
         if initial == 0:
-            first_copies = np.sort(np.unique(self.points, axis=0, return_index=True)[1])
-            if len(first_copies) == 1:
+            distinct = first_copies(self.points)
+            if len(distinct) == 1:
                 return self.cover(k, math.inf, alpha), 0.0, 1
-            initial = smallest_distance(self.points[first_copies[: k + z + 1]]) / 2
+            initial = smallest_distance(self.points[distinct[: k + z + 1]]) / 2
         hopeless = self._packing_radius(k, z) / covering_factor(alpha)
         radius, guesses = initial, 1
         while 0 < radius < math.inf:
@@ -113,7 +115,7 @@ class _BoxedBalls:
     """
 
     def __init__(self, points: np.ndarray):
-        self._tree = tree = BoxTree(points, _LEAF_SIZE)
+        self._tree = tree = BoxTree(points, max(_LEAF_SIZE, math.ceil(len(points) / _MOST_LEAVES)))
         self._leaves = points[tree.rows]
         self._first_rows = tree.rows.min(axis=1)
         corners = tree.low[:, None], tree.high[:, None], tree.low, tree.high

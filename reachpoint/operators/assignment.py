@@ -10,23 +10,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.functions.evaluation import evaluate_once
-from reachpoint.functions.vectors import distances_to, euclidean
+from reachpoint.functions.vectors import coordinates, distances_to
 from reachpoint.kernels.arrays import to_matrix
-from reachpoint.kernels.boxes import NeighbourIndex
-from reachpoint.kernels.traversal import Assignment
-from reachpoint.operators.neighbours import nearest_neighbours, search_column
-from reachpoint.operators.points import checked_pair
+from reachpoint.kernels.nearest import SCANNED_CENTERS, NearestCenter, nearest_of_own
+from reachpoint.operators.neighbours import nearest_neighbours
+from reachpoint.operators.points import checked_pair, checked_points
 from reachpoint.scale.bounded import Shared, collect_if_small
 from reachpoint.scale.groups import GROUP, pack_group
+from reachpoint.scale.limits import BROADCAST_VALUES
 
 # More center coordinates than this make generated code slower than Arrow batches.
 _INLINE_VALUES = 48
-# Up to this many centers, trying each one is faster than searching boxes.
-_SCAN_CENTERS = 512
 _ADDED = ("center_rank", "distance")
 
 
@@ -35,17 +34,14 @@ def assign_nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
     points, centers, dimension = checked_pair(points.drop(*_ADDED), centers)
     targets = centers.select(F.col("center_rank").alias("point_id"), "features")
     local = collect_if_small(targets, dimension)
-    if local is None or local.num_rows == 0:
-        found = nearest_neighbours(points, targets)
-        rank, distance = F.col("nearest_id"), F.col("distances")[0]
-    elif local.num_rows > _SCAN_CENTERS:
-        found = points.withColumn("_found", search_column(points, local, 1, dimension))
-        rank, distance = F.col("_found.nearest_id"), F.col("_found.distances")[0]
-    else:
+    if local is not None and 0 < local.num_rows <= SCANNED_CENTERS:
         local = local.sort_by("point_id")
         found = assign_to_vectors(points, to_matrix(local["features"], dimension))
         ranks = F.lit(local["point_id"].to_numpy())
         rank, distance = ranks[F.col("center_rank")], F.col("distance")
+    else:
+        found = nearest_neighbours(points, targets)
+        rank, distance = F.col("nearest_id"), F.col("distances")[0]
     rank = rank.cast(centers.schema["center_rank"].dataType)
     return found.select(*points.columns, rank.alias("center_rank"), distance.alias("distance"))
 
@@ -53,19 +49,25 @@ def assign_nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
 def assign_to_vectors(points: DataFrame, centers: np.ndarray) -> DataFrame:
     """`assign_nearest` for checked points and a matrix of centers, ranked by their row."""
     if centers.size > _INLINE_VALUES:
-        nearest = evaluate_once(_nearest_per_layout(points, [centers])[0])
-        return points.withColumn("_found", nearest).select(*points.columns, "_found.*")
-    found = points.withColumn("_distances", evaluate_once(distances_to("features", centers)))
+        return points.select("*", F.inline(_nearest_per_layout(points, [centers]))).drop("_layout")
+    # Coordinates that cannot be null spare the generated code a check per center and axis.
+    position = coordinates("features", centers.shape[1])
+    axes = {f"_axis{axis}": F.coalesce(x, F.lit(0.0)) for axis, x in enumerate(position)}
+    distances = evaluate_once(distances_to(list(axes), centers))
+    found = points.withColumns(axes).withColumn("_distances", distances)
     distance = F.array_min("_distances")
     rank = (F.array_position("_distances", distance) - 1).cast("int")
     return found.select(*points.columns, rank.alias("center_rank"), distance.alias("distance"))
 
 
-def assign_to_layouts(points: DataFrame, centers: DataFrame, by: str) -> DataFrame:
+def assign_to_layouts(
+    points: DataFrame, centers: DataFrame, by: str, farthest: int | None = None
+) -> DataFrame:
     """`assign_nearest` under each of a few alternative layouts, told apart by the column `by`.
 
     Every point gets one row per layout. Layouts that fit the broadcast limit together share one
-    scan of the points; otherwise each is searched by itself.
+    scan of the points; otherwise each is searched by itself. A caller that goes on to rank each
+    layout's `farthest` points can say so, and is spared most rows that cannot be among them.
     """
     points, centers, dimension = checked_pair(points.drop(*_ADDED), centers)
     centers = centers.select(by, "center_rank", "features").where(F.col(by).isNotNull())
@@ -74,18 +76,16 @@ def assign_to_layouts(points: DataFrame, centers: DataFrame, by: str) -> DataFra
     if local is None:
         return _assign_layout_by_layout(points, centers, by)
     local = local.sort_by([(by, "ascending"), ("center_rank", "ascending")])
-    layouts = local.group_by(by, use_threads=False).aggregate([([], "count_all")]).sort_by(by)
-    starts = np.concatenate([[0], np.cumsum(layouts["count_all"].to_numpy())])
+    layouts = local.group_by(by).aggregate([([], "count_all")]).sort_by(by)
+    starts = np.cumsum([0, *layouts["count_all"].to_pylist()], dtype=np.int32)
     vectors = np.split(to_matrix(local["features"], dimension), starts[1:])[:-1]
-    found = points.select(
-        "*", F.posexplode(_nearest_per_layout(points, vectors)).alias("_layout", "_found")
-    )
-    row = F.lit(starts.astype(np.int32))[F.col("_layout")] + F.col("_found.center_rank")
+    found = points.select("*", F.inline(_nearest_per_layout(points, vectors, farthest)))
+    row = F.lit(starts)[F.col("_layout")] + F.col("center_rank")
     return found.select(
         *points.columns,
         F.lit(layouts[by].to_pylist())[F.col("_layout")].cast(name_type).alias(by),
         F.lit(local["center_rank"].to_numpy())[row].cast(rank_type).alias("center_rank"),
-        F.col("_found.distance").alias("distance"),
+        "distance",
     )
 
 
@@ -96,20 +96,27 @@ def assign_within_groups(points: DataFrame, centers: DataFrame, by: Sequence[str
     group. Points of groups without centers are left out.
     """
     points, centers, dimension = checked_pair(points.drop(*_ADDED), centers)
+    in_order = F.sort_array(F.collect_list(F.struct("center_rank", "features")))
     packed = centers.groupBy(pack_group(by)).agg(
-        F.collect_list(F.struct("center_rank", "features")).alias("_centers")
+        in_order["center_rank"].alias("_ranks"), F.flatten(in_order["features"]).alias("_centers")
     )
+    if centers.count() <= BROADCAST_VALUES.rows(centers, dimension):
+        packed = F.broadcast(packed)
 
-    def scored(center: Column) -> Column:
-        distance = euclidean("features", center["features"], dimension)
-        return F.struct(distance.alias("distance"), center["center_rank"].alias("center_rank"))
+    @F.arrow_udf("slot int, distance double")
+    def nearest(features: pa.Array, own_centers: pa.Array) -> pa.Array:
+        counts = pc.list_value_length(own_centers).to_numpy() // dimension
+        queries, candidates = (to_matrix(each, dimension) for each in (features, own_centers))
+        slots, distances = nearest_of_own(queries, candidates, counts)
+        return pa.record_batch({"slot": slots, "distance": distances}).to_struct_array()
 
-    return (
+    found = (
         points.select("*", pack_group(by))
         .join(packed, GROUP)
-        .withColumn("_found", F.array_min(F.transform("_centers", scored)))
-        .select(*points.columns, "_found.center_rank", "_found.distance")
+        .withColumn("_found", evaluate_once(nearest("features", "_centers")))
     )
+    rank = F.col("_ranks")[F.col("_found.slot")].alias("center_rank")
+    return found.select(*points.columns, rank, "_found.distance")
 
 
 def _assign_layout_by_layout(points: DataFrame, centers: DataFrame, by: str) -> DataFrame:
@@ -126,25 +133,29 @@ def _assign_layout_by_layout(points: DataFrame, centers: DataFrame, by: str) ->
     return reduce(DataFrame.union, parts)
 
 
-def _nearest_per_layout(points: DataFrame, layouts: list[np.ndarray]) -> Column:
-    """An array with the nearest row (`center_rank`) and `distance` in each matrix of centers."""
-    indexed = [each if len(each) <= _SCAN_CENTERS else NeighbourIndex(each, 1) for each in layouts]
-    shared = Shared(points.sparkSession, indexed)
-    dimension = points.schema["features"].metadata["dimension"]
+def _nearest_per_layout(
+    points: DataFrame, layouts: list[np.ndarray], farthest: int | None = None
+) -> Column:
+    """An array with the nearest row (`center_rank`) and its `distance` in each `_layout`."""
+    shared = Shared(points.sparkSession, [NearestCenter(centers) for centers in layouts])
+    dimension = checked_points(points)[1]
 
-    @F.arrow_udf("array<struct<center_rank int, distance double>>")
+    @F.arrow_udf("array<struct<_layout int, center_rank int, distance double>>")
     def nearest(features: pa.Array) -> pa.Array:
         queries = to_matrix(features, dimension)
-        rows = np.empty((len(queries), len(shared.value)), np.int32)
-        distances = np.empty(rows.shape)
-        for i, centers in enumerate(shared.value):
-            if isinstance(centers, np.ndarray):
-                found = Assignment(queries).add(*centers)
-                rows[:, i], distances[:, i] = found.owner, found.distance
-            else:
-                rows[:, i : i + 1], distances[:, i : i + 1] = centers.search(queries)
-        entries = pa.record_batch({"center_rank": rows.ravel(), "distance": distances.ravel()})
-        offsets = np.arange(len(queries) + 1, dtype=np.int32) * rows.shape[1]
-        return pa.ListArray.from_arrays(offsets, entries.to_struct_array())
+        rows = np.empty((len(shared.value), len(queries)), np.int32)
+        distances, cutoffs = np.empty(rows.shape), 0.0
+        for layout, centers in enumerate(shared.value):
+            rows[layout], distances[layout] = centers.search(queries)
+        if farthest is not None and farthest < len(queries):
+            cutoffs = np.partition(distances, -farthest)[:, -farthest]
+        kept = distances.T >= cutoffs
+        entries = {
+            "_layout": kept.nonzero()[1].astype(np.int32),
+            "center_rank": rows.T[kept],
+            "distance": distances.T[kept],
+        }
+        offsets = np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
 
     return nearest("features")

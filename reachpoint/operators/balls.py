@@ -8,7 +8,7 @@ point. When only the heaviest ball is wanted, boxes of candidates whose upper bo
 best lower bound drop out at every level.
 """
 
-import itertools
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,175 +16,249 @@ from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_non_negative
 from reachpoint.functions.grid import (
+    JOIN_AXES,
     box_gap,
     box_span,
     cell_indices,
     join_cell,
     with_cells_in_reach,
 )
-from reachpoint.functions.vectors import coordinates, euclidean
-from reachpoint.operators.points import checked_pair, checked_weight, with_dimension
-from reachpoint.scale.groups import GROUP, pack_group, shuffle_partitions, spread
+from reachpoint.functions.vectors import ColumnOrName, as_column, coordinates, euclidean
+from reachpoint.operators.points import (
+    checked_pair,
+    checked_weight,
+    distinct_locations,
+    join_on_location,
+)
+from reachpoint.scale.groups import shuffle_partitions, spread
 from reachpoint.scale.limits import JOIN_KEY_ROWS
 from reachpoint.scale.lineage import materialize
-
-# Each level divides the side of a cell by this number.
-_REFINEMENT = 4
-# Finer cells than these would exceed the precision of a double.
-_LAST_LEVEL = 24
+from reachpoint.scale.ranking import top_rows
+
+# Each level divides a cell into about this many.
+_CHILDREN = 64
+# Whatever is still in doubt after this level is compared point by point.
+_LAST_LEVEL = 10
+# Taking a row through one more level costs about as much as this many distance checks.
+_CHECKS_PER_ROW = 256
 _TOTALS = ("n_points", "ball_weight")
-_CELL = [GROUP, "parent", "key"]
+_WINNER = ("point_id", "features", "ball_weight")
+_CELL = ["trial", "parent", "key"]
+_LINKED = ["trial", "other_parent"]
 
 
 def ball_weights(candidates: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """Each candidate with `n_points` and `ball_weight` of the points strictly within `radius`."""
-    candidates, sites, points, dimension = _prepare(candidates, points, radius)
-    weighed = _weigh(sites, points, dimension, heaviest_only=False)
-    weighed = candidates.join(weighed.select("features", *_TOTALS), "features")
-    return weighed.select("point_id", "features", *_TOTALS)
+    return _weigh_at(candidates, points, radius, heaviest_only=False)
 
 
 def heaviest_ball(candidates: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """The one candidate with the largest `ball_weight`; ties go to the smaller `point_id`."""
-    _, sites, points, dimension = _prepare(candidates, points, radius)
-    winner = heaviest_ball_per_group(sites, points, dimension)
-    return with_dimension(winner.drop(GROUP), dimension)
+    weighed = _weigh_at(candidates, points, radius, heaviest_only=True)
+    return weighed.drop("n_points").orderBy(F.desc("ball_weight"), "point_id").limit(1)
 
 
-def heaviest_ball_per_group(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
-    """The winning `point_id, features, ball_weight` of each `group`.
+def heaviest_ball_per_area(
+    candidates: DataFrame, points: DataFrame, dimension: int, n_areas: int
+) -> DataFrame:
+    """For each of many independent trials, the winners of its `n_areas` best areas, by `place`.
 
-    Both tables hold distinct checked vectors with `group`, the group's `radius` and `point_id`;
-    the points also have a `weight` and their number of `copies`.
+    Both tables hold distinct checked vectors with a bigint `trial`, the trial's positive `radius`
+    and a `point_id`. Points also have a `weight` and their number of `copies`. Candidates also have
+    their `area` and the trial's `floor`, below which a `ball_weight` is of no interest.
     """
-    weighed = _weigh(candidates, points, dimension, heaviest_only=True)
-    winner = F.max_by(F.struct("point_id", "features", "ball_weight"), _merit("point_id"))
-    return weighed.groupBy(GROUP).agg(winner.alias("winner")).select(GROUP, "winner.*")
+    if _is_sparse(candidates, points, dimension):
+        weighed = _weigh_directly(candidates, points, dimension)
+    else:
+        weighed = _weigh_by_boxes(candidates, points, dimension, n_areas)
+    winners = (
+        weighed.join(candidates, ["trial", "point_id"])
+        .where("ball_weight >= floor")
+        .groupBy("trial", "area")
+        .agg(F.max(F.struct(_merit("ball_weight", "point_id"), *_WINNER)).alias("best"))
+        .select("trial", *(f"best.{name}" for name in _WINNER))
+    )
+    return top_rows(winners, [F.desc("ball_weight"), "point_id"], n_areas, "place", by=["trial"])
 
 
-def _prepare(candidates: DataFrame, points: DataFrame, radius: float):
-    """Checked candidates, both sides with their copies merged, and the dimension."""
+def _weigh_at(
+    candidates: DataFrame, points: DataFrame, radius: float, heaviest_only: bool
+) -> DataFrame:
     require_non_negative(radius=radius)
     candidates, points, dimension = checked_pair(candidates, points)
-    first = F.min("point_id").alias("point_id")
-    sites = candidates.groupBy("features").agg(first)
-    points = points.where(F.lit(radius > 0)).groupBy("features").agg(
-        first, F.sum(checked_weight(points)).alias("weight"), F.count("*").alias("copies")
+    candidates = candidates.select("point_id", "features")
+    if radius == 0:
+        return _with_empty_balls(candidates)
+    trial = {"trial": F.lit(0), "radius": F.lit(float(radius))}
+    points = points.select("point_id", "features", checked_weight(points), F.lit(1).alias("copies"))
+    sides = [side.withColumns(trial) for side in (candidates, points)]
+    if _is_sparse(*sides, dimension):
+        return candidates.join(_weigh_directly(*sides, dimension).drop("trial"), "point_id")
+    sites = distinct_locations(candidates).drop("weight")
+    sites = materialize(sites.withColumns({**trial, "area": F.lit(0), "floor": F.lit(0)}))
+    points = materialize(distinct_locations(points, copies=F.count("*")).withColumns(trial))
+    weighed = _weigh_by_boxes(sites, points, dimension, n_areas=1 if heaviest_only else None)
+    weighed = weighed.join(sites, "point_id")
+    return join_on_location(candidates, weighed.select("features", *_TOTALS), dimension)
+
+
+def _is_sparse(candidates: DataFrame, points: DataFrame, dimension: int) -> bool:
+    """Whether cells of one radius are so empty that comparing their points is the cheapest way."""
+    sides = [
+        _in_coarse_cells(side, dimension).select("trial", "parent", F.lit(flag).alias("is_point"))
+        for side, flag in ((candidates, False), (points, True))
+    ]
+    cells = (
+        reduce(DataFrame.union, sides)
+        .groupBy("trial", "parent")
+        .agg(F.count("*").alias("size"), F.count_if("is_point").cast("double").alias("n_points"))
     )
-    shared = {GROUP: pack_group(()), "radius": F.lit(float(radius) or 1.0)}
-    sites, points = (materialize(side.withColumns(shared)) for side in (sites, points))
-    return candidates, sites, points, dimension
+    pairs = (F.col("size") - F.col("n_points")) * F.col("n_points")
+    n_rows, crowd, work = cells.agg(F.sum("size"), F.max("size"), F.sum(pairs)).first()
+    if n_rows is None:
+        return True
+    neighbours = 3 ** min(dimension, JOIN_AXES)
+    return crowd <= JOIN_KEY_ROWS.rows(points) and _affordable(points, neighbours * work, n_rows)
 
 
-def _weigh(candidates: DataFrame, points: DataFrame, dimension: int, heaviest_only: bool):
-    coarse_cell = join_cell(coordinates("features", dimension), F.col("radius"))
-    candidates, points = (side.withColumn("parent", coarse_cell) for side in (candidates, points))
-    crowd = points.groupBy(GROUP, "parent").count().agg(F.max("count")).first()[0]
-    if crowd is None or crowd <= JOIN_KEY_ROWS.rows(points):
-        return _weigh_directly(candidates, points, dimension)
-    return _weigh_by_boxes(candidates, points, dimension, heaviest_only)
+def _affordable(table: DataFrame, checks: float, n_rows: int) -> bool:
+    """Whether the checks cost no more than another level, or than one short task per partition."""
+    one_task_each = shuffle_partitions(table) * JOIN_KEY_ROWS.rows(table) ** 2
+    return checks <= max(n_rows * _CHECKS_PER_ROW, one_task_each)
 
 
 def _weigh_directly(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
     position, radius = coordinates("features", dimension), F.col("radius")
-    probes = with_cells_in_reach(candidates, "parent", position, position, radius, radius)
-    others = points.select(GROUP, "parent", F.col("features").alias("other"), "weight", "copies")
-    inside = euclidean("features", "other", dimension) < radius
-    return (
-        spread(probes, [GROUP, "parent"])
-        .join(others, [GROUP, "parent"], "left")
-        .groupBy(GROUP, "point_id", "features")
-        .agg(_sum_if(inside, "copies").alias("n_points"), _sum_if(inside).alias("ball_weight"))
-    )
+    probes = with_cells_in_reach(candidates, "other_parent", position, position, radius, radius)
+    points = _in_coarse_cells(points, dimension)
+    return _add_points(_with_empty_balls(candidates), probes, points, dimension)
 
 
 def _weigh_by_boxes(
-    candidates: DataFrame, points: DataFrame, dimension: int, heaviest_only: bool
+    candidates: DataFrame, points: DataFrame, dimension: int, n_areas: int | None
 ) -> DataFrame:
-    candidates = candidates.withColumns({name: F.lit(0).cast("bigint") for name in _TOTALS})
-    position = coordinates("features", dimension)
-    links, point_by_point, settled = None, False, []
-    for level in itertools.count(1):
-        indices = cell_indices(position, F.col("radius") / _REFINEMENT**level)
-        key = F.col("point_id") if point_by_point else F.xxhash64(*indices)
+    """Exact totals for all candidates, or with `n_areas` for at least those that can win."""
+    candidates = _with_empty_balls(candidates.withColumn("parent", F.col("area")))
+    split = max(2, round(_CHILDREN ** (1 / dimension)))
+    points = _in_coarse_cells(points, dimension)
+    links, settled = None, []
+    for level in range(1, _LAST_LEVEL + 1):
+        side = F.col("radius") / split**level
+        key = F.xxhash64(*cell_indices(coordinates("features", dimension), side))
         candidates, points = candidates.withColumn("key", key), points.withColumn("key", key)
-        point_boxes = materialize(_boxes(points, dimension, F.sum, "weight", "copies"))
-        boxes = _boxes(candidates, dimension, F.first, "radius", *_TOTALS)
-        boxes = materialize(_add_bounds(_box_pairs(boxes, point_boxes, links, dimension)))
-        if heaviest_only:
-            boxes = _contenders(boxes)
-        candidates = materialize(_descend(candidates.drop(*_TOTALS), boxes, "is_open", *_TOTALS))
-        settled.append(candidates.where(~F.col("is_open")))
-        if point_by_point:
-            break
+        point_boxes = _boxes(points, dimension, F.sum, "weight", "copies")
+        boxes = _boxes(candidates, dimension, F.first, "radius", "area", "floor", *_TOTALS)
+        boxes = materialize(_add_boxes(boxes, _box_pairs(boxes, point_boxes, links, dimension)))
+        if n_areas is not None:
+            boxes = _contenders(boxes, n_areas)
         links = materialize(_rim(_box_pairs(boxes.where("is_open"), point_boxes, links, dimension)))
-        n_links, work = links.agg(F.count("*"), F.sum("comparisons")).first()
-        if n_links == 0:
-            break
-        point_by_point = level >= _LAST_LEVEL or work <= _affordable_work(links, n_links)
-        linked = links.select(GROUP, F.col("other_parent").alias("cell"))
-        points = _descend(points, point_boxes.join(linked, [GROUP, "cell"], "left_semi"))
-        points = points if point_by_point else materialize(points)
+        candidates = materialize(_descend(candidates.drop(*_TOTALS), boxes, "is_open", *_TOTALS))
+        settled.append(candidates.where("NOT is_open").select("trial", "point_id", *_TOTALS))
         candidates = candidates.where("is_open").drop("is_open")
-    return reduce(DataFrame.unionByName, settled).select(GROUP, "point_id", "features", *_TOTALS)
+        linked = links.select("trial", F.col("other_parent").alias("cell"))
+        points = _descend(points, point_boxes.join(linked, ["trial", "cell"], "left_semi"))
+        n_links, checks = links.agg(F.count("*"), F.sum("checks")).first()
+        if _affordable(links, checks or 0, n_links):
+            break
+        points = materialize(points)
+    probes = candidates.join(links, ["trial", "parent"])
+    return reduce(DataFrame.union, settled, _add_points(candidates, probes, points, dimension))
+
+
+def _in_coarse_cells(rows: DataFrame, dimension: int) -> DataFrame:
+    return rows.withColumn("parent", join_cell(coordinates("features", dimension), F.col("radius")))
+
 
+def _with_empty_balls(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("bigint")))
 
-def _boxes(rows: DataFrame, dimension: int, aggregate, *carried: str) -> DataFrame:
+
+def _add_points(
+    candidates: DataFrame, probes: DataFrame, points: DataFrame, dimension: int
+) -> DataFrame:
+    """The candidates' totals so far, plus the points within reach in the cells that they probe."""
+    others = points.select(
+        "trial", F.col("parent").alias("other_parent"), F.col("features").alias("other"), "copies", "weight"
+    )
+    found = (
+        _join_linked(probes, others)
+        .where(euclidean("features", "other", dimension) < F.col("radius"))
+        .select("trial", "point_id", "copies", "weight")
+    )
+    return (
+        candidates.select("trial", "point_id", *_TOTALS)
+        .union(found.groupBy("trial", "point_id").sum("copies", "weight"))
+        .groupBy("trial", "point_id")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    )
+
+
+def _boxes(rows: DataFrame, dimension: int, aggregate: Callable, *carried: str) -> DataFrame:
     """The bounding box and `size` of each cell, which is named after its smallest id."""
     position = coordinates("features", dimension)
-    return rows.groupBy(*_CELL).agg(
+    boxes = rows.groupBy(*_CELL).agg(
         F.min("point_id").alias("cell"),
         F.array(*map(F.min, position)).alias("low"),
         F.array(*map(F.max, position)).alias("high"),
         F.count("*").alias("size"),
         *(aggregate(name).alias(name) for name in carried),
     )
+    return materialize(boxes)
 
 
 def _box_pairs(
     boxes: DataFrame, point_boxes: DataFrame, links: DataFrame | None, dimension: int
 ) -> DataFrame:
-    """Each box of candidates with the `other` boxes, of points, whose parents are linked to it."""
+    """Each box of candidates with the `other` boxes, of points, that are `inside` or on its rim."""
     radius = F.col("radius")
     corners = [coordinates(name, dimension) for name in ("low", "high", "other.low", "other.high")]
     if links is None:
         probes = with_cells_in_reach(boxes, "other_parent", *corners[:2], radius, radius)
     else:
-        probes = boxes.join(links.drop("comparisons"), [GROUP, "parent"])
+        probes = boxes.join(links, ["trial", "parent"])
     other = F.struct("cell", "low", "high", "size", "weight", "copies").alias("other")
-    others = point_boxes.select(GROUP, F.col("parent").alias("other_parent"), other)
-    inside = box_span(*corners) < radius
-    return (
-        spread(probes, [GROUP, "other_parent"])
-        .join(others, [GROUP, "other_parent"], "left")
-        .withColumns({"inside": inside, "on_rim": (box_gap(*corners) < radius) & ~inside})
-    )
+    others = point_boxes.select("trial", F.col("parent").alias("other_parent"), other)
+    touching = _join_linked(probes, others).where(box_gap(*corners) < radius)
+    return touching.withColumn("inside", box_span(*corners) < radius)
 
 
-def _add_bounds(pairs: DataFrame) -> DataFrame:
-    """Each box of candidates with its certain totals so far and the `rim_weight` still in doubt."""
-    inside, on_rim = F.col("inside"), F.col("on_rim")
-    return pairs.groupBy(*_CELL, "cell", "low", "high", "size", "radius").agg(
-        (F.first("n_points") + _sum_if(inside, "other.copies")).alias("n_points"),
-        (F.first("ball_weight") + _sum_if(inside, "other.weight")).alias("ball_weight"),
-        _sum_if(on_rim, "other.weight").alias("rim_weight"),
-        (F.count_if(on_rim) > 0).alias("is_open"),
-    )
+def _join_linked(probes: DataFrame, others: DataFrame) -> DataFrame:
+    return spread(probes, _LINKED).join(spread(others, _LINKED).hint("merge"), _LINKED)
 
 
-def _contenders(boxes: DataFrame) -> DataFrame:
-    leaders = boxes.groupBy(GROUP).agg(F.max(_merit("cell")).alias("to_beat"))
-    at_best = _merit("cell", F.col("ball_weight") + F.col("rim_weight"))
-    return boxes.join(leaders, GROUP).where(at_best >= F.col("to_beat")).drop("to_beat")
+def _add_boxes(boxes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add what is inside to the totals, and give each box the `rim_weight` still in doubt."""
+    inside = F.col("inside")
+    sums = pairs.groupBy("trial", "cell").agg(
+        F.sum(F.when(inside, F.col("other.copies"))).alias("more_n_points"),
+        F.sum(F.when(inside, F.col("other.weight"))).alias("more_ball_weight"),
+        F.sum(F.when(~inside, F.col("other.weight"))).alias("rim_weight"),
+    )
+    totals = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in _TOTALS}
+    rim = {"is_open": F.isnotnull("rim_weight"), "rim_weight": F.zeroifnull("rim_weight")}
+    return boxes.join(sums, ["trial", "cell"], "left").withColumns(totals | rim)
+
+
+def _contenders(boxes: DataFrame, n_areas: int) -> DataFrame:
+    """The boxes that can still win their area and bring it among the best ones of the trial."""
+    leaders = boxes.groupBy("trial", "area").agg(F.max(_merit("ball_weight", "cell")).alias("lead"))
+    last_place = top_rows(leaders, [F.desc("lead")], n_areas, "place", by=["trial"])
+    cuts = last_place.where(F.col("place") == n_areas).select("trial", F.col("lead").alias("cut"))
+    at_best = _merit(F.col("ball_weight") + F.col("rim_weight"), "cell")
+    return materialize(
+        boxes.join(leaders.join(cuts, "trial", "left"), ["trial", "area"])
+        .where((at_best >= F.greatest("lead", "cut")) & (at_best["ball_weight"] >= F.col("floor")))
+        .select(*boxes.columns)
+    )
 
 
 def _rim(pairs: DataFrame) -> DataFrame:
-    """The pairs of cells to look into at the next level, with their cost if taken point by point."""
-    return pairs.where("on_rim").select(
-        GROUP,
+    """The pairs of cells to look into next, and the `checks` it takes to do so point by point."""
+    return pairs.where("NOT inside").select(
+        "trial",
         F.col("cell").alias("parent"),
         F.col("other.cell").alias("other_parent"),
-        (F.col("size").cast("double") * F.col("other.size")).alias("comparisons"),
+        (F.col("size").cast("double") * F.col("other.size")).alias("checks"),
     )
 
 
@@ -194,17 +268,7 @@ def _descend(rows: DataFrame, boxes: DataFrame, *carried: str) -> DataFrame:
     return joined.drop("parent", "key").withColumnRenamed("cell", "parent")
 
 
-def _affordable_work(links: DataFrame, n_links: int) -> int:
-    """Comparisons that cost no more than another level, or than one short task per partition."""
-    one_task_each = shuffle_partitions(links) * JOIN_KEY_ROWS.rows(links) ** 2 // 8
-    return max(n_links * _REFINEMENT**4, one_task_each)
-
-
-def _merit(id_column: str, weight: Column | None = None) -> Column:
+def _merit(weight: ColumnOrName, id_column: str) -> Column:
     """Orders balls so that the heavier one, and then the smaller id, is the greater."""
-    weight = F.col("ball_weight") if weight is None else weight
-    return F.struct(weight.alias("weight"), F.bitwise_not(id_column).alias("precedence"))
-
-
-def _sum_if(condition: Column, name: str = "weight") -> Column:
-    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+    precedence = F.bitwise_not(id_column).alias("precedence")
+    return F.struct(as_column(weight).alias("ball_weight"), precedence)

@@ -4,14 +4,13 @@ Up to k times, while any weight is uncovered: pick the point, covered or not, wi
 uncovered weight within (1 + 2 alpha) r, ties to the earliest, and cover everything within
 (3 + 4 alpha) r of it. A positive alpha allows for points that stand for others nearby.
 
-Groups that fit a task are solved there, side by side. All larger groups advance together, one pick
-per pass of the distributed search in `balls`. Both ways give the same picks.
+Groups that fit a task are solved there, side by side. Larger ones go to `large_cover`, which
+finds the same picks with joins and aggregations.
 """
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_integer, require_non_negative
-from reachpoint.functions.vectors import euclidean
 from reachpoint.kernels.arrays import to_matrix, to_vectors
-from reachpoint.kernels.cover import CoverProblem, Pick, covering_factor, selection_factor
-from reachpoint.operators.balls import heaviest_ball_per_group
-from reachpoint.operators.points import checked_points, checked_weight, with_dimension
+from reachpoint.kernels.cover import CoverProblem, Pick
+from reachpoint.operators.large_cover import cover_across_tasks
+from reachpoint.operators.points import (
+    checked_points,
+    checked_weight,
+    distinct_locations,
+    with_dimension,
+)
 from reachpoint.scale.groups import GROUP, map_groups, pack_group, split_by_size, unpack_group
 from reachpoint.scale.limits import COVER_POINTS
 from reachpoint.scale.lineage import materialize
@@ -62,11 +65,8 @@ class PointSets:
         limit = COVER_POINTS.rows(points)
         small, large = split_by_size(rows, limit)
         if large is not None:
-            merged = large.groupBy(GROUP, *settings, "features").agg(
-                F.min("priority").alias("priority"),
-                F.min_by("point_id", "priority").alias("point_id"),
-                F.sum("weight").alias("weight"),
-            )
+            earliest = {"priority": F.min("priority"), "point_id": F.min_by("point_id", "priority")}
+            merged = distinct_locations(large, [GROUP, *settings], **earliest)
             shrunk, large = split_by_size(materialize(merged), limit)
             small = small.unionByName(shrunk)
         return cls(small, None if large is None else large.drop("group_size"), by, dimension)
@@ -81,11 +81,17 @@ class PointSets:
         """The picks of `greedy_cover`; the sets can be covered again for another radius."""
         function = partial(_cover_group, k=k, radius=radius, alpha=alpha, dimension=self.dimension)
         columns = ", ".join([CENTER_COLUMNS, *(f"{name} bigint" for name in _WEIGHTS)])
-        small = map_groups(self.small, [GROUP], function, columns)
-        if self.large is None:
-            return self.result(small, None)
-        trials = self.large.withColumns({"k": F.lit(k), "radius": F.lit(float(radius))})
-        return self.result(small, cover_across_tasks(trials, alpha, self.dimension))
+        small, large = self.small, None
+        if self.large is not None and radius > 0:
+            trials = self.large.withColumns({"k": F.lit(k), "radius": F.lit(float(radius))})
+            large = cover_across_tasks(trials, alpha, self.dimension)
+        elif self.large is not None:
+            # Every ball of radius 0 is empty, so only the earliest point and the total matter.
+            names = ("priority", "point_id", "features")
+            earliest = (F.min_by(name, "priority").alias(name) for name in names)
+            stand_ins = self.large.groupBy(GROUP).agg(F.sum("weight").alias("weight"), *earliest)
+            small = small.unionByName(stand_ins)
+        return self.result(map_groups(small, [GROUP], function, columns), large)
 
 
 def greedy_cover(
@@ -101,28 +107,6 @@ def greedy_cover(
     return PointSets.of(points, by).cover(k, radius, alpha)
 
 
-def cover_across_tasks(trials: DataFrame, alpha: float, dimension: int) -> DataFrame:
-    """The picks for large point sets whose rows also carry the `k` and `radius` of their group."""
-    trials = candidates = materialize(trials)
-    uncovered, picks = trials.where(F.col("weight") > 0), []
-    covered = euclidean("features", "center", dimension) < covering_factor(alpha) * F.col("radius")
-    for rank in itertools.count():
-        marked = uncovered.join(_winners(candidates, uncovered, alpha, dimension), GROUP)
-        pick = marked.groupBy(GROUP, "k", "winner", "ball_weight").agg(
-            F.sum(F.when(covered, F.col("weight")).otherwise(0)).alias("covered_weight"),
-            F.sum(F.when(covered, 0).otherwise(F.col("weight"))).alias("uncovered_weight"),
-        )
-        picks.append(materialize(pick.withColumn("center_rank", F.lit(rank))))
-        unfinished = picks[-1].where((F.col("uncovered_weight") > 0) & (F.col("k") > rank + 1))
-        if unfinished.isEmpty():
-            break
-        candidates = trials.join(unfinished, GROUP, "left_semi")
-        left = marked.where(~covered & (F.col("k") > rank + 1))
-        uncovered = materialize(left.select(*trials.columns))
-    chosen = reduce(DataFrame.union, picks).withColumnRenamed("winner", "priority")
-    return trials.join(chosen.drop("k"), [GROUP, "priority"])
-
-
 def load_problem(table: pa.Table, dimension: int) -> tuple[CoverProblem, np.ndarray]:
     """One small point set in order of priority, and the ids of its rows."""
     order = table["priority"].to_numpy().argsort()
@@ -142,13 +126,3 @@ def _cover_group(table: pa.Table, k: int, radius: float, alpha: float, dimension
     picks = problem.cover(k, radius, alpha)
     weights = {name: [getattr(pick, name) for pick in picks] for name in _WEIGHTS}
     return center_columns(problem, ids, picks) | weights
-
-
-def _winners(candidates: DataFrame, uncovered: DataFrame, alpha: float, dimension: int) -> DataFrame:
-    """Each group's next pick: its priority as `winner`, its vector as `center`, its ball weight."""
-    # A ball of radius 0 is empty; any grid will do to find that out.
-    reach = F.when(F.col("radius") > 0, selection_factor(alpha) * F.col("radius")).otherwise(1.0)
-    columns = [GROUP, reach.alias("radius"), F.col("priority").alias("point_id"), "features"]
-    points = uncovered.where("radius > 0").select(*columns, "weight", F.lit(1).alias("copies"))
-    winners = heaviest_ball_per_group(candidates.select(*columns), points, dimension)
-    return materialize(winners.withColumnsRenamed({"point_id": "winner", "features": "center"}))

@@ -29,7 +29,7 @@ def layout_weights(points: DataFrame, layouts: DataFrame, by: str) -> DataFrame:
 def layout_objectives(points: DataFrame, layouts: DataFrame, z: int, by: str) -> DataFrame:
     """Each layout's `n_centers`, its `objective` with `z` outliers and its `max_distance`."""
     sizes = layouts.groupBy(by).agg(F.count("*").cast("int").alias("n_centers"))
-    scores = objectives(assign_to_layouts(points, layouts, by), z, [by])
+    scores = objectives(assign_to_layouts(points, layouts, by, farthest=z + 1), z, [by])
     return side_by_side([by], sizes, scores).fillna({"objective": 0.0})
 
 

@@ -18,8 +18,15 @@ from reachpoint.arguments import require_integer
 from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.functions.vectors import coordinates
 from reachpoint.kernels.arrays import to_matrix, to_vectors
-from reachpoint.kernels.boxes import BoxTree, NeighbourIndex
-from reachpoint.operators.points import checked_pair, checked_points
+from reachpoint.kernels.boxes import BoxTree
+from reachpoint.kernels.nearest import NeighbourIndex
+from reachpoint.operators.points import (
+    checked_pair,
+    checked_points,
+    distinct_locations,
+    join_on_location,
+    with_dimension,
+)
 from reachpoint.scale.bounded import Shared, collect_if_small
 from reachpoint.scale.groups import map_cogroups, shuffle_partitions
 from reachpoint.scale.limits import BROADCAST_VALUES, TASK_VALUES
@@ -46,9 +53,14 @@ def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 1) -> Dat
         return _search_in_tiles(points, targets, k, dimension)
     if local.num_rows == 0:
         raise ValueError("there are no centers or targets to measure distances to")
-    return points.withColumn("_found", search_column(points, local, k, dimension)).select(
-        *points.columns, "_found.*"
-    )
+    shared = Shared(points.sparkSession, _Targets(local, k, dimension))
+
+    @F.arrow_udf(_NEIGHBOUR_COLUMNS)
+    def search(features: pa.Array) -> pa.Array:
+        return pa.record_batch(shared.value.search(features)).to_struct_array()
+
+    found = points.withColumn("_found", evaluate_once(search("features")))
+    return found.select(*points.columns, "_found.*")
 
 
 def isolated_points(points: DataFrame, neighbour: int, n: int) -> DataFrame:
@@ -65,17 +77,6 @@ def isolated_points(points: DataFrame, neighbour: int, n: int) -> DataFrame:
     return ranked.dropna().select("outlier_rank", "point_id", "isolation")
 
 
-def search_column(points: DataFrame, targets: pa.Table, k: int, dimension: int) -> Column:
-    """A struct of `nearest_id` and `distances` for targets that were small enough to collect."""
-    shared = Shared(points.sparkSession, _Targets(targets, k, dimension))
-
-    @F.arrow_udf(_NEIGHBOUR_COLUMNS)
-    def search(features: pa.Array) -> pa.Array:
-        return pa.record_batch(shared.value.search(features)).to_struct_array()
-
-    return evaluate_once(search("features"))
-
-
 class _Targets:
     """An indexed block of targets."""
 
@@ -93,8 +94,9 @@ class _Targets:
 def _search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: int) -> DataFrame:
     # Only the first k copies of a vector can be among anyone's k nearest targets, and copies among
     # the points share one answer.
-    targets = materialize(top_rows(targets, ["point_id"], k, "copy", by=["features"]).drop("copy"))
-    locations = points.select("features").distinct()
+    copies = F.explode(F.array_repeat("point_id", F.least("weight", F.lit(k)).cast("int")))
+    targets = materialize(distinct_locations(targets).select(copies.alias("point_id"), "features"))
+    locations = distinct_locations(points.select("features"), point_id=F.lit(0)).select("features")
     tile_rows = TASK_VALUES.rows(points, 4 * dimension)
     tiles, sample = _plan_tiles(targets, k, dimension, tile_rows)
     tiled = _place_in_tiles(targets, tiles, dimension)
@@ -105,13 +107,14 @@ def _search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: i
         features = visitors["features"].combine_chunks()
         return {"features": features, **_Targets(block, k, dimension).search(features)}
 
-    found = map_cogroups(visits, tiled, keys, search, f"features array<double>, {_NEIGHBOUR_COLUMNS}")
-    closest = F.min(F.struct(F.col("distances")[0], "nearest_id"))
-    merged = found.groupBy("features").agg(
-        closest["nearest_id"].alias("nearest_id"),
-        F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, k).alias("distances"),
+    columns = f"features array<double>, {_NEIGHBOUR_COLUMNS}"
+    merged = distinct_locations(
+        with_dimension(map_cogroups(visits, tiled, keys, search, columns), dimension),
+        point_id=F.min_by("nearest_id", F.struct(F.col("distances")[0], "nearest_id")),
+        distances=F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, k),
     )
-    return points.join(merged, "features").select(*points.columns, "nearest_id", "distances")
+    answers = merged.select("features", F.col("point_id").alias("nearest_id"), "distances")
+    return join_on_location(points, answers, dimension)
 
 
 def _plan_tiles(
@@ -119,7 +122,7 @@ def _plan_tiles(
 ) -> tuple[BoxTree, np.ndarray]:
     """Tile borders and the bounded sample of targets that they were drawn from."""
     n_targets = targets.count()
-    n_tiles = max(shuffle_partitions(targets), math.ceil(n_targets / tile_rows))
+    n_tiles = max(4 * shuffle_partitions(targets), math.ceil(n_targets / tile_rows))
     size = max(k, min(n_tiles * _SAMPLE_PER_TILE, BROADCAST_VALUES.rows(targets, dimension)))
     sample = to_matrix(hash_sample(targets, size, n_targets).toArrow()["features"], dimension)
     return BoxTree(sample, leaf_size=max(2, math.ceil(len(sample) / n_tiles))), sample

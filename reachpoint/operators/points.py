@@ -5,14 +5,19 @@ carries their dimension in the metadata of `features`. Operators check every oth
 read it and fail on a bad vector; `valid_points` filters bad vectors out instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_integer
-from reachpoint.functions.vectors import is_valid_vector, vector_defect
+from reachpoint.functions.vectors import (
+    is_valid_vector,
+    location_keys,
+    vector_defect,
+    vector_from_keys,
+)
 from reachpoint.scale.lineage import materialize
 
 
@@ -74,11 +79,28 @@ def checked_weight(points: DataFrame) -> Column:
     return F.when(weight >= 0, weight).otherwise(complaint).alias("weight")
 
 
-def distinct_locations(points: DataFrame, *by: str) -> DataFrame:
-    """One row per distinct vector, with the smallest id and the total weight of its copies."""
-    return points.groupBy(*by, "features").agg(
-        F.min("point_id").alias("point_id"), F.sum(checked_weight(points)).alias("weight")
+def distinct_locations(points: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
+    """One row per group and distinct vector, with its smallest `point_id` and total `weight`.
+
+    `totals` adds further aggregates over the copies, or replaces those two.
+    """
+    points, dimension = checked_points(points)
+    totals = {"point_id": F.min("point_id"), "weight": F.sum(checked_weight(points))} | totals
+    keys = location_keys("features", dimension)
+    merged = (
+        points.withColumns(keys)
+        .groupBy(*by, *keys)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(*by, vector_from_keys(keys).alias("features"), *totals)
     )
+    return with_dimension(merged, dimension)
+
+
+def join_on_location(points: DataFrame, per_location: DataFrame, dimension: int) -> DataFrame:
+    """Give each point the other columns of the one row of `per_location` that has its vector."""
+    keys = location_keys("features", dimension)
+    answers = per_location.withColumns(keys).drop("features")
+    return points.withColumns(keys).join(answers, list(keys)).drop(*keys)
 
 
 def as_centers(points: DataFrame) -> DataFrame:

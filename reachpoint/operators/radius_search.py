@@ -24,7 +24,7 @@ from reachpoint.operators.cover import (
     cover_across_tasks,
     load_problem,
 )
-from reachpoint.operators.points import checked_points
+from reachpoint.operators.points import checked_points, distinct_locations
 from reachpoint.operators.proximity import grid_pairs
 from reachpoint.scale.groups import GROUP, map_groups, pack_group, unpack_group
 from reachpoint.scale.limits import TASK_VALUES
@@ -76,8 +76,7 @@ def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) ->
         .groupBy(GROUP)
         .agg((F.count_distinct("features") < F.count("*")).alias("had_duplicates"))
     )
-    distinct = rows.groupBy(GROUP, "features").agg(F.min("point_id").alias("point_id"))
-    first = top_rows(distinct, ["point_id"], k + z + 1, "place", by=[GROUP])
+    first = top_rows(distinct_locations(rows, [GROUP]), ["point_id"], k + z + 1, "place", by=[GROUP])
     return (
         _half_smallest_distance(first, k + z + 1, dimension)
         .join(rows.groupBy(GROUP).agg(F.count("*").alias("n_points")), GROUP)

@@ -18,7 +18,7 @@ from reachpoint.arguments import require_positive, require_share
 from reachpoint.functions.vectors import euclidean
 from reachpoint.kernels.arrays import to_matrix, to_vectors
 from reachpoint.kernels.geometry import distance_matrix
-from reachpoint.operators.points import checked_points, distinct_locations
+from reachpoint.operators.points import checked_points, distinct_locations, join_on_location
 from reachpoint.operators.proximity import as_side
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.sampling import hash_sample
@@ -96,14 +96,16 @@ def approx_radius_join(
         .select("left_id", "right_id", distance.alias("distance"))
         .distinct()
     )
-    return _pair_up_copies(close, points, locations)
+    return _pair_up_copies(close, points, locations, dimension)
 
 
-def _pair_up_copies(close: DataFrame, points: DataFrame, locations: DataFrame) -> DataFrame:
+def _pair_up_copies(
+    close: DataFrame, points: DataFrame, locations: DataFrame, dimension: int
+) -> DataFrame:
     """From pairs of distinct vectors, each named by its first point, to pairs of points."""
     with_itself = locations.where("weight > 1").select("point_id", "point_id", F.lit(0.0))
     firsts = locations.select("features", F.col("point_id").alias("first"))
-    copies = materialize(points.join(firsts, "features").select("first", "point_id"))
+    copies = materialize(join_on_location(points, firsts, dimension).select("first", "point_id"))
     pairs = materialize(close.union(with_itself))
     pairs = materialize(balanced_join(pairs, copies.toDF("left_id", "a"), ["left_id"]))
     pairs = balanced_join(pairs, copies.toDF("right_id", "b"), ["right_id"])

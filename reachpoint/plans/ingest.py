@@ -3,14 +3,15 @@
 The jobs take a table of lines, as `sources.text.read_lines` makes it from a file or folder.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reachpoint.operators.points import assign_shards, with_dimension
+from reachpoint.scale.lineage import materialize
 from reachpoint.sources.stored import store
 from reachpoint.sources.text import (
     accepted_lines,
@@ -32,23 +33,30 @@ class Screened:
     n_rejected: int
 
 
-def screen(parsed: DataFrame, output: str, strict: bool) -> Screened:
-    """Write the rejected lines to `output/rejected`, or fail on the first one if `strict`."""
+def screen(parsed: DataFrame, output: str, strict: bool, keep: Sequence[str] = ()) -> Screened:
+    """Write the rejected lines to `output/rejected`, or fail on the first one if `strict`.
+
+    A job that needs only the fields `keep` gets them from a checkpoint, so that the text is read
+    and parsed once.
+    """
+    if keep:
+        quarantined = [name for name in rejected_lines(parsed).columns if name not in keep]
+        if_rejected = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in quarantined]
+        parsed = materialize(parsed.select(*keep, *if_rejected))
     if strict:
         require_all_accepted(parsed)
     counts = Observation()
-    counted = parsed.observe(counts, F.count("*").alias("n_rows"), F.count("reason").alias("n_rejected"))
-    store(rejected_lines(counted), f"{output}/rejected")
-    return Screened(accepted_lines(parsed), **counts.get)
+    totals = F.count("*").alias("n_rows"), F.count("reason").alias("n_rejected")
+    store(rejected_lines(parsed.observe(counts, *totals)), f"{output}/rejected")
+    return Screened(accepted_lines(parsed).select(*(keep or ["*"])), **counts.get)
 
 
-def screen_points(
-    lines: DataFrame, dimension: int | None, output: str, strict: bool
-) -> Screened:
+def screen_points(lines: DataFrame, dimension: int | None, output: str, strict: bool) -> Screened:
     """`screen` for point lines; without `dimension`, the most common one is expected."""
     dimension = usual_dimension(lines) if dimension is None else dimension
-    screened = screen(parse_point_lines(lines, dimension), output, strict)
-    return Screened(with_dimension(screened.accepted, dimension), screened.n_rows, screened.n_rejected)
+    parsed = parse_point_lines(lines, dimension)
+    screened = screen(parsed, output, strict, keep=["file_name", "line_no", "features"])
+    return replace(screened, accepted=with_dimension(screened.accepted, dimension))
 
 
 def load_transactions(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:

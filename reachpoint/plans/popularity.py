@@ -55,7 +55,8 @@ def run_popularity(
     """
     require_integer(h=h)
     require_text(country=country, output=output)
-    screened = screen(parse_transaction_lines(lines), output, strict)
+    fields = ["product_id", "quantity", "customer_id", "country"]
+    screened = screen(parse_transaction_lines(lines), output, strict, keep=fields)
     popularity = materialize(product_popularity(filter_country(screened.accepted, country)))
     counts = {
         "n_rows": screened.n_rows,

@@ -67,7 +67,7 @@ def run_k_sweep(points: DataFrame, max_k: int, z: int, num_shards: int, output:
         coreset.replace(weighted_coreset(points, max_k, z, num_shards), properties=parameters)
     per_k = coreset.read().withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_k))))
     solutions = store(solve_coreset(per_k, F.col("k"), z, by=["k"]), f"{output}/centers")
-    scores = objectives(assign_to_layouts(points, solutions, "k"), z, ["k"])
+    scores = objectives(assign_to_layouts(points, solutions, "k", farthest=z + 1), z, ["k"])
     return side_by_side(["k"], summarize_solutions(solutions, ["k"]), scores)
 
 
@@ -100,7 +100,7 @@ def _coresets_for(points: DataFrame, settings: DataFrame) -> DataFrame:
 
 def _objectives_for(points: DataFrame, solutions: DataFrame, settings: DataFrame) -> DataFrame:
     largest_z = settings.agg(F.max("z")).first()[0] or 0
-    assigned = assign_to_layouts(points, solutions, "setting").select("setting", "point_id", "distance")
+    assigned = assign_to_layouts(points, solutions, "setting", farthest=largest_z + 1)
     past_outliers = F.when(F.col("outlier_rank") > F.col("z"), F.col("distance")).otherwise(0.0)
     return (
         rank_farthest(assigned, largest_z + 1, ["setting"])

@@ -21,13 +21,25 @@ def collect_if_small(rows: DataFrame, values_per_row: int) -> pa.Table | None:
     return head if head.num_rows <= limit else None
 
 
-def lookup_table(rows: DataFrame) -> DataFrame | None:
-    """Compute `rows` once for use in joins: None if empty, broadcast if small, else stored."""
+def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """`rows` as a join side: broadcast if they fit the limit, otherwise left to a shuffle join.
+
+    Spark cannot foresee the size of an aggregate. Left to itself it would find out only after it
+    has already shuffled the large side.
+    """
+    local = collect_if_small(rows, values_per_row or len(rows.columns))
+    return rows if local is None else _broadcast(rows, local)
+
+
+def exceptions_table(rows: DataFrame) -> DataFrame | None:
+    """A usually empty join side, computed once: None if empty, broadcast if small, else stored."""
     local = collect_if_small(rows, len(rows.columns))
     if local is None:
         return materialize(rows)
-    if local.num_rows == 0:
-        return None
+    return _broadcast(rows, local) if local.num_rows else None
+
+
+def _broadcast(rows: DataFrame, local: pa.Table) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(local, rows.schema))
 
 

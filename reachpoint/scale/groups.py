@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reachpoint.scale.bounded import lookup_table
+from reachpoint.scale.bounded import exceptions_table
 
 GROUP = "group"
 
@@ -52,7 +52,7 @@ def split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | N
     The second part is None when no group is that large.
     """
     sizes = rows.groupBy(GROUP).agg(F.count("*").alias("group_size"))
-    oversized = lookup_table(sizes.where(F.col("group_size") > limit))
+    oversized = exceptions_table(sizes.where(F.col("group_size") > limit))
     if oversized is None:
         return rows, None
     return rows.join(oversized, GROUP, "left_anti"), rows.join(oversized, GROUP)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +33,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a block of work; lost parts are recomputed from lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.scale.bounded import lookup_table
+from reachpoint.scale.bounded import exceptions_table
 from reachpoint.scale.groups import spread
 from reachpoint.scale.limits import JOIN_KEY_ROWS
 
@@ -29,7 +29,7 @@ def split_hot_keys(
         F.ceil(F.count_if("is_left") / limit).alias("left_parts"),
         F.ceil(F.count_if(~F.col("is_left")) / limit).alias("right_parts"),
     )
-    hot = lookup_table(parts.where(F.greatest("left_parts", "right_parts") > 1))
+    hot = exceptions_table(parts.where(F.greatest("left_parts", "right_parts") > 1))
     if hot is not None:
         left = _deal(left.join(hot, list(keys), "left"), left.columns, "left", "right")
         right = _deal(right.join(hot, list(keys), "left"), right.columns, "right", "left")

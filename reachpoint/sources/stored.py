@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reachpoint.scale.bounded import broadcast_if_small
+from reachpoint.scale.lineage import cached
 from reachpoint.sources.files import Folder
 
 
@@ -148,7 +150,9 @@ class AppendTable(StoredTable):
             if commit.properties["low"] <= high and low <= commit.properties["high"]
         ]
         if overlapping:
-            rows = rows.join(self._read(overlapping), list(keys), "left_anti").select(*rows.columns)
+            # Keys compress so well that Spark would take millions of them for a small table.
+            stored = self._read(overlapping).hint("merge")
+            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
         return self.append(rows, batch, {"low": low, "high": high})
 
 
@@ -177,7 +181,7 @@ class KeyedTable(StoredTable):
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in `rows`; only those are shuffled."""
-        wanted = rows.select(*self._keys)
+        wanted = broadcast_if_small(rows.select(*self._keys))
         return self._newest(self._read(self._in_force()).join(wanted, self._keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: object = None) -> None:
@@ -192,10 +196,12 @@ class KeyedTable(StoredTable):
 
     def accumulate(self, rows: DataFrame, batch: object, **combine: Column) -> None:
         """Fold one row per key into the stored one, with an aggregate for each other column."""
-        if self.exists:
+        if not self.exists or self.has(batch):
+            self.upsert(rows, batch)
+            return
+        with cached(rows):
             both = rows.unionByName(self.lookup(rows)).groupBy(*self._keys)
-            rows = both.agg(*(total.alias(name) for name, total in combine.items()))
-        self.upsert(rows, batch)
+            self.upsert(both.agg(*(total.alias(name) for name, total in combine.items())), batch)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         if len(self._in_force()) > 1:

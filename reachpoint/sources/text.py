@@ -12,10 +12,11 @@ from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.functions.parsing import (
     parse_decimal,
     parse_integer,
+    parse_numbers,
     parse_timestamp,
-    parse_vector,
     strip_trailing_commas,
 )
+from reachpoint.functions.vectors import is_valid_vector
 from reachpoint.operators.points import with_dimension
 from reachpoint.scale.ranking import number_runs, with_position
 
@@ -88,14 +89,14 @@ def parse_point_lines(lines: DataFrame, dimension: int) -> DataFrame:
     require_integer(1, dimension=dimension)
     n_fields = F.size(F.split(strip_trailing_commas("line"), ","))
     defect = _shape_defect(n_fields, dimension).otherwise("coordinate")
-    return lines.withColumn("features", evaluate_once(parse_vector("line"))).withColumn(
-        "reason", F.when(~F.size("features").eqNullSafe(dimension), defect)
-    )
+    reason = F.when(is_valid_vector("features", dimension), F.lit(None)).otherwise(defect)
+    parsed = lines.withColumn("features", evaluate_once(parse_numbers("line")))
+    return parsed.withColumn("reason", reason)
 
 
 def usual_dimension(lines: DataFrame) -> int:
     """The most common number of coordinates among the lines that are vectors."""
-    vectors = lines.select(evaluate_once(parse_vector("line")).alias("vector")).dropna()
+    vectors = lines.select(evaluate_once(parse_numbers("line")).alias("vector")).dropna()
     dimension = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     if dimension is None:
         raise ValueError("the input holds no points")

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reachpoint.scale.lineage import cached
+
 
 class StreamJob(ABC):
     """A stream that is folded into the tables under `output`.
@@ -50,11 +52,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             if self.aggregates:
                 # State advances only if the batch is computed, even when its writes are skipped.
                 batch.count()
             self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
