@@ -18,16 +18,27 @@ def distance_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return distance(a[:, None], b[None])
 
 
+def distances_to_own(points: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each point has the next `counts` targets to itself: a row of distances, padded with infinity."""
+    found = np.full((len(points), counts.max()), np.inf)
+    found[np.arange(counts.max()) < counts[:, None]] = distance(points.repeat(counts, axis=0), targets)
+    return found
+
+
 def box_gap(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray):
     """The smallest distance that points of two boxes can have."""
-    gaps = np.maximum(np.maximum(low - other_high, other_low - high), 0.0)
-    return _norm(gaps[..., axis] for axis in range(gaps.shape[-1]))
+    sides = _by_axis(low, high, other_low, other_high)
+    return _norm(np.maximum(np.maximum(a - d, c - b), 0.0) for a, b, c, d in sides)
 
 
 def box_span(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray):
     """The largest distance that points of two boxes can have."""
-    spans = np.maximum(high - other_low, other_high - low)
-    return _norm(spans[..., axis] for axis in range(spans.shape[-1]))
+    sides = _by_axis(low, high, other_low, other_high)
+    return _norm(np.maximum(b - c, d - a) for a, b, c, d in sides)
+
+
+def _by_axis(*corners: np.ndarray) -> Iterator[list[np.ndarray]]:
+    return ([corner[..., axis] for corner in corners] for axis in range(corners[0].shape[-1]))
 
 
 def _norm(parts: Iterator[np.ndarray]) -> np.ndarray:

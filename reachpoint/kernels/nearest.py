@@ -17,17 +17,6 @@ def first_copies(points: np.ndarray, copies: int = 1) -> np.ndarray:
     return np.delete(np.arange(len(points)), order[copies:][surplus])
 
 
-def nearest_of_own(
-    queries: np.ndarray, targets: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query has the next `counts` targets to itself: its nearest among them, and how far."""
-    starts = np.cumsum(counts) - counts
-    found = distance(queries.repeat(counts, axis=0), targets)
-    best = np.minimum.reduceat(found, starts)
-    winners = np.flatnonzero(found == best.repeat(counts))
-    return (winners[winners.searchsorted(starts)] - starts).astype(np.int32), best
-
-
 class NearestCenter:
     """Finds the row of each query's nearest center and the distance to it."""
 

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.functions.vectors import coordinates, distances_to
-from reachpoint.kernels.arrays import to_matrix
-from reachpoint.kernels.nearest import SCANNED_CENTERS, NearestCenter, nearest_of_own
+from reachpoint.kernels.arrays import to_matrix, to_ragged
+from reachpoint.kernels.geometry import distances_to_own
+from reachpoint.kernels.nearest import SCANNED_CENTERS, NearestCenter
 from reachpoint.operators.neighbours import nearest_neighbours
 from reachpoint.operators.points import checked_pair, checked_points
 from reachpoint.scale.bounded import Shared, collect_if_small
 from reachpoint.scale.groups import GROUP, pack_group
-from reachpoint.scale.limits import BROADCAST_VALUES
+from reachpoint.scale.lineage import materialize
+from reachpoint.scale.skew import lookup_join
 
 # More center coordinates than this make generated code slower than Arrow batches.
 _INLINE_VALUES = 48
@@ -92,29 +94,25 @@ def assign_to_layouts(
 def assign_within_groups(points: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
     """`assign_nearest` where each of any number of groups has a few centers of its own.
 
-    A group's centers travel as one row, so the join is many-to-one and Spark can split a large
-    group. Points of groups without centers are left out.
+    A group's centers travel as one row, so the join is many-to-one and a large group can be
+    split. Points of groups without centers are left out.
     """
     points, centers, dimension = checked_pair(points.drop(*_ADDED), centers)
     in_order = F.sort_array(F.collect_list(F.struct("center_rank", "features")))
-    packed = centers.groupBy(pack_group(by)).agg(
-        in_order["center_rank"].alias("_ranks"), F.flatten(in_order["features"]).alias("_centers")
+    ranks, vectors = in_order["center_rank"], F.flatten(in_order["features"])
+    packed = materialize(
+        centers.groupBy(pack_group(by)).agg(ranks.alias("_ranks"), vectors.alias("_centers"))
     )
-    if centers.count() <= BROADCAST_VALUES.rows(centers, dimension):
-        packed = F.broadcast(packed)
 
-    @F.arrow_udf("slot int, distance double")
+    @F.arrow_udf("slot bigint, distance double")
     def nearest(features: pa.Array, own_centers: pa.Array) -> pa.Array:
-        counts = pc.list_value_length(own_centers).to_numpy() // dimension
-        queries, candidates = (to_matrix(each, dimension) for each in (features, own_centers))
-        slots, distances = nearest_of_own(queries, candidates, counts)
-        return pa.record_batch({"slot": slots, "distance": distances}).to_struct_array()
-
-    found = (
-        points.select("*", pack_group(by))
-        .join(packed, GROUP)
-        .withColumn("_found", evaluate_once(nearest("features", "_centers")))
-    )
+        found = distances_to_own(to_matrix(features, dimension), *to_ragged(own_centers, dimension))
+        best = {"slot": found.argmin(axis=1), "distance": found.min(axis=1)}
+        return pa.record_batch(best).to_struct_array()
+
+    width = packed.agg(F.max(F.size("_centers"))).first()[0]
+    joined = lookup_join(points.select("*", pack_group(by)), packed, [GROUP], values_per_row=width)
+    found = joined.withColumn("_found", evaluate_once(nearest("features", "_centers")))
     rank = F.col("_ranks")[F.col("_found.slot")].alias("center_rank")
     return found.select(*points.columns, rank, "_found.distance")
 

@@ -13,6 +13,7 @@ from reachpoint.operators.popularity import (
 from reachpoint.scale.bounded import local_table
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows
+from reachpoint.scale.skew import lookup_join
 
 _REACH_COLUMNS = (
     "product_rank int, product_id string, new_customers bigint, reached_customers bigint"
@@ -27,14 +28,14 @@ def leader_shared_buyers(transactions: DataFrame, leaders: int, companions: int)
     """
     require_integer(1, leaders=leaders, companions=companions)
     pairs = materialize(product_customer_pairs(transactions))
-    popularity = count_buyers(pairs)
-    leaders_bought = (
-        pairs.join(top_products(popularity, leaders), "product_id", "left_semi")
+    popularity = materialize(count_buyers(pairs))
+    leaders_bought = materialize(
+        lookup_join(pairs, top_products(popularity, leaders), ["product_id"], "left_semi")
         .groupBy("customer_id")
         .agg(F.collect_list("product_id").alias("leader_ids"))
     )
     shared = (
-        pairs.join(leaders_bought, "customer_id")
+        lookup_join(pairs, leaders_bought, ["customer_id"], values_per_row=leaders)
         .select(F.explode("leader_ids").alias("leader_id"), "product_id")
         .where(F.col("leader_id") != F.col("product_id"))
         .groupBy("leader_id", "product_id")
@@ -64,10 +65,10 @@ def greedy_product_reach(transactions: DataFrame, h: int) -> DataFrame:
         picks.append((rank, best.product_id, best.popularity, reached))
         if rank < h:
             buyers = unreached.where(F.col("product_id") == best.product_id).select("customer_id")
-            unreached = materialize(unreached.join(buyers, "customer_id", "left_anti"))
+            unreached = materialize(lookup_join(unreached, buyers, ["customer_id"], "left_anti"))
     chosen = local_table(transactions.sparkSession, picks, _REACH_COLUMNS)
     return (
-        pairs.join(chosen, "product_id")
+        lookup_join(pairs, chosen, ["product_id"])
         .groupBy(*chosen.columns)
         .agg(F.count("*").alias("popularity"))
     )

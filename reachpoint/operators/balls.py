@@ -1,61 +1,93 @@
 """The exact weight within a radius of each candidate, without listing the pairs of dense areas.
 
-Where every grid cell holds few points, a plain grid join is linear and is used. Otherwise both
-sides are summarized as the bounding boxes of grid cells. A box of points that lies wholly inside
-the balls of a box of candidates adds its total at once, and one wholly outside is dropped. Only
-pairs of boxes on the rim are linked and looked at again with finer cells, and in the end point by
-point. When only the heaviest ball is wanted, boxes of candidates whose upper bound cannot beat the
-best lower bound drop out at every level.
+Candidates meet the points of the grid cells around them. Where all cells hold few points, that is
+a plain join. Otherwise each cell is weighed by boxes: nearby points that lie wholly inside a ball
+add their total at once, and only those on its rim are compared one by one.
+
+When only the heaviest balls are wanted, most candidates are never weighed. Both sides are first
+aggregated into small boxes, which bound the weight of all candidates in a box from both sides.
+Boxes that cannot win drop out, and this is repeated with finer boxes for as long as it pays.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_non_negative
-from reachpoint.functions.grid import (
-    JOIN_AXES,
-    box_gap,
-    box_span,
-    cell_indices,
-    join_cell,
-    with_cells_in_reach,
-)
-from reachpoint.functions.vectors import ColumnOrName, as_column, coordinates, euclidean
+from reachpoint.functions.grid import JOIN_AXES, cell_indices, join_cell, with_cells_in_reach
+from reachpoint.functions.vectors import coordinates, euclidean
+from reachpoint.kernels.arrays import to_matrix
+from reachpoint.kernels.balls import ball_bounds, ball_totals
 from reachpoint.operators.points import (
     checked_pair,
     checked_weight,
     distinct_locations,
     join_on_location,
 )
-from reachpoint.scale.groups import shuffle_partitions, spread
-from reachpoint.scale.limits import JOIN_KEY_ROWS
+from reachpoint.scale.groups import map_cogroups, shuffle_partitions, spread
+from reachpoint.scale.limits import COVER_POINTS, JOIN_KEY_ROWS
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows
+from reachpoint.scale.skew import lookup_join, split_hot_keys
 
-# Each level divides a cell into about this many.
-_CHILDREN = 64
-# Whatever is still in doubt after this level is compared point by point.
-_LAST_LEVEL = 10
-# Taking a row through one more level costs about as much as this many distance checks.
+# A step aims at boxes of this many candidates, but divides a box into no more than the second
+# number, and is not worth taking for fewer than the third.
+_BOX_SIZE, _MOST_CHILDREN, _FEWEST_CHILDREN = 8, 1024, 8
+# Shuffling one row costs about as much as this many distance checks in a join.
 _CHECKS_PER_ROW = 256
+# Weighing by boxes gets through this many times more pairs than a join does.
+_BOX_SPEEDUP = 16
 _TOTALS = ("n_points", "ball_weight")
 _WINNER = ("point_id", "features", "ball_weight")
-_CELL = ["trial", "parent", "key"]
-_LINKED = ["trial", "other_parent"]
+_CELL = ["trial", "cell"]
+_BOX = ["trial", "area", "box"]
+
+
+@dataclass(frozen=True)
+class _Workload:
+    """What comparing candidates with the points around them would take."""
+
+    n_rows: int
+    largest_cell: int
+    checks: float
+    candidates_per_cell: float
+
+    @classmethod
+    def of(cls, candidates: DataFrame, points: DataFrame, dimension: int) -> "_Workload":
+        cell = _cell_of("features", dimension)
+        cells = (
+            candidates.select("trial", cell, F.lit(False).alias("is_point"))
+            .union(points.select("trial", cell, F.lit(True)))
+            .groupBy(*_CELL)
+            .agg(F.count("*").alias("n_rows"), F.count_if("is_point").alias("n_points"))
+        )
+        around = F.col("n_points") * 2.0 ** min(dimension, JOIN_AXES)
+        effort = _effort(F.col("n_rows") - F.col("n_points"), around)
+        return cls(*cells.agg(F.sum("n_rows"), F.max("n_rows"), *effort).fillna(0).first())
+
+    def budget(self, table: DataFrame) -> float:
+        """The checks that cost no more than another shuffle, or than a short task per partition."""
+        one_task_each = shuffle_partitions(table) * JOIN_KEY_ROWS.rows(table) ** 2
+        return max(self.n_rows * _CHECKS_PER_ROW, one_task_each)
+
+    def is_sparse(self, table: DataFrame) -> bool:
+        return self.largest_cell <= JOIN_KEY_ROWS.rows(table) and self.checks <= self.budget(table)
 
 
 def ball_weights(candidates: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """Each candidate with `n_points` and `ball_weight` of the points strictly within `radius`."""
-    return _weigh_at(candidates, points, radius, heaviest_only=False)
+    return _weigh_at(candidates, points, radius, n_areas=None)
 
 
 def heaviest_ball(candidates: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """The one candidate with the largest `ball_weight`; ties go to the smaller `point_id`."""
-    weighed = _weigh_at(candidates, points, radius, heaviest_only=True)
-    return weighed.drop("n_points").orderBy(F.desc("ball_weight"), "point_id").limit(1)
+    weighed = _weigh_at(candidates, points, radius, n_areas=1)
+    return weighed.select(*_WINNER).orderBy(F.desc("ball_weight"), "point_id").limit(1)
 
 
 def heaviest_ball_per_area(
@@ -67,208 +99,169 @@ def heaviest_ball_per_area(
     and a `point_id`. Points also have a `weight` and their number of `copies`. Candidates also have
     their `area` and the trial's `floor`, below which a `ball_weight` is of no interest.
     """
-    if _is_sparse(candidates, points, dimension):
-        weighed = _weigh_directly(candidates, points, dimension)
-    else:
-        weighed = _weigh_by_boxes(candidates, points, dimension, n_areas)
+    workload = _Workload.of(candidates, points, dimension)
     winners = (
-        weighed.join(candidates, ["trial", "point_id"])
+        _weigh(candidates, points, dimension, workload, n_areas)
         .where("ball_weight >= floor")
         .groupBy("trial", "area")
-        .agg(F.max(F.struct(_merit("ball_weight", "point_id"), *_WINNER)).alias("best"))
+        .agg(F.max(F.struct(_merit("ball_weight"), *_WINNER)).alias("best"))
         .select("trial", *(f"best.{name}" for name in _WINNER))
     )
     return top_rows(winners, [F.desc("ball_weight"), "point_id"], n_areas, "place", by=["trial"])
 
 
 def _weigh_at(
-    candidates: DataFrame, points: DataFrame, radius: float, heaviest_only: bool
+    candidates: DataFrame, points: DataFrame, radius: float, n_areas: int | None
 ) -> DataFrame:
     require_non_negative(radius=radius)
     candidates, points, dimension = checked_pair(candidates, points)
     candidates = candidates.select("point_id", "features")
     if radius == 0:
-        return _with_empty_balls(candidates)
-    trial = {"trial": F.lit(0), "radius": F.lit(float(radius))}
+        return candidates.withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("bigint")))
+    trial = dict.fromkeys(["trial", "area", "floor"], F.lit(0)) | {"radius": F.lit(float(radius))}
+    sites = candidates.withColumns(trial)
     points = points.select("point_id", "features", checked_weight(points), F.lit(1).alias("copies"))
-    sides = [side.withColumns(trial) for side in (candidates, points)]
-    if _is_sparse(*sides, dimension):
-        return candidates.join(_weigh_directly(*sides, dimension).drop("trial"), "point_id")
-    sites = distinct_locations(candidates).drop("weight")
-    sites = materialize(sites.withColumns({**trial, "area": F.lit(0), "floor": F.lit(0)}))
-    points = materialize(distinct_locations(points, copies=F.count("*")).withColumns(trial))
-    weighed = _weigh_by_boxes(sites, points, dimension, n_areas=1 if heaviest_only else None)
-    weighed = weighed.join(sites, "point_id")
-    return join_on_location(candidates, weighed.select("features", *_TOTALS), dimension)
-
-
-def _is_sparse(candidates: DataFrame, points: DataFrame, dimension: int) -> bool:
-    """Whether cells of one radius are so empty that comparing their points is the cheapest way."""
-    sides = [
-        _in_coarse_cells(side, dimension).select("trial", "parent", F.lit(flag).alias("is_point"))
-        for side, flag in ((candidates, False), (points, True))
-    ]
-    cells = (
-        reduce(DataFrame.union, sides)
-        .groupBy("trial", "parent")
-        .agg(F.count("*").alias("size"), F.count_if("is_point").cast("double").alias("n_points"))
+    points = points.withColumns(trial)
+    workload = _Workload.of(sites, points, dimension)
+    if workload.is_sparse(points):
+        return _weigh(sites, points, dimension, workload, n_areas).drop(*trial)
+    sites, points = (
+        materialize(distinct_locations(side, copies=F.count("*")).withColumns(trial))
+        for side in (sites, points)
     )
-    pairs = (F.col("size") - F.col("n_points")) * F.col("n_points")
-    n_rows, crowd, work = cells.agg(F.sum("size"), F.max("size"), F.sum(pairs)).first()
-    if n_rows is None:
-        return True
-    neighbours = 3 ** min(dimension, JOIN_AXES)
-    return crowd <= JOIN_KEY_ROWS.rows(points) and _affordable(points, neighbours * work, n_rows)
-
-
-def _affordable(table: DataFrame, checks: float, n_rows: int) -> bool:
-    """Whether the checks cost no more than another level, or than one short task per partition."""
-    one_task_each = shuffle_partitions(table) * JOIN_KEY_ROWS.rows(table) ** 2
-    return checks <= max(n_rows * _CHECKS_PER_ROW, one_task_each)
-
-
-def _weigh_directly(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
-    position, radius = coordinates("features", dimension), F.col("radius")
-    probes = with_cells_in_reach(candidates, "other_parent", position, position, radius, radius)
-    points = _in_coarse_cells(points, dimension)
-    return _add_points(_with_empty_balls(candidates), probes, points, dimension)
+    weighed = _weigh(sites, points, dimension, _Workload.of(sites, points, dimension), n_areas)
+    return join_on_location(candidates, weighed.select("features", *_TOTALS), dimension)
 
 
-def _weigh_by_boxes(
-    candidates: DataFrame, points: DataFrame, dimension: int, n_areas: int | None
+def _weigh(
+    candidates: DataFrame,
+    points: DataFrame,
+    dimension: int,
+    workload: _Workload,
+    n_areas: int | None,
 ) -> DataFrame:
-    """Exact totals for all candidates, or with `n_areas` for at least those that can win."""
-    candidates = _with_empty_balls(candidates.withColumn("parent", F.col("area")))
-    split = max(2, round(_CHILDREN ** (1 / dimension)))
-    points = _in_coarse_cells(points, dimension)
-    links, settled = None, []
-    for level in range(1, _LAST_LEVEL + 1):
-        side = F.col("radius") / split**level
-        key = F.xxhash64(*cell_indices(coordinates("features", dimension), side))
-        candidates, points = candidates.withColumn("key", key), points.withColumn("key", key)
-        point_boxes = _boxes(points, dimension, F.sum, "weight", "copies")
-        boxes = _boxes(candidates, dimension, F.first, "radius", "area", "floor", *_TOTALS)
-        boxes = materialize(_add_boxes(boxes, _box_pairs(boxes, point_boxes, links, dimension)))
+    """Add exact totals to all candidates, or with `n_areas` to at least those that can win."""
+    if workload.is_sparse(points):
+        found = _totals_by_join(candidates, points, dimension)
+    else:
         if n_areas is not None:
-            boxes = _contenders(boxes, n_areas)
-        links = materialize(_rim(_box_pairs(boxes.where("is_open"), point_boxes, links, dimension)))
-        candidates = materialize(_descend(candidates.drop(*_TOTALS), boxes, "is_open", *_TOTALS))
-        settled.append(candidates.where("NOT is_open").select("trial", "point_id", *_TOTALS))
-        candidates = candidates.where("is_open").drop("is_open")
-        linked = links.select("trial", F.col("other_parent").alias("cell"))
-        points = _descend(points, point_boxes.join(linked, ["trial", "cell"], "left_semi"))
-        n_links, checks = links.agg(F.count("*"), F.sum("checks")).first()
-        if _affordable(links, checks or 0, n_links):
-            break
-        points = materialize(points)
-    probes = candidates.join(links, ["trial", "parent"])
-    return reduce(DataFrame.union, settled, _add_points(candidates, probes, points, dimension))
+            candidates = _contenders(candidates, points, dimension, workload, n_areas)
+        found = _totals_by_boxes(candidates, points, dimension)
+    totals = found.groupBy("trial", "point_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return candidates.join(totals, ["trial", "point_id"], "left").fillna(0, list(_TOTALS))
 
 
-def _in_coarse_cells(rows: DataFrame, dimension: int) -> DataFrame:
-    return rows.withColumn("parent", join_cell(coordinates("features", dimension), F.col("radius")))
+def _totals_by_join(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
+    probes = _probes(candidates, "features", "features", dimension)
+    others = points.select("trial", _cell_of("features", dimension), "features", "copies", "weight")
+    return (
+        spread(probes.select(*_CELL, "radius", "point_id", "features"), _CELL)
+        .join(spread(others.toDF(*_CELL, "other", *_TOTALS), _CELL).hint("merge"), _CELL)
+        .where(euclidean("features", "other", dimension) < F.col("radius"))
+    )
 
 
-def _with_empty_balls(candidates: DataFrame) -> DataFrame:
-    return candidates.withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("bigint")))
+def _totals_by_boxes(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
+    probes = _probes(candidates, "features", "features", dimension)
+    return _per_cell(
+        probes.select(*_CELL, "radius", "point_id", "features"),
+        points.select("trial", _cell_of("features", dimension), "features", "copies", "weight"),
+        partial(_cell_totals, dimension=dimension),
+        "point_id bigint, n_points bigint, ball_weight bigint",
+    )
 
 
-def _add_points(
-    candidates: DataFrame, probes: DataFrame, points: DataFrame, dimension: int
+def _contenders(
+    candidates: DataFrame, points: DataFrame, dimension: int, workload: _Workload, n_areas: int
 ) -> DataFrame:
-    """The candidates' totals so far, plus the points within reach in the cells that they probe."""
-    others = points.select(
-        "trial", F.col("parent").alias("other_parent"), F.col("features").alias("other"), "copies", "weight"
-    )
-    found = (
-        _join_linked(probes, others)
-        .where(euclidean("features", "other", dimension) < F.col("radius"))
-        .select("trial", "point_id", "copies", "weight")
+    """Drop candidates that cannot win their area, or whose area cannot be among the best ones."""
+    checks, box_size, divisions = workload.checks, workload.candidates_per_cell, 1.0
+    budget = _BOX_SPEEDUP * workload.budget(points)
+    # Past 2^52 divisions, a finer grid no longer separates doubles.
+    while checks > budget and box_size >= _FEWEST_CHILDREN * _BOX_SIZE and divisions < 2**52:
+        divisions *= min(box_size / _BOX_SIZE, _MOST_CHILDREN) ** (1 / dimension)
+        side = _cell_side() / divisions
+        box = F.xxhash64(*cell_indices(coordinates("features", dimension), side))
+        candidates = candidates.withColumn("box", box)
+        boxes = _bounded_boxes(candidates, points.withColumn("box", box), dimension)
+        boxes = materialize(_promising(boxes, n_areas))
+        candidates = materialize(lookup_join(candidates, boxes.select(*_BOX), _BOX))
+        checks, box_size = boxes.agg(*_effort(F.col("size"), F.col("on_rim"))).fillna(0).first()
+    return candidates
+
+
+def _bounded_boxes(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
+    """Each box of candidates with the weight that its balls hold `at_least` and `at_most`."""
+    position = coordinates("features", dimension)
+    corners = F.array(*map(F.min, position)).alias("low"), F.array(*map(F.max, position)).alias("high")
+    first, size = F.min("point_id").alias("point_id"), F.count("*").alias("size")
+    boxes = materialize(candidates.groupBy(*_BOX, "radius", "floor").agg(first, size, *corners))
+    point_boxes = points.groupBy("trial", _cell_of("features", dimension), "box").agg(
+        F.sum("weight").alias("weight"), size, *corners
     )
-    return (
-        candidates.select("trial", "point_id", *_TOTALS)
-        .union(found.groupBy("trial", "point_id").sum("copies", "weight"))
-        .groupBy("trial", "point_id")
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    names = ("at_least", "at_most", "on_rim")
+    parts = _per_cell(
+        _probes(boxes, "low", "high", dimension).select(*_CELL, "radius", "point_id", "low", "high"),
+        materialize(point_boxes),
+        partial(_cell_bounds, dimension=dimension),
+        ", ".join(f"{name} bigint" for name in ("point_id", *names)),
     )
+    bounds = parts.groupBy("trial", "point_id").agg(*(F.sum(name).alias(name) for name in names))
+    return materialize(boxes.join(bounds, ["trial", "point_id"], "left").fillna(0, list(names)))
 
 
-def _boxes(rows: DataFrame, dimension: int, aggregate: Callable, *carried: str) -> DataFrame:
-    """The bounding box and `size` of each cell, which is named after its smallest id."""
-    position = coordinates("features", dimension)
-    boxes = rows.groupBy(*_CELL).agg(
-        F.min("point_id").alias("cell"),
-        F.array(*map(F.min, position)).alias("low"),
-        F.array(*map(F.max, position)).alias("high"),
-        F.count("*").alias("size"),
-        *(aggregate(name).alias(name) for name in carried),
-    )
-    return materialize(boxes)
+def _promising(boxes: DataFrame, n_areas: int) -> DataFrame:
+    leaders = boxes.groupBy("trial", "area").agg(F.max(_merit("at_least")).alias("lead"))
+    placed = top_rows(leaders, [F.desc("lead")], n_areas, "place", by=["trial"])
+    cuts = placed.where(F.col("place") == n_areas).select("trial", F.col("lead").alias("cut"))
+    contested = lookup_join(boxes, leaders.join(cuts, "trial", "left"), ["trial", "area"])
+    return contested.where(_merit("at_most") >= F.greatest("lead", "cut")).where("at_most >= floor")
 
 
-def _box_pairs(
-    boxes: DataFrame, point_boxes: DataFrame, links: DataFrame | None, dimension: int
-) -> DataFrame:
-    """Each box of candidates with the `other` boxes, of points, that are `inside` or on its rim."""
-    radius = F.col("radius")
-    corners = [coordinates(name, dimension) for name in ("low", "high", "other.low", "other.high")]
-    if links is None:
-        probes = with_cells_in_reach(boxes, "other_parent", *corners[:2], radius, radius)
-    else:
-        probes = boxes.join(links, ["trial", "parent"])
-    other = F.struct("cell", "low", "high", "size", "weight", "copies").alias("other")
-    others = point_boxes.select("trial", F.col("parent").alias("other_parent"), other)
-    touching = _join_linked(probes, others).where(box_gap(*corners) < radius)
-    return touching.withColumn("inside", box_span(*corners) < radius)
+def _per_cell(probes: DataFrame, others: DataFrame, function: Callable, columns: str) -> DataFrame:
+    probes, others, keys = split_hot_keys(probes, others, _CELL, COVER_POINTS.rows(probes))
+    return map_cogroups(probes, others, keys, function, columns)
 
 
-def _join_linked(probes: DataFrame, others: DataFrame) -> DataFrame:
-    return spread(probes, _LINKED).join(spread(others, _LINKED).hint("merge"), _LINKED)
+def _cell_totals(probes: pa.Table, points: pa.Table, dimension: int) -> dict:
+    centers, vectors = (to_matrix(table["features"], dimension) for table in (probes, points))
+    measures = np.column_stack([points["copies"], points["weight"]])
+    totals = ball_totals(centers, vectors, measures, probes["radius"][0].as_py())
+    return {"point_id": probes["point_id"].to_numpy(), **dict(zip(_TOTALS, totals.T))}
 
 
-def _add_boxes(boxes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add what is inside to the totals, and give each box the `rim_weight` still in doubt."""
-    inside = F.col("inside")
-    sums = pairs.groupBy("trial", "cell").agg(
-        F.sum(F.when(inside, F.col("other.copies"))).alias("more_n_points"),
-        F.sum(F.when(inside, F.col("other.weight"))).alias("more_ball_weight"),
-        F.sum(F.when(~inside, F.col("other.weight"))).alias("rim_weight"),
-    )
-    totals = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in _TOTALS}
-    rim = {"is_open": F.isnotnull("rim_weight"), "rim_weight": F.zeroifnull("rim_weight")}
-    return boxes.join(sums, ["trial", "cell"], "left").withColumns(totals | rim)
-
-
-def _contenders(boxes: DataFrame, n_areas: int) -> DataFrame:
-    """The boxes that can still win their area and bring it among the best ones of the trial."""
-    leaders = boxes.groupBy("trial", "area").agg(F.max(_merit("ball_weight", "cell")).alias("lead"))
-    last_place = top_rows(leaders, [F.desc("lead")], n_areas, "place", by=["trial"])
-    cuts = last_place.where(F.col("place") == n_areas).select("trial", F.col("lead").alias("cut"))
-    at_best = _merit(F.col("ball_weight") + F.col("rim_weight"), "cell")
-    return materialize(
-        boxes.join(leaders.join(cuts, "trial", "left"), ["trial", "area"])
-        .where((at_best >= F.greatest("lead", "cut")) & (at_best["ball_weight"] >= F.col("floor")))
-        .select(*boxes.columns)
-    )
+def _cell_bounds(probes: pa.Table, boxes: pa.Table, dimension: int) -> dict:
+    corners = [to_matrix(table[end], dimension) for table in (probes, boxes) for end in ("low", "high")]
+    measures = np.column_stack([boxes["size"], boxes["weight"]])
+    inside, touched = ball_bounds(*corners, measures, probes["radius"][0].as_py())
+    return {
+        "point_id": probes["point_id"].to_numpy(),
+        "at_least": inside[:, 1],
+        "at_most": touched[:, 1],
+        "on_rim": touched[:, 0] - inside[:, 0],
+    }
 
 
-def _rim(pairs: DataFrame) -> DataFrame:
-    """The pairs of cells to look into next, and the `checks` it takes to do so point by point."""
-    return pairs.where("NOT inside").select(
-        "trial",
-        F.col("cell").alias("parent"),
-        F.col("other.cell").alias("other_parent"),
-        (F.col("size").cast("double") * F.col("other.size")).alias("checks"),
-    )
+def _cell_side() -> Column:
+    """A ball touches at most two cells per axis."""
+    return 2 * F.col("radius")
+
+
+def _cell_of(vector: str, dimension: int) -> Column:
+    return join_cell(coordinates(vector, dimension), _cell_side()).alias("cell")
+
+
+def _probes(rows: DataFrame, low: str, high: str, dimension: int) -> DataFrame:
+    corners = coordinates(low, dimension), coordinates(high, dimension)
+    return with_cells_in_reach(rows, "cell", *corners, F.col("radius"), _cell_side())
 
 
-def _descend(rows: DataFrame, boxes: DataFrame, *carried: str) -> DataFrame:
-    """The rows that lie in `boxes`, with their box as the `parent` of the next level."""
-    joined = rows.join(boxes.select(*_CELL, "cell", *carried), _CELL)
-    return joined.drop("parent", "key").withColumnRenamed("cell", "parent")
+def _effort(n_candidates: Column, n_partners: Column) -> tuple[Column, Column]:
+    """The distance checks of some boxes, and the typical size of the boxes that cause them."""
+    checks = F.sum(n_candidates.cast("double") * n_partners)
+    return checks.alias("checks"), F.try_divide(checks, F.sum(n_partners)).alias("box_size")
 
 
-def _merit(weight: ColumnOrName, id_column: str) -> Column:
+def _merit(weight: str) -> Column:
     """Orders balls so that the heavier one, and then the smaller id, is the greater."""
-    precedence = F.bitwise_not(id_column).alias("precedence")
-    return F.struct(as_column(weight).alias("ball_weight"), precedence)
+    return F.struct(F.col(weight).alias("weight"), F.bitwise_not("point_id").alias("precedence"))

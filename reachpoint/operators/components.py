@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_positive
 from reachpoint.functions.grid import box_gap, box_span, join_cell, snap, with_cells_in_reach
 from reachpoint.functions.vectors import coordinates, euclidean
-from reachpoint.operators.points import checked_points
+from reachpoint.operators.points import checked_points, distinct_locations
 from reachpoint.scale.groups import GROUP, map_groups, pack_group, spread
 from reachpoint.scale.limits import TASK_VALUES
 from reachpoint.scale.lineage import materialize
+from reachpoint.scale.skew import lookup_join
 
 _LABEL_COLUMNS = "node bigint, label bigint"
 # Edges are first merged within square areas this many radii wide.
@@ -34,27 +35,25 @@ def radius_components(points: DataFrame, radius: float) -> DataFrame:
     points, dimension = checked_points(points)
     position = coordinates("features", dimension)
     cell = snap(position, 0.99 * radius / math.sqrt(dimension))
-    points = points.select("point_id", "features", cell.alias("cell"))
+    points = points.select("point_id", "features", cell.alias("cell")).select("*", "cell.*").drop("cell")
+    axes = points.drop("point_id", "features").columns
     cells = materialize(
-        points.groupBy("cell").agg(
+        points.groupBy(*axes).agg(
             F.min("point_id").cast("bigint").alias("node"),
             F.count("*").alias("size"),
             F.array(*map(F.min, position)).alias("low"),
             F.array(*map(F.max, position)).alias("high"),
         )
     )
-    labels = _label_by_area(_linked_cells(points, cells, float(radius), dimension))
-    labelled = materialize(
-        cells.join(labels, "node", "left").select(
-            "cell", "node", "size", F.coalesce("label", "node").alias("label")
-        )
-    )
+    points = materialize(lookup_join(points, cells.select(*axes, "node"), axes).drop(*axes))
+    edges = _linked_cells(points, cells.select("node", "low", "high"), float(radius), dimension)
+    labelled = cells.join(_label_by_area(edges), "node", "left")
+    labelled = materialize(labelled.select("node", "size", F.coalesce("label", "node").alias("label")))
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component_id"), F.sum("size").alias("component_size")
     )
-    return points.join(labelled.join(components, "label"), "cell").select(
-        "point_id", "component_id", "component_size"
-    )
+    per_cell = lookup_join(labelled.drop("size"), materialize(components), ["label"]).drop("label")
+    return lookup_join(points.drop("features"), materialize(per_cell), ["node"]).drop("node")
 
 
 def _linked_cells(points: DataFrame, cells: DataFrame, radius: float, dimension: int) -> DataFrame:
@@ -73,19 +72,17 @@ def _linked_cells(points: DataFrame, cells: DataFrame, radius: float, dimension:
             F.col("other.node").alias("b"),
             join_cell(own[0], _AREA_RADII * radius).alias("area"),
             (box_span(*own, *other) < radius).alias("certain"),
-            "cell",
             "other",
         )
     )
-    locations = points.select("cell", "features").distinct()
-    partners = locations.toDF("partner_cell", "partner")
+    locations = materialize(distinct_locations(points, ["node"]).select("node", "features"))
     position = coordinates("features", dimension)
-    is_link = euclidean("features", "partner", dimension) < radius
+    is_link = (F.col("b") == F.col("node")) & (euclidean("features", "partner", dimension) < radius)
+    # A semi join stops at a point's first partner, which in a crowded cell comes early.
     confirmed = (
-        near.where(~F.col("certain"))
-        .join(locations, "cell")
+        lookup_join(locations.toDF("a", "features"), near.where("NOT certain"), ["a"], values_per_row=4 * dimension)
         .where(box_gap(position, position, *other) < radius)
-        .join(partners, (F.col("other.cell") == F.col("partner_cell")) & is_link, "left_semi")
+        .join(locations.toDF("node", "partner"), is_link, "left_semi")
     )
     edge = ["a", "b", "area"]
     return near.where("certain").select(*edge).union(confirmed.select(*edge).distinct())

@@ -21,6 +21,8 @@ from reachpoint.functions.vectors import coordinates
 from reachpoint.operators.points import checked_points
 from reachpoint.scale.groups import map_groups
 from reachpoint.scale.limits import TASK_VALUES
+from reachpoint.scale.lineage import materialize
+from reachpoint.scale.skew import lookup_join
 
 # The runs in a ball grow with a power of the dimension.
 MAX_DIMENSION = 3
@@ -55,7 +57,8 @@ def approx_ball_weights(points: DataFrame, radius: float, tolerance: float = 0.1
         partial(_count_balls, axes=axes, reach=reach),
         ", ".join([*(f"{axis} double" for axis in axes), "estimate bigint"]),
     )
-    return snapped.join(estimates, axes).select(*points.columns, "estimate")
+    estimates = materialize(estimates.select(*axes, "estimate"))
+    return lookup_join(snapped, estimates, axes).select(*points.columns, "estimate")
 
 
 def _count_balls(tile: pa.Table, axes: list[str], reach: float) -> dict:

@@ -7,16 +7,23 @@ winners at once. Since the weight of successive picks never rises, sorting the a
 their order. Well-separated clusters take two passes, and no input takes more than k.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.functions.grid import JOIN_AXES, cell_indices, join_cell
-from reachpoint.functions.vectors import coordinates, euclidean
+from reachpoint.functions.vectors import coordinates
+from reachpoint.kernels.arrays import to_matrix, to_ragged
 from reachpoint.kernels.cover import covering_factor, selection_factor
+from reachpoint.kernels.geometry import distances_to_own
+from reachpoint.operators.assignment import assign_within_groups
 from reachpoint.operators.balls import heaviest_ball_per_area
-from reachpoint.scale.bounded import broadcast_if_small
+from reachpoint.operators.points import with_dimension
 from reachpoint.scale.groups import GROUP
 from reachpoint.scale.lineage import materialize
+from reachpoint.scale.skew import lookup_join
 
 # A cluster often spans several areas, so a pass follows this many areas per wanted pick.
 _AREAS_PER_PICK = 4
@@ -26,35 +33,41 @@ def cover_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataFra
     """The picked rows of each `group`, whose rows carry its `k` and its positive `radius`."""
     # The search joins on the group many times, and a number is the cheapest key.
     numbers = rows.select(GROUP).distinct().withColumn("trial", F.monotonically_increasing_id())
-    rows = materialize(rows.join(broadcast_if_small(materialize(numbers)), GROUP))
+    rows = materialize(lookup_join(rows, materialize(numbers), [GROUP]))
     points = rows.select("trial", "k", "radius", F.col("priority").alias("point_id"), "features", "weight")
     picks = _with_covered_weights(_find_picks(points, alpha, dimension), points, alpha, dimension)
-    picks = broadcast_if_small(picks.withColumnRenamed("point_id", "priority"))
-    return rows.join(picks, ["trial", "priority"])
+    return lookup_join(rows, picks.withColumnRenamed("point_id", "priority"), ["trial", "priority"])
 
 
 def _find_picks(points: DataFrame, alpha: float, dimension: int) -> DataFrame:
     n_areas = _AREAS_PER_PICK * points.agg(F.max("k")).first()[0]
     area_side = 1.01 * (selection_factor(alpha) + covering_factor(alpha)) * F.col("radius")
-    in_areas = points.withColumn("area", join_cell(coordinates("features", dimension), area_side))
-    selecting = {"radius": selection_factor(alpha) * F.col("radius")}
-    open_trials = materialize(points.select("trial", "k", "radius", F.lit(1).alias("floor")).distinct())
-    uncovered, picks = points.where("weight > 0").withColumn("copies", F.lit(1)), None
+    live = points.withColumn("area", join_cell(coordinates("features", dimension), area_side))
+    trials = materialize(points.select("trial", "k", "radius", F.lit(1).alias("floor")).distinct())
+    picks = None
     while True:
-        floors = broadcast_if_small(open_trials.select("trial", "floor"))
-        candidates = in_areas.drop("weight").join(floors, "trial")
-        winners = heaviest_ball_per_area(
-            candidates.withColumns(selecting), uncovered.withColumns(selecting), dimension, n_areas
-        )
-        accepted = materialize(_unchallenged(winners.join(open_trials, "trial"), area_side, dimension))
+        balls = live.withColumn("radius", selection_factor(alpha) * F.col("radius"))
+        candidates = lookup_join(balls, trials.select("trial", "floor"), ["trial"])
+        uncovered = balls.where("weight > 0").withColumn("copies", F.lit(1))
+        winners = heaviest_ball_per_area(candidates, uncovered, dimension, n_areas)
+        accepted = _unchallenged(winners.join(trials, "trial"), area_side, dimension)
         picks = materialize(_first_k(accepted, picks))
-        open_trials = materialize(_still_open(picks))
-        if open_trials.isEmpty():
+        trials = materialize(_still_open(picks))
+        if trials.isEmpty():
             return picks
-        centers = accepted.select(F.col("trial").alias("of_trial"), F.col("features").alias("center"))
-        is_covered = (F.col("trial") == F.col("of_trial")) & _covers("center", alpha, dimension)
-        uncovered = uncovered.join(broadcast_if_small(centers, dimension), is_covered, "left_anti")
-        uncovered = materialize(uncovered.join(broadcast_if_small(open_trials), "trial", "left_semi"))
+        unfinished = with_dimension(picks.join(trials, "trial", "left_semi"), dimension)
+        live = materialize(_after_covering(live, unfinished, alpha))
+
+
+def _after_covering(points: DataFrame, picks: DataFrame, alpha: float) -> DataFrame:
+    """Covered points lose their weight, and stop being candidates if their whole ball is covered."""
+    covering, selecting = (f(alpha) * F.col("radius") for f in (covering_factor, selection_factor))
+    return (
+        assign_within_groups(points, picks, ["trial"])
+        .where(F.col("distance") >= 0.99 * (covering - selecting))
+        .withColumn("weight", F.when(F.col("distance") < covering, 0).otherwise(F.col("weight")))
+        .select(*points.columns)
+    )
 
 
 def _unchallenged(winners: DataFrame, area_side: Column, dimension: int) -> DataFrame:
@@ -103,22 +116,33 @@ def _with_covered_weights(
     picks: DataFrame, points: DataFrame, alpha: float, dimension: int
 ) -> DataFrame:
     """Credit each point to the first pick that covers it, and keep a running remainder."""
-    in_order = F.sort_array(F.collect_list(F.struct("center_rank", "features")))["features"]
-    packed = picks.groupBy("trial").agg(in_order.alias("centers"))
-    most_picks = (picks.agg(F.max("center_rank")).first()[0] or 0) + 1
-    covering = F.transform("centers", lambda center: _covers(center, alpha, dimension))
     trial = Window.partitionBy("trial")
     # Points that no pick covers have the rank -1, and remain after every pick.
     is_pick = F.col("center_rank") >= 0
     so_far = F.sum(F.when(is_pick, F.col("covered_weight"))).over(trial.orderBy("center_rank"))
     return (
-        points.join(broadcast_if_small(packed, most_picks * dimension), "trial")
-        .groupBy("trial", (F.array_position(covering, True) - 1).cast("int").alias("center_rank"))
+        _with_first_cover(points, picks, alpha, dimension)
+        .groupBy("trial", "center_rank")
         .agg(F.sum("weight").alias("covered_weight"))
         .withColumn("uncovered_weight", F.sum("covered_weight").over(trial) - so_far)
         .join(picks.select("trial", "center_rank", "point_id", "ball_weight"), ["trial", "center_rank"])
     )
 
 
-def _covers(center: Column | str, alpha: float, dimension: int) -> Column:
-    return euclidean("features", center, dimension) < covering_factor(alpha) * F.col("radius")
+def _with_first_cover(
+    points: DataFrame, picks: DataFrame, alpha: float, dimension: int
+) -> DataFrame:
+    """The points of trials with picks, and the `center_rank` that first covers each, or -1."""
+    in_order = F.sort_array(F.collect_list(F.struct("center_rank", "features")))["features"]
+    packed = picks.groupBy("trial").agg(F.flatten(in_order).alias("centers"))
+    width = dimension * (picks.agg(F.max("k")).first()[0] or 1)
+
+    @F.arrow_udf("int")
+    def first_cover(features: pa.Array, centers: pa.Array, radius: pa.Array) -> pa.Array:
+        found = distances_to_own(to_matrix(features, dimension), *to_ragged(centers, dimension))
+        covered = found < covering_factor(alpha) * radius.to_numpy()[:, None]
+        return pa.array(np.where(covered.any(axis=1), covered.argmax(axis=1), -1), pa.int32())
+
+    joined = lookup_join(points, packed, ["trial"], values_per_row=width)
+    rank = evaluate_once(first_cover("features", "centers", "radius"))
+    return joined.select(*points.columns, rank.alias("center_rank"))

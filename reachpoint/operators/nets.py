@@ -49,7 +49,7 @@ def radius_net(points: DataFrame, radius: float) -> DataFrame:
     net = materialize(reduce(DataFrame.unionByName, parts))
     if net.isEmpty():
         return net.withColumn("weight", F.lit(0).cast("bigint"))
-    assigned = assign_nearest(points.select("features"), as_centers(net))
+    assigned = assign_nearest(points, as_centers(net))
     weights = assigned.groupBy(F.col("center_rank").alias("point_id")).agg(F.count("*").alias("weight"))
     return net.join(weights, "point_id")
 

@@ -19,6 +19,7 @@ from reachpoint.functions.vectors import (
     vector_from_keys,
 )
 from reachpoint.scale.lineage import materialize
+from reachpoint.scale.skew import lookup_join
 
 
 class InvalidPointError(ValueError):
@@ -99,8 +100,9 @@ def distinct_locations(points: DataFrame, by: Sequence[str] = (), **totals: Colu
 def join_on_location(points: DataFrame, per_location: DataFrame, dimension: int) -> DataFrame:
     """Give each point the other columns of the one row of `per_location` that has its vector."""
     keys = location_keys("features", dimension)
-    answers = per_location.withColumns(keys).drop("features")
-    return points.withColumns(keys).join(answers, list(keys)).drop(*keys)
+    answers = materialize(per_location.withColumns(keys).drop("features"))
+    width = dimension + len(per_location.columns)
+    return lookup_join(points.withColumns(keys), answers, keys, values_per_row=width).drop(*keys)
 
 
 def as_centers(points: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_integer, require_text
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows, with_position
+from reachpoint.scale.skew import lookup_join
 
 # The country argument that stands for every country, unknown ones included.
 ALL_COUNTRIES = "all"
@@ -95,10 +96,9 @@ def popularity_report(transactions: DataFrame, h: int, country: str = ALL_COUNTR
 def with_usual_description(products: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add the `description` found on most of a product's purchases; ties go to the smaller text."""
     products = materialize(products)
+    described = filter_purchases(transactions).where(F.col("description").isNotNull())
     uses = (
-        filter_purchases(transactions)
-        .where(F.col("description").isNotNull())
-        .join(products, "product_id", "left_semi")
+        lookup_join(described, products, ["product_id"], "left_semi")
         .groupBy("product_id", "description")
         .count()
     )
@@ -175,12 +175,9 @@ def answer_popularity_requests(transactions: DataFrame, requests: DataFrame) ->
         "request_id", "h", "country", (F.col("h") == 0).alias("by_id")
     )
     lists = wanted.select("country", "by_id").distinct()
-    in_scope = (
-        _also_overall(transactions)
-        .fillna({"country": ALL_COUNTRIES})
-        .join(wanted, "country", "left_semi")
-    )
-    entries = product_popularity(in_scope, by=["country"]).join(lists, "country")
+    scoped = _also_overall(transactions).fillna({"country": ALL_COUNTRIES})
+    in_scope = lookup_join(scoped, lists, ["country"], "left_semi")
+    entries = lookup_join(product_popularity(in_scope, by=["country"]), lists, ["country"])
     order = [F.when(~F.col("by_id"), F.col("popularity")).desc(), "product_id"]
     return (
         with_position(entries, order, "list_position", by=["country", "by_id"])

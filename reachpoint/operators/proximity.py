@@ -69,7 +69,7 @@ def uncovered_weight(points: DataFrame, centers: DataFrame, radii: Sequence[floa
     """
     for radius in radii or [None]:
         require_non_negative(radius=radius)
-    points = points.select("features", checked_weight(points))
+    points = points.select("point_id", "features", checked_weight(points))
     if centers.isEmpty():
         assigned = points.withColumn("distance", F.lit(float("inf")))
     else:

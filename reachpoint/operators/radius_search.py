@@ -30,6 +30,7 @@ from reachpoint.scale.groups import GROUP, map_groups, pack_group, unpack_group
 from reachpoint.scale.limits import TASK_VALUES
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows
+from reachpoint.scale.skew import lookup_join
 
 SEARCH_STATISTICS = ("initial_radius", "final_radius", "guesses")
 _SOLUTION_COLUMNS = f"{CENTER_COLUMNS}, initial_radius double, final_radius double, guesses int"
@@ -98,7 +99,7 @@ def _search_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataF
     guess = F.col("guesses")
     while not pending.isEmpty():
         next_guesses = F.explode(F.sequence(guess, guess + _GUESSES_AT_ONCE - 1))
-        trials = rows.join(pending.withColumn("guesses", next_guesses), GROUP).withColumns(
+        trials = lookup_join(rows, pending.withColumn("guesses", next_guesses), [GROUP]).withColumns(
             {GROUP: F.struct(GROUP, "guesses"), "radius": _radius_of_guess()}
         )
         picks = cover_across_tasks(trials, alpha, dimension).withColumn(GROUP, F.col(GROUP)[GROUP])
@@ -135,7 +136,7 @@ def _first_plausible_guess(rows: DataFrame, alpha: float, dimension: int) -> Dat
     )
     cell = join_cell(position, 2.01 * covering_factor(alpha) * _radius_of_guess())
     trial = [GROUP, "initial_radius", "to_cover", "guesses"]
-    cells = rows.join(ladder, GROUP).groupBy(*trial, cell).agg(F.sum("weight").alias("weight"))
+    cells = lookup_join(rows, ladder, [GROUP]).groupBy(*trial, cell).agg(F.sum("weight").alias("weight"))
     touched = k * 2 ** min(dimension, JOIN_AXES)
     return (
         top_rows(cells.select(*trial, "weight"), [F.desc("weight")], touched, "place", by=trial)
@@ -165,7 +166,7 @@ def _half_smallest_distance(first: DataFrame, at_most: int, dimension: int) -> D
         # Only a pair from two blocks can be closer still. No block has two points closer than the
         # best gap so far, so a grid of that size has few points per cell.
         gaps = materialize(gaps.groupBy(GROUP).agg(F.min("gap").alias("gap")))
-        sparse = first.select(GROUP, "point_id", "features").join(gaps.where("gap > 0"), GROUP)
+        sparse = lookup_join(first.select(GROUP, "point_id", "features"), gaps.where("gap > 0"), [GROUP])
         pairs = grid_pairs(sparse, sparse, dimension, F.col("gap"), [GROUP, "gap"])
         across = pairs.where("left_id < right_id").select(GROUP, "distance")
         gaps = gaps.union(across).groupBy(GROUP).agg(F.min("gap").alias("gap"))

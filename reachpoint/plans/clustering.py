@@ -40,7 +40,7 @@ def run_direct_clustering(
     clock, per_file = Stopwatch(), ["file_name"]
     with clock.phase("reading"):
         accepted = screen_points(lines, dimension, output, strict).accepted
-        points = materialize(accepted.withColumnRenamed("line_no", "point_id"))
+        points = accepted.withColumnRenamed("line_no", "point_id")
     with clock.phase("solving"):
         centers = store(kcenter_outliers_direct(points, k, z, per_file), f"{output}/centers")
     with clock.phase("scoring"):

@@ -21,14 +21,10 @@ def collect_if_small(rows: DataFrame, values_per_row: int) -> pa.Table | None:
     return head if head.num_rows <= limit else None
 
 
-def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
-    """`rows` as a join side: broadcast if they fit the limit, otherwise left to a shuffle join.
-
-    Spark cannot foresee the size of an aggregate. Left to itself it would find out only after it
-    has already shuffled the large side.
-    """
+def try_broadcast(rows: DataFrame, values_per_row: int | None = None) -> DataFrame | None:
+    """`rows` as the broadcast side of a join if they fit the limit, otherwise None."""
     local = collect_if_small(rows, values_per_row or len(rows.columns))
-    return rows if local is None else _broadcast(rows, local)
+    return None if local is None else _broadcast(rows, local)
 
 
 def exceptions_table(rows: DataFrame) -> DataFrame | None:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachpoint.scale.bounded import broadcast_if_small
 from reachpoint.scale.groups import pack_group
 from reachpoint.scale.limits import TOP_ROWS
 from reachpoint.scale.lineage import materialize
+from reachpoint.scale.skew import lookup_join
 
 Order = Sequence[Column | str]
 
@@ -39,7 +39,7 @@ def number_runs(rows: DataFrame, run: str, name: str, by: Sequence[str]) -> Data
         .select("_key", run, (run_start - F.col("first_serial")).alias("_shift"))
     )
     return (
-        rows.join(broadcast_if_small(shifts), ["_key", run])
+        lookup_join(rows, shifts, ["_key", run])
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop("_key", "_serial", "_shift")
     )

@@ -1,7 +1,8 @@
-"""Splitting keys that many rows share, for joins whose cost is the product of both sides.
+"""Joins that stay even when a single key holds a large share of the rows.
 
-Adaptive execution splits partitions that are large in bytes. A key with a hundred thousand narrow
-rows on each side is small in bytes and still means ten billion comparisons for one task.
+Adaptive execution splits a partition only if it is large in bytes, and only if no neighbouring
+aggregation relies on the same partitioning. A key with a hundred thousand narrow rows on each side
+is small in bytes and still means ten billion comparisons, so hot keys are found and split here.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.scale.bounded import exceptions_table
+from reachpoint.scale.bounded import exceptions_table, try_broadcast
 from reachpoint.scale.groups import spread
-from reachpoint.scale.limits import JOIN_KEY_ROWS
+from reachpoint.scale.limits import JOIN_KEY_ROWS, TASK_VALUES
+
+# A part of a hot key fills a task with rows of about this many values.
+_VALUES_PER_ROW = 32
+# The sample that looks for hot keys holds this many rows for each part.
+_SAMPLED_PER_PART = 32
+# Any key beyond the hottest ones holds less than a ten-thousandth of the rows, and is joined whole.
+_MOST_HOT_KEYS = 10_000
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    values_per_row: int | None = None,
+) -> DataFrame:
+    """Join `rows` to a `lookup` that has only a few rows per key.
+
+    A lookup within the limit is broadcast. Spark cannot foresee the size of an aggregate, and would
+    find it small only after shuffling `rows`. A larger lookup is copied, for the keys that a sample
+    shows to be hot, to as many parts as their rows are dealt into by a hash of the whole row.
+    """
+    keys = list(keys)
+    small = try_broadcast(lookup, values_per_row)
+    if small is not None:
+        return rows.join(small, keys, how)
+    parts = F.ceil(F.count("*") / _SAMPLED_PER_PART).alias("_parts")
+    sample = rows.sample(min(1.0, _SAMPLED_PER_PART / TASK_VALUES.rows(rows, _VALUES_PER_ROW)), seed=0)
+    hottest = sample.groupBy(*keys).agg(parts).where("_parts > 1").orderBy(F.desc("_parts"))
+    hot = exceptions_table(hottest.limit(_MOST_HOT_KEYS))
+    if hot is None:
+        return rows.join(lookup.hint("merge"), keys, how)
+    n_parts = F.coalesce("_parts", F.lit(1))
+    dealt, copied = (
+        side.join(hot, keys, "left").select(*side.columns, part.alias("_part"))
+        for side, part in (
+            (rows, F.pmod(F.xxhash64(*rows.columns), n_parts)),
+            (lookup, F.explode(F.sequence(F.lit(0), n_parts - 1))),
+        )
+    )
+    return dealt.join(copied.hint("merge"), [*keys, "_part"], how).drop("_part")
 
 
 def split_hot_keys(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachpoint.scale.bounded import broadcast_if_small
+from reachpoint.scale.bounded import try_broadcast
 from reachpoint.scale.lineage import cached
 from reachpoint.sources.files import Folder
 
@@ -181,8 +181,9 @@ class KeyedTable(StoredTable):
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in `rows`; only those are shuffled."""
-        wanted = broadcast_if_small(rows.select(*self._keys))
-        return self._newest(self._read(self._in_force()).join(wanted, self._keys, "left_semi"))
+        wanted, versions = rows.select(*self._keys), self._read(self._in_force())
+        small = try_broadcast(wanted)
+        return self._newest(versions.join(wanted if small is None else small, self._keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: object = None) -> None:
         """Replace the stored rows of every key in `rows`, unless `batch` was applied before."""
