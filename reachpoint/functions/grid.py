@@ -4,7 +4,6 @@ A join grid uses at most three axes. Points that are close in all coordinates ar
 so further axes only need the exact distance check that follows the join anyway.
 """
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,6 +15,7 @@ from reachpoint.functions.vectors import norm
 JOIN_AXES = 3
 # Reach is widened by this factor, so that rounding in a distance cannot hide a boundary pair.
 _ROUNDING_ROOM = 1 + 1e-9
+_CORNERS = {"low": F.min, "high": F.max}
 
 Length = Column | float
 Corner = Sequence[Column]
@@ -26,10 +26,15 @@ def cell_indices(position: Corner, side: Length) -> list[Column]:
     return [F.floor(coordinate / side) for coordinate in position]
 
 
-def snap(position: Corner, side: float) -> Column:
-    """The nearest grid point as a struct of whole doubles, which no coordinate can overflow."""
-    indices = (F.rint(coordinate / side) + 0.0 for coordinate in position)
-    return F.struct(*(index.alias(f"axis{axis}") for axis, index in enumerate(indices)))
+def snap(position: Corner, side: float) -> dict[str, Column]:
+    """The nearest grid point as named columns of whole doubles, which cannot overflow."""
+    # Adding zero turns -0.0 into 0.0.
+    return {f"_cell{axis}": F.rint(x / side) + 0.0 for axis, x in enumerate(position)}
+
+
+def bounding_box(position: Corner) -> list[Column]:
+    """The aggregates `low` and `high`: two opposite corners of the box around a group."""
+    return [F.array(*map(end, position)).alias(name) for name, end in _CORNERS.items()]
 
 
 def join_cell(position: Corner, side: Length) -> Column:
@@ -65,7 +70,5 @@ def box_span(low: Corner, high: Corner, other_low: Corner, other_high: Corner) -
 def _pack(indices: Sequence[Column]) -> Column:
     """One bigint from the low bits of each index; only cells millions apart share a key."""
     bits = 63 // len(indices)
-    fields = (
-        F.shiftleft(index.bitwiseAND(2**bits - 1), bits * axis) for axis, index in enumerate(indices)
-    )
-    return reduce(operator.add, fields)
+    low_bits = (index.bitwiseAND(2**bits - 1) for index in indices)
+    return reduce(lambda key, field: F.shiftleft(key, bits).bitwiseOR(field), low_bits)

@@ -55,7 +55,7 @@ def distances_to(axes: Sequence[str], others: Iterable[Sequence[float]]) -> Colu
 
 
 def location_keys(vector: ColumnOrName, dimension: int) -> dict[str, Column]:
-    """Named columns that are equal for equal vectors, and faster to group and join by than arrays."""
+    """Named columns that are equal for equal vectors, and faster as keys than an array."""
     if dimension > _UNROLLED_AXES:
         return {"_location": as_column(vector)}
     return {f"_location{axis}": x for axis, x in enumerate(coordinates(vector, dimension))}

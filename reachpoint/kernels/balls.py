@@ -33,7 +33,7 @@ def ball_bounds(
     measures: np.ndarray,
     radius: float,
 ) -> np.ndarray:
-    """For each box of centers, the totals of the other boxes in all its balls and in any of them."""
+    """Per box of centers, the totals of the other boxes in all its balls and in any of them."""
     bounds = np.empty((2, len(low), measures.shape[1]), np.int64)
     for rows, certain, rim in _rims(low, high, other_low, other_high, measures, radius):
         others = np.asfortranarray(other_low[rim]), np.asfortranarray(other_high[rim])
@@ -44,7 +44,7 @@ def ball_bounds(
 
 
 def _rims(low, high, other_low, other_high, measures, radius) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per leaf of centers: its rows, the totals inside all its balls, and the other rows in doubt."""
+    """Per leaf of centers: its rows, the totals in all its balls, and the other rows in doubt."""
     others = BoxTree(other_low, _LEAF_SIZE)
     leaves = other_low[others.rows].min(axis=1), other_high[others.rows].max(axis=1)
     leaf_totals = (measures[others.rows] * others.real[..., None]).sum(axis=1)

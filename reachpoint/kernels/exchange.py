@@ -56,10 +56,13 @@ def tight_centers(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> np
             picks, high = trial, middle
         else:
             low = middle
-    start = min(
-        (np.array([pick.row for pick in picks]), np.argsort(-weights, kind="stable")[:k]),
-        key=lambda rows: weighted_objective(Assignment(points).add(*points[rows]).distance, weights, z),
-    )
+
+    def objective(rows: np.ndarray) -> float:
+        return weighted_objective(Assignment(points).add(*points[rows]).distance, weights, z)
+
+    # With very few distinct points even the first radius is too large, and the heaviest ones win.
+    heaviest = np.argsort(-weights, kind="stable")[:k]
+    start = min(np.array([pick.row for pick in picks]), heaviest, key=objective)
     return [start, *improving_exchanges(points, weights, start, k, z)][-1]
 
 

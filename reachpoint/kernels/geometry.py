@@ -19,19 +19,24 @@ def distance_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def distances_to_own(points: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each point has the next `counts` targets to itself: a row of distances, padded with infinity."""
+    """Each point has the next `counts` targets to itself; shorter rows end in infinity."""
     found = np.full((len(points), counts.max()), np.inf)
-    found[np.arange(counts.max()) < counts[:, None]] = distance(points.repeat(counts, axis=0), targets)
+    filled = np.arange(counts.max()) < counts[:, None]
+    found[filled] = distance(points.repeat(counts, axis=0), targets)
     return found
 
 
-def box_gap(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray):
+def box_gap(
+    low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray
+) -> np.ndarray:
     """The smallest distance that points of two boxes can have."""
     sides = _by_axis(low, high, other_low, other_high)
     return _norm(np.maximum(np.maximum(a - d, c - b), 0.0) for a, b, c, d in sides)
 
 
-def box_span(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray):
+def box_span(
+    low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray
+) -> np.ndarray:
     """The largest distance that points of two boxes can have."""
     sides = _by_axis(low, high, other_low, other_high)
     return _norm(np.maximum(b - c, d - a) for a, b, c, d in sides)
@@ -42,7 +47,7 @@ def _by_axis(*corners: np.ndarray) -> Iterator[list[np.ndarray]]:
 
 
 def _norm(parts: Iterator[np.ndarray]) -> np.ndarray:
-    # `np.sum` adds pairwise and would round differently from Spark's left-to-right sum.
+    # `np.sum` adds pairwise and can differ in the last bit from Spark's left-to-right sum.
     total = np.square(next(parts))
     for part in parts:
         total += np.square(part, out=part)

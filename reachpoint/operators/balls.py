@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_non_negative
-from reachpoint.functions.grid import JOIN_AXES, cell_indices, join_cell, with_cells_in_reach
+from reachpoint.functions.grid import (
+    JOIN_AXES,
+    bounding_box,
+    cell_indices,
+    join_cell,
+    with_cells_in_reach,
+)
 from reachpoint.functions.vectors import coordinates, euclidean
 from reachpoint.kernels.arrays import to_matrix
 from reachpoint.kernels.balls import ball_bounds, ball_totals
@@ -35,9 +41,10 @@ from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows
 from reachpoint.scale.skew import lookup_join, split_hot_keys
 
-# A step aims at boxes of this many candidates, but divides a box into no more than the second
-# number, and is not worth taking for fewer than the third.
-_BOX_SIZE, _MOST_CHILDREN, _FEWEST_CHILDREN = 8, 1024, 8
+# A pruning step aims at boxes of this many candidates.
+_BOX_SIZE = 8
+# It is worth taking if it divides a box into this many, and never divides it further than that.
+_FEWEST_CHILDREN, _MOST_CHILDREN = 8, 1024
 # Shuffling one row costs about as much as this many distance checks in a join.
 _CHECKS_PER_ROW = 256
 # Weighing by boxes gets through this many times more pairs than a join does.
@@ -192,16 +199,16 @@ def _contenders(
 
 def _bounded_boxes(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
     """Each box of candidates with the weight that its balls hold `at_least` and `at_most`."""
-    position = coordinates("features", dimension)
-    corners = F.array(*map(F.min, position)).alias("low"), F.array(*map(F.max, position)).alias("high")
+    corners = bounding_box(coordinates("features", dimension))
     first, size = F.min("point_id").alias("point_id"), F.count("*").alias("size")
     boxes = materialize(candidates.groupBy(*_BOX, "radius", "floor").agg(first, size, *corners))
     point_boxes = points.groupBy("trial", _cell_of("features", dimension), "box").agg(
         F.sum("weight").alias("weight"), size, *corners
     )
     names = ("at_least", "at_most", "on_rim")
+    probes = _probes(boxes, "low", "high", dimension)
     parts = _per_cell(
-        _probes(boxes, "low", "high", dimension).select(*_CELL, "radius", "point_id", "low", "high"),
+        probes.select(*_CELL, "radius", "point_id", "low", "high"),
         materialize(point_boxes),
         partial(_cell_bounds, dimension=dimension),
         ", ".join(f"{name} bigint" for name in ("point_id", *names)),
@@ -231,7 +238,8 @@ def _cell_totals(probes: pa.Table, points: pa.Table, dimension: int) -> dict:
 
 
 def _cell_bounds(probes: pa.Table, boxes: pa.Table, dimension: int) -> dict:
-    corners = [to_matrix(table[end], dimension) for table in (probes, boxes) for end in ("low", "high")]
+    ends = probes["low"], probes["high"], boxes["low"], boxes["high"]
+    corners = [to_matrix(end, dimension) for end in ends]
     measures = np.column_stack([boxes["size"], boxes["weight"]])
     inside, touched = ball_bounds(*corners, measures, probes["radius"][0].as_py())
     return {

@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_positive
-from reachpoint.functions.grid import box_gap, box_span, join_cell, snap, with_cells_in_reach
+from reachpoint.functions.grid import (
+    bounding_box,
+    box_gap,
+    box_span,
+    join_cell,
+    snap,
+    with_cells_in_reach,
+)
 from reachpoint.functions.vectors import coordinates, euclidean
 from reachpoint.operators.points import checked_points, distinct_locations
-from reachpoint.scale.groups import GROUP, map_groups, pack_group, spread
+from reachpoint.scale.groups import map_small_table, spread
 from reachpoint.scale.limits import TASK_VALUES
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.skew import lookup_join
@@ -35,20 +42,16 @@ def radius_components(points: DataFrame, radius: float) -> DataFrame:
     points, dimension = checked_points(points)
     position = coordinates("features", dimension)
     cell = snap(position, 0.99 * radius / math.sqrt(dimension))
-    points = points.select("point_id", "features", cell.alias("cell")).select("*", "cell.*").drop("cell")
-    axes = points.drop("point_id", "features").columns
-    cells = materialize(
-        points.groupBy(*axes).agg(
-            F.min("point_id").cast("bigint").alias("node"),
-            F.count("*").alias("size"),
-            F.array(*map(F.min, position)).alias("low"),
-            F.array(*map(F.max, position)).alias("high"),
+    points = points.select("point_id", "features").withColumns(cell)
+    node, size = F.min("point_id").cast("bigint").alias("node"), F.count("*").alias("size")
+    cells = materialize(points.groupBy(*cell).agg(node, size, *bounding_box(position)))
+    points = materialize(lookup_join(points, cells.select(*cell, "node"), cell).drop(*cell))
+    edges = _linked_cells(points, cells.select("node", "low", "high"), float(radius), dimension)
+    labelled = materialize(
+        cells.join(_label_by_area(edges), "node", "left").select(
+            "node", "size", F.coalesce("label", "node").alias("label")
         )
     )
-    points = materialize(lookup_join(points, cells.select(*axes, "node"), axes).drop(*axes))
-    edges = _linked_cells(points, cells.select("node", "low", "high"), float(radius), dimension)
-    labelled = cells.join(_label_by_area(edges), "node", "left")
-    labelled = materialize(labelled.select("node", "size", F.coalesce("label", "node").alias("label")))
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component_id"), F.sum("size").alias("component_size")
     )
@@ -78,9 +81,10 @@ def _linked_cells(points: DataFrame, cells: DataFrame, radius: float, dimension:
     locations = materialize(distinct_locations(points, ["node"]).select("node", "features"))
     position = coordinates("features", dimension)
     is_link = (F.col("b") == F.col("node")) & (euclidean("features", "partner", dimension) < radius)
+    doubtful = near.where("NOT certain")
     # A semi join stops at a point's first partner, which in a crowded cell comes early.
     confirmed = (
-        lookup_join(locations.toDF("a", "features"), near.where("NOT certain"), ["a"], values_per_row=4 * dimension)
+        lookup_join(locations.toDF("a", "features"), doubtful, ["a"], values_per_row=4 * dimension)
         .where(box_gap(position, position, *other) < radius)
         .join(locations.toDF("node", "partner"), is_link, "left_semi")
     )
@@ -89,7 +93,7 @@ def _linked_cells(points: DataFrame, cells: DataFrame, radius: float, dimension:
 
 
 def _label_by_area(edges: DataFrame) -> DataFrame:
-    """One `label` per connected `node`. Only what crosses the border of an area is left to merge."""
+    """A `label` for each linked `node`; only links across the borders of areas need a merge."""
 
     def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(_label_in_memory(batch)) for batch in batches)
@@ -108,11 +112,10 @@ def _label_graph(edges: DataFrame, depth: int = 0) -> DataFrame:
     """
     edges = materialize(edges.select("a", "b").where("a != b").distinct())
     if edges.count() <= TASK_VALUES.rows(edges, 2):
-        whole = edges.select(pack_group(()), "a", "b")
-        return map_groups(whole, [GROUP], _label_in_memory, _LABEL_COLUMNS).drop(GROUP)
-    ticket = {end: F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in "ab"}
+        return map_small_table(edges, _label_in_memory, _LABEL_COLUMNS)
+    tickets = [F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in "ab"]
     merged = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ticket.values()).alias("draw"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("draw"))
         .groupBy("node")
         .agg(F.min("draw")["id"].alias("label"))
     )

@@ -12,7 +12,8 @@ pass extends the correct beginning of the draft, typically by dozens of picks.
 
 import math
 from collections.abc import Iterable, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +31,21 @@ from reachpoint.operators.points import (
 )
 from reachpoint.scale.groups import (
     GROUP,
+    GroupFunction,
     map_cogroups,
     map_groups,
     pack_group,
-    split_by_size,
     spread,
     unpack_group,
 )
 from reachpoint.scale.limits import TASK_VALUES, TOP_ROWS
-from reachpoint.scale.lineage import materialize
+from reachpoint.scale.lineage import cached, materialize
 from reachpoint.scale.ranking import top_rows
+from reachpoint.scale.skew import lookup_join, split_by_size
 
 _PICK_COLUMNS = "center_rank int, point_id bigint, features array<double>, pick_distance double"
 _TALLY_COLUMNS = "size bigint, weight bigint, max_error double, total_error double"
 _CHALLENGER_COLUMNS = "step int, point_id bigint, features array<double>, distance double"
-_BLOCK = [GROUP, "block"]
 
 
 def farthest_first(points: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame:
@@ -127,44 +128,62 @@ def _traverse_in_blocks(rows: DataFrame, sizes: list[int], dimension: int, limit
     # A block fills half a task, which leaves the other half to the challengers of a draft.
     block_rows = max(1, limit // 2)
     per_step = max(1, min(block_rows // sizes[-1], TOP_ROWS.rows(rows)))
-    rows = rows.withColumn("n_blocks", F.ceil(F.col("group_size") / block_rows))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("point_id"), "n_blocks"))
-    blocks = spread(rows.drop("group_size", "n_blocks"), _BLOCK).sortWithinPartitions(*_BLOCK)
-    blocks.persist()
-    try:
-        block_list = materialize(blocks.select(*_BLOCK).distinct())
-        picks = _settle_draft(blocks, block_list, sizes[-1], dimension, per_step)
+    n_blocks = F.ceil(F.col("group_size") / block_rows)
+    # The hash differs from that of scattered shards, which would leave most blocks empty.
+    block = F.struct(
+        GROUP,
+        F.pmod(F.xxhash64(F.lit("block"), "point_id"), n_blocks).alias("number"),
+        F.ceil(per_step / n_blocks).alias("quota"),
+    )
+    dealt = rows.select(block.alias("block"), "point_id", "features", "weight")
+    # Every pass finds the blocks already partitioned and sorted, and shuffles only the draft.
+    with cached(spread(dealt, ["block"]).sortWithinPartitions("block")) as points:
+        blocks = _Blocks(points, materialize(points.select("block.group", "block").distinct()))
+        picks = _settle_draft(blocks, sizes[-1], dimension, per_step)
         tally = partial(_tally_block, sizes=sizes, dimension=dimension)
-        tallies = map_cogroups(
-            blocks, picks.join(block_list, GROUP), _BLOCK, tally, f"center_rank int, {_TALLY_COLUMNS}"
-        )
-        totals = tallies.groupBy(GROUP, "size", "center_rank").agg(
-            F.sum("weight").alias("weight"),
-            F.max("max_error").alias("max_error"),
-            F.sum("total_error").alias("total_error"),
+        totals = (
+            blocks.visit(picks, tally, f"center_rank int, {_TALLY_COLUMNS}")
+            .groupBy(GROUP, "size", "center_rank")
+            .agg(
+                F.sum("weight").alias("weight"),
+                F.max("max_error").alias("max_error"),
+                F.sum("total_error").alias("total_error"),
+            )
         )
         return materialize(picks.join(totals, [GROUP, "center_rank"]))
-    finally:
-        blocks.unpersist()
 
 
-def _settle_draft(
-    blocks: DataFrame, block_list: DataFrame, size: int, dimension: int, per_step: int
-) -> DataFrame:
-    def traverse(*parts: DataFrame) -> DataFrame:
-        pool = sample
-        for part in parts:
-            pool = pool.union(part.select(*sample.columns))
+@dataclass(frozen=True)
+class _Blocks:
+    """The `points` of large groups, dealt into blocks at random, and the `keys` of the blocks."""
+
+    points: DataFrame
+    keys: DataFrame
+
+    def sample(self) -> DataFrame:
+        """One block of each group."""
+        firsts = self.keys.groupBy(GROUP).agg(F.min("block").alias("block"))
+        return lookup_join(self.points, firsts, ["block"]).select(GROUP, "point_id", "features")
+
+    def visit(self, picks: DataFrame, function: GroupFunction, columns: str) -> DataFrame:
+        """Call `function` on each block together with the picks of its group."""
+        copies = spread(picks.join(self.keys, GROUP), ["block"])
+        answers = map_cogroups(self.points, copies, ["block"], function, columns)
+        return answers.select("block.group", "*").drop("block")
+
+
+def _settle_draft(blocks: _Blocks, size: int, dimension: int, per_step: int) -> DataFrame:
+    sample = materialize(blocks.sample())
+    challenge = partial(_challenge_draft, size=size, dimension=dimension)
+
+    def traverse(*others: DataFrame) -> DataFrame:
+        pool = reduce(DataFrame.union, (part.select(*sample.columns) for part in others), sample)
         picks = _traverse_in_tasks(pool.withColumn("weight", F.lit(0)), [size], dimension)
         return materialize(picks.drop("size", "weight", "max_error", "total_error"))
 
-    extent = block_list.groupBy(GROUP).agg(F.min("block").alias("block"), F.count("*").alias("n"))
-    sample = materialize(blocks.join(extent, _BLOCK).select(GROUP, "point_id", "features"))
-    quotas = block_list.join(extent.select(GROUP, F.ceil(per_step / F.col("n")).alias("quota")), GROUP)
-    challenge = partial(_challenge_draft, size=size, dimension=dimension)
     draft = traverse()
     while True:
-        named = map_cogroups(blocks, draft.join(quotas, GROUP), _BLOCK, challenge, _CHALLENGER_COLUMNS)
+        named = blocks.visit(draft, challenge, _CHALLENGER_COLUMNS)
         order = [F.desc("distance"), "point_id"]
         revised = traverse(draft, top_rows(named, order, per_step, "place", by=[GROUP, "step"]))
         if revised.join(draft, [GROUP, "center_rank", "point_id"], "left_anti").isEmpty():
@@ -194,7 +213,7 @@ def _challenge_draft(block: pa.Table, draft: pa.Table, size: int, dimension: int
     picks = to_matrix(draft.sort_by("center_rank")["features"], dimension)
     steps = []
     for step in range(min(size, len(picks) + 1)):
-        rows = assignment.farthest(draft["quota"][0].as_py())
+        rows = assignment.farthest(draft["block"][0]["quota"].as_py())
         gaps = assignment.distance[rows]
         steps.append({"step": np.full(len(rows), step), "row": rows, "distance": gaps})
         assignment.add(*picks[step : step + 1])

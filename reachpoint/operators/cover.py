@@ -27,9 +27,10 @@ from reachpoint.operators.points import (
     distinct_locations,
     with_dimension,
 )
-from reachpoint.scale.groups import GROUP, map_groups, pack_group, split_by_size, unpack_group
+from reachpoint.scale.groups import GROUP, map_groups, pack_group, unpack_group
 from reachpoint.scale.limits import COVER_POINTS
 from reachpoint.scale.lineage import materialize
+from reachpoint.scale.skew import split_by_size
 
 CENTER_COLUMNS = "center_rank int, point_id bigint, features array<double>"
 _WEIGHTS = ("ball_weight", "covered_weight", "uncovered_weight")
@@ -50,7 +51,11 @@ class PointSets:
 
     @classmethod
     def of(
-        cls, points: DataFrame, by: Sequence[str], priority: Column | None = None, **settings: Column
+        cls,
+        points: DataFrame,
+        by: Sequence[str],
+        priority: Column | None = None,
+        **settings: Column,
     ) -> "PointSets":
         """Divide `points`. Each of the `settings` must be constant within a group."""
         points, dimension = checked_points(points)

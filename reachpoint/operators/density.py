@@ -40,25 +40,27 @@ def approx_ball_weights(points: DataFrame, radius: float, tolerance: float = 0.1
         raise ValueError(f"a grid serves up to {MAX_DIMENSION} dimensions; use ball_weights")
     side = 0.999 * tolerance * radius / math.sqrt(dimension)
     reach = radius / side
-    snapped = points.withColumn("_cell", snap(coordinates("features", dimension), side))
-    axes = snapped.schema["_cell"].dataType.names
-    snapped = snapped.select(*points.columns, "_cell.*")
-    cells = snapped.groupBy(*axes).count()
+    cell = snap(coordinates("features", dimension), side)
+    snapped, axes = points.withColumns(cell), list(cell)
     width = max(4 * reach, TASK_VALUES.rows(points, 4 * dimension) ** (1 / dimension))
-    at_home = F.lit(True)
-    for axis in axes:
-        index = F.col(axis)
-        tiles = F.array(*(F.rint((index + offset) / width) + 0.0 for offset in (-reach, reach)))
-        cells = cells.withColumn(f"tile_{axis}", F.explode(F.array_distinct(tiles)))
-        at_home &= F.col(f"tile_{axis}") == F.rint(index / width)
     estimates = map_groups(
-        cells.withColumn("at_home", at_home),
-        [f"tile_{axis}" for axis in axes],
+        _in_tiles(snapped.groupBy(*axes).count(), axes, width, reach),
+        [f"tile{axis}" for axis in axes],
         partial(_count_balls, axes=axes, reach=reach),
         ", ".join([*(f"{axis} double" for axis in axes), "estimate bigint"]),
     )
-    estimates = materialize(estimates.select(*axes, "estimate"))
-    return lookup_join(snapped, estimates, axes).select(*points.columns, "estimate")
+    return lookup_join(snapped, materialize(estimates.select(*axes, "estimate")), axes).drop(*axes)
+
+
+def _in_tiles(cells: DataFrame, axes: list[str], width: float, reach: float) -> DataFrame:
+    """Each cell once in its own tile (`at_home`), and once in every other tile within reach."""
+    at_home = F.lit(True)
+    for axis in axes:
+        index = F.col(axis)
+        before, own, after = snap([index - reach, index, index + reach], width).values()
+        cells = cells.withColumn(f"tile{axis}", F.explode(F.array_distinct(F.array(before, after))))
+        at_home &= F.col(f"tile{axis}") == own
+    return cells.withColumn("at_home", at_home)
 
 
 def _count_balls(tile: pa.Table, axes: list[str], reach: float) -> dict:

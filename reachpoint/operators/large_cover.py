@@ -34,7 +34,8 @@ def cover_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataFra
     # The search joins on the group many times, and a number is the cheapest key.
     numbers = rows.select(GROUP).distinct().withColumn("trial", F.monotonically_increasing_id())
     rows = materialize(lookup_join(rows, materialize(numbers), [GROUP]))
-    points = rows.select("trial", "k", "radius", F.col("priority").alias("point_id"), "features", "weight")
+    in_order = F.col("priority").alias("point_id")
+    points = rows.select("trial", "k", "radius", in_order, "features", "weight")
     picks = _with_covered_weights(_find_picks(points, alpha, dimension), points, alpha, dimension)
     return lookup_join(rows, picks.withColumnRenamed("point_id", "priority"), ["trial", "priority"])
 
@@ -60,7 +61,7 @@ def _find_picks(points: DataFrame, alpha: float, dimension: int) -> DataFrame:
 
 
 def _after_covering(points: DataFrame, picks: DataFrame, alpha: float) -> DataFrame:
-    """Covered points lose their weight, and stop being candidates if their whole ball is covered."""
+    """Covered points lose their weight, and drop out once their whole ball is covered."""
     covering, selecting = (f(alpha) * F.col("radius") for f in (covering_factor, selection_factor))
     return (
         assign_within_groups(points, picks, ["trial"])
@@ -89,9 +90,11 @@ def _unchallenged(winners: DataFrame, area_side: Column, dimension: int) -> Data
 def _first_k(accepted: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The best k picks so far by `center_rank`; only those of the latest pass have a `place`."""
     if earlier is not None:
-        accepted = accepted.unionByName(earlier.drop("center_rank", "place"), allowMissingColumns=True)
+        earlier = earlier.drop("center_rank", "place")
+        accepted = accepted.unionByName(earlier, allowMissingColumns=True)
     in_order = Window.partitionBy("trial").orderBy(F.desc("ball_weight"), "point_id")
-    return accepted.withColumn("center_rank", F.row_number().over(in_order) - 1).where("center_rank < k")
+    ranked = accepted.withColumn("center_rank", F.row_number().over(in_order) - 1)
+    return ranked.where("center_rank < k")
 
 
 def _still_open(picks: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def _still_open(picks: DataFrame) -> DataFrame:
         picks.groupBy("trial", "k", "radius")
         .agg(
             F.when(is_full, F.min("ball_weight")).otherwise(1).alias("floor"),
-            F.bool_or((F.col("place") == 1) & (F.col("center_rank") + 1 < F.col("k"))).alias("is_open"),
+            F.bool_or(F.expr("place = 1 AND center_rank + 1 < k")).alias("is_open"),
         )
         .where("is_open")
         .drop("is_open")
@@ -116,16 +119,16 @@ def _with_covered_weights(
     picks: DataFrame, points: DataFrame, alpha: float, dimension: int
 ) -> DataFrame:
     """Credit each point to the first pick that covers it, and keep a running remainder."""
-    trial = Window.partitionBy("trial")
+    pick, trial = ["trial", "center_rank"], Window.partitionBy("trial")
     # Points that no pick covers have the rank -1, and remain after every pick.
     is_pick = F.col("center_rank") >= 0
     so_far = F.sum(F.when(is_pick, F.col("covered_weight"))).over(trial.orderBy("center_rank"))
     return (
         _with_first_cover(points, picks, alpha, dimension)
-        .groupBy("trial", "center_rank")
+        .groupBy(*pick)
         .agg(F.sum("weight").alias("covered_weight"))
         .withColumn("uncovered_weight", F.sum("covered_weight").over(trial) - so_far)
-        .join(picks.select("trial", "center_rank", "point_id", "ball_weight"), ["trial", "center_rank"])
+        .join(picks.select(*pick, "point_id", "ball_weight"), pick)
     )
 
 

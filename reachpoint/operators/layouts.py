@@ -54,7 +54,7 @@ def approx_objective_quantiles(
 
 
 def layout_reassignment(points: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:
-    """How many points move from each current center to each proposed one, and who gains or loses."""
+    """The points that move from each current center to each proposed one, and how many gain."""
     before = assign_nearest(points, current).withColumnsRenamed(
         {"center_rank": "current_rank", "distance": "current_distance"}
     )
@@ -79,8 +79,10 @@ def center_removal_impact(points: DataFrame, centers: DataFrame, z: int) -> Data
     targets = centers.select(F.col("center_rank").alias("point_id"), "features")
     found = nearest_neighbours(points.select("point_id", "features"), targets, 2)
     found = found.withColumn("center_rank", F.col("nearest_id").cast("int"))
-    choices = found.select("center_rank", "point_id", F.posexplode("distances").alias("choice", "distance"))
+    each_choice = F.posexplode("distances").alias("choice", "distance")
+    choices = found.select("center_rank", "point_id", each_choice)
     largest = materialize(rank_farthest(choices, z + 1, ["center_rank", "choice"]))
+    moving = largest.where("choice = 1")
     # No center holds more than z+1 of these, so z+1 remain whichever center is removed.
     staying = (
         rank_farthest(largest.where("choice = 0"), 2 * (z + 1))
@@ -91,7 +93,7 @@ def center_removal_impact(points: DataFrame, centers: DataFrame, z: int) -> Data
         ["center_rank"],
         centers.select("center_rank", F.lit(0).alias("n_points")),
         found.groupBy("center_rank").agg(F.count("*").alias("n_points")),
-        largest.where("choice = 1").groupBy("center_rank").agg(F.collect_list("distance").alias("moved")),
+        moving.groupBy("center_rank").agg(F.collect_list("distance").alias("moved")),
     ).withColumn("staying", staying)
     others = F.filter("staying", lambda entry: entry["center_rank"] != F.col("center_rank"))
     without = F.concat(others["distance"], F.coalesce("moved", F.array()))

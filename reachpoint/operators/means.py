@@ -66,7 +66,8 @@ class _Clusters:
         counts = self.n_members[loose, None]
         spread = np.sqrt(self.squared_error[loose, None] / counts)
         step = np.ldexp(1.0, np.frexp(spread)[1] - _MOVE_BITS)
-        moves[loose] = np.rint((self.member_sums[loose] / counts - self.centers[loose]) / step) * step
+        exact = self.member_sums[loose] / counts - self.centers[loose]
+        moves[loose] = np.rint(exact / step) * step
         return moves
 
     def gain(self) -> float:
@@ -150,6 +151,6 @@ def _reseed(points: DataFrame, clusters: _Clusters, k: int) -> np.ndarray | None
 def _as_table(points: DataFrame, clusters: _Clusters | None, dimension: int) -> DataFrame:
     rows = []
     if clusters is not None:
-        columns = (clusters.centers, clusters.n_members, clusters.n_outliers, clusters.squared_error)
+        columns = clusters.centers, clusters.n_members, clusters.n_outliers, clusters.squared_error
         rows = zip(range(len(clusters.centers)), *(column.tolist() for column in columns))
     return with_dimension(local_table(points.sparkSession, rows, _CLUSTER_COLUMNS), dimension)

@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_integer
 from reachpoint.functions.evaluation import evaluate_once
+from reachpoint.functions.grid import bounding_box
 from reachpoint.functions.vectors import coordinates
 from reachpoint.kernels.arrays import to_matrix, to_vectors
 from reachpoint.kernels.boxes import BoxTree
@@ -137,11 +138,7 @@ def _place_in_tiles(targets: DataFrame, tiles: BoxTree, dimension: int) -> DataF
         return pa.array(shared.value.home(to_matrix(features, dimension)))
 
     tiled = materialize(targets.withColumn("tile", home("features")))
-    position = coordinates("features", dimension)
-    boxes = tiled.groupBy("tile").agg(
-        F.array(*map(F.min, position)).alias("low"), F.array(*map(F.max, position)).alias("high")
-    )
-    boxes = boxes.toArrow()
+    boxes = tiled.groupBy("tile").agg(*bounding_box(coordinates("features", dimension))).toArrow()
     low, high = tiles.low.copy(), tiles.high.copy()
     low[boxes["tile"].to_numpy()] = to_matrix(boxes["low"], dimension)
     high[boxes["tile"].to_numpy()] = to_matrix(boxes["high"], dimension)

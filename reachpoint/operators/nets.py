@@ -41,7 +41,8 @@ def radius_net(points: DataFrame, radius: float) -> DataFrame:
         if uncovered.count() <= JOIN_KEY_ROWS.rows(points):
             parts.append(_net_per_tile(uncovered.withColumn("tile", F.lit(0)), radius, dimension))
             break
-        proposed = materialize(_net_per_tile(_thin(uncovered, radius, dimension, step), radius, dimension))
+        thinned = _thin(uncovered, radius, dimension, step)
+        proposed = materialize(_net_per_tile(thinned, radius, dimension))
         clashes = radius_join(proposed, proposed, radius).where("left_id > right_id")
         losers = clashes.select(F.col("left_id").alias("point_id"))
         parts.append(materialize(proposed.join(losers, "point_id", "left_anti")))
@@ -49,22 +50,26 @@ def radius_net(points: DataFrame, radius: float) -> DataFrame:
     net = materialize(reduce(DataFrame.unionByName, parts))
     if net.isEmpty():
         return net.withColumn("weight", F.lit(0).cast("bigint"))
-    assigned = assign_nearest(points, as_centers(net))
-    weights = assigned.groupBy(F.col("center_rank").alias("point_id")).agg(F.count("*").alias("weight"))
-    return net.join(weights, "point_id")
+    weights = assign_nearest(points, as_centers(net)).groupBy("center_rank").count()
+    return net.join(weights.toDF("point_id", "weight"), "point_id")
 
 
 def _thin(points: DataFrame, radius: float, dimension: int, step: int) -> DataFrame:
     """One point per fine grid cell, with a `tile` that has no more cells than a task may hold."""
     cells_across = max(2, int(TASK_VALUES.rows(points, dimension) ** (1 / dimension)))
-    side = radius / math.sqrt(cells_across)
-    firsts = points.groupBy(snap(coordinates("features", dimension), side).alias("cell")).agg(
-        F.min("point_id").alias("point_id"),
-        F.array(*(F.min_by(x, "point_id") for x in coordinates("features", dimension))).alias("features"),
+    position = coordinates("features", dimension)
+    cell = snap(position, radius / math.sqrt(cells_across))
+    firsts = (
+        points.withColumns(cell)
+        .groupBy(*cell)
+        .agg(
+            F.min("point_id").alias("point_id"),
+            F.array(*(F.min_by(x, "point_id") for x in position)).alias("features"),
+        )
     )
     shift = step * _TILE_SHIFT * cells_across
-    indices = [F.col("cell")[axis] + shift for axis in firsts.schema["cell"].dataType.names]
-    return firsts.select(snap(indices, cells_across).alias("tile"), "point_id", "features")
+    tile = snap([F.col(axis) + shift for axis in cell], cells_across)
+    return firsts.select(F.struct(*tile.values()).alias("tile"), "point_id", "features")
 
 
 def _net_per_tile(points: DataFrame, radius: float, dimension: int) -> DataFrame:

@@ -49,8 +49,8 @@ def weighted_kcenter_outliers(
     """Up to `k` centers per group that leave at most weight `z` uncovered.
 
     One row per center: `center_rank` from 0, `point_id`, `features`, and the search's
-    `initial_radius`, `final_radius` and `guesses`. A group of weight 0 has no rows. A group with one
-    distinct vector gets its earliest point, radii of 0 and one guess.
+    `initial_radius`, `final_radius` and `guesses`. A group of weight 0 has no rows. A group with
+    one distinct vector gets its earliest point, radii of 0 and one guess.
 
     `k` and `z` may be columns that are constant within a group. `priority` is a bigint that is
     unique within a group and replaces `point_id` as the order of the points.
@@ -77,7 +77,8 @@ def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) ->
         .groupBy(GROUP)
         .agg((F.count_distinct("features") < F.count("*")).alias("had_duplicates"))
     )
-    first = top_rows(distinct_locations(rows, [GROUP]), ["point_id"], k + z + 1, "place", by=[GROUP])
+    distinct = distinct_locations(rows, [GROUP])
+    first = top_rows(distinct, ["point_id"], k + z + 1, "place", by=[GROUP])
     return (
         _half_smallest_distance(first, k + z + 1, dimension)
         .join(rows.groupBy(GROUP).agg(F.count("*").alias("n_points")), GROUP)
@@ -99,8 +100,10 @@ def _search_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataF
     guess = F.col("guesses")
     while not pending.isEmpty():
         next_guesses = F.explode(F.sequence(guess, guess + _GUESSES_AT_ONCE - 1))
-        trials = lookup_join(rows, pending.withColumn("guesses", next_guesses), [GROUP]).withColumns(
-            {GROUP: F.struct(GROUP, "guesses"), "radius": _radius_of_guess()}
+        trials = (
+            lookup_join(rows, pending.withColumn("guesses", next_guesses), [GROUP])
+            .withColumn(GROUP, F.struct(GROUP, "guesses"))
+            .withColumn("radius", _radius_of_guess())
         )
         picks = cover_across_tasks(trials, alpha, dimension).withColumn(GROUP, F.col(GROUP)[GROUP])
         succeeds = F.when(F.col("uncovered_weight") <= F.col("z"), guess)
@@ -136,7 +139,8 @@ def _first_plausible_guess(rows: DataFrame, alpha: float, dimension: int) -> Dat
     )
     cell = join_cell(position, 2.01 * covering_factor(alpha) * _radius_of_guess())
     trial = [GROUP, "initial_radius", "to_cover", "guesses"]
-    cells = lookup_join(rows, ladder, [GROUP]).groupBy(*trial, cell).agg(F.sum("weight").alias("weight"))
+    per_guess = lookup_join(rows, ladder, [GROUP])
+    cells = per_guess.groupBy(*trial, cell).agg(F.sum("weight").alias("weight"))
     touched = k * 2 ** min(dimension, JOIN_AXES)
     return (
         top_rows(cells.select(*trial, "weight"), [F.desc("weight")], touched, "place", by=trial)
@@ -160,13 +164,14 @@ def _half_smallest_distance(first: DataFrame, at_most: int, dimension: int) -> D
         return {"gap": [gap if table.num_rows > 1 else None]}
 
     block_rows = max(2, TASK_VALUES.rows(first, 4 * dimension))
-    block = F.floor((F.col("place") - 1) / block_rows).alias("block")
-    gaps = map_groups(first.select(GROUP, block, "features"), [GROUP, "block"], closest, "gap double")
+    blocks = first.withColumn("block", F.floor((F.col("place") - 1) / block_rows))
+    gaps = map_groups(blocks, [GROUP, "block"], closest, "gap double")
     if at_most > block_rows:
         # Only a pair from two blocks can be closer still. No block has two points closer than the
         # best gap so far, so a grid of that size has few points per cell.
         gaps = materialize(gaps.groupBy(GROUP).agg(F.min("gap").alias("gap")))
-        sparse = lookup_join(first.select(GROUP, "point_id", "features"), gaps.where("gap > 0"), [GROUP])
+        sparse = lookup_join(first, gaps.where("gap > 0"), [GROUP])
+        sparse = sparse.select(GROUP, "gap", "point_id", "features")
         pairs = grid_pairs(sparse, sparse, dimension, F.col("gap"), [GROUP, "gap"])
         across = pairs.where("left_id < right_id").select(GROUP, "distance")
         gaps = gaps.union(across).groupBy(GROUP).agg(F.min("gap").alias("gap"))

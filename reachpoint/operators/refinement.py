@@ -1,4 +1,4 @@
-"""Tighter centers than radius doubling gives, found on bounded summaries and scored on all points."""
+"""Tighter centers than radius doubling gives: found on small summaries, scored on all points."""
 
 from functools import partial
 
@@ -16,7 +16,7 @@ from reachpoint.operators.cover import CENTER_COLUMNS
 from reachpoint.operators.layouts import layout_objectives
 from reachpoint.operators.points import checked_points, distinct_locations, with_dimension
 from reachpoint.operators.scoring import kcenter_objective, rank_farthest
-from reachpoint.scale.groups import GROUP, map_groups, pack_group
+from reachpoint.scale.groups import map_groups, map_small_table
 from reachpoint.scale.limits import COVER_POINTS
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.sampling import hash_sample
@@ -39,8 +39,8 @@ def solve_summary(summary: DataFrame, k: int, z: int) -> DataFrame:
         vectors, weights = to_matrix(table["features"], dimension), table["weight"].to_numpy()
         return _as_layouts(table, [tight_centers(vectors, weights, k, z)])
 
-    whole = rows.where("weight > 0").withColumn(GROUP, pack_group(()))
-    return with_dimension(map_groups(whole, [GROUP], solve, CENTER_COLUMNS).drop(GROUP), dimension)
+    centers = map_small_table(rows.where("weight > 0"), solve, CENTER_COLUMNS)
+    return with_dimension(centers, dimension)
 
 
 def sampled_kcenter_outliers(
@@ -56,7 +56,8 @@ def sampled_kcenter_outliers(
     points = checked_points(points)[0].select("point_id", "features")
     n_points = points.count()
     budget = 3 * z * min(sample_size, n_points) // max(2 * n_points, 1)
-    centers = materialize(solve_summary(hash_sample(points, sample_size, n_points, seed), k, budget))
+    sample = hash_sample(points, sample_size, n_points, seed)
+    centers = materialize(solve_summary(sample, k, budget))
     objective = kcenter_objective(points, centers, 2 * z) if n_points else 0.0
     return centers.withColumns({"z": F.lit(z).cast("bigint"), "objective": F.lit(objective)})
 
@@ -82,7 +83,8 @@ def center_local_search(
         best = layout_objectives(points, trials, z, "trial").orderBy("objective", "trial").first()
         if best is None or best.objective >= objective:
             break
-        centers, objective = trials.where(F.col("trial") == best.trial).drop("trial"), best.objective
+        centers = trials.where(F.col("trial") == best.trial).drop("trial")
+        objective = best.objective
     return centers.withColumns({"initial_objective": F.lit(initial), "objective": F.lit(objective)})
 
 
@@ -125,6 +127,8 @@ def _including(summary: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _at_most(summary: DataFrame, size: int) -> DataFrame:
-    """The summary, condensed to `size` representatives with the same total weight if it is larger."""
+    """The summary; if it is larger, `size` representatives with the same total weight."""
     summary = materialize(summary)
-    return summary if summary.count() <= size else farthest_first(summary, size).select(*summary.columns)
+    if summary.count() <= size:
+        return summary
+    return farthest_first(summary, size).select(*summary.columns)

@@ -6,12 +6,11 @@ Equal distances count separately, and with at most z points it is 0.
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer
-from reachpoint.operators.assignment import assign_nearest, assign_to_vectors, assign_within_groups
+from reachpoint.operators.assignment import assign_nearest, assign_within_groups
 from reachpoint.operators.radius_search import SEARCH_STATISTICS
 from reachpoint.scale.bounded import local_table
 from reachpoint.scale.groups import side_by_side
@@ -80,10 +79,8 @@ def mark_outliers(assigned: DataFrame, z: int) -> DataFrame:
 
 
 def label_points(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
-    """Add each point's `center_rank`, `distance` and `is_outlier`; no points need no centers."""
-    if points.isEmpty():
-        return mark_outliers(assign_to_vectors(points, np.zeros((1, 1))), 0)
-    return mark_outliers(assign_nearest(points, centers), z)
+    """Add each point's `center_rank`, `distance` and `is_outlier`."""
+    return mark_outliers(_assign_if_any(points, centers), z)
 
 
 def cluster_profiles(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
@@ -114,7 +111,10 @@ def clustering_report(
 ) -> DataFrame:
     """Per group: `n_points`, the budgets, the summary of its solution and the `objective`."""
     require_budgets(k, z)
-    assigned = assign_within_groups(points, solution, by) if by else assign_nearest(points, solution)
+    if by:
+        assigned = assign_within_groups(points, solution, by)
+    else:
+        assigned = _assign_if_any(points, solution)
     figures = side_by_side(
         by,
         points.groupBy(*by).agg(F.count("*").alias("n_points")),
@@ -128,3 +128,10 @@ def clustering_report(
 def rank_farthest(assigned: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
     """Each group's `n` largest distances by `outlier_rank`; ties go to the smaller `point_id`."""
     return top_rows(assigned, [F.desc("distance"), "point_id"], n, "outlier_rank", by)
+
+
+def _assign_if_any(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """`assign_nearest` for the centers of a solver, which finds none if there are no points."""
+    if points.isEmpty():
+        return points.withColumns({"center_rank": F.lit(0), "distance": F.lit(0.0)})
+    return assign_nearest(points, centers)

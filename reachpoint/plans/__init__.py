@@ -1 +1 @@
-"""Whole jobs: operators composed from input to result, most of them stored under an output folder."""
+"""Whole jobs from input to result, most of which store it under an output folder."""

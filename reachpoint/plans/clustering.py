@@ -64,7 +64,8 @@ def run_coreset_clustering(
     clock = Stopwatch()
     with clock.phase("reading"):
         screened = screen_points(lines, dimension, output, strict)
-        if screened.n_rejected == screened.n_rows:
+        counts = screened.counts()
+        if counts["n_rejected"] == counts["n_rows"]:
             raise ValueError("the input holds no points")
         points = number_points(screened.accepted).select("point_id", "features")
     with clock.phase("coreset"):
@@ -75,7 +76,7 @@ def run_coreset_clustering(
         report = materialize(clustering_report(points, centers, k, z))
     report = report.select(
         "n_points",
-        F.lit(screened.n_rejected).cast("bigint").alias("n_rejected"),
+        F.lit(counts["n_rejected"]).cast("bigint").alias("n_rejected"),
         "k",
         "z",
         F.lit(num_shards).alias("num_shards"),
@@ -87,12 +88,17 @@ def run_coreset_clustering(
     return _finish(report, centers, clock, output)
 
 
-def run_cluster_labels(points: DataFrame, k: int, z: int, num_shards: int, output: str) -> DataFrame:
+def run_cluster_labels(
+    points: DataFrame, k: int, z: int, num_shards: int, output: str
+) -> DataFrame:
     """Cluster the points and store them in a subfolder per center, with the outliers apart."""
     centers = store(kcenter_outliers(points, k, z, num_shards), f"{output}/centers")
-    return store(label_points(points, centers, z), f"{output}/points", ["is_outlier", "center_rank"])
+    labelled = label_points(points, centers, z)
+    return store(labelled, f"{output}/points", ["is_outlier", "center_rank"])
 
 
-def _finish(report: DataFrame, centers: DataFrame, clock: Stopwatch, output: str) -> ClusteringResult:
+def _finish(
+    report: DataFrame, centers: DataFrame, clock: Stopwatch, output: str
+) -> ClusteringResult:
     report = store(report, f"{output}/report", properties={"seconds": clock.seconds})
     return ClusteringResult(report, centers, clock.seconds)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachpoint.functions.periods import day_of, period_start
+from reachpoint.functions.vectors import location_keys, vector_from_keys
 from reachpoint.operators.coreset import farthest_first
-from reachpoint.operators.points import checked_points, distinct_locations
+from reachpoint.operators.points import checked_points, distinct_locations, with_dimension
 from reachpoint.operators.popularity import filter_purchases
 from reachpoint.sources.stored import AppendTable, KeyedTable
 
@@ -46,6 +47,9 @@ class MergedTable(ABC):
         for batch, rows in batches:
             if not self.table.has(batch):
                 self.merge(rows, batch)
+        return self.read()
+
+    def read(self) -> DataFrame:
         return self.table.read()
 
 
@@ -81,12 +85,20 @@ class StoredPopularity(MergedTable):
 class LocationWeights(MergedTable):
     """One weighted point per distinct vector, ready for the weighted solver."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.table = KeyedTable(spark, f"{output}/locations", ["features"])
+    def __init__(self, spark: SparkSession, output: str, dimension: int):
+        self._dimension = dimension
+        self._keys = location_keys("features", dimension)
+        self.table = KeyedTable(spark, f"{output}/locations", list(self._keys))
 
     def merge(self, rows: DataFrame, batch: str) -> None:
-        locations = distinct_locations(checked_points(rows)[0])
-        self.table.accumulate(locations, batch, point_id=F.min("point_id"), weight=F.sum("weight"))
+        locations = distinct_locations(checked_points(rows, self._dimension)[0])
+        keyed = locations.withColumns(self._keys).drop("features")
+        self.table.accumulate(keyed, batch, point_id=F.min("point_id"), weight=F.sum("weight"))
+
+    def read(self) -> DataFrame:
+        features = vector_from_keys(self._keys).alias("features")
+        locations = self.table.read().select(features, "point_id", "weight")
+        return with_dimension(locations, self._dimension)
 
 
 class DailyCoresets:

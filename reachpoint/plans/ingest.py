@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.operators.points import assign_shards, with_dimension
@@ -26,11 +26,15 @@ from reachpoint.sources.text import (
 
 @dataclass(frozen=True)
 class Screened:
-    """The accepted lines of an input, and how many lines it had and lost."""
+    """The `accepted` lines of an input, and the `reasons` for rejecting each of all its lines."""
 
     accepted: DataFrame
-    n_rows: int
-    n_rejected: int
+    reasons: DataFrame
+
+    def counts(self) -> dict[str, int]:
+        """`n_rows`, the number of lines, and `n_rejected`."""
+        totals = F.count("*").alias("n_rows"), F.count("reason").alias("n_rejected")
+        return self.reasons.agg(*totals).first().asDict()
 
 
 def screen(parsed: DataFrame, output: str, strict: bool, keep: Sequence[str] = ()) -> Screened:
@@ -40,15 +44,16 @@ def screen(parsed: DataFrame, output: str, strict: bool, keep: Sequence[str] = (
     and parsed once.
     """
     if keep:
-        quarantined = [name for name in rejected_lines(parsed).columns if name not in keep]
-        if_rejected = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in quarantined]
-        parsed = materialize(parsed.select(*keep, *if_rejected))
+        only_if_rejected = [
+            F.when(F.isnotnull("reason"), F.col(name)).alias(name)
+            for name in rejected_lines(parsed).drop(*keep).columns
+        ]
+        parsed = materialize(parsed.select(*keep, *only_if_rejected))
     if strict:
         require_all_accepted(parsed)
-    counts = Observation()
-    totals = F.count("*").alias("n_rows"), F.count("reason").alias("n_rejected")
-    store(rejected_lines(parsed.observe(counts, *totals)), f"{output}/rejected")
-    return Screened(accepted_lines(parsed).select(*(keep or ["*"])), **counts.get)
+    store(rejected_lines(parsed), f"{output}/rejected")
+    accepted = accepted_lines(parsed)
+    return Screened(accepted.select(*keep) if keep else accepted, parsed.select("reason"))
 
 
 def screen_points(lines: DataFrame, dimension: int | None, output: str, strict: bool) -> Screened:
@@ -83,5 +88,5 @@ def quarantine_lines(parsed: Mapping[str, DataFrame], output: str) -> DataFrame:
 
 
 def store_shards(points: DataFrame, num_shards: int, output: str) -> DataFrame:
-    """Store the points in near-equal shards, one subfolder each, whatever pattern their ids have."""
+    """Store the points in near-equal shards, a subfolder each, whatever pattern the ids have."""
     return store(assign_shards(points, num_shards, scatter=True), f"{output}/points", ["shard"])

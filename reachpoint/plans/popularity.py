@@ -58,11 +58,7 @@ def run_popularity(
     fields = ["product_id", "quantity", "customer_id", "country"]
     screened = screen(parse_transaction_lines(lines), output, strict, keep=fields)
     popularity = materialize(product_popularity(filter_country(screened.accepted, country)))
-    counts = {
-        "n_rows": screened.n_rows,
-        "n_rejected": screened.n_rejected,
-        "n_pairs": popularity.agg(F.sum("popularity")).first()[0] or 0,
-    }
+    counts = screened.counts() | {"n_pairs": popularity.agg(F.sum("popularity")).first()[0] or 0}
     repeated = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
     listed = list_products(popularity, h).withColumns(repeated)
     report = store(listed, f"{output}/report", properties=counts)

@@ -1,20 +1,34 @@
 """The direct radius search as a job that can be stopped after any guess and resumed."""
 
-from pyspark.sql import DataFrame, Row
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_non_negative
 from reachpoint.operators.cover import PointSets
 from reachpoint.operators.points import checked_points
 from reachpoint.operators.radius_search import initial_radius
+from reachpoint.scale.bounded import local_table
 from reachpoint.scale.lineage import materialize
 from reachpoint.sources.stored import AppendTable, SnapshotTable
 
+_GUESS_COLUMNS = "guess int, radius double, n_centers int, n_uncovered bigint, accepted boolean"
+
+
+class _Guess(NamedTuple):
+    guess: int
+    radius: float
+    n_centers: int
+    n_uncovered: int
+    accepted: bool
+
 
 class ResumableSearch:
-    """Records every finished guess in `output/guesses` and the accepted centers in `output/centers`.
+    """Records each finished guess in `output/guesses`, and the solution in `output/centers`.
 
-    Unlike `kcenter_outliers_direct` it runs the hopeless guesses too, since each is on record.
+    Unlike `kcenter_outliers_direct` it runs the hopeless guesses too, since each is on record. A
+    record that was made for other budgets or another number of points is refused.
     """
 
     def __init__(self, points: DataFrame, k: int, z: int, output: str):
@@ -28,27 +42,28 @@ class ResumableSearch:
 
     def run(self, max_guesses: int | None = None) -> DataFrame:
         """Guess until a radius is accepted or `max_guesses` are on record; return the record."""
-        last = self.guesses.read().orderBy(F.desc("guess")).first() if self.guesses.exists else None
+        if self._parameters["n_points"] == 0:
+            return local_table(self.guesses.spark, [], _GUESS_COLUMNS)
         sets = PointSets.of(self._points, by=())
-        if last is None:
-            first = initial_radius(self._points, self._k, self._z).first()
-            last = self._guess(sets, 1, first.initial_radius if first else 0.0)
-        while last and not last.accepted and (max_guesses is None or last.guess < max_guesses):
+        if self.guesses.exists:
+            last = _Guess(*self.guesses.read().orderBy(F.desc("guess")).first())
+        else:
+            start = initial_radius(self._points, self._k, self._z).first()
+            last = self._guess(sets, 1, start.initial_radius)
+        while not last.accepted and (max_guesses is None or last.guess < max_guesses):
             last = self._guess(sets, last.guess + 1, 2 * last.radius)
         return self.guesses.read()
 
-    def _guess(self, sets: PointSets, number: int, radius: float) -> Row | None:
+    def _guess(self, sets: PointSets, number: int, radius: float) -> _Guess:
         require_non_negative(radius=radius)
         # The radius is 0 only for a single distinct vector, which any positive radius covers.
         picks = materialize(sets.cover(self._k, radius or 1.0, alpha=0))
-        outcome = picks.groupBy(F.lit(number).alias("guess"), F.lit(radius).alias("radius")).agg(
-            F.count("*").cast("int").alias("n_centers"),
-            F.min("uncovered_weight").alias("n_uncovered"),
-            (F.min("uncovered_weight") <= self._z).alias("accepted"),
-        )
-        result = outcome.first()
+        last_pick = picks.orderBy(F.desc("center_rank")).first()
+        left = last_pick.uncovered_weight
+        outcome = _Guess(number, radius, last_pick.center_rank + 1, left, left <= self._z)
         # Centers go first: a guess that is on record as accepted always has them.
-        if result is None or result.accepted:
+        if outcome.accepted:
             self.centers.replace(picks.select("center_rank", "point_id", "features"), number)
-        self.guesses.append(outcome, number, self._parameters)
-        return result
+        record = local_table(self.guesses.spark, [outcome], _GUESS_COLUMNS)
+        self.guesses.append(record, number, self._parameters)
+        return outcome

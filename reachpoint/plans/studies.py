@@ -25,12 +25,13 @@ def monthly_center_drift(points: DataFrame, k: int, z: int, num_shards: int) ->
     centers = materialize(kcenter_outliers(monthly, k, z, num_shards, by=month))
     loads = assign_within_groups(monthly, centers, month).groupBy(*center)
     earlier = centers.withColumn("month_start", F.add_months("month_start", 1))
-    drifts = assign_within_groups(centers.withColumnRenamed("center_rank", "moved"), earlier, month)
+    later = centers.withColumnRenamed("center_rank", "own_rank")
+    drifts = assign_within_groups(later, earlier, month)
     return side_by_side(
         center,
         centers.select(*center, "point_id"),
         loads.agg(F.count("*").alias("n_points")),
-        drifts.select(*month, F.col("moved").alias("center_rank"), F.col("distance").alias("drift")),
+        drifts.select(*month, "own_rank", "distance").toDF(*center, "drift"),
     )
 
 

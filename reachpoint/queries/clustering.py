@@ -147,8 +147,8 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def location_weights_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored weighted locations after merging the pickups month by month."""
     months = calendar_batches(pickups(spark, folder), "logged_at", "month")
-    locations = LocationWeights(spark, fresh_folder(spark, "locations")).merge_all(months)
-    return locations.select("point_id", *x_and_y(), "weight")
+    locations = LocationWeights(spark, fresh_folder(spark, "locations"), dimension=2)
+    return locations.merge_all(months).select("point_id", *x_and_y(), "weight")
 
 
 def merged_daily_coresets(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,32 +11,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reachpoint.scale.limits import BROADCAST_VALUES
-from reachpoint.scale.lineage import materialize
 
+# Collected rows become part of the query plan, which more than this many would slow down.
+_ROWS_IN_A_PLAN = 10_000
 
-def collect_if_small(rows: DataFrame, values_per_row: int) -> pa.Table | None:
+
+def collect_if_small(rows: DataFrame, values_per_row: int | None = None) -> pa.Table | None:
     """All of `rows` if they fit the broadcast limit, otherwise None."""
-    limit = BROADCAST_VALUES.rows(rows, values_per_row)
+    limit = BROADCAST_VALUES.rows(rows, values_per_row or len(rows.columns))
     head = rows.limit(limit + 1).toArrow()
     return head if head.num_rows <= limit else None
 
 
 def try_broadcast(rows: DataFrame, values_per_row: int | None = None) -> DataFrame | None:
     """`rows` as the broadcast side of a join if they fit the limit, otherwise None."""
-    local = collect_if_small(rows, values_per_row or len(rows.columns))
-    return None if local is None else _broadcast(rows, local)
-
-
-def exceptions_table(rows: DataFrame) -> DataFrame | None:
-    """A usually empty join side, computed once: None if empty, broadcast if small, else stored."""
-    local = collect_if_small(rows, len(rows.columns))
+    local = collect_if_small(rows, values_per_row)
     if local is None:
-        return materialize(rows)
-    return _broadcast(rows, local) if local.num_rows else None
-
-
-def _broadcast(rows: DataFrame, local: pa.Table) -> DataFrame:
-    return F.broadcast(rows.sparkSession.createDataFrame(local, rows.schema))
+        return None
+    if local.num_rows <= _ROWS_IN_A_PLAN:
+        rows = rows.sparkSession.createDataFrame(local, rows.schema)
+    return F.broadcast(rows)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -47,7 +41,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 
 class Shared:
-    """A broadcast of an object of bounded size, whose class the executors need not have installed."""
+    """A broadcast object of bounded size, whose class the executors need not have installed."""
 
     def __init__(self, spark: SparkSession, value: object):
         self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))

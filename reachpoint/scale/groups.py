@@ -1,4 +1,4 @@
-"""Running NumPy code once per group, and telling apart the groups too large for that.
+"""Keys of groups, and running NumPy code once for each group of bounded size.
 
 Grouped operators pack the caller's key columns into one struct column, `group`. A struct joins
 with itself even when a key is null, and it also stands for "no keys: the whole table".
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reachpoint.scale.bounded import exceptions_table
-
 GROUP = "group"
 
 GroupFunction = Callable[..., Mapping[str, object] | None]
@@ -46,18 +44,6 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most `limit` rows, and the others with their `group_size`.
-
-    The second part is None when no group is that large.
-    """
-    sizes = rows.groupBy(GROUP).agg(F.count("*").alias("group_size"))
-    oversized = exceptions_table(sizes.where(F.col("group_size") > limit))
-    if oversized is None:
-        return rows, None
-    return rows.join(oversized, GROUP, "left_anti"), rows.join(oversized, GROUP)
-
-
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: GroupFunction, columns: str
 ) -> DataFrame:
@@ -70,6 +56,11 @@ def map_groups(
     return grouped.applyInArrow(lambda key, table: with_keys(key, function(table)), schema)
 
 
+def map_small_table(rows: DataFrame, function: GroupFunction, columns: str) -> DataFrame:
+    """Like `map_groups`, for a table that the caller has already reduced to fit one task."""
+    return map_groups(rows.select(pack_group(()), "*"), [GROUP], function, columns).drop(GROUP)
+
+
 def map_cogroups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], function: GroupFunction, columns: str
 ) -> DataFrame:

@@ -47,13 +47,12 @@ class DescendingValues:
 
     def _histogram(self, bucket: Column, partial: bool = False) -> dict[str, np.ndarray]:
         values = self._values.withColumn("bucket", bucket)
-        table = (
-            (values.dropna() if partial else values)
-            .groupBy("bucket")
-            .agg(F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high"))
-            .toArrow()
-            .sort_by([("low", "descending")])
+        if partial:
+            values = values.where(F.isnotnull("bucket"))
+        buckets = values.groupBy("bucket").agg(
+            F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
         )
+        table = buckets.toArrow().sort_by([("low", "descending")])
         return {name: table[name].to_numpy() for name in ("count", "low", "high")}
 
 

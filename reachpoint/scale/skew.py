@@ -2,23 +2,27 @@
 
 Adaptive execution splits a partition only if it is large in bytes, and only if no neighbouring
 aggregation relies on the same partitioning. A key with a hundred thousand narrow rows on each side
-is small in bytes and still means ten billion comparisons, so hot keys are found and split here.
+is small in bytes and still means ten billion comparisons, so hot keys are split here.
+
+A sample tells how many parts a key needs. Its rows are dealt into those by a hash of the whole row,
+so they should be distinct. The sample only shapes the plan: two rows always meet exactly once.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.scale.bounded import exceptions_table, try_broadcast
-from reachpoint.scale.groups import spread
+from reachpoint.scale.bounded import try_broadcast
+from reachpoint.scale.groups import GROUP, side_by_side, spread
 from reachpoint.scale.limits import JOIN_KEY_ROWS, TASK_VALUES
+from reachpoint.scale.lineage import materialize
 
-# A part of a hot key fills a task with rows of about this many values.
+# A part of a hot key in a lookup fills a task with rows of about this many values.
 _VALUES_PER_ROW = 32
-# The sample that looks for hot keys holds this many rows for each part.
-_SAMPLED_PER_PART = 32
-# Any key beyond the hottest ones holds less than a ten-thousandth of the rows, and is joined whole.
+# The sample holds this many rows for each part.
+_SAMPLED_PER_PART = 64
+# Any key beyond the hottest ones holds less than a ten-thousandth of a lookup's input.
 _MOST_HOT_KEYS = 10_000
 
 
@@ -32,28 +36,25 @@ def lookup_join(
     """Join `rows` to a `lookup` that has only a few rows per key.
 
     A lookup within the limit is broadcast. Spark cannot foresee the size of an aggregate, and would
-    find it small only after shuffling `rows`. A larger lookup is copied, for the keys that a sample
-    shows to be hot, to as many parts as their rows are dealt into by a hash of the whole row.
+    find it small only after shuffling `rows`. A larger lookup is copied to each part of a hot key.
     """
     keys = list(keys)
     small = try_broadcast(lookup, values_per_row)
     if small is not None:
         return rows.join(small, keys, how)
-    parts = F.ceil(F.count("*") / _SAMPLED_PER_PART).alias("_parts")
-    sample = rows.sample(min(1.0, _SAMPLED_PER_PART / TASK_VALUES.rows(rows, _VALUES_PER_ROW)), seed=0)
-    hottest = sample.groupBy(*keys).agg(parts).where("_parts > 1").orderBy(F.desc("_parts"))
-    hot = exceptions_table(hottest.limit(_MOST_HOT_KEYS))
-    if hot is None:
-        return rows.join(lookup.hint("merge"), keys, how)
-    n_parts = F.coalesce("_parts", F.lit(1))
-    dealt, copied = (
-        side.join(hot, keys, "left").select(*side.columns, part.alias("_part"))
-        for side, part in (
-            (rows, F.pmod(F.xxhash64(*rows.columns), n_parts)),
-            (lookup, F.explode(F.sequence(F.lit(0), n_parts - 1))),
-        )
-    )
-    return dealt.join(copied.hint("merge"), [*keys, "_part"], how).drop("_part")
+    parts = _parts_needed(rows, keys, TASK_VALUES.rows(rows, _VALUES_PER_ROW), "_parts")
+    hot = _if_any(parts.orderBy(F.desc("_parts"), *keys).limit(_MOST_HOT_KEYS))
+    if hot is not None:
+        rows = _salted(rows, hot, keys, _part=_one_of(rows, "_parts"))
+        lookup = _salted(lookup, hot, keys, _part=_each_of("_parts"))
+        keys.append("_part")
+    return rows.join(lookup.hint("merge"), keys, how).drop("_part")
+
+
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join on `keys` in which no task is left alone with a hot key."""
+    left, right, fine_keys = split_hot_keys(left, right, keys, JOIN_KEY_ROWS.rows(left))
+    return left.join(right.hint("merge"), fine_keys).drop("left_part", "right_part")
 
 
 def split_hot_keys(
@@ -61,35 +62,60 @@ def split_hot_keys(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides, partitioned by finer keys under which about `limit` rows per side meet.
 
-    Each side of a hot key is dealt into parts by a hash of the row, so rows should be distinct.
-    Every part is copied once for each part of the other side: two rows still meet exactly once.
+    Every part of one side of a hot key is copied once for each part of the other side.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
-        right.select(*keys, F.lit(False))
-    )
-    parts = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("is_left") / limit).alias("left_parts"),
-        F.ceil(F.count_if(~F.col("is_left")) / limit).alias("right_parts"),
-    )
-    hot = exceptions_table(parts.where(F.greatest("left_parts", "right_parts") > 1))
+    keys = list(keys)
+    needs = _parts_needed(left, keys, limit, "_lefts"), _parts_needed(right, keys, limit, "_rights")
+    hot = _if_any(side_by_side(keys, *needs))
     if hot is not None:
-        left = _deal(left.join(hot, list(keys), "left"), left.columns, "left", "right")
-        right = _deal(right.join(hot, list(keys), "left"), right.columns, "right", "left")
-        keys = [*keys, "left_part", "right_part"]
-    return spread(left, keys), spread(right, keys), list(keys)
+        own_left, own_right = _one_of(left, "_lefts"), _one_of(right, "_rights")
+        left = _salted(left, hot, keys, left_part=own_left, right_part=_each_of("_rights"))
+        right = _salted(right, hot, keys, left_part=_each_of("_lefts"), right_part=own_right)
+        keys += ["left_part", "right_part"]
+    return spread(left, keys), spread(right, keys), keys
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many inner join on `keys` in which no task is left alone with a hot key."""
-    left, right, fine_keys = split_hot_keys(left, right, keys, JOIN_KEY_ROWS.rows(left))
-    return left.join(right.hint("merge"), fine_keys).drop("left_part", "right_part")
+def split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most `limit` rows, and the others with their `group_size`.
+
+    Sizes are counted exactly. The second part is None when no group is that large.
+    """
+    sizes = rows.groupBy(GROUP).agg(F.count("*").alias("group_size"))
+    smallest, largest = sizes.agg(F.min("group_size"), F.max("group_size")).first()
+    if largest is None or largest <= limit:
+        return rows, None
+    oversized = materialize(sizes.where(F.col("group_size") > limit))
+    large = lookup_join(rows, oversized, [GROUP])
+    if smallest > limit:
+        return rows.limit(0), large
+    return lookup_join(rows, oversized, [GROUP], "left_anti"), large
+
+
+def _parts_needed(rows: DataFrame, keys: list[str], limit: int, name: str) -> DataFrame:
+    """The keys with more than about `limit` rows, and the number of parts for each."""
+    share = min(1.0, _SAMPLED_PER_PART / limit)
+    sampled = rows.select(*keys).sample(share, seed=0)
+    parts = sampled.groupBy(*keys).agg(F.ceil(F.count("*") / (share * limit)).alias(name))
+    return parts.where(F.col(name) > 1)
+
+
+def _if_any(hot: DataFrame) -> DataFrame | None:
+    """The hot keys, fixed so that both sides of a join see the same ones; None without any."""
+    hot = materialize(hot)
+    if hot.coalesce(1).isEmpty():
+        return None
+    small = try_broadcast(hot)
+    return hot if small is None else small
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], **parts: Column) -> DataFrame:
+    named = (part.alias(name) for name, part in parts.items())
+    return rows.join(hot, keys, "left").select(*rows.columns, *named)
+
+
+def _one_of(rows: DataFrame, parts: str) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.coalesce(parts, F.lit(1)))
 
 
-def _deal(rows: DataFrame, hashed: Sequence[str], own: str, other: str) -> DataFrame:
-    own_parts = F.greatest(f"{own}_parts", F.lit(1))
-    other_parts = F.greatest(f"{other}_parts", F.lit(1))
-    return rows.select(
-        *hashed,
-        F.pmod(F.xxhash64(*hashed), own_parts).alias(f"{own}_part"),
-        F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part"),
-    )
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from reachpoint.scale.bounded import try_broadcast
 from reachpoint.scale.lineage import cached
@@ -92,7 +92,7 @@ class StoredTable:
             properties=dict(properties or {}),
         )
         if self._partition_by:
-            # Few files per subfolder, while a subfolder with most of the rows still gets many tasks.
+            # Few files per subfolder, while one with most of the rows still gets many tasks.
             rows = rows.hint("rebalance", *self._partition_by)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit.folder}")
         self._folder.create(commit.record_name, json.dumps(asdict(commit)))
@@ -128,7 +128,9 @@ class SnapshotTable(StoredTable):
 class AppendTable(StoredTable):
     """A table that grows by one batch at a time."""
 
-    def append(self, rows: DataFrame, batch: object, properties: Mapping | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch: object, properties: Mapping | None = None
+    ) -> DataFrame:
         """Add `rows` unless `batch` was added before; return that batch as read from storage."""
         if not self.has(batch):
             self._write(rows, batch, False, properties)
@@ -180,10 +182,19 @@ class KeyedTable(StoredTable):
         return self._newest(self._read(self._in_force()))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in `rows`; only those are shuffled."""
-        wanted, versions = rows.select(*self._keys), self._read(self._in_force())
-        small = try_broadcast(wanted)
-        return self._newest(versions.join(wanted if small is None else small, self._keys, "left_semi"))
+        """The stored rows of the keys that occur in `rows`.
+
+        A leading key that is a day or a time also limits the scan to the period of `rows`.
+        """
+        versions, leading = self._read(self._in_force()), rows.schema[self._keys[0]]
+        if isinstance(leading.dataType, (DateType, TimestampNTZType)):
+            period = rows.agg(*(end(leading.name).cast("string") for end in (F.min, F.max))).first()
+            low, high = (F.lit(text).cast(leading.dataType) for text in period)
+            versions = versions.where(F.col(leading.name).between(low, high))
+        wanted = rows.select(*self._keys)
+        if (small := try_broadcast(wanted)) is not None:
+            wanted = small
+        return self._newest(versions.join(wanted, self._keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: object = None) -> None:
         """Replace the stored rows of every key in `rows`, unless `batch` was applied before."""

@@ -1,6 +1,10 @@
 """Named Parquet tables in one folder, each a file or a folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# A backlog is worked off in micro-batches of this many bytes per core, each committed by itself.
+_BATCH_BYTES_PER_CORE = 2**27
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -11,4 +15,10 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a file stream: files that are added to its folder become new batches."""
     schema = read_table(spark, folder, name).schema
     # The file source refuses a plain path to a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(schema).parquet(f"{folder}/{name}[.]parquet")
+    return file_stream(spark).schema(schema).parquet(f"{folder}/{name}[.]parquet")
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader whose micro-batches stay in proportion to the cluster."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)

@@ -19,6 +19,7 @@ from reachpoint.functions.parsing import (
 from reachpoint.functions.vectors import is_valid_vector
 from reachpoint.operators.points import with_dimension
 from reachpoint.scale.ranking import number_runs, with_position
+from reachpoint.sources.tables import file_stream
 
 # The fields of a transaction line, in order.
 TRANSACTION_FIELDS = (
@@ -44,13 +45,20 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     jobs that do not depend on line order can leave `line_no` out with `numbered=False`.
     """
     require_text(path=path)
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
-    if not numbered:
-        return lines.select("file_name", "line")
+    lines = _with_origin(spark.read.text(path))
+    return number_lines(lines) if numbered else lines.drop("split_start")
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of files as they arrive in a folder; `number_lines` completes each micro-batch."""
+    require_text(path=path)
+    return _with_origin(file_stream(spark).text(path))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add `line_no` to freshly scanned lines, unless they come from a table that has it."""
+    if "line_no" in lines.columns:
+        return lines
     lines = number_runs(lines, "split_start", "position", by=["file_name"])
     return lines.select("file_name", (F.col("position") - 1).alias("line_no"), "line")
 
@@ -150,5 +158,13 @@ def read_points(
     return number_points(with_dimension(accepted_lines(parsed), dimension))
 
 
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
+
+
 def _shape_defect(n_fields: Column, expected: int) -> Column:
     return F.when(F.trim("line") == "", "blank").when(n_fields != expected, "field_count")

@@ -24,7 +24,7 @@ from reachpoint.kernels.traversal import Assignment, greedy_net
 from reachpoint.operators.coreset import farthest_first
 from reachpoint.operators.points import assign_shards, checked_points, with_dimension
 from reachpoint.operators.refinement import solve_summary
-from reachpoint.scale.groups import GROUP, map_groups, pack_group, shuffle_partitions
+from reachpoint.scale.groups import map_small_table
 from reachpoint.scale.limits import TASK_VALUES
 from reachpoint.sources.stored import SnapshotTable
 from reachpoint.streaming.job import StreamJob
@@ -56,17 +56,16 @@ class StreamCoreset(StreamJob):
 
     def _merged_with(self, batch: DataFrame) -> DataFrame:
         batch, dimension = checked_points(batch)
-        # As many shards as there are partitions, as long as one task can merge all their picks.
+        # A shard per core, as long as one task can merge all their picks.
         most_shards = max(1, TASK_VALUES.rows(batch, dimension) // self.size - 1)
-        shards = assign_shards(batch, min(shuffle_partitions(batch), most_shards), scatter=True)
-        rows = farthest_first(shards, self.size, ["shard"]).select(
-            "point_id", "features", "weight", "max_error", F.lit(None).cast("double").alias("separation")
-        )
+        num_shards = min(self.spark.sparkContext.defaultParallelism, most_shards)
+        picks = farthest_first(assign_shards(batch, num_shards, scatter=True), self.size, ["shard"])
+        rows = picks.select("point_id", "features", "weight", "max_error")
+        rows = rows.withColumn("separation", F.lit(None).cast("double"))
         if self.summary.exists:
             rows = rows.unionByName(self.summary.read(), allowMissingColumns=True)
         merge = partial(_merge, size=self.size, dimension=dimension)
-        merged = map_groups(rows.withColumn(GROUP, pack_group(())), [GROUP], merge, _SUMMARY_COLUMNS)
-        return with_dimension(merged.drop(GROUP), dimension)
+        return with_dimension(map_small_table(rows, merge, _SUMMARY_COLUMNS), dimension)
 
 
 class StreamKCenter(StreamCoreset):
@@ -92,7 +91,9 @@ class StreamKCenter(StreamCoreset):
 def _merge(table: pa.Table, size: int, dimension: int) -> dict:
     """Merge the old rows, which have a `separation`, with a batch's picks and their `max_error`."""
     # Old rows come first, so that none of them moves unless the separation grows.
-    table = table.sort_by([("separation", "ascending"), ("weight", "descending"), ("point_id", "ascending")])
+    table = table.sort_by(
+        [("separation", "ascending"), ("weight", "descending"), ("point_id", "ascending")]
+    )
     points = to_matrix(table["features"], dimension)
     separation, error = (pc.max(table[name]).as_py() or 0.0 for name in ("separation", "max_error"))
     if error > separation:

@@ -52,8 +52,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.aggregates:
+            self.store(batch, batch_id)
+            return
+        # State must advance exactly once: also when the writes are skipped, and not for each write.
         with cached(batch):
-            if self.aggregates:
-                # State advances only if the batch is computed, even when its writes are skipped.
-                batch.count()
+            batch.count()
             self.store(batch, batch_id)

@@ -12,7 +12,7 @@ from reachpoint.operators.assignment import assign_nearest
 from reachpoint.operators.points import checked_points, with_dimension
 from reachpoint.operators.scoring import rank_farthest
 from reachpoint.sources.stored import AppendTable, KeyedTable
-from reachpoint.sources.text import accepted_lines, parse_point_lines, rejected_lines
+from reachpoint.sources.text import accepted_lines, number_lines, parse_point_lines, rejected_lines
 from reachpoint.streaming.job import StreamJob
 
 
@@ -93,13 +93,12 @@ class OutlierAlerts(CenterMonitor):
         self.alerts = AppendTable(spark, f"{output}/alerts")
         self.rejected = AppendTable(spark, f"{output}/rejected")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_point_lines(stream, self.dimension)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        assigned = assign_nearest(with_dimension(accepted_lines(batch), self.dimension), self.centers)
+        parsed = parse_point_lines(number_lines(batch), self.dimension)
+        points = with_dimension(accepted_lines(parsed), self.dimension)
+        assigned = assign_nearest(points, self.centers)
         self.alerts.append(assigned.where(F.col("distance") >= self.radius), batch_id)
-        self.rejected.append(rejected_lines(batch), batch_id)
+        self.rejected.append(rejected_lines(parsed), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("features")

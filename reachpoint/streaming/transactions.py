@@ -15,7 +15,12 @@ from reachpoint.operators.popularity import (
     top_products,
 )
 from reachpoint.sources.stored import AppendTable, KeyedTable, SnapshotTable
-from reachpoint.sources.text import accepted_lines, parse_transaction_lines, rejected_lines
+from reachpoint.sources.text import (
+    accepted_lines,
+    number_lines,
+    parse_transaction_lines,
+    rejected_lines,
+)
 from reachpoint.streaming.job import StreamJob
 
 _PAIR = ["product_id", "customer_id"]
@@ -29,12 +34,10 @@ class TransactionIngest(StreamJob):
         self.transactions = AppendTable(spark, f"{output}/transactions")
         self.rejected = AppendTable(spark, f"{output}/rejected")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_transaction_lines(stream)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.transactions.append(accepted_lines(batch), batch_id)
-        self.rejected.append(rejected_lines(batch), batch_id)
+        parsed = parse_transaction_lines(number_lines(batch))
+        self.transactions.append(accepted_lines(parsed), batch_id)
+        self.rejected.append(rejected_lines(parsed), batch_id)
 
     def result(self) -> DataFrame:
         lines = self.transactions.read().unionByName(self.rejected.read(), allowMissingColumns=True)
@@ -97,7 +100,8 @@ class CountryLeaders(StreamJob):
         # Counts only grow, so a new leader is either a leader already or has just changed.
         if self.leaders.exists:
             both = batch.unionByName(self.leaders.read().drop("product_rank"))
-            batch = both.groupBy("country", "product_id").agg(F.max("popularity").alias("popularity"))
+            latest = F.max("popularity").alias("popularity")
+            batch = both.groupBy("country", "product_id").agg(latest)
         self.leaders.replace(top_products(batch, self.h, by=["country"]), batch_id, {"h": self.h})
 
     def result(self) -> DataFrame:
@@ -130,8 +134,8 @@ class DailyPopularity(StreamJob):
         day = day_of("invoice_ts").alias("purchase_day")
         pairs = batch.where(F.isnull("reason")).select(day, *_PAIR)
         day_text = F.col("purchase_day").cast("string")
-        first, last = pairs.agg(F.min(day_text), F.max(day_text)).first()
-        new = self.pairs.append_unseen(pairs.distinct(), batch_id, pairs.columns, (first or "", last or ""))
+        days = pairs.agg(F.min(day_text), F.max(day_text)).fillna("").first()
+        new = self.pairs.append_unseen(pairs.distinct(), batch_id, pairs.columns, span=days)
         gains = count_buyers(new, by=["purchase_day"])
         self.popularity.accumulate(gains, batch_id, popularity=F.sum("popularity"))
 

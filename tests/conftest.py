@@ -6,17 +6,18 @@ from tests.tables import Tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(pytestconfig):
+    overrides = dict(pair.split("=", 1) for pair in pytestconfig.getoption("conf", None) or [])
     session = get_session(
         "reachpoint-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
+            **overrides,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -53,3 +54,4 @@ def pytest_addoption(parser):
         action="append",
         help="run the query tests on this folder under TEST_DATA_DIR; may be repeated",
     )
+    parser.addoption("--conf", action="append", help="a Spark setting as key=value")

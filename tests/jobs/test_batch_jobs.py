@@ -56,8 +56,8 @@ def test_locations_merge_in_any_order_and_count_each_batch_once(spark, output, s
     points = point_table(spark, [0.0, -0.0, 0.0, 5.0], logged_at=times)
     batches = list(calendar_batches(points, "logged_at", "month"))
     with stopped_at("locations", write=2):
-        LocationWeights(spark, output).merge_all(reversed(batches))
-    merged = LocationWeights(spark, output).merge_all(batches * 2)
+        LocationWeights(spark, output, dimension=1).merge_all(reversed(batches))
+    merged = LocationWeights(spark, output, dimension=1).merge_all(batches * 2)
     assert [name for name, _ in batches][1:] == ["month of 2024-02-01", "undated"]
     assert sorted_rows(merged) == [([0.0], 0, 3), ([5.0], 3, 1)]
 

@@ -7,6 +7,7 @@ import pytest
 from reachpoint.operators.points import valid_points
 from reachpoint.queries import streams_sql
 from reachpoint.queries.inputs import layout
+from reachpoint.sources.text import stream_lines
 from reachpoint.streaming.clustering import StreamCoreset, StreamKCenter
 from reachpoint.streaming.monitoring import CenterLoad, OutlierAlerts, WeeklyObjective
 from reachpoint.streaming.transactions import (
@@ -34,7 +35,13 @@ def file_by_file(spark, folder, parts):
         (TransactionIngest, {}, "invoice_text", "rejected", streams_sql.LINES_PER_FILE),
         (LivePopularity, {}, "invoice_rows", "popularity", streams_sql.ALL_TIME_POPULARITY),
         (CountryLeaders, {"h": 5}, "invoice_rows", "leaders", streams_sql.COUNTRY_LEADERS),
-        (DailyPopularity, {"max_delay": 7}, "invoice_rows", "popularity", streams_sql.DAILY_POPULARITY),
+        (
+            DailyPopularity,
+            {"max_delay": 7},
+            "invoice_rows",
+            "popularity",
+            streams_sql.DAILY_POPULARITY,
+        ),
         (CenterLoad, {}, "pickup_points", "hours", streams_sql.CENTER_LOAD),
         (WeeklyObjective, {"z": 10}, "pickup_points", "weeks", streams_sql.WEEKLY_OBJECTIVE),
         (OutlierAlerts, {"radius": 0.5}, "pickup_text", "rejected", streams_sql.OUTLIER_ALERTS),
@@ -100,6 +107,20 @@ def test_centers_follow_a_cluster_that_appears_later(spark, tmp_path):
     assert centers_after(rows.slice(60)) == {(0, 91), (1, 91), (9, 91)}
 
 
+def test_raw_files_are_numbered_and_loaded_as_they_arrive(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    (tmp_path / "in").mkdir()
+    stream = stream_lines(spark, str(tmp_path / "in"))
+    # Made-up sales whose invoice number is their line number, and one broken line.
+    text = "".join(f"{n},9,MUG,1,,,7,North\n" for n in range(60)) + "broken"
+    for name in ("monday.csv", "tuesday.csv"):
+        (tmp_path / "in" / name).write_text(text)
+        job = TransactionIngest(spark, str(tmp_path / "out"))
+        counts = job.catch_up(stream)
+    assert sorted_rows(counts.drop("file_name")) == [(60, 1, 60)] * 2
+    assert job.transactions.read().where("line_no != bigint(transaction_id)").isEmpty()
+
+
 def test_a_monitor_needs_centers(spark, tmp_path):
     with pytest.raises(ValueError, match="no centers"):
         CenterLoad(spark, str(tmp_path), center_table(spark, []))

@@ -136,7 +136,8 @@ def _points(draw, vectors, timed=False, weighted=False) -> pa.Table:
     if timed:
         columns["logged_at"] = pa.array([_time(draw) for _ in ids], TIME)
     if weighted:
-        columns["weight"] = pa.array([draw.choice([None, -1, 0, 1, 1, 1, 2, 40]) for _ in ids], LONG)
+        weights = [draw.choice([None, -1, 0, 1, 1, 1, 2, 40]) for _ in ids]
+        columns["weight"] = pa.array(weights, LONG)
     return pa.table(columns)
 
 
@@ -189,7 +190,9 @@ def _warehouse(draw) -> dict[str, pa.Table]:
     orders = [(n, draw.choice([None, *range(25)])) for n in range(60)]
     customers = [(n, draw.choice([None, 0, 0, 1, 2, 9])) for n in range(20)]
     return {
-        "lineitem": _table(lines, l_orderkey=LONG, l_partkey=LONG, l_quantity=REAL, l_returnflag=TEXT),
+        "lineitem": _table(
+            lines, l_orderkey=LONG, l_partkey=LONG, l_quantity=REAL, l_returnflag=TEXT
+        ),
         "orders": _table(orders, o_orderkey=LONG, o_custkey=LONG),
         "customer": _table(customers, c_custkey=LONG, c_nationkey=INT),
         "nation": _table(enumerate(["NORTH", "SOUTH", "WEST"]), n_nationkey=INT, n_name=TEXT),

@@ -34,7 +34,8 @@ def test_traversal_is_exact_for_groups_of_any_size(spark, configure, task_values
                 (key, size, rank, members[row], totals[rank], gaps[owner == rank].max())
                 for rank, row in enumerate(rows)
             }
-    found = sorted_rows(picks.select("key", "size", "center_rank", "point_id", "weight", "max_error"))
+    columns = "key", "size", "center_rank", "point_id", "weight", "max_error"
+    found = sorted_rows(picks.select(*columns))
     assert len(found) == len(expected) and set(found) == expected
 
 

@@ -74,7 +74,8 @@ def test_empty_balls_weigh_nothing_and_the_first_site_wins(spark):
 
 
 def test_a_point_at_the_radius_is_uncovered(spark):
-    points, centers = point_table(spark, [0, 1, 2, 9], weight=[1, 2, 4, 8]), center_table(spark, [0])
+    points = point_table(spark, [0, 1, 2, 9], weight=[1, 2, 4, 8])
+    centers = center_table(spark, [0])
     assert sorted_rows(uncovered_points(points, centers, 2).select("point_id")) == [(2,), (3,)]
     assert sorted_rows(uncovered_weight(points, centers, [2, 3])) == [(15, 2, 12), (15, 3, 8)]
     assert sorted_rows(uncovered_weight(points, centers.limit(0), [2])) == [(15, 2, 15)]
@@ -112,7 +113,8 @@ def test_estimated_counts_hold_across_tile_borders(spark, configure, dimension):
     gaps = brute_force.distances(vectors, vectors)
     counted = approx_ball_weights(point_table(spark, vectors), radius=5, tolerance=0.2)
     estimates = np.array(sorted_rows(counted.drop("features")))[:, 1]
-    assert ((gaps < 4).sum(axis=1) <= estimates).all() and (estimates <= (gaps < 6).sum(axis=1)).all()
+    assert ((gaps < 4).sum(axis=1) <= estimates).all()
+    assert (estimates <= (gaps < 6).sum(axis=1)).all()
 
 
 def test_recall_holds_for_pairs_right_below_the_radius(spark):

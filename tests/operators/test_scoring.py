@@ -77,7 +77,8 @@ def test_trimming_keeps_a_stray_from_pulling_its_center(spark):
 def test_kmeans_fills_its_budget_with_rare_vectors_and_drops_idle_centers(spark):
     points = point_table(spark, [0.1] * 20_000 + [5, 7])
     clusters = kmeans(points, center_table(spark, [0.1, 0.1]), k=4)
-    assert sorted_rows(clusters.drop("center_rank")) == [([0.1], 20_000, 0), ([5], 1, 0), ([7], 1, 0)]
+    expected = [([0.1], 20_000, 0), ([5], 1, 0), ([7], 1, 0)]
+    assert sorted_rows(clusters.drop("center_rank")) == expected
 
 
 def test_kmeans_and_sampling_do_not_depend_on_partitioning(spark):

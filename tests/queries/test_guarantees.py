@@ -43,7 +43,8 @@ def test_estimated_popularity_is_close(spark, tables):
 def test_estimated_leaders_err_only_near_the_cut(spark, tables):
     exact = dict(tables.sql(PRODUCT_POPULARITY).fetchall())
     cut = sorted(exact.values(), reverse=True)[49]
-    ranks, products, estimates = zip(*sorted_rows(popularity.approx_top_products(spark, tables.folder)))
+    leaders = popularity.approx_top_products(spark, tables.folder)
+    ranks, products, estimates = zip(*sorted_rows(leaders))
     listed = list(zip(products, estimates))
     assert list(ranks) == list(range(1, 51))
     assert listed == sorted(listed, key=lambda entry: (-entry[1], entry[0]))
@@ -59,7 +60,8 @@ def test_rolled_up_sketches_are_close(spark, tables):
         FROM purchases, (VALUES ('quarter'), ('year')) AS periods(kind)
         WHERE invoice_ts IS NOT NULL GROUP BY ALL"""
     ).fetchall()
-    assert_close_counts(sorted_rows(popularity.popularity_sketch_rollup(spark, tables.folder)), exact)
+    estimates = popularity.popularity_sketch_rollup(spark, tables.folder)
+    assert_close_counts(sorted_rows(estimates), exact)
 
 
 def test_estimated_quantiles_are_near_their_position(spark, tables):
@@ -70,7 +72,8 @@ def test_estimated_quantiles_are_near_their_position(spark, tables):
     for name, per_mille, n, estimate in result:
         place, slack = n * per_mille // 1000, 2 + n // 5000
         assert n == len(gaps[name])
-        assert gaps[name][min(n - 1, place + slack)] <= estimate <= gaps[name][max(0, place - slack)]
+        allowed = gaps[name][max(0, place - slack) : place + slack + 1]
+        assert allowed[-1] <= estimate <= allowed[0]
 
 
 def test_estimated_ball_counts_lie_between_two_exact_ones(columns, tables):

@@ -77,6 +77,7 @@ class ClusterContext:
 
 def test_a_cluster_must_name_its_shared_folder():
     settings = {"spark.checkpoint.dir": "hdfs:///shared"}
-    assert shared_folder(SimpleNamespace(sparkContext=ClusterContext(), conf=settings)) == "hdfs:///shared"
+    configured = SimpleNamespace(sparkContext=ClusterContext(), conf=settings)
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=ClusterContext(), conf={}))

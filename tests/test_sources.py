@@ -16,7 +16,7 @@ from tests.support import point_table, sorted_rows
 
 
 @pytest.mark.parametrize("split_bytes", [300, 2**27])
-def test_point_ids_follow_the_lines_however_files_are_split(spark, configure, tmp_path, split_bytes):
+def test_ids_follow_the_lines_however_files_are_split(spark, configure, tmp_path, split_bytes):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     (tmp_path / "b.txt").write_text("x,y\n" + "\r\n".join(f"{n}, 0," for n in range(50, 400)))
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"".join(b"%d,0\n\n" % n for n in range(50))))
@@ -36,7 +36,8 @@ def test_points_of_any_dimension(spark, tmp_path):
 
 def test_transaction_fields_keep_every_character(spark, tmp_path):
     # The second line is corrupted on purpose; both are made up for the test.
-    (tmp_path / "till.csv").write_text('7,09a,"MUG\\ ,+2,2024-03-10 02:30:00,n/a,,Land \n7,9,,x,,,,')
+    lines = ['7,09a,"MUG\\ ,+2,2024-03-10 02:30:00,n/a,,Land ', "7,9,,x,,,,"]
+    (tmp_path / "till.csv").write_text("\n".join(lines))
     assert sorted_rows(read_transactions(spark, str(tmp_path)).drop("file_name")) == [
         ("7", "09a", '"MUG\\ ', 2, datetime(2024, 3, 10, 2, 30), None, None, "Land ")
     ]
@@ -60,7 +61,8 @@ def test_all_ways_to_compute_a_distance_give_the_same_double(spark):
 
 def test_strict_validation_names_the_table_and_a_point(spark):
     good, bad = point_table(spark, [1, 2]), point_table(spark, [1, 2], weight=[0, -1])
-    assert sorted_rows(validation_report({"good": (good, 1)}, strict=True)) == [("good", "ok", 2, 0)]
+    report = validation_report({"good": (good, 1)}, strict=True)
+    assert sorted_rows(report) == [("good", "ok", 2, 0)]
     with pytest.raises(InvalidPointError, match="bad: point 1: bad_weight"):
         validation_report({"good": (good, 1), "bad": (bad, 1)}, strict=True)
 
