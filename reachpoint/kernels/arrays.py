@@ -1,10 +1,25 @@
 """Moving vectors between Arrow columns and NumPy matrices."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches joined into tables that have just reached `rows` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """One row per vector, stored axis by axis because that is how distances are added up."""
     return np.asfortranarray(pc.list_flatten(vectors).to_numpy().reshape(-1, dimension))

@@ -79,12 +79,9 @@ def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) ->
     )
     distinct = distinct_locations(rows, [GROUP])
     first = top_rows(distinct, ["point_id"], k + z + 1, "place", by=[GROUP])
-    return (
-        _half_smallest_distance(first, k + z + 1, dimension)
-        .join(rows.groupBy(GROUP).agg(F.count("*").alias("n_points")), GROUP)
-        .join(repeats, GROUP)
-        .select(*unpack_group(by), "n_points", "initial_radius", "had_duplicates")
-    )
+    radii = _half_smallest_distance(first, k + z + 1, dimension)
+    sizes = rows.groupBy(GROUP).agg(F.count("*").alias("n_points"))
+    return side_by_side([GROUP], sizes, radii, repeats).select(*unpack_group(by), "*").drop(GROUP)
 
 
 def _search_group(table: pa.Table, alpha: float, dimension: int) -> dict:

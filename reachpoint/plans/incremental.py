@@ -19,18 +19,21 @@ _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 def calendar_batches(rows: DataFrame, time: str, period: str) -> Iterator[tuple[str, DataFrame]]:
     """A name and the rows for each month, quarter or year of `time`, oldest first, undated last.
 
-    A batch is a plain range on `time`, so its filter reaches the scan.
+    A batch is a plain range on `time`, so its filter reaches the scan. A name is merged only once:
+    pass complete periods, and give rows that come later a batch name of their own.
     """
-    starts = rows.select(period_start(time, period).cast("string").alias("start")).distinct()
-    for (start,) in sorted(starts.collect(), key=lambda row: (row.start is None, row.start)):
-        if start is None:
-            yield "undated", rows.where(F.isnull(time))
-        else:
-            low, high = (
-                F.add_months(F.lit(start), months).cast(rows.schema[time].dataType)
-                for months in (0, _MONTHS_IN[period])
-            )
-            yield f"{period} of {start}", rows.where((F.col(time) >= low) & (F.col(time) < high))
+    found = rows.select(period_start(time, period).cast("string")).distinct().collect()
+    starts = {start for (start,) in found}
+    for start in sorted(starts - {None}):
+        low, high = (
+            F.add_months(F.lit(start), months).cast(rows.schema[time].dataType)
+            for months in (0, _MONTHS_IN[period])
+        )
+        yield f"{period} of {start}", rows.where((F.col(time) >= low) & (F.col(time) < high))
+    if None in starts:
+        yield "undated", rows.where(F.isnull(time))
+    if not starts:
+        yield "empty", rows
 
 
 class MergedTable(ABC):

@@ -84,6 +84,8 @@ def split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | N
     smallest, largest = sizes.agg(F.min("group_size"), F.max("group_size")).first()
     if largest is None or largest <= limit:
         return rows, None
+    if smallest == largest:
+        return rows.limit(0), rows.withColumn("group_size", F.lit(largest))
     oversized = materialize(sizes.where(F.col("group_size") > limit))
     large = lookup_join(rows, oversized, [GROUP])
     if smallest > limit:

@@ -2,13 +2,16 @@
 
 The summary follows the doubling algorithm (Charikar, Chekuri, Feder and Motwani, 1997), applied to
 whole micro-batches. Its rows are more than a `separation` t apart, and every point seen is within
-2t of the row that counts it. A batch is first reduced shard by shard, which moves a point by some
-error e. If e exceeds t, or too many rows survive the merge, t at least doubles, so that all earlier
-moves together stay below the new one. Either event exhibits size+1 points that are far apart, which
-keeps t within four times, and the error within eight times, the best radius for `size` centers.
+2t of the row that counts it. A batch is first reduced where it lies, without a shuffle, which moves
+a point by some error e. If e exceeds t, or too many rows survive the merge, t at least doubles, so
+that all earlier moves together stay below the new one. Either event exhibits size+1 points that are
+far apart. That keeps t within four times, and the error within eight times, the best radius for
+`size` centers.
 """
 
 import itertools
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,18 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer
-from reachpoint.kernels.arrays import to_matrix, to_vectors
+from reachpoint.kernels.arrays import in_blocks, to_matrix, to_vectors
 from reachpoint.kernels.cover import smallest_distance
 from reachpoint.kernels.traversal import Assignment, greedy_net
-from reachpoint.operators.coreset import farthest_first
-from reachpoint.operators.points import assign_shards, checked_points, with_dimension
+from reachpoint.operators.points import checked_points, with_dimension
 from reachpoint.operators.refinement import solve_summary
+from reachpoint.scale.bounded import local_table
 from reachpoint.scale.groups import map_small_table
 from reachpoint.scale.limits import TASK_VALUES
+from reachpoint.scale.lineage import materialize
 from reachpoint.sources.stored import SnapshotTable
 from reachpoint.streaming.job import StreamJob
 
-_SUMMARY_COLUMNS = "point_id bigint, features array<double>, weight bigint, separation double"
+_WEIGHTED_POINT = "point_id bigint, features array<double>, weight bigint"
+_PICK_COLUMNS = f"{_WEIGHTED_POINT}, max_error double"
+_SUMMARY_COLUMNS = f"{_WEIGHTED_POINT}, separation double"
 # The solver's summary has this many rows for each one that a coreset needs at least.
 _SUMMARY_OVERSIZE = 8
 
@@ -45,7 +51,7 @@ class StreamCoreset(StreamJob):
         self.summary.require_properties({"size": size})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("point_id", "features")
+        return stream.select(F.col("point_id").cast("bigint"), "features")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self.summary.has(batch_id):
@@ -56,16 +62,19 @@ class StreamCoreset(StreamJob):
 
     def _merged_with(self, batch: DataFrame) -> DataFrame:
         batch, dimension = checked_points(batch)
-        # A shard per core, as long as one task can merge all their picks.
-        most_shards = max(1, TASK_VALUES.rows(batch, dimension) // self.size - 1)
-        num_shards = min(self.spark.sparkContext.defaultParallelism, most_shards)
-        picks = farthest_first(assign_shards(batch, num_shards, scatter=True), self.size, ["shard"])
-        rows = picks.select("point_id", "features", "weight", "max_error")
-        rows = rows.withColumn("separation", F.lit(None).cast("double"))
-        if self.summary.exists:
-            rows = rows.unionByName(self.summary.read(), allowMissingColumns=True)
-        merge = partial(_merge, size=self.size, dimension=dimension)
-        return with_dimension(map_small_table(rows, merge, _SUMMARY_COLUMNS), dimension)
+        size, limit = self.size, TASK_VALUES.rows(batch, dimension)
+        reduce_blocks = partial(_reduce_blocks, block_rows=limit, size=size, dimension=dimension)
+        merge = partial(_merge, size=size, dimension=dimension)
+        picks = materialize(batch.mapInArrow(reduce_blocks, _PICK_COLUMNS))
+        # One task does the merging, so the picks of a very large batch are handed over in portions.
+        portions = max(1, math.ceil(picks.count() / limit))
+        nothing_yet = local_table(self.spark, [], _SUMMARY_COLUMNS)
+        summary = self.summary.read() if self.summary.exists else nothing_yet
+        for portion in range(portions):
+            new = picks.where(F.pmod(F.xxhash64("point_id"), portions) == portion)
+            rows = summary.unionByName(new, allowMissingColumns=True)
+            summary = materialize(map_small_table(rows, merge, _SUMMARY_COLUMNS))
+        return with_dimension(summary, dimension)
 
 
 class StreamKCenter(StreamCoreset):
@@ -88,6 +97,23 @@ class StreamKCenter(StreamCoreset):
         return self.centers.read()
 
 
+def _reduce_blocks(
+    batches: Iterator[pa.RecordBatch], block_rows: int, size: int, dimension: int
+) -> Iterator[pa.RecordBatch]:
+    """Replace each block of a partition by `size` weighted picks, which know its `max_error`."""
+    for block in in_blocks(batches, block_rows):
+        assignment = Assignment(to_matrix(block["features"], dimension))
+        rows = [row for row, _ in assignment.traverse(size)]
+        yield pa.record_batch(
+            {
+                "point_id": block["point_id"].to_numpy()[rows],
+                "features": to_vectors(assignment.points[rows]),
+                "weight": np.bincount(assignment.owner),
+                "max_error": np.full(len(rows), assignment.distance.max()),
+            }
+        )
+
+
 def _merge(table: pa.Table, size: int, dimension: int) -> dict:
     """Merge the old rows, which have a `separation`, with a batch's picks and their `max_error`."""
     # Old rows come first, so that none of them moves unless the separation grows.
