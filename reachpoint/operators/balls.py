@@ -45,8 +45,6 @@ from reachpoint.scale.skew import lookup_join, split_hot_keys
 _BOX_SIZE = 8
 # It is worth taking if it divides a box into this many, and never divides it further than that.
 _FEWEST_CHILDREN, _MOST_CHILDREN = 8, 1024
-# Shuffling one row costs about as much as this many distance checks in a join.
-_CHECKS_PER_ROW = 256
 # Weighing by boxes gets through this many times more pairs than a join does.
 _BOX_SPEEDUP = 16
 _TOTALS = ("n_points", "ball_weight")
@@ -78,9 +76,9 @@ class _Workload:
         return cls(*cells.agg(F.sum("n_rows"), F.max("n_rows"), *effort).fillna(0).first())
 
     def budget(self, table: DataFrame) -> float:
-        """The checks that cost no more than another shuffle, or than a short task per partition."""
-        one_task_each = shuffle_partitions(table) * JOIN_KEY_ROWS.rows(table) ** 2
-        return max(self.n_rows * _CHECKS_PER_ROW, one_task_each)
+        """The checks that a join may make: a few per row, or one full key per partition."""
+        key_rows = JOIN_KEY_ROWS.rows(table)
+        return max(self.n_rows * key_rows / _BOX_SPEEDUP, shuffle_partitions(table) * key_rows**2)
 
     def is_sparse(self, table: DataFrame) -> bool:
         return self.largest_cell <= JOIN_KEY_ROWS.rows(table) and self.checks <= self.budget(table)

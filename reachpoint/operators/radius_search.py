@@ -26,7 +26,7 @@ from reachpoint.operators.cover import (
 )
 from reachpoint.operators.points import checked_points, distinct_locations
 from reachpoint.operators.proximity import grid_pairs
-from reachpoint.scale.groups import GROUP, map_groups, pack_group, unpack_group
+from reachpoint.scale.groups import GROUP, map_groups, pack_group, side_by_side, unpack_group
 from reachpoint.scale.limits import TASK_VALUES
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows

@@ -90,6 +90,34 @@ def test_cover_of_a_large_set_equals_the_definition(spark, configure, radius, al
     assert sorted_rows(picks.drop("features")) == [(n, *pick) for n, pick in enumerate(expected)]
 
 
+@pytest.mark.parametrize(("dimension", "radius", "alpha"), [(1, 30, 0), (2, 11, 0), (2, 4, 1)])
+def test_picks_accepted_together_equal_those_made_one_by_one(
+    spark, configure, dimension, radius, alpha
+):
+    configure(COVER_POINTS.setting, 300)
+    configure(JOIN_KEY_ROWS.setting, 8)
+    random = np.random.default_rng(dimension)
+    lattice = np.indices([round(900 ** (1 / dimension))] * dimension).reshape(dimension, -1).T
+    shapes = [
+        *(random.permutation(step * lattice) for step in (1, 3, 5, 20)),
+        *(clumps(seed, 1500, dimension, 60 // dimension**2, extent=300) for seed in range(4)),
+        *(random.uniform(0, width, (1500, dimension)) for width in (30, 100, 400)),
+    ]
+    vectors = np.vstack(shapes).astype(float)
+    sets = np.repeat(range(len(shapes)), [len(shape) for shape in shapes])
+    weights = np.where(sets % 2, random.integers(0, 3, len(sets)), 1)
+    points = point_table(spark, vectors, set_id=sets, weight=weights)
+
+    picks = greedy_cover(points, 7, radius, alpha, by=["set_id"])
+
+    expected = []
+    for set_id in range(len(shapes)):
+        own = np.flatnonzero(sets == set_id)
+        cover = brute_force.greedy_cover(vectors[own], weights[own], 7, radius, alpha)
+        expected += [(set_id, rank, own[row], *rest) for rank, (row, *rest) in enumerate(cover)]
+    assert sorted_rows(picks.drop("features")) == expected
+
+
 def test_large_and_small_sets_are_solved_alike(spark, configure):
     configure(COVER_POINTS.setting, 60)
     random = np.random.default_rng(5)

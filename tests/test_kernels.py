@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reachpoint.kernels.balls import ball_bounds, ball_totals
 from reachpoint.kernels.cover import CoverProblem
 from reachpoint.kernels.exchange import improving_exchanges
 from reachpoint.kernels.nearest import NeighbourIndex
@@ -60,6 +61,22 @@ def test_neighbours(targets, k):
     assert np.array_equal(gaps, np.sort(matrix)[:, :k])
 
 
+def test_neighbours_where_boxes_exclude_nothing():
+    queries, targets = np.random.default_rng(0).normal(size=(2, 1500, 20))
+    rows, _ = NeighbourIndex(targets, 1).search(queries)
+    assert np.array_equal(rows[:, 0], brute_force.nearest(queries, targets)[0])
+
+
+@repeatable
+@given(point_sets, st.sampled_from([1, 5, 50]))
+def test_ball_totals_and_their_bounds(points, radius):
+    weights = np.arange(len(points))[:, None] % 5
+    exact = (brute_force.distances(points, points) < radius) @ weights
+    at_least, at_most = ball_bounds(points - 1, points, points, points + 0.5, weights, radius)
+    assert np.array_equal(ball_totals(points, points, weights, radius), exact)
+    assert (at_least <= exact).all() and (exact <= at_most).all()
+
+
 @repeatable
 @given(point_sets, st.sampled_from([1, 5, 50]))
 def test_net(points, radius):

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachpoint.scale.bounded import collect_if_small
-from reachpoint.scale.limits import BROADCAST_VALUES, TOP_ROWS
+from reachpoint.scale.limits import BROADCAST_VALUES, TASK_VALUES, TOP_ROWS
 from reachpoint.scale.lineage import shared_folder
 from reachpoint.scale.ranking import top_rows, with_position
 from reachpoint.scale.selection import DescendingValues
-from reachpoint.scale.skew import split_hot_keys
+from reachpoint.scale.skew import lookup_join, split_hot_keys
 from tests.support import sorted_rows
 
 
@@ -47,6 +47,18 @@ def test_a_split_key_is_bounded_and_loses_no_pair(configure, skewed, broadcast_v
     assert tuple(pairs) == (2 * 500**2 + 100 * 20**2,) * 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_spreads_its_hot_key_and_loses_no_row(spark, configure, skewed, how):
+    configure(BROADCAST_VALUES.setting, 10)
+    configure(TASK_VALUES.setting, 3200)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = skewed.fillna({"key": 4 if how != "left_anti" else 5})
+    lookup = spark.range(0, 100, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = lookup_join(rows, lookup, ["key"], how)
+    assert sorted_rows(joined) == sorted_rows(rows.join(lookup, "key", how))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
+
+
 def test_a_table_is_collected_whole_or_not_at_all(spark, configure):
     configure(BROADCAST_VALUES.setting, 10)
     assert collect_if_small(spark.range(5), values_per_row=2).num_rows == 5
