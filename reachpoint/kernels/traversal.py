@@ -6,6 +6,9 @@ import numpy as np
 
 from reachpoint.kernels.geometry import distance
 
+# Rows whose intermediate results fit the processor's cache.
+_CACHED_ROWS = 2**15
+
 
 class Assignment:
     """For each point, the nearest of the picks added so far (`owner`) and the `distance` to it."""
@@ -18,9 +21,11 @@ class Assignment:
 
     def add(self, *picks: np.ndarray) -> "Assignment":
         for pick in picks:
-            to_pick = distance(self.points, pick)
-            np.putmask(self.owner, to_pick < self.distance, self.size)
-            np.minimum(self.distance, to_pick, out=self.distance)
+            for start in range(0, len(self.points), _CACHED_ROWS):
+                part = slice(start, start + _CACHED_ROWS)
+                to_pick = distance(self.points[part], pick)
+                np.putmask(self.owner[part], to_pick < self.distance[part], self.size)
+                np.minimum(self.distance[part], to_pick, out=self.distance[part])
             self.size += 1
         return self
 

@@ -61,7 +61,7 @@ class PointSets:
         points, dimension = checked_points(points)
         rows = points.select(
             pack_group(by),
-            *(value.cast("bigint").alias(name) for name, value in settings.items()),
+            *(value.alias(name) for name, value in settings.items()),
             "features",
             (F.col("point_id") if priority is None else priority).cast("bigint").alias("priority"),
             F.col("point_id").cast("bigint"),
@@ -82,34 +82,28 @@ class PointSets:
         both = small if large is None else small.unionByName(large.select(GROUP, *columns))
         return with_dimension(both.select(*unpack_group(self.by), *columns), self.dimension)
 
-    def cover(self, k: int, radius: float, alpha: float) -> DataFrame:
-        """The picks of `greedy_cover`; the sets can be covered again for another radius."""
-        function = partial(_cover_group, k=k, radius=radius, alpha=alpha, dimension=self.dimension)
-        columns = ", ".join([CENTER_COLUMNS, *(f"{name} bigint" for name in _WEIGHTS)])
-        small, large = self.small, None
-        if self.large is not None and radius > 0:
-            trials = self.large.withColumns({"k": F.lit(k), "radius": F.lit(float(radius))})
-            large = cover_across_tasks(trials, alpha, self.dimension)
-        elif self.large is not None:
-            # Every ball of radius 0 is empty, so only the earliest point and the total matter.
-            names = ("priority", "point_id", "features")
-            earliest = (F.min_by(name, "priority").alias(name) for name in names)
-            stand_ins = self.large.groupBy(GROUP).agg(F.sum("weight").alias("weight"), *earliest)
-            small = small.unionByName(stand_ins)
-        return self.result(map_groups(small, [GROUP], function, columns), large)
-
 
 def greedy_cover(
-    points: DataFrame, k: int, radius: float, alpha: float = 0, by: Sequence[str] = ()
+    points: DataFrame, k: int, radius: float | Column, alpha: float = 0, by: Sequence[str] = ()
 ) -> DataFrame:
     """Up to `k` centers per group for one radius, in pick order (`center_rank` from 0).
 
     Each has the `ball_weight` that won it the pick, the `covered_weight` that it newly covers and
-    the `uncovered_weight` left after it. Points without a `weight` column weigh 1.
+    the `uncovered_weight` left after it. Points without a `weight` column weigh 1. `radius` may be
+    a column that is constant within a group.
     """
     require_integer(1, k=k)
-    require_non_negative(radius=radius, alpha=alpha)
-    return PointSets.of(points, by).cover(k, radius, alpha)
+    require_non_negative(alpha=alpha)
+    if not isinstance(radius, Column):
+        require_non_negative(radius=radius)
+    sets = PointSets.of(points, by, k=F.lit(k), radius=F.lit(radius).cast("double"))
+    small, large = sets.small, None
+    if sets.large is not None:
+        large = cover_across_tasks(sets.large.where("radius > 0"), alpha, sets.dimension)
+        small = small.unionByName(_earliest_with_all_weight(sets.large.where("radius = 0")))
+    function = partial(_cover_group, k=k, alpha=alpha, dimension=sets.dimension)
+    columns = ", ".join([CENTER_COLUMNS, *(f"{name} bigint" for name in _WEIGHTS)])
+    return sets.result(map_groups(small, [GROUP], function, columns), large)
 
 
 def load_problem(table: pa.Table, dimension: int) -> tuple[CoverProblem, np.ndarray]:
@@ -126,8 +120,15 @@ def center_columns(problem: CoverProblem, ids: np.ndarray, picks: list[Pick]) ->
     return {"center_rank": np.arange(len(rows)), "point_id": ids[rows], "features": features}
 
 
-def _cover_group(table: pa.Table, k: int, radius: float, alpha: float, dimension: int) -> dict:
+def _earliest_with_all_weight(rows: DataFrame) -> DataFrame:
+    """All that matters of a set at radius 0, where every ball is empty."""
+    earliest = (F.min_by(name, "priority").alias(name) for name in ("point_id", "features"))
+    totals = F.min("priority").alias("priority"), F.sum("weight").alias("weight")
+    return rows.groupBy(GROUP, "k", "radius").agg(*earliest, *totals)
+
+
+def _cover_group(table: pa.Table, k: int, alpha: float, dimension: int) -> dict:
     problem, ids = load_problem(table, dimension)
-    picks = problem.cover(k, radius, alpha)
+    picks = problem.cover(k, table["radius"][0].as_py(), alpha)
     weights = {name: [getattr(pick, name) for pick in picks] for name in _WEIGHTS}
     return center_columns(problem, ids, picks) | weights

@@ -41,7 +41,7 @@ def cover_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataFra
 
 
 def _find_picks(points: DataFrame, alpha: float, dimension: int) -> DataFrame:
-    n_areas = _AREAS_PER_PICK * points.agg(F.max("k")).first()[0]
+    n_areas = _AREAS_PER_PICK * _largest_k(points)
     area_side = 1.01 * (selection_factor(alpha) + covering_factor(alpha)) * F.col("radius")
     live = points.withColumn("area", join_cell(coordinates("features", dimension), area_side))
     trials = materialize(points.select("trial", "k", "radius", F.lit(1).alias("floor")).distinct())
@@ -138,7 +138,7 @@ def _with_first_cover(
     """The points of trials with picks, and the `center_rank` that first covers each, or -1."""
     in_order = F.sort_array(F.collect_list(F.struct("center_rank", "features")))["features"]
     packed = picks.groupBy("trial").agg(F.flatten(in_order).alias("centers"))
-    width = dimension * (picks.agg(F.max("k")).first()[0] or 1)
+    width = dimension * _largest_k(picks)
 
     @F.arrow_udf("int")
     def first_cover(features: pa.Array, centers: pa.Array, radius: pa.Array) -> pa.Array:
@@ -149,3 +149,7 @@ def _with_first_cover(
     joined = lookup_join(points, packed, ["trial"], values_per_row=width)
     rank = evaluate_once(first_cover("features", "centers", "radius"))
     return joined.select(*points.columns, rank.alias("center_rank"))
+
+
+def _largest_k(rows: DataFrame) -> int:
+    return rows.agg(F.max("k")).first()[0] or 1

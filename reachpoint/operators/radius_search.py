@@ -35,7 +35,7 @@ from reachpoint.scale.skew import lookup_join
 SEARCH_STATISTICS = ("initial_radius", "final_radius", "guesses")
 _SOLUTION_COLUMNS = f"{CENTER_COLUMNS}, initial_radius double, final_radius double, guesses int"
 # Guesses that a large set tries in the same passes; the accepted one is usually among the first.
-_GUESSES_AT_ONCE = 4
+GUESSES_AT_ONCE = 4
 
 
 def weighted_kcenter_outliers(
@@ -57,7 +57,7 @@ def weighted_kcenter_outliers(
     """
     require_budgets(*(1 if isinstance(budget, Column) else budget for budget in (k, z)))
     require_non_negative(alpha=alpha)
-    sets = PointSets.of(points, by, priority, k=F.lit(k), z=F.lit(z))
+    sets = PointSets.of(points, by, priority, k=F.lit(k), z=F.lit(z).cast("bigint"))
     function = partial(_search_group, alpha=alpha, dimension=sets.dimension)
     small = map_groups(sets.small, [GROUP], function, _SOLUTION_COLUMNS)
     large = None if sets.large is None else _search_across_tasks(sets.large, alpha, sets.dimension)
@@ -96,7 +96,7 @@ def _search_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataF
     pending, solutions = materialize(_first_plausible_guess(rows, alpha, dimension)), []
     guess = F.col("guesses")
     while not pending.isEmpty():
-        next_guesses = F.explode(F.sequence(guess, guess + _GUESSES_AT_ONCE - 1))
+        next_guesses = F.explode(F.sequence(guess, guess + GUESSES_AT_ONCE - 1))
         trials = (
             lookup_join(rows, pending.withColumn("guesses", next_guesses), [GROUP])
             .withColumn(GROUP, F.struct(GROUP, "guesses"))
@@ -108,7 +108,7 @@ def _search_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataF
         accepted = picks.where(guess == F.col("accepted"))
         solutions.append(materialize(accepted.withColumnRenamed("radius", "final_radius")))
         unsolved = pending.join(solutions[-1], GROUP, "left_anti")
-        pending = materialize(unsolved.withColumn("guesses", guess + _GUESSES_AT_ONCE))
+        pending = materialize(unsolved.withColumn("guesses", guess + GUESSES_AT_ONCE))
     return reduce(DataFrame.unionByName, solutions) if solutions else None
 
 

@@ -1,14 +1,12 @@
 """The direct radius search as a job that can be stopped after any guess and resumed."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.arguments import require_budgets, require_non_negative
-from reachpoint.operators.cover import PointSets
+from reachpoint.arguments import require_budgets, require_integer, require_non_negative
+from reachpoint.operators.cover import greedy_cover
 from reachpoint.operators.points import checked_points
-from reachpoint.operators.radius_search import initial_radius
+from reachpoint.operators.radius_search import GUESSES_AT_ONCE, initial_radius
 from reachpoint.scale.bounded import local_table
 from reachpoint.scale.lineage import materialize
 from reachpoint.sources.stored import AppendTable, SnapshotTable
@@ -16,14 +14,6 @@ from reachpoint.sources.stored import AppendTable, SnapshotTable
 _GUESS_COLUMNS = "guess int, radius double, n_centers int, n_uncovered bigint, accepted boolean"
 
 
-class _Guess(NamedTuple):
-    guess: int
-    radius: float
-    n_centers: int
-    n_uncovered: int
-    accepted: bool
-
-
 class ResumableSearch:
     """Records each finished guess in `output/guesses`, and the solution in `output/centers`.
 
@@ -40,30 +30,45 @@ class ResumableSearch:
         self.centers = SnapshotTable(points.sparkSession, f"{output}/centers")
         self.guesses.require_properties(self._parameters)
 
-    def run(self, max_guesses: int | None = None) -> DataFrame:
-        """Guess until a radius is accepted or `max_guesses` are on record; return the record."""
+    def run(self, guesses_at_once: int = GUESSES_AT_ONCE) -> DataFrame:
+        """Continue after the last recorded guess until one is accepted; return the whole record.
+
+        Guesses that share their Spark jobs finish, and are recorded, together.
+        """
+        require_integer(1, guesses_at_once=guesses_at_once)
         if self._parameters["n_points"] == 0:
             return local_table(self.guesses.spark, [], _GUESS_COLUMNS)
-        sets = PointSets.of(self._points, by=())
         if self.guesses.exists:
-            last = _Guess(*self.guesses.read().orderBy(F.desc("guess")).first())
+            last = self.guesses.read().orderBy(F.desc("guess")).first()
+            number, radius, accepted = last.guess + 1, 2 * last.radius, last.accepted
         else:
             start = initial_radius(self._points, self._k, self._z).first()
-            last = self._guess(sets, 1, start.initial_radius)
-        while not last.accepted and (max_guesses is None or last.guess < max_guesses):
-            last = self._guess(sets, last.guess + 1, 2 * last.radius)
+            number, radius, accepted = 1, start.initial_radius, False
+        while not accepted:
+            accepted = self._try_guesses(number, radius, guesses_at_once)
+            number, radius = number + guesses_at_once, radius * 2**guesses_at_once
         return self.guesses.read()
 
-    def _guess(self, sets: PointSets, number: int, radius: float) -> _Guess:
-        require_non_negative(radius=radius)
+    def _try_guesses(self, first: int, first_radius: float, count: int) -> bool:
+        """Run and record some guesses, up to the first accepted one; tell whether there was one."""
+        require_non_negative(radius=first_radius)
+        numbers = F.explode(F.lit(list(range(first, first + count))))
+        growth = F.pow(2.0, F.col("guess") - first)
         # The radius is 0 only for a single distinct vector, which any positive radius covers.
-        picks = materialize(sets.cover(self._k, radius or 1.0, alpha=0))
-        last_pick = picks.orderBy(F.desc("center_rank")).first()
-        left = last_pick.uncovered_weight
-        outcome = _Guess(number, radius, last_pick.center_rank + 1, left, left <= self._z)
+        radius = (first_radius or 1.0) * growth
+        trials = self._points.withColumn("guess", numbers)
+        picks = materialize(greedy_cover(trials, self._k, radius, by=["guess"]))
+        left = F.min("uncovered_weight")
+        outcomes = sorted(
+            picks.groupBy("guess")
+            .agg(first_radius * growth, F.count("*"), left, (left <= self._z).alias("accepted"))
+            .collect()
+        )
+        last = next((outcome for outcome in outcomes if outcome.accepted), outcomes[-1])
         # Centers go first: a guess that is on record as accepted always has them.
-        if outcome.accepted:
-            self.centers.replace(picks.select("center_rank", "point_id", "features"), number)
-        record = local_table(self.guesses.spark, [outcome], _GUESS_COLUMNS)
-        self.guesses.append(record, number, self._parameters)
-        return outcome
+        if last.accepted:
+            chosen = picks.where(F.col("guess") == last.guess)
+            self.centers.replace(chosen.select("center_rank", "point_id", "features"), last.guess)
+        made = local_table(self.guesses.spark, outcomes[: last.guess - first + 1], _GUESS_COLUMNS)
+        self.guesses.append(made, first, self._parameters)
+        return last.accepted

@@ -116,13 +116,15 @@ def test_sweep_rebuilds_reuses_and_guards_its_coreset(spark, output, tmp_path, s
 def test_search_resumes_without_repeating_a_guess(spark, output, tmp_path, stopped_at):
     vectors = clumps(2, 200)
     points, expected = point_table(spark, vectors), brute_force.radius_search(vectors, 2, 20)
-    assert ResumableSearch(points, 2, 20, output).run(max_guesses=1).count() == 1
-    with stopped_at("centers", write=0):
-        ResumableSearch(points, 2, 20, output).run()
+    for table, write in (("guesses", 1), ("centers", 0)):
+        with stopped_at(table, write):
+            ResumableSearch(points, 2, 20, output).run(guesses_at_once=1)
     search = ResumableSearch(points, 2, 20, output)
+    assert sorted_rows(search.guesses.read()) == expected.history[:-1] != []
+    writes_before = len(list(tmp_path.glob("guesses/commit=*")))
     assert sorted_rows(search.run()) == sorted_rows(search.run()) == expected.history
     assert sorted_rows(search.centers.read().drop("features")) == list(enumerate(expected.rows))
-    assert len(list(tmp_path.glob("guesses/commit=*"))) == len(expected.history) > 2
+    assert len(list(tmp_path.glob("guesses/commit=*"))) == writes_before + 1
     with pytest.raises(ValueError, match="was built for"):
         ResumableSearch(points, 3, 20, output)
 
