@@ -25,11 +25,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return np.asfortranarray(pc.list_flatten(vectors).to_numpy().reshape(-1, dimension))
 
 
-def to_ragged(flattened: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """For rows that each hold several vectors end to end: all vectors, and how many per row."""
-    return to_matrix(flattened, dimension), pc.list_value_length(flattened).to_numpy() // dimension
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """One list per row of the matrix."""
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def to_vectors(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """The values cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)

@@ -18,14 +18,6 @@ def distance_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return distance(a[:, None], b[None])
 
 
-def distances_to_own(points: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each point has the next `counts` targets to itself; shorter rows end in infinity."""
-    found = np.full((len(points), counts.max()), np.inf)
-    filled = np.arange(counts.max()) < counts[:, None]
-    found[filled] = distance(points.repeat(counts, axis=0), targets)
-    return found
-
-
 def box_gap(
     low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray
 ) -> np.ndarray:

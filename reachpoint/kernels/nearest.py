@@ -1,13 +1,16 @@
 """Nearest targets for a batch of queries. Earlier targets win all ties."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from reachpoint.kernels.arrays import to_lists, to_matrix
 from reachpoint.kernels.boxes import BoxTree
 from reachpoint.kernels.geometry import distance
 from reachpoint.kernels.traversal import Assignment
 
 # Up to this many centers, trying each one is faster than searching boxes.
-SCANNED_CENTERS = 512
+_SCANNED_CENTERS = 512
 
 
 def first_copies(points: np.ndarray, copies: int = 1) -> np.ndarray:
@@ -17,19 +20,26 @@ def first_copies(points: np.ndarray, copies: int = 1) -> np.ndarray:
     return np.delete(np.arange(len(points)), order[copies:][surplus])
 
 
+def distances_to_own(features: pa.Array, targets: pa.Array, dimension: int) -> pa.ListArray:
+    """From each vector to the targets in the same row, whose coordinates stand end to end."""
+    counts = pc.list_value_length(targets).to_numpy() // dimension
+    repeated = to_matrix(features, dimension).repeat(counts, axis=0)
+    return to_lists(distance(repeated, to_matrix(targets, dimension)), counts)
+
+
 class NearestCenter:
-    """Finds the row of each query's nearest center and the distance to it."""
+    """Finds the rank of each query's nearest center and the distance to it."""
 
-    def __init__(self, centers: np.ndarray):
-        self._centers = centers
-        self._index = NeighbourIndex(centers, 1) if len(centers) > SCANNED_CENTERS else None
+    def __init__(self, centers: np.ndarray, ranks: np.ndarray):
+        self._centers, self._ranks = centers, ranks
+        self._index = NeighbourIndex(centers, 1) if len(centers) > _SCANNED_CENTERS else None
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self._index is None:
             assignment = Assignment(queries).add(*self._centers)
-            return assignment.owner, assignment.distance
+            return self._ranks[assignment.owner], assignment.distance
         rows, distances = self._index.search(queries)
-        return rows[:, 0], distances[:, 0]
+        return self._ranks[rows[:, 0]], distances[:, 0]
 
 
 class NeighbourIndex:

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.functions.vectors import coordinates, distances_to
-from reachpoint.kernels.arrays import to_matrix, to_ragged
-from reachpoint.kernels.geometry import distances_to_own
-from reachpoint.kernels.nearest import SCANNED_CENTERS, NearestCenter
-from reachpoint.operators.neighbours import nearest_neighbours
-from reachpoint.operators.points import checked_pair, checked_points
+from reachpoint.kernels.arrays import to_lists, to_matrix
+from reachpoint.kernels.nearest import NearestCenter, distances_to_own
+from reachpoint.operators.neighbours import search_in_tiles
+from reachpoint.operators.points import checked_pair
 from reachpoint.scale.bounded import Shared, collect_if_small
 from reachpoint.scale.groups import GROUP, pack_group
 from reachpoint.scale.lineage import materialize
@@ -33,32 +32,35 @@ _ADDED = ("center_rank", "distance")
 def assign_nearest(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Add each point's nearest `center_rank` and the `distance` to it; no centers is an error."""
     points, centers, dimension = checked_pair(points.drop(*_ADDED), centers)
-    targets = centers.select(F.col("center_rank").alias("point_id"), "features")
-    local = collect_if_small(targets, dimension)
-    if local is not None and 0 < local.num_rows <= SCANNED_CENTERS:
-        local = local.sort_by("point_id")
-        found = assign_to_vectors(points, to_matrix(local["features"], dimension))
-        ranks = F.lit(local["point_id"].to_numpy())
-        rank, distance = ranks[F.col("center_rank")], F.col("distance")
+    centers = centers.select("center_rank", "features")
+    local = collect_if_small(centers, dimension)
+    if local is None:
+        found = search_in_tiles(points, centers.toDF("point_id", "features"), 1, dimension)
+        nearest = F.col("nearest_id").alias("center_rank"), F.col("distances")[0].alias("distance")
+        assigned = found.select(*points.columns, *nearest)
+    elif local.num_rows > 0:
+        local = local.sort_by("center_rank")
+        vectors, ranks = to_matrix(local["features"], dimension), local["center_rank"].to_numpy()
+        assigned = assign_to_vectors(points, vectors, ranks)
     else:
-        found = nearest_neighbours(points, targets)
-        rank, distance = F.col("nearest_id"), F.col("distances")[0]
-    rank = rank.cast(centers.schema["center_rank"].dataType)
-    return found.select(*points.columns, rank.alias("center_rank"), distance.alias("distance"))
+        raise ValueError("there are no centers to assign the points to")
+    return _with_rank_type(assigned, centers)
 
 
-def assign_to_vectors(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    """`assign_nearest` for checked points and a matrix of centers, ranked by their row."""
-    if centers.size > _INLINE_VALUES:
-        return points.select("*", F.inline(_nearest_per_layout(points, [centers]))).drop("_layout")
+def assign_to_vectors(
+    points: DataFrame, vectors: np.ndarray, ranks: np.ndarray | None = None
+) -> DataFrame:
+    """`assign_nearest` for checked points and a matrix of centers in order of their `ranks`."""
+    ranks, dimension = np.arange(len(vectors)) if ranks is None else ranks, vectors.shape[1]
+    if vectors.size > _INLINE_VALUES:
+        nearest = _nearest_per_layout(points, [NearestCenter(vectors, ranks)], dimension)
+        return points.select("*", F.inline(nearest)).drop("_layout")
     # Coordinates that cannot be null spare the generated code a check per center and axis.
-    position = coordinates("features", centers.shape[1])
+    position = coordinates("features", dimension)
     axes = {f"_axis{axis}": F.coalesce(x, F.lit(0.0)) for axis, x in enumerate(position)}
-    distances = evaluate_once(distances_to(list(axes), centers))
+    distances = evaluate_once(distances_to(list(axes), vectors))
     found = points.withColumns(axes).withColumn("_distances", distances)
-    distance = F.array_min("_distances")
-    rank = (F.array_position("_distances", distance) - 1).cast("int")
-    return found.select(*points.columns, rank.alias("center_rank"), distance.alias("distance"))
+    return found.select(*points.columns, *_closest(F.lit(ranks), F.col("_distances")))
 
 
 def assign_to_layouts(
@@ -71,53 +73,65 @@ def assign_to_layouts(
     layout's `farthest` points can say so, and is spared most rows that cannot be among them.
     """
     points, centers, dimension = checked_pair(points.drop(*_ADDED), centers)
-    centers = centers.select(by, "center_rank", "features").where(F.col(by).isNotNull())
-    name_type, rank_type = (centers.schema[name].dataType for name in (by, "center_rank"))
+    centers = centers.select(by, "center_rank", "features").where(F.isnotnull(by))
     local = collect_if_small(centers, dimension)
     if local is None:
         return _assign_layout_by_layout(points, centers, by)
     local = local.sort_by([(by, "ascending"), ("center_rank", "ascending")])
-    layouts = local.group_by(by).aggregate([([], "count_all")]).sort_by(by)
-    starts = np.cumsum([0, *layouts["count_all"].to_pylist()], dtype=np.int32)
-    vectors = np.split(to_matrix(local["features"], dimension), starts[1:])[:-1]
-    found = points.select("*", F.inline(_nearest_per_layout(points, vectors, farthest)))
-    row = F.lit(starts)[F.col("_layout")] + F.col("center_rank")
-    return found.select(
-        *points.columns,
-        F.lit(layouts[by].to_pylist())[F.col("_layout")].cast(name_type).alias(by),
-        F.lit(local["center_rank"].to_numpy())[row].cast(rank_type).alias("center_rank"),
-        "distance",
-    )
+    sizes = local.group_by(by).aggregate([([], "count_all")]).sort_by(by)
+    ends = sizes["count_all"].to_numpy().cumsum()
+    vectors = np.split(to_matrix(local["features"], dimension), ends)[:-1]
+    layouts = list(map(NearestCenter, vectors, np.split(local["center_rank"].to_numpy(), ends)))
+    found = points.select("*", F.inline(_nearest_per_layout(points, layouts, dimension, farthest)))
+    name = F.lit(sizes[by].to_pylist())[F.col("_layout")].cast(centers.schema[by].dataType)
+    return _with_rank_type(found.select(*points.columns, name.alias(by), *_ADDED), centers)
 
 
 def assign_within_groups(points: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`assign_nearest` where each of any number of groups has a few centers of its own.
+    """`assign_nearest` where each of any number of groups has a few centers of its own."""
+    points = points.drop(*_ADDED)
+    measured = distances_within_groups(points, centers, by)
+    return measured.select(*points.columns, *_closest(F.col("center_ranks"), F.col("distances")))
 
-    A group's centers travel as one row, so the join is many-to-one and a large group can be
-    split. Points of groups without centers are left out.
+
+def distances_within_groups(points: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the ascending `center_ranks` of each point's group, and the `distances` to those centers.
+
+    A group's centers travel as one row, so the join is many-to-one and a large group can be split.
+    Points of groups without centers are left out.
     """
-    points, centers, dimension = checked_pair(points.drop(*_ADDED), centers)
+    points, centers, dimension = checked_pair(points, centers)
     in_order = F.sort_array(F.collect_list(F.struct("center_rank", "features")))
-    ranks, vectors = in_order["center_rank"], F.flatten(in_order["features"])
     packed = materialize(
-        centers.groupBy(pack_group(by)).agg(ranks.alias("_ranks"), vectors.alias("_centers"))
+        centers.groupBy(pack_group(by)).agg(
+            in_order["center_rank"].alias("center_ranks"),
+            F.flatten(in_order["features"]).alias("_centers"),
+        )
     )
 
-    @F.arrow_udf("slot bigint, distance double")
-    def nearest(features: pa.Array, own_centers: pa.Array) -> pa.Array:
-        found = distances_to_own(to_matrix(features, dimension), *to_ragged(own_centers, dimension))
-        best = {"slot": found.argmin(axis=1), "distance": found.min(axis=1)}
-        return pa.record_batch(best).to_struct_array()
+    @F.arrow_udf("array<double>")
+    def measure(features: pa.Array, own_centers: pa.Array) -> pa.Array:
+        return distances_to_own(features, own_centers, dimension)
 
     width = packed.agg(F.max(F.size("_centers"))).first()[0]
     joined = lookup_join(points.select("*", pack_group(by)), packed, [GROUP], values_per_row=width)
-    found = joined.withColumn("_found", evaluate_once(nearest("features", "_centers")))
-    rank = F.col("_ranks")[F.col("_found.slot")].alias("center_rank")
-    return found.select(*points.columns, rank, "_found.distance")
+    distances = evaluate_once(measure("features", "_centers")).alias("distances")
+    return joined.select(*points.columns, "center_ranks", distances)
+
+
+def _closest(ranks: Column, distances: Column) -> tuple[Column, Column]:
+    distance = F.array_min(distances)
+    rank = ranks[F.array_position(distances, distance) - 1]
+    return rank.alias("center_rank"), distance.alias("distance")
+
+
+def _with_rank_type(assigned: DataFrame, centers: DataFrame) -> DataFrame:
+    rank_type = centers.schema["center_rank"].dataType
+    return assigned.withColumn("center_rank", F.col("center_rank").cast(rank_type))
 
 
 def _assign_layout_by_layout(points: DataFrame, centers: DataFrame, by: str) -> DataFrame:
-    names = collect_if_small(centers.select(by).distinct(), 1)
+    names = collect_if_small(centers.select(by).distinct())
     if names is None:
         raise ValueError(f"too many values of {by} to score every point under each of them")
     parts = [
@@ -131,28 +145,24 @@ def _assign_layout_by_layout(points: DataFrame, centers: DataFrame, by: str) ->
 
 
 def _nearest_per_layout(
-    points: DataFrame, layouts: list[np.ndarray], farthest: int | None = None
+    points: DataFrame, layouts: list[NearestCenter], dimension: int, farthest: int | None = None
 ) -> Column:
-    """An array with the nearest row (`center_rank`) and its `distance` in each `_layout`."""
-    shared = Shared(points.sparkSession, [NearestCenter(centers) for centers in layouts])
-    dimension = checked_points(points)[1]
+    """An array with the nearest `center_rank` and its `distance` in each `_layout`."""
+    shared = Shared(points.sparkSession, layouts)
 
-    @F.arrow_udf("array<struct<_layout int, center_rank int, distance double>>")
+    @F.arrow_udf("array<struct<_layout bigint, center_rank bigint, distance double>>")
     def nearest(features: pa.Array) -> pa.Array:
         queries = to_matrix(features, dimension)
-        rows = np.empty((len(shared.value), len(queries)), np.int32)
-        distances, cutoffs = np.empty(rows.shape), 0.0
-        for layout, centers in enumerate(shared.value):
-            rows[layout], distances[layout] = centers.search(queries)
+        shape = len(queries), len(shared.value)
+        ranks, distances = np.empty(shape, np.int64), np.empty(shape, order="F")
+        for number, layout in enumerate(shared.value):
+            ranks[:, number], distances[:, number] = layout.search(queries)
+        kept = np.ones(shape, bool)
         if farthest is not None and farthest < len(queries):
-            cutoffs = np.partition(distances, -farthest)[:, -farthest]
-        kept = distances.T >= cutoffs
-        entries = {
-            "_layout": kept.nonzero()[1].astype(np.int32),
-            "center_rank": rows.T[kept],
-            "distance": distances.T[kept],
-        }
-        offsets = np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
+            kept = distances >= np.partition(distances, -farthest, axis=0)[-farthest]
+        entries = pa.record_batch(
+            {"_layout": kept.nonzero()[1], "center_rank": ranks[kept], "distance": distances[kept]}
+        )
+        return to_lists(entries.to_struct_array(), kept.sum(axis=1))
 
     return nearest("features")

@@ -36,7 +36,7 @@ from reachpoint.operators.points import (
     join_on_location,
 )
 from reachpoint.scale.groups import map_cogroups, shuffle_partitions, spread
-from reachpoint.scale.limits import COVER_POINTS, JOIN_KEY_ROWS
+from reachpoint.scale.limits import JOIN_KEY_ROWS, cover_rows
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows
 from reachpoint.scale.skew import lookup_join, split_hot_keys
@@ -171,7 +171,8 @@ def _totals_by_boxes(candidates: DataFrame, points: DataFrame, dimension: int) -
     return _per_cell(
         probes.select(*_CELL, "radius", "point_id", "features"),
         points.select("trial", _cell_of("features", dimension), "features", "copies", "weight"),
-        partial(_cell_totals, dimension=dimension),
+        dimension,
+        _cell_totals,
         "point_id bigint, n_points bigint, ball_weight bigint",
     )
 
@@ -208,7 +209,8 @@ def _bounded_boxes(candidates: DataFrame, points: DataFrame, dimension: int) ->
     parts = _per_cell(
         probes.select(*_CELL, "radius", "point_id", "low", "high"),
         materialize(point_boxes),
-        partial(_cell_bounds, dimension=dimension),
+        dimension,
+        _cell_bounds,
         ", ".join(f"{name} bigint" for name in ("point_id", *names)),
     )
     bounds = parts.groupBy("trial", "point_id").agg(*(F.sum(name).alias(name) for name in names))
@@ -223,9 +225,11 @@ def _promising(boxes: DataFrame, n_areas: int) -> DataFrame:
     return contested.where(_merit("at_most") >= F.greatest("lead", "cut")).where("at_most >= floor")
 
 
-def _per_cell(probes: DataFrame, others: DataFrame, function: Callable, columns: str) -> DataFrame:
-    probes, others, keys = split_hot_keys(probes, others, _CELL, COVER_POINTS.rows(probes))
-    return map_cogroups(probes, others, keys, function, columns)
+def _per_cell(
+    probes: DataFrame, others: DataFrame, dimension: int, function: Callable, columns: str
+) -> DataFrame:
+    probes, others, keys = split_hot_keys(probes, others, _CELL, cover_rows(probes, dimension))
+    return map_cogroups(probes, others, keys, partial(function, dimension=dimension), columns)
 
 
 def _cell_totals(probes: pa.Table, points: pa.Table, dimension: int) -> dict:

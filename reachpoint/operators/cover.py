@@ -28,7 +28,7 @@ from reachpoint.operators.points import (
     with_dimension,
 )
 from reachpoint.scale.groups import GROUP, map_groups, pack_group, unpack_group
-from reachpoint.scale.limits import COVER_POINTS
+from reachpoint.scale.limits import cover_rows
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.skew import split_by_size
 
@@ -67,7 +67,7 @@ class PointSets:
             F.col("point_id").cast("bigint"),
             checked_weight(points),
         )
-        limit = COVER_POINTS.rows(points)
+        limit = cover_rows(points, dimension)
         small, large = split_by_size(rows, limit)
         if large is not None:
             earliest = {"priority": F.min("priority"), "point_id": F.min_by("point_id", "priority")}

@@ -7,18 +7,13 @@ winners at once. Since the weight of successive picks never rises, sorting the a
 their order. Well-separated clusters take two passes, and no input takes more than k.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachpoint.functions.evaluation import evaluate_once
-from reachpoint.functions.grid import JOIN_AXES, cell_indices, join_cell
+from reachpoint.functions.grid import JOIN_AXES, cell_indices
 from reachpoint.functions.vectors import coordinates
-from reachpoint.kernels.arrays import to_matrix, to_ragged
 from reachpoint.kernels.cover import covering_factor, selection_factor
-from reachpoint.kernels.geometry import distances_to_own
-from reachpoint.operators.assignment import assign_within_groups
+from reachpoint.operators.assignment import assign_within_groups, distances_within_groups
 from reachpoint.operators.balls import heaviest_ball_per_area
 from reachpoint.operators.points import with_dimension
 from reachpoint.scale.groups import GROUP
@@ -36,14 +31,16 @@ def cover_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataFra
     rows = materialize(lookup_join(rows, materialize(numbers), [GROUP]))
     in_order = F.col("priority").alias("point_id")
     points = rows.select("trial", "k", "radius", in_order, "features", "weight")
-    picks = _with_covered_weights(_find_picks(points, alpha, dimension), points, alpha, dimension)
+    picks = _with_covered_weights(_find_picks(points, alpha, dimension), points, alpha)
     return lookup_join(rows, picks.withColumnRenamed("point_id", "priority"), ["trial", "priority"])
 
 
 def _find_picks(points: DataFrame, alpha: float, dimension: int) -> DataFrame:
-    n_areas = _AREAS_PER_PICK * _largest_k(points)
+    """Each trial's picks. Areas are so wide that a pick affects only its own and adjoining ones."""
+    n_areas = _AREAS_PER_PICK * (points.agg(F.max("k")).first()[0] or 1)
     area_side = 1.01 * (selection_factor(alpha) + covering_factor(alpha)) * F.col("radius")
-    live = points.withColumn("area", join_cell(coordinates("features", dimension), area_side))
+    area = F.array(*cell_indices(coordinates("features", dimension)[:JOIN_AXES], area_side))
+    live = points.withColumn("area", F.xxhash64(area))
     trials = materialize(points.select("trial", "k", "radius", F.lit(1).alias("floor")).distinct())
     picks = None
     while True:
@@ -51,36 +48,36 @@ def _find_picks(points: DataFrame, alpha: float, dimension: int) -> DataFrame:
         candidates = lookup_join(balls, trials.select("trial", "floor"), ["trial"])
         uncovered = balls.where("weight > 0").withColumn("copies", F.lit(1))
         winners = heaviest_ball_per_area(candidates, uncovered, dimension, n_areas)
-        accepted = _unchallenged(winners.join(trials, "trial"), area_side, dimension)
-        picks = materialize(_first_k(accepted, picks))
+        accepted = _unchallenged(winners.join(trials, "trial"), area)
+        picks = materialize(with_dimension(_first_k(accepted, picks), dimension))
         trials = materialize(_still_open(picks))
         if trials.isEmpty():
             return picks
-        unfinished = with_dimension(picks.join(trials, "trial", "left_semi"), dimension)
+        unfinished = picks.join(trials, "trial", "left_semi")
         live = materialize(_after_covering(live, unfinished, alpha))
 
 
 def _after_covering(points: DataFrame, picks: DataFrame, alpha: float) -> DataFrame:
     """Covered points lose their weight, and drop out once their whole ball is covered."""
-    covering, selecting = (f(alpha) * F.col("radius") for f in (covering_factor, selection_factor))
+    covering = covering_factor(alpha) * F.col("radius")
+    wholly_covered = 0.99 * (covering - selection_factor(alpha) * F.col("radius"))
     return (
         assign_within_groups(points, picks, ["trial"])
-        .where(F.col("distance") >= 0.99 * (covering - selecting))
+        .where(F.col("distance") >= wholly_covered)
         .withColumn("weight", F.when(F.col("distance") < covering, 0).otherwise(F.col("weight")))
         .select(*points.columns)
     )
 
 
-def _unchallenged(winners: DataFrame, area_side: Column, dimension: int) -> DataFrame:
+def _unchallenged(winners: DataFrame, area: Column) -> DataFrame:
     """The winners of areas that have no better winner in an adjoining area."""
-    indices = F.array(*cell_indices(coordinates("features", dimension)[:JOIN_AXES], area_side))
     ahead = Window.partitionBy("trial").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
 
     def adjoins(other: Column) -> Column:
         return F.array_max(F.zip_with("indices", other, lambda a, b: F.abs(a - b))) <= 1
 
     return (
-        winners.withColumn("indices", indices.cast("array<double>"))
+        winners.withColumn("indices", area.cast("array<double>"))
         .withColumn("rivals", F.collect_list("indices").over(ahead))
         .where(~F.exists("rivals", adjoins))
         .select("trial", "k", "radius", "point_id", "features", "ball_weight", "place")
@@ -115,41 +112,19 @@ def _still_open(picks: DataFrame) -> DataFrame:
     )
 
 
-def _with_covered_weights(
-    picks: DataFrame, points: DataFrame, alpha: float, dimension: int
-) -> DataFrame:
+def _with_covered_weights(picks: DataFrame, points: DataFrame, alpha: float) -> DataFrame:
     """Credit each point to the first pick that covers it, and keep a running remainder."""
-    pick, trial = ["trial", "center_rank"], Window.partitionBy("trial")
-    # Points that no pick covers have the rank -1, and remain after every pick.
-    is_pick = F.col("center_rank") >= 0
-    so_far = F.sum(F.when(is_pick, F.col("covered_weight"))).over(trial.orderBy("center_rank"))
+    covering = F.transform("distances", lambda gap: gap < covering_factor(alpha) * F.col("radius"))
+    # Points that no pick covers get the rank -1, and remain after every pick.
+    first_cover = (F.array_position(covering, True) - 1).cast("int").alias("center_rank")
+    trial = Window.partitionBy("trial")
+    credited = F.when(F.col("center_rank") >= 0, F.col("covered_weight"))
+    left = F.sum("covered_weight").over(trial) - F.sum(credited).over(trial.orderBy("center_rank"))
+    pick = ["trial", "center_rank"]
     return (
-        _with_first_cover(points, picks, alpha, dimension)
-        .groupBy(*pick)
+        distances_within_groups(points, picks, ["trial"])
+        .groupBy("trial", first_cover)
         .agg(F.sum("weight").alias("covered_weight"))
-        .withColumn("uncovered_weight", F.sum("covered_weight").over(trial) - so_far)
+        .withColumn("uncovered_weight", left)
         .join(picks.select(*pick, "point_id", "ball_weight"), pick)
     )
-
-
-def _with_first_cover(
-    points: DataFrame, picks: DataFrame, alpha: float, dimension: int
-) -> DataFrame:
-    """The points of trials with picks, and the `center_rank` that first covers each, or -1."""
-    in_order = F.sort_array(F.collect_list(F.struct("center_rank", "features")))["features"]
-    packed = picks.groupBy("trial").agg(F.flatten(in_order).alias("centers"))
-    width = dimension * _largest_k(picks)
-
-    @F.arrow_udf("int")
-    def first_cover(features: pa.Array, centers: pa.Array, radius: pa.Array) -> pa.Array:
-        found = distances_to_own(to_matrix(features, dimension), *to_ragged(centers, dimension))
-        covered = found < covering_factor(alpha) * radius.to_numpy()[:, None]
-        return pa.array(np.where(covered.any(axis=1), covered.argmax(axis=1), -1), pa.int32())
-
-    joined = lookup_join(points, packed, ["trial"], values_per_row=width)
-    rank = evaluate_once(first_cover("features", "centers", "radius"))
-    return joined.select(*points.columns, rank.alias("center_rank"))
-
-
-def _largest_k(rows: DataFrame) -> int:
-    return rows.agg(F.max("k")).first()[0] or 1

@@ -37,7 +37,10 @@ from reachpoint.scale.sampling import hash_sample
 from reachpoint.scale.skew import split_hot_keys
 
 _NEIGHBOUR_COLUMNS = "nearest_id bigint, distances array<double>"
+# The more sampled targets a tile has, the fewer of its points must also visit a neighbouring one.
 _SAMPLE_PER_TILE = 512
+# Tiles come out unequal. They aim at this fraction of what a task may hold or a partition gets.
+_TILES_PER_TASK = 4
 
 
 def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 1) -> DataFrame:
@@ -51,9 +54,9 @@ def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 1) -> Dat
     targets = targets.select(F.col("point_id").cast("bigint"), "features")
     local = collect_if_small(targets, dimension)
     if local is None:
-        return _search_in_tiles(points, targets, k, dimension)
+        return search_in_tiles(points, targets, k, dimension)
     if local.num_rows == 0:
-        raise ValueError("there are no centers or targets to measure distances to")
+        raise ValueError("there are no targets to measure distances to")
     shared = Shared(points.sparkSession, _Targets(local, k, dimension))
 
     @F.arrow_udf(_NEIGHBOUR_COLUMNS)
@@ -78,31 +81,18 @@ def isolated_points(points: DataFrame, neighbour: int, n: int) -> DataFrame:
     return ranked.dropna().select("outlier_rank", "point_id", "isolation")
 
 
-class _Targets:
-    """An indexed block of targets."""
-
-    def __init__(self, table: pa.Table, k: int, dimension: int):
-        table = table.sort_by("point_id")
-        self._ids = table["point_id"].to_numpy().astype(np.int64)
-        self._index = NeighbourIndex(to_matrix(table["features"], dimension), k)
-        self._dimension = dimension
-
-    def search(self, features: pa.Array) -> dict:
-        rows, distances = self._index.search(to_matrix(features, self._dimension))
-        return {"nearest_id": self._ids[rows[:, 0]], "distances": to_vectors(distances)}
-
-
-def _search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: int) -> DataFrame:
+def search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: int) -> DataFrame:
+    """`nearest_neighbours` for checked tables, without holding the targets in any one place."""
     # Only the first k copies of a vector can be among anyone's k nearest targets, and copies among
     # the points share one answer.
     copies = F.explode(F.array_repeat("point_id", F.least("weight", F.lit(k)).cast("int")))
     targets = materialize(distinct_locations(targets).select(copies.alias("point_id"), "features"))
     locations = distinct_locations(points.select("features"), point_id=F.lit(0)).select("features")
-    tile_rows = TASK_VALUES.rows(points, 4 * dimension)
-    tiles, sample = _plan_tiles(targets, k, dimension, tile_rows)
+    task_rows = TASK_VALUES.rows(points, dimension)
+    tiles, sample = _plan_tiles(targets, k, dimension, task_rows)
     tiled = _place_in_tiles(targets, tiles, dimension)
     visits = materialize(_visits(locations, tiles, NeighbourIndex(sample, k), dimension))
-    visits, tiled, keys = split_hot_keys(visits, tiled, ["tile"], 4 * tile_rows)
+    visits, tiled, keys = split_hot_keys(visits, tiled, ["tile"], task_rows)
 
     def search(visitors: pa.Table, block: pa.Table) -> dict:
         features = visitors["features"].combine_chunks()
@@ -118,12 +108,26 @@ def _search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: i
     return join_on_location(points, answers, dimension)
 
 
+class _Targets:
+    """An indexed block of targets."""
+
+    def __init__(self, table: pa.Table, k: int, dimension: int):
+        table = table.sort_by("point_id")
+        self._ids = table["point_id"].to_numpy().astype(np.int64)
+        self._index = NeighbourIndex(to_matrix(table["features"], dimension), k)
+        self._dimension = dimension
+
+    def search(self, features: pa.Array) -> dict:
+        rows, distances = self._index.search(to_matrix(features, self._dimension))
+        return {"nearest_id": self._ids[rows[:, 0]], "distances": to_vectors(distances)}
+
+
 def _plan_tiles(
-    targets: DataFrame, k: int, dimension: int, tile_rows: int
+    targets: DataFrame, k: int, dimension: int, task_rows: int
 ) -> tuple[BoxTree, np.ndarray]:
     """Tile borders and the bounded sample of targets that they were drawn from."""
     n_targets = targets.count()
-    n_tiles = max(4 * shuffle_partitions(targets), math.ceil(n_targets / tile_rows))
+    n_tiles = _TILES_PER_TASK * max(shuffle_partitions(targets), math.ceil(n_targets / task_rows))
     size = max(k, min(n_tiles * _SAMPLE_PER_TILE, BROADCAST_VALUES.rows(targets, dimension)))
     sample = to_matrix(hash_sample(targets, size, n_targets).toArrow()["features"], dimension)
     return BoxTree(sample, leaf_size=max(2, math.ceil(len(sample) / n_tiles))), sample

@@ -179,9 +179,9 @@ def answer_popularity_requests(transactions: DataFrame, requests: DataFrame) ->
     in_scope = lookup_join(scoped, lists, ["country"], "left_semi")
     entries = lookup_join(product_popularity(in_scope, by=["country"]), lists, ["country"])
     order = [F.when(~F.col("by_id"), F.col("popularity")).desc(), "product_id"]
+    listed = with_position(entries, order, "list_position", by=lists.columns)
     return (
-        with_position(entries, order, "list_position", by=["country", "by_id"])
-        .join(wanted, ["country", "by_id"])
+        lookup_join(listed, wanted, lists.columns)
         .where(F.col("by_id") | (F.col("list_position") <= F.col("h")))
         .select("request_id", "list_position", "product_id", "popularity")
     )

@@ -17,13 +17,8 @@ from reachpoint.functions.grid import JOIN_AXES, join_cell
 from reachpoint.functions.vectors import coordinates, is_finite, norm
 from reachpoint.kernels.arrays import to_matrix
 from reachpoint.kernels.cover import covering_factor, smallest_distance
-from reachpoint.operators.cover import (
-    CENTER_COLUMNS,
-    PointSets,
-    center_columns,
-    cover_across_tasks,
-    load_problem,
-)
+from reachpoint.operators.cover import CENTER_COLUMNS, PointSets, center_columns, load_problem
+from reachpoint.operators.large_cover import cover_across_tasks
 from reachpoint.operators.points import checked_points, distinct_locations
 from reachpoint.operators.proximity import grid_pairs
 from reachpoint.scale.groups import GROUP, map_groups, pack_group, side_by_side, unpack_group
@@ -93,6 +88,7 @@ def _search_group(table: pa.Table, alpha: float, dimension: int) -> dict:
 
 
 def _search_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataFrame | None:
+    """The solutions of the large sets, or None if none of them has any weight."""
     pending, solutions = materialize(_first_plausible_guess(rows, alpha, dimension)), []
     guess = F.col("guesses")
     while not pending.isEmpty():

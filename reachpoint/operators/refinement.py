@@ -17,7 +17,7 @@ from reachpoint.operators.layouts import layout_objectives
 from reachpoint.operators.points import checked_points, distinct_locations, with_dimension
 from reachpoint.operators.scoring import kcenter_objective, rank_farthest
 from reachpoint.scale.groups import map_groups, map_small_table
-from reachpoint.scale.limits import COVER_POINTS
+from reachpoint.scale.limits import cover_rows
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.sampling import hash_sample
 
@@ -32,7 +32,7 @@ def solve_summary(summary: DataFrame, k: int, z: int) -> DataFrame:
     """1 to `k` distinct centers for a sample or weighted summary, close to the best for it."""
     require_budgets(k, z)
     summary, dimension = checked_points(summary)
-    rows = _at_most(distinct_locations(summary), COVER_POINTS.rows(summary))
+    rows = _at_most(distinct_locations(summary), cover_rows(summary, dimension))
 
     def solve(table: pa.Table) -> dict:
         table = table.sort_by("point_id")

@@ -37,3 +37,8 @@ COVER_POINTS = Limit("coverPoints", 2**16)
 JOIN_KEY_ROWS = Limit("joinKeyRows", 2**12)
 # Rows of a top list that Spark keeps in a heap per task; longer lists are ranked by a range sort.
 TOP_ROWS = Limit("topRows", 999)
+
+
+def cover_rows(points: DataFrame, dimension: int) -> int:
+    """The points that one task can both hold and compare with each other."""
+    return min(COVER_POINTS.rows(points), TASK_VALUES.rows(points, dimension))

@@ -2,8 +2,9 @@
 
 Every write goes to a new subfolder, and counts once a small record of it exists in `_commits/`.
 A write that was cut short has no record and is never read. A write names the batch it belongs to,
-and a batch that already has a record is skipped. Nothing from an earlier run is overwritten or
-removed. Each table expects one writer at a time.
+and a batch that already has a record is skipped. A writer removes its own superseded writes, so
+that a stream does not pile them up, but nothing from an earlier run. Each table expects one writer
+at a time.
 """
 
 import json
@@ -46,6 +47,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         records = self._folder.read_all("_commits/*.json")
         self._commits = [Commit(**json.loads(record)) for record in records]
+        self._own_commits: list[Commit] = []
 
     @property
     def exists(self) -> bool:
@@ -81,7 +83,7 @@ class StoredTable:
 
     def _write(
         self, rows: DataFrame, batch: object, complete: bool, properties: Mapping | None = None
-    ) -> Commit:
+    ) -> None:
         number = self._commits[-1].number + 1 if self.exists else 0
         commit = Commit(
             number=number,
@@ -91,39 +93,39 @@ class StoredTable:
             schema=rows.schema.jsonValue(),
             properties=dict(properties or {}),
         )
-        if self._partition_by:
-            # Few files per subfolder, while one with most of the rows still gets many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit.folder}")
         self._folder.create(commit.record_name, json.dumps(asdict(commit)))
+        if complete and self.exists:
+            self._discard_own_before(self._in_force()[0])
         self._commits.append(commit)
-        return commit
+        self._own_commits.append(commit)
 
+    def _discard_own_before(self, oldest_needed: Commit) -> None:
+        """Remove what this object wrote and even a reader of the previous content is done with."""
+        while self._own_commits and self._own_commits[0].number < oldest_needed.number:
+            self._discard(self._own_commits.pop(0))
 
-class SnapshotTable(StoredTable):
-    """A table that each write replaces as a whole."""
+    def _discard(self, commit: Commit) -> None:
+        # The record stays, because it tells that the batch has been applied.
+        self._folder.remove(commit.folder)
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, partition_by)
-        self._own_commits: list[Commit] = []
+
+class SnapshotTable(StoredTable):
+    """A table that each write replaces as a whole. It remembers only its latest batches."""
 
     def replace(
         self, rows: DataFrame, batch: object = None, properties: Mapping | None = None
     ) -> DataFrame:
-        """Store `rows` as the new content and return them as read from storage.
-
-        Of the snapshots that this object wrote, the last two are kept, so that a stream does not
-        pile them up and a reader of the previous one can finish.
-        """
+        """Store `rows` as the new content and return them as read from storage."""
         if not self.has(batch):
-            self._own_commits.append(self._write(rows, batch, True, properties))
-        if len(self._own_commits) > 2:
-            superseded = self._own_commits.pop(0)
-            self._commits.remove(superseded)
-            self._folder.remove(superseded.record_name)
-            self._folder.remove(superseded.folder)
+            self._write(rows, batch, complete=True, properties=properties)
         return self.read()
 
+    def _discard(self, commit: Commit) -> None:
+        self._commits.remove(commit)
+        self._folder.remove(commit.record_name)
+        super()._discard(commit)
+
 
 class AppendTable(StoredTable):
     """A table that grows by one batch at a time."""
@@ -133,7 +135,7 @@ class AppendTable(StoredTable):
     ) -> DataFrame:
         """Add `rows` unless `batch` was added before; return that batch as read from storage."""
         if not self.has(batch):
-            self._write(rows, batch, False, properties)
+            self._write(rows, batch, complete=False, properties=properties)
         commits = [commit for commit in self._commits if commit.batch == str(batch)]
         return self._read(commits).drop("commit")
 
@@ -204,7 +206,7 @@ class KeyedTable(StoredTable):
         if compact:
             untouched = self.read().join(rows.select(*self._keys), self._keys, "left_anti")
             rows = rows.unionByName(untouched)
-        self._write(rows, batch, compact)
+        self._write(rows, batch, complete=compact)
 
     def accumulate(self, rows: DataFrame, batch: object, **combine: Column) -> None:
         """Fold one row per key into the stored one, with an aggregate for each other column."""

@@ -105,6 +105,22 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path):
         load(spark, str(tmp_path / "elsewhere"))
 
 
+def test_compaction_frees_old_writes_but_remembers_their_batches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    for batch in range(7):
+        table.upsert(spark.range(batch, batch + 1), batch)
+    reopened = KeyedTable(spark, str(tmp_path), ["id"])
+    assert len(list(tmp_path.glob("commit=*"))) == 3
+    assert reopened.has(0) and reopened.read().count() == 7
+
+
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = (AppendTable(spark, str(tmp_path)) for _ in range(2))
+    first.append(spark.range(1), "one")
+    with pytest.raises(FileExistsError):
+        second.append(spark.range(1), "other")
+
+
 def test_accumulating_survives_repeats_and_compaction(spark, tmp_path):
     for batch in (0, 1, 1, 2, 3, 0, 4):
         table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
