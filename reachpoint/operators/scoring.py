@@ -107,9 +107,14 @@ def summarize_solutions(solution: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def clustering_report(
-    points: DataFrame, solution: DataFrame, k: int, z: int, by: Sequence[str] = ()
+    points: DataFrame,
+    solution: DataFrame,
+    k: int,
+    z: int,
+    num_shards: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per group: `n_points`, the budgets, the summary of its solution and the `objective`."""
+    """Per group: `n_points`, the settings, the summary of its solution and the `objective`."""
     require_budgets(k, z)
     if by:
         assigned = assign_within_groups(points, solution, by)
@@ -121,8 +126,9 @@ def clustering_report(
         summarize_solutions(solution, by),
         objectives(assigned, z, by),
     )
-    budgets = [F.lit(k).alias("k"), F.lit(z).alias("z")]
-    return figures.select(*by, "n_points", *budgets, "n_centers", *SEARCH_STATISTICS, "objective")
+    given = {"k": k, "z": z, "num_shards": num_shards}
+    settings = [F.lit(value).alias(name) for name, value in given.items() if value is not None]
+    return figures.select(*by, "n_points", *settings, "n_centers", *SEARCH_STATISTICS, "objective")
 
 
 def rank_farthest(assigned: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:

@@ -44,7 +44,7 @@ def run_direct_clustering(
     with clock.phase("solving"):
         centers = store(kcenter_outliers_direct(points, k, z, per_file), f"{output}/centers")
     with clock.phase("scoring"):
-        report = materialize(clustering_report(points, centers, k, z, per_file))
+        report = materialize(clustering_report(points, centers, k, z, by=per_file))
     return _finish(report, centers, clock, output)
 
 
@@ -73,13 +73,13 @@ def run_coreset_clustering(
     with clock.phase("solving"):
         centers = store(solve_coreset(coreset, k, z), f"{output}/centers")
     with clock.phase("scoring"):
-        report = materialize(clustering_report(points, centers, k, z))
+        report = materialize(clustering_report(points, centers, k, z, num_shards))
     report = report.select(
         "n_points",
         F.lit(counts["n_rejected"]).cast("bigint").alias("n_rejected"),
         "k",
         "z",
-        F.lit(num_shards).alias("num_shards"),
+        "num_shards",
         F.lit(coreset.count()).cast("bigint").alias("coreset_size"),
         "n_centers",
         *SEARCH_STATISTICS,

@@ -24,7 +24,7 @@ def kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def clustering_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row on the coreset solution for the pickups: its size, its search and its objective."""
     located = pickups(spark, folder)
-    return scoring.clustering_report(located, _pickup_centers(located), K, Z)
+    return scoring.clustering_report(located, _pickup_centers(located), K, Z, SHARDS)
 
 
 def coreset_clustering_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,13 @@ so they should be distinct. The sample only shapes the plan: two rows always mee
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.scale.bounded import try_broadcast
-from reachpoint.scale.groups import GROUP, side_by_side, spread
+from reachpoint.scale.bounded import collect_if_small, try_broadcast
+from reachpoint.scale.groups import GROUP, spread
 from reachpoint.scale.limits import JOIN_KEY_ROWS, TASK_VALUES
 from reachpoint.scale.lineage import materialize
 
@@ -42,7 +43,7 @@ def lookup_join(
     small = try_broadcast(lookup, values_per_row)
     if small is not None:
         return rows.join(small, keys, how)
-    parts = _parts_needed(rows, keys, TASK_VALUES.rows(rows, _VALUES_PER_ROW), "_parts")
+    parts = _hot_keys(keys, TASK_VALUES.rows(rows, _VALUES_PER_ROW), _parts=rows)
     hot = _if_any(parts.orderBy(F.desc("_parts"), *keys).limit(_MOST_HOT_KEYS))
     if hot is not None:
         rows = _salted(rows, hot, keys, _part=_one_of(rows, "_parts"))
@@ -65,8 +66,7 @@ def split_hot_keys(
     Every part of one side of a hot key is copied once for each part of the other side.
     """
     keys = list(keys)
-    needs = _parts_needed(left, keys, limit, "_lefts"), _parts_needed(right, keys, limit, "_rights")
-    hot = _if_any(side_by_side(keys, *needs))
+    hot = _if_any(_hot_keys(keys, limit, _lefts=left, _rights=right))
     if hot is not None:
         own_left, own_right = _one_of(left, "_lefts"), _one_of(right, "_rights")
         left = _salted(left, hot, keys, left_part=own_left, right_part=_each_of("_rights"))
@@ -93,21 +93,27 @@ def split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | N
     return lookup_join(rows, oversized, [GROUP], "left_anti"), large
 
 
-def _parts_needed(rows: DataFrame, keys: list[str], limit: int, name: str) -> DataFrame:
-    """The keys with more than about `limit` rows, and the number of parts for each."""
+def _hot_keys(keys: list[str], limit: int, **sides: DataFrame) -> DataFrame:
+    """The keys with more than about `limit` rows on some side, and the parts each side needs."""
     share = min(1.0, _SAMPLED_PER_PART / limit)
-    sampled = rows.select(*keys).sample(share, seed=0)
-    parts = sampled.groupBy(*keys).agg(F.ceil(F.count("*") / (share * limit)).alias(name))
-    return parts.where(F.col(name) > 1)
+    samples = [
+        rows.select(*keys, F.lit(name).alias("_side")).sample(share, seed=0)
+        for name, rows in sides.items()
+    ]
+    counts = {name: F.count_if(F.col("_side") == name) for name in sides}
+    parts = [F.ceil(count / (share * limit)).alias(name) for name, count in counts.items()]
+    needs = reduce(DataFrame.union, samples).groupBy(*keys).agg(*parts)
+    return needs.where(F.greatest(F.lit(1), *sides) > 1)
 
 
 def _if_any(hot: DataFrame) -> DataFrame | None:
     """The hot keys, fixed so that both sides of a join see the same ones; None without any."""
-    hot = materialize(hot)
-    if hot.coalesce(1).isEmpty():
+    local = collect_if_small(hot)
+    if local is None:
+        return materialize(hot)
+    if local.num_rows == 0:
         return None
-    small = try_broadcast(hot)
-    return hot if small is None else small
+    return F.broadcast(hot.sparkSession.createDataFrame(local, hot.schema))
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], **parts: Column) -> DataFrame:
@@ -116,8 +122,8 @@ def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], **parts: Column) -
 
 
 def _one_of(rows: DataFrame, parts: str) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), F.coalesce(parts, F.lit(1)))
+    return F.pmod(F.xxhash64(*rows.columns), F.greatest(parts, F.lit(1)))
 
 
 def _each_of(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
+    return F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1))

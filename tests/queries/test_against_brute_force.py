@@ -30,7 +30,7 @@ def test_clustering_report(run, tables):
     vectors, centers = tables.pickups.vectors, tables.pickup_centers
     objective = brute_force.objective(vectors, centers, 100)
     assert run(clustering.clustering_report) == [
-        (len(vectors), 10, 100, len(centers), *tables.pickup_solution.statistics, objective)
+        (len(vectors), 10, 100, 16, len(centers), *tables.pickup_solution.statistics, objective)
     ]
 
 
