@@ -1,15 +1,13 @@
 """Groups of points that are linked by chains of near neighbours (single linkage at one radius).
 
 Points of a grid cell whose diagonal is below the radius are all linked, so cells are the nodes of
-the graph. However dense an area is, it yields a bounded number of edges per cell.
+the graph, and however dense an area is, a cell has few edges. The bounding boxes of two cells
+usually decide whether they are linked. Where they do not, a single close pair of points does.
 """
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_positive
@@ -23,14 +21,16 @@ from reachpoint.functions.grid import (
 )
 from reachpoint.functions.vectors import coordinates, euclidean
 from reachpoint.operators.points import checked_points, distinct_locations
-from reachpoint.scale.groups import map_small_table, spread
-from reachpoint.scale.limits import TASK_VALUES
+from reachpoint.scale.graph import connected_labels
 from reachpoint.scale.lineage import materialize
-from reachpoint.scale.skew import lookup_join
+from reachpoint.scale.ranking import top_rows
+from reachpoint.scale.skew import balanced_join, lookup_join
 
-_LABEL_COLUMNS = "node bigint, label bigint"
 # Edges are first merged within square areas this many radii wide.
 _AREA_RADII = 32
+# A link is first looked for among this many points of each cell, and only then among all.
+_SCOUTS = 128
+_EDGE = ["a", "b", "area"]
 
 
 def radius_components(points: DataFrame, radius: float) -> DataFrame:
@@ -46,12 +46,13 @@ def radius_components(points: DataFrame, radius: float) -> DataFrame:
     node, size = F.min("point_id").cast("bigint").alias("node"), F.count("*").alias("size")
     cells = materialize(points.groupBy(*cell).agg(node, size, *bounding_box(position)))
     points = materialize(lookup_join(points, cells.select(*cell, "node"), cell).drop(*cell))
-    edges = _linked_cells(points, cells.select("node", "low", "high"), float(radius), dimension)
-    labelled = materialize(
-        cells.join(_label_by_area(edges), "node", "left").select(
-            "node", "size", F.coalesce("label", "node").alias("label")
-        )
-    )
+
+    near = materialize(_cells_in_reach(cells, radius, dimension))
+    confirmed = _confirm(near.where("NOT certain"), points, radius, dimension)
+    labels = connected_labels(near.where("certain").select(*_EDGE).union(confirmed), "area")
+
+    label = F.coalesce("label", "node").alias("label")
+    labelled = materialize(cells.join(labels, "node", "left").select("node", "size", label))
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component_id"), F.sum("size").alias("component_size")
     )
@@ -59,87 +60,53 @@ def radius_components(points: DataFrame, radius: float) -> DataFrame:
     return lookup_join(points.drop("features"), materialize(per_cell), ["node"]).drop("node")
 
 
-def _linked_cells(points: DataFrame, cells: DataFrame, radius: float, dimension: int) -> DataFrame:
-    """The edges `a, b` between cells, each with its `area`. Boxes decide most; points the rest."""
-    own = [coordinates(name, dimension) for name in ("low", "high")]
-    other = [coordinates(name, dimension) for name in ("other.low", "other.high")]
-    # The other cell is filed under its low corner, which may be a cell's width beyond the radius.
+def _cells_in_reach(cells: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """The cells `a` and `b` that may be linked, with their boxes and whether that is `certain`."""
+    box = F.struct("low", "high", "size")
+    left, right = (cells.select(F.col("node").alias(end), box.alias(f"{end}_box")) for end in "ab")
+    a, b = _corners("a", dimension), _corners("b", dimension)
+    # A cell is filed under its low corner, which may be a cell's width beyond the radius.
     reach = radius * (1 + 1 / math.sqrt(dimension))
-    filed = cells.select(join_cell(own[0], 2 * reach).alias("key"), F.struct("*").alias("other"))
-    near = materialize(
-        with_cells_in_reach(cells, "key", *own, reach, 2 * reach)
-        .join(filed, "key")
-        .where((F.col("node") < F.col("other.node")) & (box_gap(*own, *other) < radius))
-        .select(
-            F.col("node").alias("a"),
-            F.col("other.node").alias("b"),
-            join_cell(own[0], _AREA_RADII * radius).alias("area"),
-            (box_span(*own, *other) < radius).alias("certain"),
-            "other",
-        )
-    )
-    locations = materialize(distinct_locations(points, ["node"]).select("node", "features"))
-    position = coordinates("features", dimension)
-    is_link = (F.col("b") == F.col("node")) & (euclidean("features", "partner", dimension) < radius)
-    doubtful = near.where("NOT certain")
-    # A semi join stops at a point's first partner, which in a crowded cell comes early.
-    confirmed = (
-        lookup_join(locations.toDF("a", "features"), doubtful, ["a"], values_per_row=4 * dimension)
-        .where(box_gap(position, position, *other) < radius)
-        .join(locations.toDF("node", "partner"), is_link, "left_semi")
-    )
-    edge = ["a", "b", "area"]
-    return near.where("certain").select(*edge).union(confirmed.select(*edge).distinct())
-
-
-def _label_by_area(edges: DataFrame) -> DataFrame:
-    """A `label` for each linked `node`; only links across the borders of areas need a merge."""
-
-    def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(_label_in_memory(batch)) for batch in batches)
-
-    nearby = spread(edges, ["area"]).sortWithinPartitions("area")
-    local = materialize(nearby.mapInArrow(label_batches, _LABEL_COLUMNS))
-    lowest = local.groupBy("node").agg(F.min("label").alias("label"))
-    same_node = local.toDF("node", "a").join(lowest.toDF("node", "b"), "node")
-    return _relabel(lowest, _label_graph(same_node))
-
-
-def _label_graph(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """Label any graph by merging each node into a random neighbour until the rest fits a task.
-
-    Every step removes a constant share of the nodes, so long chains take few steps too.
-    """
-    edges = materialize(edges.select("a", "b").where("a != b").distinct())
-    if edges.count() <= TASK_VALUES.rows(edges, 2):
-        return map_small_table(edges, _label_in_memory, _LABEL_COLUMNS)
-    tickets = [F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in "ab"]
-    merged = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("draw"))
-        .groupBy("node")
-        .agg(F.min("draw")["id"].alias("label"))
+    probes = with_cells_in_reach(left, "key", *a, reach, 2 * reach)
+    return (
+        balanced_join(probes, right.withColumn("key", join_cell(b[0], 2 * reach)), ["key"])
+        .where((F.col("a") < F.col("b")) & (box_gap(*a, *b) < radius))
+        .withColumn("area", join_cell(a[0], _AREA_RADII * radius))
+        .withColumn("certain", box_span(*a, *b) < radius)
+        .drop("key")
     )
-    contracted = (
-        edges.toDF("left", "right")
-        .join(merged.toDF("left", "a"), "left")
-        .join(merged.toDF("right", "b"), "right")
-    )
-    return _relabel(merged, _label_graph(contracted, depth + 1))
 
 
-def _relabel(labels: DataFrame, renamed: DataFrame) -> DataFrame:
-    joined = labels.join(renamed.toDF("label", "new_label"), "label", "left")
-    return joined.select("node", F.coalesce("new_label", "label").alias("label"))
+def _confirm(doubtful: DataFrame, points: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """Those of the doubtful edges whose cells do hold a pair of points within the radius."""
 
+    def facing(members: DataFrame, edges: DataFrame, own: str, other: str) -> DataFrame:
+        """For each edge, the members of one cell that are within the radius of the other's box."""
+        members = members.select("node", "features").toDF(own, f"{own}_features")
+        position = coordinates(f"{own}_features", dimension)
+        return (
+            lookup_join(members, edges, [own], values_per_row=4 * dimension)
+            .where(box_gap(position, position, *_corners(other, dimension)) < radius)
+            .select(*_EDGE, f"{own}_features")
+        )
 
-def _label_in_memory(edges: pa.Table | pa.RecordBatch) -> dict:
-    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return {"node": nodes, "label": nodes[root]}
+    def with_partner(members: DataFrame) -> DataFrame:
+        partners = members.select("node", F.col("features").alias("b_features"))
+        is_partner = (F.col("b") == F.col("node")) & is_link
+        found = facing(members, doubtful, "a", "b").join(partners, is_partner, "left_semi")
+        return found.select(*_EDGE).distinct()
+
+    is_link = euclidean("a_features", "b_features", dimension) < radius
+    crowded = doubtful.where(F.greatest("a_box.size", "b_box.size") > _SCOUTS)
+    if crowded.count() == 0:
+        return with_partner(points)
+    locations = materialize(distinct_locations(points, ["node"]))
+    scouts = top_rows(locations, [F.xxhash64("point_id")], _SCOUTS, "place", by=["node"])
+    scouted = materialize(with_partner(materialize(scouts)))
+    unsure = materialize(crowded.join(scouted, _EDGE, "left_anti"))
+    sides = facing(locations, unsure, "a", "b"), facing(locations, unsure, "b", "a")
+    return scouted.union(balanced_join(*sides, _EDGE).where(is_link).select(*_EDGE).distinct())
+
+
+def _corners(end: str, dimension: int) -> list[list[Column]]:
+    return [coordinates(f"{end}_box.{corner}", dimension) for corner in ("low", "high")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_integer
 from reachpoint.operators.assignment import assign_nearest, assign_to_layouts
 from reachpoint.operators.neighbours import nearest_neighbours
-from reachpoint.operators.scoring import objectives, rank_farthest
+from reachpoint.operators.scoring import center_weights, objectives, rank_farthest
 from reachpoint.scale.groups import side_by_side
 from reachpoint.scale.lineage import materialize
 
@@ -78,29 +78,26 @@ def center_removal_impact(points: DataFrame, centers: DataFrame, z: int) -> Data
     require_integer(0, z=z)
     targets = centers.select(F.col("center_rank").alias("point_id"), "features")
     found = nearest_neighbours(points.select("point_id", "features"), targets, 2)
-    found = found.withColumn("center_rank", F.col("nearest_id").cast("int"))
+    own_center = F.col("nearest_id").cast(centers.schema["center_rank"].dataType)
     each_choice = F.posexplode("distances").alias("choice", "distance")
-    choices = found.select("center_rank", "point_id", each_choice)
+    choices = found.select(own_center.alias("center_rank"), "point_id", each_choice)
     largest = materialize(rank_farthest(choices, z + 1, ["center_rank", "choice"]))
-    moving = largest.where("choice = 1")
+    moved = largest.where("choice = 1").groupBy("center_rank").agg(F.collect_list("distance"))
     # No center holds more than z+1 of these, so z+1 remain whichever center is removed.
-    staying = (
-        rank_farthest(largest.where("choice = 0"), 2 * (z + 1))
-        .agg(F.collect_list(F.struct("center_rank", "distance")))
-        .scalar()
+    staying = rank_farthest(largest.where("choice = 0"), 2 * (z + 1)).agg(
+        F.collect_list(F.struct("center_rank", "distance"))
+    )
+    per_center = (
+        center_weights(points, centers)
+        .join(moved.toDF("center_rank", "moved"), "center_rank", "left")
+        .withColumn("staying", staying.scalar())
     )
-    per_center = side_by_side(
-        ["center_rank"],
-        centers.select("center_rank", F.lit(0).alias("n_points")),
-        found.groupBy("center_rank").agg(F.count("*").alias("n_points")),
-        moving.groupBy("center_rank").agg(F.collect_list("distance").alias("moved")),
-    ).withColumn("staying", staying)
     others = F.filter("staying", lambda entry: entry["center_rank"] != F.col("center_rank"))
     without = F.concat(others["distance"], F.coalesce("moved", F.array()))
     has_others = centers.agg(F.count("*") > 1).scalar()
     return per_center.select(
         "center_rank",
-        "n_points",
+        F.col("weight").alias("n_points"),
         _objective_of(F.col("staying.distance"), z).alias("objective"),
         F.when(has_others, _objective_of(without, z)).alias("objective_without"),
     )

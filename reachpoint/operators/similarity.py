@@ -24,7 +24,11 @@ from reachpoint.scale.lineage import materialize
 from reachpoint.scale.sampling import hash_sample
 from reachpoint.scale.skew import balanced_join
 
+# The distances of a sample, binned in multiples of the radius, tell how crowded buckets would be.
 _SAMPLE_POINTS = 1000
+_GAP_BINS = np.geomspace(0.01, 10_000, 121)
+# The slot widths, in multiples of the radius, and the projections per key to choose from.
+_WIDTHS, _DEPTHS = (2, 3, 4, 6), range(1, 25)
 # Shuffling one row costs about as much as comparing this many pairs.
 _PAIRS_PER_SHUFFLED_ROW = 100
 
@@ -38,17 +42,18 @@ class HashFamily:
     tables: int
 
     @classmethod
-    def cheapest(cls, sample: np.ndarray, n_points: int, radius: float, recall: float):
+    def cheapest(
+        cls, sample: np.ndarray, n_points: int, radius: float, recall: float
+    ) -> "HashFamily":
         """The family with the least shuffling and comparing that finds a pair at `radius`.
 
         Denser or larger data gets deeper keys, which keeps buckets small as the table grows.
         """
         gaps = distance_matrix(sample, sample)[np.triu_indices(len(sample), 1)]
-        counts, edges = np.histogram(gaps / radius, np.geomspace(0.01, 1e4, 121))
-        counts[-1] += len(gaps) - counts.sum()
-        at_distance = list(zip(counts * n_points / max(len(gaps), 1), edges))
+        counts, _ = np.histogram((gaps / radius).clip(_GAP_BINS[0], _GAP_BINS[-1]), _GAP_BINS)
+        at_distance = list(zip(counts * n_points / max(len(gaps), 1), _GAP_BINS))
         options = []
-        for width, depth in itertools.product((2, 3, 4, 6), range(1, 25)):
+        for width, depth in itertools.product(_WIDTHS, _DEPTHS):
             tables = math.ceil(math.log1p(-recall) / math.log1p(-(_collision(width) ** depth)))
             mates = sum(count * _collision(width / gap) ** depth for count, gap in at_distance)
             cost = tables * (_PAIRS_PER_SHUFFLED_ROW + mates)
@@ -103,12 +108,14 @@ def _pair_up_copies(
     close: DataFrame, points: DataFrame, locations: DataFrame, dimension: int
 ) -> DataFrame:
     """From pairs of distinct vectors, each named by its first point, to pairs of points."""
-    with_itself = locations.where("weight > 1").select("point_id", "point_id", F.lit(0.0))
-    firsts = locations.select("features", F.col("point_id").alias("first"))
-    copies = materialize(join_on_location(points, firsts, dimension).select("first", "point_id"))
-    pairs = materialize(close.union(with_itself))
-    pairs = materialize(balanced_join(pairs, copies.toDF("left_id", "a"), ["left_id"]))
-    pairs = balanced_join(pairs, copies.toDF("right_id", "b"), ["right_id"])
+    repeated = locations.where("weight > 1").select("features", F.col("point_id").alias("first"))
+    later_copies = join_on_location(points, repeated, dimension).where("point_id != first")
+    later_copies = materialize(later_copies.select("first", "point_id"))
+    pairs = close.union(repeated.select("first", "first", F.lit(0.0)))
+    for vector, point in (("left_id", "a"), ("right_id", "b")):
+        pairs = materialize(pairs)
+        for_copies = balanced_join(pairs, later_copies.toDF(vector, point), [vector])
+        pairs = pairs.withColumn(point, F.col(vector)).unionByName(for_copies)
     return pairs.where("left_id != right_id OR a < b").select(
         F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "distance"
     )

@@ -93,6 +93,14 @@ def test_components_follow_chains_of_any_length(spark, configure, dimension, tas
     assert sorted_rows(radius_components(point_table(spark, vectors), 5)) == list(expected)
 
 
+@pytest.mark.parametrize(("outpost", "n_components"), [((6.0, 1.5), 1), ((6.0, -1.5), 2)])
+def test_one_pair_decides_whether_two_crowded_cells_are_linked(spark, outpost, n_components):
+    crowd = np.random.default_rng(2).uniform(-0.1, 0.1, (5000, 2))
+    vectors = np.vstack([crowd, crowd + (8, 0), (1.5, 1.5), outpost])
+    components = radius_components(point_table(spark, vectors), 5).drop("point_id").distinct()
+    assert [size for _, size in sorted_rows(components)] == [10_002 // n_components] * n_components
+
+
 @pytest.mark.parametrize("dimension", [2, 3])
 def test_net_across_many_tiles(spark, configure, dimension):
     configure(TASK_VALUES.setting, 3000)
