@@ -9,9 +9,7 @@ aggregated into small boxes, which bound the weight of all candidates in a box f
 Boxes that cannot win drop out, and this is repeated with finer boxes for as long as it pays.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,45 +43,18 @@ from reachpoint.scale.skew import lookup_join, split_hot_keys
 _BOX_SIZE = 8
 # It is worth taking if it divides a box into this many, and never divides it further than that.
 _FEWEST_CHILDREN, _MOST_CHILDREN = 8, 1024
+# More divisions of a cell than this no longer separate doubles.
+_FINEST_GRID = 2**52
 # Weighing by boxes gets through this many times more pairs than a join does.
 _BOX_SPEEDUP = 16
+
 _TOTALS = ("n_points", "ball_weight")
+_BOUNDS = ("at_least", "at_most", "on_rim")
 _WINNER = ("point_id", "features", "ball_weight")
 _CELL = ["trial", "cell"]
 _BOX = ["trial", "area", "box"]
 
 
-@dataclass(frozen=True)
-class _Workload:
-    """What comparing candidates with the points around them would take."""
-
-    n_rows: int
-    largest_cell: int
-    checks: float
-    candidates_per_cell: float
-
-    @classmethod
-    def of(cls, candidates: DataFrame, points: DataFrame, dimension: int) -> "_Workload":
-        cell = _cell_of("features", dimension)
-        cells = (
-            candidates.select("trial", cell, F.lit(False).alias("is_point"))
-            .union(points.select("trial", cell, F.lit(True)))
-            .groupBy(*_CELL)
-            .agg(F.count("*").alias("n_rows"), F.count_if("is_point").alias("n_points"))
-        )
-        around = F.col("n_points") * 2.0 ** min(dimension, JOIN_AXES)
-        effort = _effort(F.col("n_rows") - F.col("n_points"), around)
-        return cls(*cells.agg(F.sum("n_rows"), F.max("n_rows"), *effort).fillna(0).first())
-
-    def budget(self, table: DataFrame) -> float:
-        """The checks that a join may make: a few per row, or one full key per partition."""
-        key_rows = JOIN_KEY_ROWS.rows(table)
-        return max(self.n_rows * key_rows / _BOX_SPEEDUP, shuffle_partitions(table) * key_rows**2)
-
-    def is_sparse(self, table: DataFrame) -> bool:
-        return self.largest_cell <= JOIN_KEY_ROWS.rows(table) and self.checks <= self.budget(table)
-
-
 def ball_weights(candidates: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """Each candidate with `n_points` and `ball_weight` of the points strictly within `radius`."""
     return _weigh_at(candidates, points, radius, n_areas=None)
@@ -104,9 +75,9 @@ def heaviest_ball_per_area(
     and a `point_id`. Points also have a `weight` and their number of `copies`. Candidates also have
     their `area` and the trial's `floor`, below which a `ball_weight` is of no interest.
     """
-    workload = _Workload.of(candidates, points, dimension)
     winners = (
-        _weigh(candidates, points, dimension, workload, n_areas)
+        _Weighing(candidates, points, dimension)
+        .totals(n_areas)
         .where("ball_weight >= floor")
         .groupBy("trial", "area")
         .agg(F.max(F.struct(_merit("ball_weight"), *_WINNER)).alias("best"))
@@ -118,106 +89,132 @@ def heaviest_ball_per_area(
 def _weigh_at(
     candidates: DataFrame, points: DataFrame, radius: float, n_areas: int | None
 ) -> DataFrame:
+    """Weigh as a single trial with a single area."""
     require_non_negative(radius=radius)
     candidates, points, dimension = checked_pair(candidates, points)
     candidates = candidates.select("point_id", "features")
     if radius == 0:
         return candidates.withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("bigint")))
     trial = dict.fromkeys(["trial", "area", "floor"], F.lit(0)) | {"radius": F.lit(float(radius))}
-    sites = candidates.withColumns(trial)
     points = points.select("point_id", "features", checked_weight(points), F.lit(1).alias("copies"))
-    points = points.withColumns(trial)
-    workload = _Workload.of(sites, points, dimension)
-    if workload.is_sparse(points):
-        return _weigh(sites, points, dimension, workload, n_areas).drop(*trial)
-    sites, points = (
+    as_given = _Weighing(candidates.withColumns(trial), points.withColumns(trial), dimension)
+    if as_given.is_sparse:
+        return as_given.totals(n_areas).drop(*trial)
+    without_copies = (
         materialize(distinct_locations(side, copies=F.count("*")).withColumns(trial))
-        for side in (sites, points)
+        for side in (candidates, points)
     )
-    weighed = _weigh(sites, points, dimension, _Workload.of(sites, points, dimension), n_areas)
+    weighed = _Weighing(*without_copies, dimension).totals(n_areas)
     return join_on_location(candidates, weighed.select("features", *_TOTALS), dimension)
 
 
-def _weigh(
-    candidates: DataFrame,
-    points: DataFrame,
-    dimension: int,
-    workload: _Workload,
-    n_areas: int | None,
-) -> DataFrame:
-    """Add exact totals to all candidates, or with `n_areas` to at least those that can win."""
-    if workload.is_sparse(points):
-        found = _totals_by_join(candidates, points, dimension)
-    else:
-        if n_areas is not None:
-            candidates = _contenders(candidates, points, dimension, workload, n_areas)
-        found = _totals_by_boxes(candidates, points, dimension)
-    totals = found.groupBy("trial", "point_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    return candidates.join(totals, ["trial", "point_id"], "left").fillna(0, list(_TOTALS))
-
-
-def _totals_by_join(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
-    probes = _probes(candidates, "features", "features", dimension)
-    others = points.select("trial", _cell_of("features", dimension), "features", "copies", "weight")
-    return (
-        spread(probes.select(*_CELL, "radius", "point_id", "features"), _CELL)
-        .join(spread(others.toDF(*_CELL, "other", *_TOTALS), _CELL).hint("merge"), _CELL)
-        .where(euclidean("features", "other", dimension) < F.col("radius"))
-    )
+class _Weighing:
+    """Candidates and points on a common grid. How crowded its cells are decides on the plan."""
 
+    def __init__(self, candidates: DataFrame, points: DataFrame, dimension: int):
+        self._dimension, self._position = dimension, coordinates("features", dimension)
+        cell = join_cell(self._position, _cell_side()).alias("cell")
+        self._candidates, self._points = candidates, points.withColumn("cell", cell)
+        cells = (
+            candidates.select("trial", cell, F.lit(False).alias("is_point"))
+            .union(points.select("trial", cell, F.lit(True)))
+            .groupBy(*_CELL)
+            .agg(F.count("*").alias("size"), F.count_if("is_point").alias("n_points"))
+        )
+        partners = F.col("n_points") * 2.0 ** min(dimension, JOIN_AXES)
+        effort = _effort(F.col("size") - F.col("n_points"), partners)
+        summary = cells.agg(F.sum("size"), F.max("size"), F.approx_count_distinct("trial"), *effort)
+        n_rows, largest_cell, n_trials, *self._effort = summary.fillna(0).first()
+
+        key_rows = JOIN_KEY_ROWS.rows(points)
+        # A join may make a few checks per row, or those of one full key in every partition.
+        self._budget = key_rows * max(n_rows / _BOX_SPEEDUP, shuffle_partitions(points) * key_rows)
+        self._bins_per_trial = 1 + n_rows // (max(n_trials, 1) * key_rows)
+        self.is_sparse = largest_cell <= key_rows and self._effort[0] <= self._budget
+
+    def totals(self, n_areas: int | None) -> DataFrame:
+        """All candidates with their exact totals, or with `n_areas` at least those that can win."""
+        prune = n_areas is not None and not self.is_sparse
+        candidates = self._contenders(n_areas) if prune else self._candidates
+        probes = self._probes(candidates, "features", "features")
+        others = self._points.select(*_CELL, "features", "copies", "weight")
+        if self.is_sparse:
+            others = others.toDF(*_CELL, "other", *_TOTALS)
+            pairs = spread(probes, _CELL).join(spread(others, _CELL).hint("merge"), _CELL)
+            found = pairs.where(euclidean("features", "other", self._dimension) < F.col("radius"))
+        else:
+            found = self._by_boxes(probes, others, _exact_totals, _TOTALS)
+        return _with_sums(candidates, found, _TOTALS)
+
+    def _contenders(self, n_areas: int) -> DataFrame:
+        """The candidates that may win their area and bring it among the best ones."""
+        candidates, (checks, box_size), divisions = self._candidates, self._effort, 1.0
+        while checks > _BOX_SPEEDUP * self._budget and box_size >= _FEWEST_CHILDREN * _BOX_SIZE:
+            divisions *= min(box_size / _BOX_SIZE, _MOST_CHILDREN) ** (1 / self._dimension)
+            if divisions > _FINEST_GRID:
+                break
+            box = F.xxhash64(*cell_indices(self._position, _cell_side() / divisions))
+            candidates = candidates.withColumn("box", box)
+            boxes = self._bounded_boxes(candidates, self._points.withColumn("box", box))
+            boxes = materialize(_promising(boxes, n_areas))
+            candidates = materialize(lookup_join(candidates, boxes.select(*_BOX), _BOX))
+            checks, box_size = boxes.agg(*_effort(F.col("size"), F.col("on_rim"))).fillna(0).first()
+        return candidates
+
+    def _bounded_boxes(self, candidates: DataFrame, points: DataFrame) -> DataFrame:
+        """Each box of candidates with the weight that its balls hold `at_least` and `at_most`."""
+        extent = F.count("*").alias("size"), *bounding_box(self._position)
+        first_id, weight = F.min("point_id").alias("point_id"), F.sum("weight").alias("weight")
+        boxes = materialize(candidates.groupBy(*_BOX, "radius", "floor").agg(first_id, *extent))
+        others = materialize(points.groupBy(*_CELL, "box").agg(weight, *extent))
+        found = self._by_boxes(self._probes(boxes, "low", "high"), others, _bounds, _BOUNDS)
+        return materialize(_with_sums(boxes, found, _BOUNDS))
+
+    def _probes(self, rows: DataFrame, low: str, high: str) -> DataFrame:
+        """One copy of each candidate, or box of candidates, for every cell that it can reach."""
+        corners = coordinates(low, self._dimension), coordinates(high, self._dimension)
+        rows = rows.select("trial", "radius", "point_id", *dict.fromkeys([low, high]))
+        return with_cells_in_reach(rows, "cell", *corners, F.col("radius"), _cell_side())
+
+    def _by_boxes(
+        self, probes: DataFrame, others: DataFrame, function: Callable, sums: Sequence[str]
+    ) -> DataFrame:
+        """The `sums` that `function` finds for each probe. Small cells share one call."""
+        dimension = self._dimension
+        shared_bin = F.pmod(F.xxhash64("cell"), self._bins_per_trial)
+        sides = (side.withColumn("cell", shared_bin) for side in (probes, others))
+        probes, others, keys = split_hot_keys(*sides, _CELL, cover_rows(probes, dimension))
+
+        def weigh(visitors: pa.Table, block: pa.Table) -> dict:
+            # A probe arrives twice if two of its cells fell into the same bin.
+            ids, rows = np.unique(visitors["point_id"], return_index=True)
+            found = function(visitors.take(rows), block, visitors["radius"][0].as_py(), dimension)
+            return {"point_id": ids, **dict(zip(sums, found, strict=True))}
+
+        columns = ", ".join(f"{name} bigint" for name in ("point_id", *sums))
+        return map_cogroups(probes, others, keys, weigh, columns)
+
+
+def _exact_totals(probes: pa.Table, points: pa.Table, radius: float, dimension: int) -> np.ndarray:
+    centers, vectors = (to_matrix(table["features"], dimension) for table in (probes, points))
+    measures = np.column_stack([points["copies"], points["weight"]])
+    return ball_totals(centers, vectors, measures, radius).T
 
-def _totals_by_boxes(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
-    probes = _probes(candidates, "features", "features", dimension)
-    return _per_cell(
-        probes.select(*_CELL, "radius", "point_id", "features"),
-        points.select("trial", _cell_of("features", dimension), "features", "copies", "weight"),
-        dimension,
-        _cell_totals,
-        "point_id bigint, n_points bigint, ball_weight bigint",
-    )
 
+def _bounds(probes: pa.Table, boxes: pa.Table, radius: float, dimension: int) -> list[np.ndarray]:
+    ends = probes["low"], probes["high"], boxes["low"], boxes["high"]
+    measures = np.column_stack([boxes["weight"], boxes["size"]])
+    inside, touched = ball_bounds(*(to_matrix(end, dimension) for end in ends), measures, radius)
+    return [inside[:, 0], touched[:, 0], touched[:, 1] - inside[:, 1]]
 
-def _contenders(
-    candidates: DataFrame, points: DataFrame, dimension: int, workload: _Workload, n_areas: int
-) -> DataFrame:
-    """Drop candidates that cannot win their area, or whose area cannot be among the best ones."""
-    checks, box_size, divisions = workload.checks, workload.candidates_per_cell, 1.0
-    budget = _BOX_SPEEDUP * workload.budget(points)
-    # Past 2^52 divisions, a finer grid no longer separates doubles.
-    while checks > budget and box_size >= _FEWEST_CHILDREN * _BOX_SIZE and divisions < 2**52:
-        divisions *= min(box_size / _BOX_SIZE, _MOST_CHILDREN) ** (1 / dimension)
-        side = _cell_side() / divisions
-        box = F.xxhash64(*cell_indices(coordinates("features", dimension), side))
-        candidates = candidates.withColumn("box", box)
-        boxes = _bounded_boxes(candidates, points.withColumn("box", box), dimension)
-        boxes = materialize(_promising(boxes, n_areas))
-        candidates = materialize(lookup_join(candidates, boxes.select(*_BOX), _BOX))
-        checks, box_size = boxes.agg(*_effort(F.col("size"), F.col("on_rim"))).fillna(0).first()
-    return candidates
-
-
-def _bounded_boxes(candidates: DataFrame, points: DataFrame, dimension: int) -> DataFrame:
-    """Each box of candidates with the weight that its balls hold `at_least` and `at_most`."""
-    corners = bounding_box(coordinates("features", dimension))
-    first, size = F.min("point_id").alias("point_id"), F.count("*").alias("size")
-    boxes = materialize(candidates.groupBy(*_BOX, "radius", "floor").agg(first, size, *corners))
-    point_boxes = points.groupBy("trial", _cell_of("features", dimension), "box").agg(
-        F.sum("weight").alias("weight"), size, *corners
-    )
-    names = ("at_least", "at_most", "on_rim")
-    probes = _probes(boxes, "low", "high", dimension)
-    parts = _per_cell(
-        probes.select(*_CELL, "radius", "point_id", "low", "high"),
-        materialize(point_boxes),
-        dimension,
-        _cell_bounds,
-        ", ".join(f"{name} bigint" for name in ("point_id", *names)),
-    )
-    bounds = parts.groupBy("trial", "point_id").agg(*(F.sum(name).alias(name) for name in names))
-    return materialize(boxes.join(bounds, ["trial", "point_id"], "left").fillna(0, list(names)))
+
+def _with_sums(rows: DataFrame, found: DataFrame, sums: Sequence[str]) -> DataFrame:
+    totals = found.groupBy("trial", "point_id").agg(*(F.sum(name).alias(name) for name in sums))
+    return rows.join(totals, ["trial", "point_id"], "left").fillna(0, list(sums))
 
 
 def _promising(boxes: DataFrame, n_areas: int) -> DataFrame:
+    """The boxes whose best case is no worse than what their area and their trial are sure of."""
     leaders = boxes.groupBy("trial", "area").agg(F.max(_merit("at_least")).alias("lead"))
     placed = top_rows(leaders, [F.desc("lead")], n_areas, "place", by=["trial"])
     cuts = placed.where(F.col("place") == n_areas).select("trial", F.col("lead").alias("cut"))
@@ -225,47 +222,11 @@ def _promising(boxes: DataFrame, n_areas: int) -> DataFrame:
     return contested.where(_merit("at_most") >= F.greatest("lead", "cut")).where("at_most >= floor")
 
 
-def _per_cell(
-    probes: DataFrame, others: DataFrame, dimension: int, function: Callable, columns: str
-) -> DataFrame:
-    probes, others, keys = split_hot_keys(probes, others, _CELL, cover_rows(probes, dimension))
-    return map_cogroups(probes, others, keys, partial(function, dimension=dimension), columns)
-
-
-def _cell_totals(probes: pa.Table, points: pa.Table, dimension: int) -> dict:
-    centers, vectors = (to_matrix(table["features"], dimension) for table in (probes, points))
-    measures = np.column_stack([points["copies"], points["weight"]])
-    totals = ball_totals(centers, vectors, measures, probes["radius"][0].as_py())
-    return {"point_id": probes["point_id"].to_numpy(), **dict(zip(_TOTALS, totals.T))}
-
-
-def _cell_bounds(probes: pa.Table, boxes: pa.Table, dimension: int) -> dict:
-    ends = probes["low"], probes["high"], boxes["low"], boxes["high"]
-    corners = [to_matrix(end, dimension) for end in ends]
-    measures = np.column_stack([boxes["size"], boxes["weight"]])
-    inside, touched = ball_bounds(*corners, measures, probes["radius"][0].as_py())
-    return {
-        "point_id": probes["point_id"].to_numpy(),
-        "at_least": inside[:, 1],
-        "at_most": touched[:, 1],
-        "on_rim": touched[:, 0] - inside[:, 0],
-    }
-
-
 def _cell_side() -> Column:
     """A ball touches at most two cells per axis."""
     return 2 * F.col("radius")
 
 
-def _cell_of(vector: str, dimension: int) -> Column:
-    return join_cell(coordinates(vector, dimension), _cell_side()).alias("cell")
-
-
-def _probes(rows: DataFrame, low: str, high: str, dimension: int) -> DataFrame:
-    corners = coordinates(low, dimension), coordinates(high, dimension)
-    return with_cells_in_reach(rows, "cell", *corners, F.col("radius"), _cell_side())
-
-
 def _effort(n_candidates: Column, n_partners: Column) -> tuple[Column, Column]:
     """The distance checks of some boxes, and the typical size of the boxes that cause them."""
     checks = F.sum(n_candidates.cast("double") * n_partners)
