@@ -1,7 +1,7 @@
 """Stored tables that are kept current batch by batch, without going over earlier input again."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from reachpoint.functions.vectors import location_keys, vector_from_keys
 from reachpoint.operators.coreset import farthest_first
 from reachpoint.operators.points import checked_points, distinct_locations, with_dimension
 from reachpoint.operators.popularity import filter_purchases
+from reachpoint.operators.sketches import monthly_sketches, roll_up_sketches
 from reachpoint.sources.stored import AppendTable, KeyedTable
 
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
@@ -85,6 +86,21 @@ class StoredPopularity(MergedTable):
         )
 
 
+class SketchArchive(MergedTable):
+    """One customer sketch per product and month, which together answer for longer periods."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        keys = ["month_start", "product_id"]
+        self.table = KeyedTable(spark, f"{output}/sketches", keys, partition_by=["month_start"])
+
+    def merge(self, rows: DataFrame, batch: str) -> None:
+        self.table.accumulate(monthly_sketches(rows), batch, sketch=F.hll_union_agg("sketch"))
+
+    def popularity(self, periods: Sequence[str]) -> DataFrame:
+        """Estimates for each `month`, `quarter` or `year`, without reading any transactions."""
+        return roll_up_sketches(self.read(), periods)
+
+
 class LocationWeights(MergedTable):
     """One weighted point per distinct vector, ready for the weighted solver."""
 

@@ -1,6 +1,5 @@
 """Popularity jobs that store their answers."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,9 @@ from reachpoint.operators.popularity import (
     list_products,
     product_popularity,
 )
-from reachpoint.operators.sketches import monthly_sketches, roll_up_sketches
 from reachpoint.plans.ingest import screen
 from reachpoint.scale.lineage import materialize
-from reachpoint.sources.stored import AppendTable, store
+from reachpoint.sources.stored import store
 from reachpoint.sources.text import parse_transaction_lines, read_lines
 
 
@@ -39,6 +37,8 @@ def popularity_from_files(
 ) -> PopularityResult:
     """`run_popularity` on a text file or folder, parsed in at least `partitions` partitions."""
     require_integer(1, partitions=partitions)
+    require_integer(h=h)
+    require_text(country=country, path=path, output=output)
     lines = read_lines(spark, path, numbered=False)
     if lines.rdd.getNumPartitions() < partitions:
         lines = lines.repartition(partitions)
@@ -75,20 +75,3 @@ def run_popularity_requests(transactions: DataFrame, requests: DataFrame, output
     store(incomplete, f"{output}/incomplete_requests")
     answers = answer_popularity_requests(transactions, requests)
     return store(answers, f"{output}/answers", ["request_id"])
-
-
-class SketchArchive:
-    """Monthly customer sketches that answer for longer periods without the transactions.
-
-    Sketches merge, so late rows of a month are simply added as another delivery.
-    """
-
-    def __init__(self, spark: SparkSession, output: str):
-        self._sketches = AppendTable(spark, f"{output}/sketches", partition_by=["month_start"])
-
-    def add(self, transactions: DataFrame, delivery: str) -> None:
-        """Store one sketch per product and month of a delivery, unless it was added before."""
-        self._sketches.append(monthly_sketches(transactions), delivery)
-
-    def popularity(self, periods: Sequence[str]) -> DataFrame:
-        return roll_up_sketches(self._sketches.read(), periods)

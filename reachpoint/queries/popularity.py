@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachpoint.operators import audiences, popularity, sketches, trends
 from reachpoint.operators.popularity import ALL_COUNTRIES
-from reachpoint.plans.incremental import StoredPopularity, calendar_batches
-from reachpoint.plans.popularity import SketchArchive, run_popularity, run_popularity_requests
+from reachpoint.plans.incremental import SketchArchive, StoredPopularity, calendar_batches
+from reachpoint.plans.popularity import run_popularity, run_popularity_requests
 from reachpoint.queries.inputs import invoices
 from reachpoint.scale.lineage import fresh_folder
 from reachpoint.sources.tables import read_table
@@ -146,5 +146,5 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def popularity_sketch_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated popularity per quarter and year, from stored monthly sketches alone."""
     archive = SketchArchive(spark, fresh_folder(spark, "sketches"))
-    archive.add(invoices(spark, folder), delivery="history")
+    archive.merge(invoices(spark, folder), batch="history")
     return archive.popularity(["quarter", "year"])

@@ -135,8 +135,8 @@ def number_points(accepted: DataFrame) -> DataFrame:
     return numbered.select(point_id, "file_name", "line_no", "features")
 
 
-def read_transactions(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """The accepted lines of transaction files as a typed table; `strict` fails on any other."""
+def read_transactions(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Transaction files as a table. A bad line is an error; without `strict` it is skipped."""
     parsed = parse_transaction_lines(read_lines(spark, path, numbered=False))
     if strict:
         require_all_accepted(parsed)
@@ -144,9 +144,9 @@ def read_transactions(spark: SparkSession, path: str, strict: bool = False) -> D
 
 
 def read_points(
-    spark: SparkSession, path: str, dimension: int | None = None, strict: bool = False
+    spark: SparkSession, path: str, dimension: int | None = None, strict: bool = True
 ) -> DataFrame:
-    """The accepted lines of point files as a point table; `strict` fails on any other.
+    """Point files as a point table. A bad line is an error; without `strict` it is skipped.
 
     Without `dimension`, the most common number of coordinates is expected.
     """

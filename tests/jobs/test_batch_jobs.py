@@ -6,11 +6,12 @@ from reachpoint.plans.clustering import run_cluster_labels
 from reachpoint.plans.incremental import (
     DailyCoresets,
     LocationWeights,
+    SketchArchive,
     StoredPopularity,
     calendar_batches,
 )
 from reachpoint.plans.model import KCenterModel
-from reachpoint.plans.popularity import SketchArchive, run_popularity_requests
+from reachpoint.plans.popularity import run_popularity_requests
 from reachpoint.plans.resumable import ResumableSearch
 from reachpoint.plans.tuning import run_clustering_requests, run_k_sweep
 from reachpoint.scale.bounded import local_table
@@ -75,8 +76,10 @@ def test_rerunning_a_day_replaces_only_that_day(spark, output, tmp_path):
 
 def test_merging_a_month_twice_changes_no_estimate(spark, sales, output):
     for delivery in ("first", "again"):
-        SketchArchive(spark, output).add(sales, delivery)
-    yearly = SketchArchive(spark, output).popularity(["year"])
+        SketchArchive(spark, output).merge(sales, delivery)
+    archive = SketchArchive(spark, output)
+    yearly = archive.popularity(["year"])
+    assert archive.read().count() == 5
     assert sorted_rows(yearly.select("product_id", "estimate")) == [("a", 2), ("b", 1), ("c", 1)]
 
 

@@ -11,6 +11,7 @@ from reachpoint.kernels.geometry import distance
 from reachpoint.operators.points import InvalidPointError, assign_shards, validation_report
 from reachpoint.scale.bounded import local_table
 from reachpoint.sources.stored import AppendTable, KeyedTable, SnapshotTable, load, store
+from reachpoint.sources.tables import stream_table
 from reachpoint.sources.text import RejectedLineError, read_lines, read_points, read_transactions
 from tests.support import point_table, sorted_rows
 
@@ -20,7 +21,7 @@ def test_ids_follow_the_lines_however_files_are_split(spark, configure, tmp_path
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     (tmp_path / "b.txt").write_text("x,y\n" + "\r\n".join(f"{n}, 0," for n in range(50, 400)))
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"".join(b"%d,0\n\n" % n for n in range(50))))
-    points = read_points(spark, str(tmp_path))
+    points = read_points(spark, str(tmp_path), strict=False)
     line_numbers = [*range(0, 100, 2), *range(1, 351)]
     expected = [(n, line_no, [n, 0]) for n, line_no in enumerate(line_numbers)]
     assert sorted_rows(points.drop("file_name")) == expected
@@ -28,21 +29,30 @@ def test_ids_follow_the_lines_however_files_are_split(spark, configure, tmp_path
 
 def test_points_of_any_dimension(spark, tmp_path):
     (tmp_path / "points.txt").write_text("1,2,3\n4,5\n6,7,8")
-    assert read_points(spark, str(tmp_path)).count() == 2
-    assert read_points(spark, str(tmp_path), dimension=2).first().features == [4, 5]
+    assert read_points(spark, str(tmp_path), strict=False).count() == 2
+    assert read_points(spark, str(tmp_path), dimension=2, strict=False).first().features == [4, 5]
     with pytest.raises(RejectedLineError, match="'line_no': 1, 'line': '4,5'.*field_count"):
-        read_points(spark, str(tmp_path), strict=True)
+        read_points(spark, str(tmp_path))
 
 
 def test_transaction_fields_keep_every_character(spark, tmp_path):
     # The second line is corrupted on purpose; both are made up for the test.
     lines = ['7,09a,"MUG\\ ,+2,2024-03-10 02:30:00,n/a,,Land ', "7,9,,x,,,,"]
     (tmp_path / "till.csv").write_text("\n".join(lines))
-    assert sorted_rows(read_transactions(spark, str(tmp_path)).drop("file_name")) == [
+    accepted = read_transactions(spark, str(tmp_path), strict=False)
+    assert sorted_rows(accepted.drop("file_name")) == [
         ("7", "09a", '"MUG\\ ', 2, datetime(2024, 3, 10, 2, 30), None, None, "Land ")
     ]
     with pytest.raises(RejectedLineError, match="quantity"):
-        read_transactions(spark, str(tmp_path), strict=True)
+        read_transactions(spark, str(tmp_path))
+
+
+def test_a_table_folder_streams_like_a_single_file(spark, tmp_path):
+    spark.range(50, numPartitions=3).write.parquet(f"{tmp_path}/numbers.parquet")
+    stream = stream_table(spark, str(tmp_path), "numbers")
+    query = stream.writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 50
 
 
 def test_a_missing_path_is_refused(spark):
