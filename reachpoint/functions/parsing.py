@@ -32,8 +32,9 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return _matching(text, TIMESTAMP).try_cast("timestamp_ntz")
 
 
-def strip_trailing_commas(text: ColumnOrName) -> Column:
-    return F.rtrim(text, F.lit(","))
+def count_fields(text: ColumnOrName) -> Column:
+    """The number of comma-separated fields, ignoring commas at the very end."""
+    return F.size(F.split(F.regexp_replace(text, r"(?<!,),++\z", ""), ","))
 
 
 def parse_numbers(text: ColumnOrName) -> Column:
@@ -42,7 +43,7 @@ def parse_numbers(text: ColumnOrName) -> Column:
     Spaces may surround each number, and commas at the very end are ignored.
     """
     text = _matching(text, f"{VECTOR},*+")
-    return F.split(strip_trailing_commas(text), ",").try_cast("array<double>")
+    return F.split(F.btrim(text, F.lit(",")), ",").try_cast("array<double>")
 
 
 def parse_vector(text: ColumnOrName) -> Column:

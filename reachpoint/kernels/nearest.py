@@ -39,7 +39,7 @@ class NearestCenter:
             assignment = Assignment(queries).add(*self._centers)
             return self._ranks[assignment.owner], assignment.distance
         rows, distances = self._index.search(queries)
-        return self._ranks[rows[:, 0]], distances[:, 0]
+        return self._ranks[rows], distances[:, 0]
 
 
 class NeighbourIndex:
@@ -53,20 +53,30 @@ class NeighbourIndex:
         self._leaves = targets[self._rows]
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the target rows and their distances, nearest first; ties to earlier rows."""
+        """Per query, the row of its nearest target and the `k` smallest distances, ascending."""
         at_home = self._distances(queries, self._tree.home(queries))
-        reach = np.nan_to_num(np.sort(at_home, axis=1)[:, self.k - 1], nan=np.inf, posinf=np.inf)
-        rows = np.empty((len(queries), self.k), int)
+        reach = np.fmin(np.sort(at_home, axis=1)[:, self.k - 1], np.inf)
+        nearest = np.full(len(queries), np.iinfo(np.int64).max)
         distances = np.empty((len(queries), self.k))
         for query, leaf in self._tree.within(queries, reach):
             found = self._distances(queries[query], leaf)
             pair, slot = np.nonzero(found <= reach[query, None])
             query, row, found = query[pair], self._rows[leaf[pair], slot], found[pair, slot]
             starts = np.flatnonzero(np.diff(query, prepend=-1))
-            best = np.lexsort((row, found, query))[starts[:, None] + np.arange(self.k)]
-            rows[query[starts]], distances[query[starts]] = row[best], found[best]
-        return rows, distances
+            first_k = starts[:, None] + np.arange(self.k)
+            distances[query[starts]] = _sorted_within(query, found)[first_k]
+            is_nearest = found == distances[query, 0]
+            np.minimum.at(nearest, query[is_nearest], row[is_nearest])
+        return nearest, distances
 
     def _distances(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """From each query to the targets of one leaf; NaN for the leaf's padding."""
         found = distance(queries[:, None], self._leaves.take(leaves, axis=0))
         return np.where(self._tree.real.take(leaves, axis=0), found, np.nan)
+
+
+def _sorted_within(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values in order of group and then value. Two plain sorts beat one on two keys."""
+    by_value = values.argsort()
+    places = np.sort(groups[by_value] * len(values) + np.arange(len(values))) % len(values)
+    return values[by_value[places]]

@@ -119,7 +119,7 @@ class _Targets:
 
     def search(self, features: pa.Array) -> dict:
         rows, distances = self._index.search(to_matrix(features, self._dimension))
-        return {"nearest_id": self._ids[rows[:, 0]], "distances": to_vectors(distances)}
+        return {"nearest_id": self._ids[rows], "distances": to_vectors(distances)}
 
 
 def _plan_tiles(

@@ -55,6 +55,7 @@ def top_rows(
     if n > TOP_ROWS.rows(rows):
         placed = with_position(rows, order, name, by)
     else:
+        # Without keys the window has a single partition, but it sees only the n rows of the limit.
         contenders = rows if by else rows.orderBy(*order).limit(n)
         window = Window.partitionBy(*by).orderBy(*order)
         placed = contenders.withColumn(name, F.row_number().over(window))

@@ -5,64 +5,65 @@ position. Only histograms are shuffled, however many rows there are and however
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachpoint.functions.evaluation import evaluate_once
+
+# The first histogram is logarithmic, so it needs no knowledge of the range of the values.
 _BUCKETS_PER_DOUBLING = 64
 _BUCKETS_PER_RANGE = 2**14
 
 
+class _Bucket(NamedTuple):
+    """The `size` values from `low` to `high`, both of which occur."""
+
+    low: float
+    high: float
+    size: int
+
+
 class DescendingValues:
     """The non-negative doubles of one column, addressed by position from the largest."""
 
     def __init__(self, rows: DataFrame, column: str):
         self._values = rows.select(F.col(column).alias("value"))
-        self._coarse = self._histogram(F.floor(F.log2("value") * _BUCKETS_PER_DOUBLING))
+        bucket = F.floor(F.log2("value") * _BUCKETS_PER_DOUBLING)
+        self._buckets = _histogram(self._values.withColumn("bucket", bucket))
 
     def __len__(self) -> int:
-        return int(self._coarse["count"].sum())
+        return sum(bucket.size for bucket in self._buckets)
 
     def at(self, positions: Iterable[int]) -> dict[int, float]:
         """The value at each position, from 1."""
-        found = {}
-        pending = {position: (0.0, np.inf, position) for position in positions}
-        histogram = self._coarse
+        positions = list(positions)
         while True:
-            narrowed = {key: _narrow(histogram, *bracket) for key, bracket in pending.items()}
-            found |= {key: low for key, (low, high, _) in narrowed.items() if low == high}
-            pending = {key: bracket for key, bracket in narrowed.items() if key not in found}
-            if not pending:
-                return found
-            histogram = self._refine({(low, high) for low, high, _ in pending.values()})
-
-    def _refine(self, ranges: set[tuple[float, float]]) -> dict[str, np.ndarray]:
+            holders = dict(zip(positions, map(self._holder, positions)))
+            mixed = {bucket for bucket in holders.values() if bucket.low < bucket.high}
+            if not mixed:
+                return {position: bucket.low for position, bucket in holders.items()}
+            self._split(mixed)
+
+    def _holder(self, position: int) -> _Bucket:
+        for bucket in self._buckets:
+            position -= bucket.size
+            if position <= 0:
+                return bucket
+        raise IndexError("there are not that many values")
+
+    def _split(self, buckets: set[_Bucket]) -> None:
         value = F.col("value")
-        buckets = [
-            F.when(value.between(low, high), 2 * i + (value - low) / (high - low))
-            for i, (low, high) in enumerate(ranges)
+        places = [
+            F.when(value.between(low, high), 2 * number + (value - low) / (high - low))
+            for number, (low, high, _) in enumerate(buckets)
         ]
-        return self._histogram(F.floor(F.coalesce(*buckets) * _BUCKETS_PER_RANGE), partial=True)
-
-    def _histogram(self, bucket: Column, partial: bool = False) -> dict[str, np.ndarray]:
-        values = self._values.withColumn("bucket", bucket)
-        if partial:
-            values = values.where(F.isnotnull("bucket"))
-        buckets = values.groupBy("bucket").agg(
-            F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
-        )
-        table = buckets.toArrow().sort_by([("low", "descending")])
-        return {name: table[name].to_numpy() for name in ("count", "low", "high")}
-
-
-def _narrow(
-    histogram: dict[str, np.ndarray], low: float, high: float, position: int
-) -> tuple[float, float, int]:
-    """The bucket that holds the given position of a range, and the position within the bucket."""
-    buckets = np.flatnonzero((histogram["low"] >= low) & (histogram["high"] <= high))
-    ends = np.cumsum(histogram["count"][buckets])
-    hit = np.searchsorted(ends, position)
-    bucket = buckets[hit]
-    within = position - ends[hit] + histogram["count"][bucket]
-    return float(histogram["low"][bucket]), float(histogram["high"][bucket]), int(within)
+        finer = evaluate_once(F.floor(F.coalesce(*places) * _BUCKETS_PER_RANGE))
+        parts = _histogram(self._values.withColumn("bucket", finer).where(F.isnotnull("bucket")))
+        self._buckets = sorted({*self._buckets, *parts} - buckets, reverse=True)
+
+
+def _histogram(values: DataFrame) -> list[_Bucket]:
+    buckets = values.groupBy("bucket").agg(F.min("value"), F.max("value"), F.count("*"))
+    return sorted(map(_Bucket._make, buckets.drop("bucket").collect()), reverse=True)

@@ -15,7 +15,7 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def read_all(self, pattern: str) -> list[str]:
-        """The text of every file that matches the glob `pattern`, in order of their names."""
+        """The text of every file that matches the glob `pattern`."""
         texts = []
         for status in self._files.globStatus(self._child(pattern)) or []:
             stream = self._files.open(status.getPath())

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from reachpoint.scale.bounded import try_broadcast
-from reachpoint.scale.lineage import cached
+from reachpoint.scale.lineage import materialize
 from reachpoint.sources.files import Folder
 
+# The property that tells readers to keep only the newest write of each key.
+_KEYED_BY = "keyed_by"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -45,8 +48,8 @@ class StoredTable:
         self.path = path
         self._partition_by = list(partition_by)
         self._folder = Folder(spark, path)
-        records = self._folder.read_all("_commits/*.json")
-        self._commits = [Commit(**json.loads(record)) for record in records]
+        commits = (Commit(**json.loads(text)) for text in self._folder.read_all("_commits/*.json"))
+        self._commits = sorted(commits, key=lambda commit: commit.number)
         self._own_commits: list[Commit] = []
 
     @property
@@ -206,16 +209,15 @@ class KeyedTable(StoredTable):
         if compact:
             untouched = self.read().join(rows.select(*self._keys), self._keys, "left_anti")
             rows = rows.unionByName(untouched)
-        self._write(rows, batch, complete=compact)
+        self._write(rows, batch, complete=compact, properties={_KEYED_BY: self._keys})
 
     def accumulate(self, rows: DataFrame, batch: object, **combine: Column) -> None:
         """Fold one row per key into the stored one, with an aggregate for each other column."""
-        if not self.exists or self.has(batch):
-            self.upsert(rows, batch)
-            return
-        with cached(rows):
+        if self.exists and not self.has(batch):
+            rows = materialize(rows)
             both = rows.unionByName(self.lookup(rows)).groupBy(*self._keys)
-            self.upsert(both.agg(*(total.alias(name) for name, total in combine.items())), batch)
+            rows = both.agg(*(total.alias(name) for name, total in combine.items()))
+        self.upsert(rows, batch)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         if len(self._in_force()) > 1:
@@ -232,5 +234,7 @@ def store(
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a table that was written by `store`."""
-    return SnapshotTable(spark, path).read()
+    """The current content of a stored table of any kind."""
+    table = StoredTable(spark, path)
+    keys = table.properties.get(_KEYED_BY)
+    return KeyedTable(spark, path, keys).read() if keys else table.read()

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_integer, require_text
 from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.functions.parsing import (
+    count_fields,
     parse_decimal,
     parse_integer,
     parse_numbers,
     parse_timestamp,
-    strip_trailing_commas,
 )
 from reachpoint.functions.vectors import is_valid_vector
 from reachpoint.operators.points import with_dimension
@@ -95,8 +95,7 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
 def parse_point_lines(lines: DataFrame, dimension: int) -> DataFrame:
     """Add each line's vector as `features` and the `reason` for rejecting it."""
     require_integer(1, dimension=dimension)
-    n_fields = F.size(F.split(strip_trailing_commas("line"), ","))
-    defect = _shape_defect(n_fields, dimension).otherwise("coordinate")
+    defect = _shape_defect(count_fields("line"), dimension).otherwise("coordinate")
     reason = F.when(is_valid_vector("features", dimension), F.lit(None)).otherwise(defect)
     parsed = lines.withColumn("features", evaluate_once(parse_numbers("line")))
     return parsed.withColumn("reason", reason)

@@ -1,10 +1,15 @@
+import subprocess
+import sys
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from reachpoint.kernels.cover import smallest_distance
 from reachpoint.scale.bounded import collect_if_small
 from reachpoint.scale.limits import BROADCAST_VALUES, TASK_VALUES, TOP_ROWS
 from reachpoint.scale.lineage import shared_folder
@@ -75,6 +80,14 @@ def test_selection_is_exact_for_ties_zeros_and_neighbouring_doubles(spark):
     assert ordered.at(positions) == {place: np.sort(values)[-place] for place in positions}
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(partial(smallest_distance, np.array([[0.0], [3.0]])))
+    script = "import pickle, sys; sys.modules['reachpoint'] = None; "
+    script += "print(pickle.load(sys.stdin.buffer)())"
+    output = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
+    assert float(output) == 3.0
+
+
 class ClusterContext:
     """Stands in for the context of a cluster, which a test cannot start."""
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reachpoint.functions.parsing import parse_vector
 from reachpoint.functions.vectors import euclidean
 from reachpoint.kernels.geometry import distance
 from reachpoint.operators.points import InvalidPointError, assign_shards, validation_report
@@ -13,7 +14,7 @@ from reachpoint.scale.bounded import local_table
 from reachpoint.sources.stored import AppendTable, KeyedTable, SnapshotTable, load, store
 from reachpoint.sources.tables import stream_table
 from reachpoint.sources.text import RejectedLineError, read_lines, read_points, read_transactions
-from tests.support import point_table, sorted_rows
+from tests.support import line_table, point_table, sorted_rows
 
 
 @pytest.mark.parametrize("split_bytes", [300, 2**27])
@@ -35,6 +36,12 @@ def test_points_of_any_dimension(spark, tmp_path):
         read_points(spark, str(tmp_path))
 
 
+def test_very_long_lines_are_parsed_whole(spark):
+    lines = line_table(spark, a=["1.5," * 200_000, "1.5," * 200_000 + "x", "0" * 500_000 + "7,1"])
+    sizes = lines.select("line_no", F.array_size(parse_vector("line")))
+    assert sorted_rows(sizes) == [(0, 200_000), (1, None), (2, 2)]
+
+
 def test_transaction_fields_keep_every_character(spark, tmp_path):
     # The second line is corrupted on purpose; both are made up for the test.
     lines = ['7,09a,"MUG\\ ,+2,2024-03-10 02:30:00,n/a,,Land ', "7,9,,x,,,,"]
@@ -136,4 +143,4 @@ def test_accumulating_survives_repeats_and_compaction(spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
         rows = local_table(spark, [(-1, 1), (batch, 1)], "key int, n bigint")
         table.accumulate(rows, batch, n=F.sum("n"))
-    assert sorted_rows(table.read()) == [(-1, 5), *((key, 1) for key in range(5))]
+    assert sorted_rows(load(spark, str(tmp_path))) == [(-1, 5), *((key, 1) for key in range(5))]
