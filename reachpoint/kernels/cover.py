@@ -10,6 +10,8 @@ from reachpoint.kernels.geometry import box_gap, box_span, distance, distance_ma
 from reachpoint.kernels.nearest import NeighbourIndex, first_copies
 from reachpoint.kernels.traversal import Assignment
 
+OUT_OF_RANGE = "the distances of these points do not fit a double; rescale them"
+
 # Up to this many points, one distance matrix is cheaper than boxes.
 _MATRIX_POINTS = 400
 _LEAF_SIZE = 64
@@ -81,7 +83,7 @@ class CoverProblem:
                 if not picks or picks[-1].uncovered_weight <= z:
                     return picks, initial, guesses
             radius, guesses = 2 * radius, guesses + 1
-        raise OverflowError("the distances of these points do not fit a double; rescale them")
+        raise OverflowError(OUT_OF_RANGE)
 
     def _packing_radius(self, k: int, z: int) -> float:
         """Below this radius, `k` balls miss more than `z` of some k+z+1 well-separated points."""

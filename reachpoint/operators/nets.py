@@ -2,6 +2,7 @@
 
 Square tiles choose centers side by side. Where two tiles chose too close to their border, the
 larger id gives way. The few points left uncovered go through the same steps with shifted tiles.
+Tiles shrink as the dimension grows, so this is efficient for points of a few coordinates.
 """
 
 import itertools

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_non_negative
 from reachpoint.functions.grid import JOIN_AXES, join_cell
-from reachpoint.functions.vectors import coordinates, is_finite, norm
+from reachpoint.functions.vectors import coordinates, is_finite
 from reachpoint.kernels.arrays import to_matrix
-from reachpoint.kernels.cover import covering_factor, smallest_distance
+from reachpoint.kernels.cover import OUT_OF_RANGE, covering_factor, smallest_distance
 from reachpoint.operators.cover import CENTER_COLUMNS, PointSets, center_columns, load_problem
 from reachpoint.operators.large_cover import cover_across_tasks
 from reachpoint.operators.points import checked_points, distinct_locations
@@ -31,6 +31,8 @@ SEARCH_STATISTICS = ("initial_radius", "final_radius", "guesses")
 _SOLUTION_COLUMNS = f"{CENTER_COLUMNS}, initial_radius double, final_radius double, guesses int"
 # Guesses that a large set tries in the same passes; the accepted one is usually among the first.
 GUESSES_AT_ONCE = 4
+# Guesses that one cheap aggregation can rule out before those.
+_GUESSES_SCREENED = 16
 
 
 def weighted_kcenter_outliers(
@@ -89,64 +91,71 @@ def _search_group(table: pa.Table, alpha: float, dimension: int) -> dict:
 
 def _search_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataFrame | None:
     """The solutions of the large sets, or None if none of them has any weight."""
-    pending, solutions = materialize(_first_plausible_guess(rows, alpha, dimension)), []
-    guess = F.col("guesses")
+    largest_k, prefix = rows.agg(F.max("k"), F.max(F.expr("k + z + 1"))).first()
+    pending, solutions = materialize(_first_guesses(rows, prefix, dimension)), []
     while not pending.isEmpty():
-        next_guesses = F.explode(F.sequence(guess, guess + GUESSES_AT_ONCE - 1))
-        trials = (
-            lookup_join(rows, pending.withColumn("guesses", next_guesses), [GROUP])
-            .withColumn(GROUP, F.struct(GROUP, "guesses"))
-            .withColumn("radius", _radius_of_guess())
-        )
+        pending = materialize(_skip_hopeless(rows, pending, largest_k, alpha, dimension))
+        trials = _per_guess(rows, pending, GUESSES_AT_ONCE)
+        trials = trials.withColumn(GROUP, F.struct(GROUP, "guesses"))
         picks = cover_across_tasks(trials, alpha, dimension).withColumn(GROUP, F.col(GROUP)[GROUP])
-        succeeds = F.when(F.col("uncovered_weight") <= F.col("z"), guess)
-        picks = picks.withColumn("accepted", F.min(succeeds).over(Window.partitionBy(GROUP)))
-        accepted = picks.where(guess == F.col("accepted"))
-        solutions.append(materialize(accepted.withColumnRenamed("radius", "final_radius")))
+        succeeds = F.when(F.col("uncovered_weight") <= F.col("z"), F.col("guesses"))
+        accepted = (
+            picks.withColumn("first_success", F.min(succeeds).over(Window.partitionBy(GROUP)))
+            .where("guesses = first_success")
+            .withColumnRenamed("radius", "final_radius")
+        )
+        solutions.append(materialize(accepted))
         unsolved = pending.join(solutions[-1], GROUP, "left_anti")
-        pending = materialize(unsolved.withColumn("guesses", guess + GUESSES_AT_ONCE))
+        pending = materialize(unsolved.withColumn("guesses", F.col("guesses") + GUESSES_AT_ONCE))
     return reduce(DataFrame.unionByName, solutions) if solutions else None
 
 
-def _first_plausible_guess(rows: DataFrame, alpha: float, dimension: int) -> DataFrame:
-    """Per group of positive weight, its `initial_radius` and the first of the `guesses` to run.
+def _first_guesses(rows: DataFrame, prefix: int, dimension: int) -> DataFrame:
+    """Per group of positive weight: the weight `to_cover`, `initial_radius` and `guesses` of 1."""
+    first = top_rows(rows, ["priority"], prefix, "place", by=[GROUP]).where("place <= k + z + 1")
+    return (
+        rows.where("weight > 0")
+        .groupBy(GROUP)
+        .agg((F.sum("weight") - F.first("z")).alias("to_cover"))
+        .join(_half_smallest_distance(first, prefix, dimension), GROUP)
+        .withColumn("guesses", F.lit(1))
+    )
+
+
+def _skip_hopeless(
+    rows: DataFrame, pending: DataFrame, k: int, alpha: float, dimension: int
+) -> DataFrame:
+    """Advance each pending group's `guesses` past those that must fail.
 
     A ball touches at most two cells per axis of a grid a little wider than the ball. If even the
-    heaviest cells that k balls could touch leave more than z, the guess must fail.
+    heaviest cells that k balls could touch hold too little weight, no cover can succeed.
     """
-    k, prefix = rows.agg(F.max("k"), F.max(F.col("k") + F.col("z") + 1)).first()
-    first = top_rows(rows, ["priority"], prefix, "place", by=[GROUP]).where("place <= k + z + 1")
-    position = coordinates("features", dimension)
-    groups = rows.groupBy(GROUP).agg(
-        F.sum("weight").alias("total"),
-        (F.sum("weight") - F.first("z")).alias("to_cover"),
-        norm(F.max(x) - F.min(x) for x in position).alias("diameter"),
-    )
-    doublings = F.log2(F.try_divide("diameter", "initial_radius"))
-    overflow = F.raise_error("the distances of these points do not fit a double; rescale them")
-    last_guess = F.when(is_finite(doublings), F.ceil(doublings) + 1).otherwise(overflow)
-    ladder = materialize(
-        groups.where("total > 0")
-        .join(_half_smallest_distance(first, prefix, dimension), GROUP)
-        .withColumn("guesses", F.explode(F.sequence(F.lit(1), last_guess.cast("int"))))
+    side = 2.01 * covering_factor(alpha) * F.col("radius")
+    trial = pending.columns
+    cells = (
+        _per_guess(rows, pending, _GUESSES_SCREENED)
+        .groupBy(*trial, join_cell(coordinates("features", dimension), side).alias("cell"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    cell = join_cell(position, 2.01 * covering_factor(alpha) * _radius_of_guess())
-    trial = [GROUP, "initial_radius", "to_cover", "guesses"]
-    per_guess = lookup_join(rows, ladder, [GROUP])
-    cells = per_guess.groupBy(*trial, cell).agg(F.sum("weight").alias("weight"))
     touched = k * 2 ** min(dimension, JOIN_AXES)
+    plausible = F.when(F.col("coverable") >= F.col("to_cover"), F.col("guesses"))
     return (
-        top_rows(cells.select(*trial, "weight"), [F.desc("weight")], touched, "place", by=trial)
+        top_rows(cells, [F.desc("weight")], touched, "place", by=trial)
         .groupBy(*trial)
         .agg(F.sum("weight").alias("coverable"))
-        .where("coverable >= to_cover")
-        .groupBy(GROUP, "initial_radius")
-        .agg(F.min("guesses").alias("guesses"))
+        .groupBy(GROUP, "to_cover", "initial_radius")
+        .agg(F.coalesce(F.min(plausible), F.max("guesses") + 1).alias("guesses"))
     )
 
 
-def _radius_of_guess() -> Column:
-    return F.col("initial_radius") * F.pow(2.0, F.col("guesses") - 1)
+def _per_guess(rows: DataFrame, pending: DataFrame, count: int) -> DataFrame:
+    """The rows of each pending group once for each of its next guesses, with that `radius`."""
+    upcoming = F.explode(F.sequence("guesses", F.col("guesses") + count - 1))
+    radius = F.col("initial_radius") * F.pow(2.0, F.col("guesses") - 1)
+    usable = is_finite(radius) & (radius > 0)
+    checked = F.when(usable, radius).otherwise(F.raise_error(OUT_OF_RANGE))
+    ladder = pending.withColumn("guesses", upcoming).withColumn("radius", checked)
+    return lookup_join(rows, ladder, [GROUP])
 
 
 def _half_smallest_distance(first: DataFrame, at_most: int, dimension: int) -> DataFrame:

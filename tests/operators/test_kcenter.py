@@ -136,6 +136,15 @@ def test_large_and_small_sets_are_solved_alike(spark, configure):
     assert sorted_rows(solutions.drop("features")) == expected
 
 
+def test_a_large_set_gets_past_dozens_of_hopeless_guesses(spark, configure):
+    configure(COVER_POINTS.setting, 60)
+    vectors = np.vstack([(0, 0), (0, 1e-7), clumps(1, 300), (1e120, 0)])
+    solution = kcenter_outliers_direct(point_table(spark, vectors), k=2, z=20)
+    expected = brute_force.radius_search(vectors, 2, 20)
+    assert len(expected.history) > 24
+    assert sorted_rows(solution.drop("features")) == expected.table(range(len(vectors)))
+
+
 def test_coreset_too_large_for_a_task_keeps_its_order(spark, configure):
     configure(COVER_POINTS.setting, 20)
     vectors, ids = clumps(6, 600), np.arange(600) * 3 - 900

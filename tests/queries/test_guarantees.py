@@ -153,7 +153,8 @@ def test_local_search_lowers_the_objective(columns, tables):
 def test_kmeans_has_converged(columns, tables):
     ranks, x, y, sizes, errors, objectives = columns(clustering.kmeans_baseline)
     vectors, centers = tables.pickups.vectors, np.column_stack([x, y])
-    assert list(ranks) == list(range(10)) and sizes.min() >= 1
+    assert list(ranks) == list(range(min(10, len(np.unique(vectors, axis=0)))))
+    assert sizes.min() >= 1
     assert set(objectives) == {brute_force.objective(vectors, centers, 100)}
     assert_converged_means(tables, centers, 0, sizes, errors)
 
