@@ -55,20 +55,16 @@ def greedy_product_reach(transactions: DataFrame, h: int) -> DataFrame:
     that the next pick counts shrinks quickly.
     """
     require_integer(1, h=h)
-    pairs = unreached = materialize(product_customer_pairs(transactions))
+    unreached = materialize(product_customer_pairs(transactions))
+    popularity = gains = materialize(count_buyers(unreached))
     picks, reached = [], 0
-    for rank in range(1, h + 1):
-        best = count_buyers(unreached).orderBy(*most_first()).first()
-        if best is None:
-            break
+    while (best := gains.orderBy(*most_first()).first()) is not None:
         reached += best.popularity
-        picks.append((rank, best.product_id, best.popularity, reached))
-        if rank < h:
-            buyers = unreached.where(F.col("product_id") == best.product_id).select("customer_id")
-            unreached = materialize(lookup_join(unreached, buyers, ["customer_id"], "left_anti"))
+        picks.append((len(picks) + 1, best.product_id, best.popularity, reached))
+        if len(picks) == h:
+            break
+        buyers = unreached.where(F.col("product_id") == best.product_id).select("customer_id")
+        unreached = materialize(lookup_join(unreached, buyers, ["customer_id"], "left_anti"))
+        gains = count_buyers(unreached)
     chosen = local_table(transactions.sparkSession, picks, _REACH_COLUMNS)
-    return (
-        lookup_join(pairs, chosen, ["product_id"])
-        .groupBy(*chosen.columns)
-        .agg(F.count("*").alias("popularity"))
-    )
+    return chosen.join(popularity, "product_id").select(*chosen.columns, "popularity")
