@@ -1,6 +1,7 @@
 """Argument checks that fail before any Spark job starts."""
 
 import math
+from collections.abc import Sized
 from numbers import Integral, Real
 
 
@@ -40,6 +41,13 @@ def require_budgets(k: int, z: int) -> None:
     require_integer(0, z=z)
 
 
+def require_some(**values: Sized) -> None:
+    """Refuse any named collection that is empty."""
+    for name, value in values.items():
+        if len(value) == 0:
+            raise ValueError(f"{name} must not be empty")
+
+
 def require_text(**values: object) -> None:
     """Refuse any named value that is missing, empty or not a string."""
     for name, value in values.items():

@@ -1,4 +1,4 @@
-"""The command line: run a job on text files, store its results and print a summary."""
+"""The command line: run a job, store its results and print a summary."""
 
 import argparse
 from collections.abc import Callable, Mapping, Sequence
@@ -12,8 +12,11 @@ from reachpoint.plans.clustering import (
 )
 from reachpoint.plans.ingest import load_points, load_transactions
 from reachpoint.plans.popularity import popularity_from_files
+from reachpoint.queries.catalog import all_queries
 from reachpoint.session import get_session
-from reachpoint.sources.text import read_lines
+from reachpoint.sources.stored import store
+from reachpoint.sources.text import read_lines, stream_lines
+from reachpoint.streaming.transactions import TransactionIngest
 
 # Rows that are printed as a preview; the stored tables are always complete.
 _PREVIEW_ROWS = 50
@@ -64,6 +67,18 @@ def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_values({"n_accepted": stored.count()})
 
 
+def _stream_transactions(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = TransactionIngest(spark, options.output)
+    job.start(stream_lines(spark, options.input), options.every).awaitTermination()
+    if job.transactions.exists:
+        job.result().show(_PREVIEW_ROWS, truncate=False)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = all_queries()[options.name](spark, options.tables)
+    store(result, options.output).show(_PREVIEW_ROWS)
+
+
 def _print_clustering(result: ClusteringResult) -> None:
     result.report.show(_PREVIEW_ROWS, truncate=False)
     _print_values({f"seconds for {name}": f"{spent:.3f}" for name, spent in result.seconds.items()})
@@ -84,41 +99,66 @@ def _at_least(minimum: int) -> Callable[[str], int]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("input", help="a file or folder of headerless, comma-separated text")
-    files.add_argument("output", help="the folder for results and rejected lines")
-    files.add_argument("--strict", action="store_true", help="fail on a line that cannot be used")
-
-    points = argparse.ArgumentParser(add_help=False, parents=[files])
-    points.add_argument(
-        "--dimension", type=_at_least(1), help="coordinates per point (default: the most common)"
-    )
-
-    budgets = argparse.ArgumentParser(add_help=False, parents=[points])
-    budgets.add_argument("-k", type=_at_least(1), required=True, help="the most centers")
-    budgets.add_argument("-z", type=_at_least(0), required=True, help="the outliers to ignore")
-
     parser = argparse.ArgumentParser(prog="reachpoint", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def job(name: str, run: Callable, shared: argparse.ArgumentParser, purpose: str):
-        command = jobs.add_parser(name, parents=[shared], help=purpose, description=purpose)
-        command.set_defaults(run=run)
-        return command
+    def add_job(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=purpose, description=purpose)
+        job.set_defaults(run=run)
+        return job
 
-    popularity = job("popularity", _popularity, files, "list products by their distinct customers")
-    popularity.add_argument(
+    job = add_job("popularity", _popularity, "list products by their distinct customers")
+    _add_text_arguments(job)
+    job.add_argument(
         "--partitions", type=_at_least(1), required=True, help="the fewest partitions to parse in"
     )
-    popularity.add_argument(
+    job.add_argument(
         "--top", type=int, required=True, help="products to list; 0 for all, negative for none"
     )
-    popularity.add_argument("--country", required=True, help="an exact country name, or 'all'")
+    job.add_argument("--country", required=True, help="an exact country name, or 'all'")
+
+    job = add_job("cluster-direct", _cluster_direct, "cluster each point file without a coreset")
+    _add_clustering_arguments(job)
+
+    job = add_job("cluster-coreset", _cluster_coreset, "cluster all points through a coreset")
+    _add_clustering_arguments(job)
+    job.add_argument("--shards", type=_at_least(1), required=True, help="the shard count")
 
-    job("cluster-direct", _cluster_direct, budgets, "cluster each point file without a coreset")
-    coreset = job("cluster-coreset", _cluster_coreset, budgets, "cluster all points via coresets")
-    coreset.add_argument("--shards", type=_at_least(1), required=True, help="the shard count")
+    job = add_job("load-transactions", _load_transactions, "store transaction files as a table")
+    _add_text_arguments(job)
 
-    job("load-transactions", _load_transactions, files, "store transaction files as a table")
-    job("load-points", _load_points, points, "store point files as a table with ids")
+    job = add_job("load-points", _load_points, "store point files as a table with ids")
+    _add_point_arguments(job)
+
+    job = add_job("stream-transactions", _stream_transactions, "load newly arrived transactions")
+    job.add_argument("input", help="the folder in which transaction files arrive")
+    job.add_argument("output", help="the folder for the tables and the stream's progress")
+    job.add_argument("--every", help="keep running at an interval such as '1 minute'")
+
+    job = add_job("query", _query, "run a ready-made query on Parquet tables")
+    queries = all_queries()
+    job.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    job.add_argument("tables", help="the folder that holds the tables")
+    job.add_argument("output", help="the folder for the result")
+    job.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in queries.items())
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
+
+
+def _add_text_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("input", help="a file or folder of headerless, comma-separated text")
+    job.add_argument("output", help="the folder for results and rejected lines")
+    job.add_argument("--strict", action="store_true", help="fail on a line that cannot be used")
+
+
+def _add_point_arguments(job: argparse.ArgumentParser) -> None:
+    _add_text_arguments(job)
+    job.add_argument(
+        "--dimension", type=_at_least(1), help="coordinates per point (default: the most common)"
+    )
+
+
+def _add_clustering_arguments(job: argparse.ArgumentParser) -> None:
+    _add_point_arguments(job)
+    job.add_argument("-k", type=_at_least(1), required=True, help="the most centers")
+    job.add_argument("-z", type=_at_least(0), required=True, help="the outliers to ignore")

@@ -43,7 +43,14 @@ def ball_bounds(
     return bounds
 
 
-def _rims(low, high, other_low, other_high, measures, radius) -> Iterator[tuple[np.ndarray, ...]]:
+def _rims(
+    low: np.ndarray,
+    high: np.ndarray,
+    other_low: np.ndarray,
+    other_high: np.ndarray,
+    measures: np.ndarray,
+    radius: float,
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Per leaf of centers: its rows, the totals in all its balls, and the other rows in doubt."""
     others = BoxTree(other_low, _LEAF_SIZE)
     leaves = other_low[others.rows].min(axis=1), other_high[others.rows].max(axis=1)

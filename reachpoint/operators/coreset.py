@@ -10,8 +10,9 @@ of those gives the next draft. A draft that survives this unchanged is the exact
 pass extends the correct beginning of the draft, typically by dozens of picks.
 """
 
+import logging
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.arguments import require_budgets, require_integer
+from reachpoint.arguments import require_budgets, require_integer, require_some
 from reachpoint.kernels.arrays import to_matrix
 from reachpoint.kernels.traversal import Assignment
 from reachpoint.operators.points import (
@@ -43,6 +44,8 @@ from reachpoint.scale.lineage import cached, materialize
 from reachpoint.scale.ranking import top_rows
 from reachpoint.scale.skew import lookup_join, split_by_size
 
+log = logging.getLogger(__name__)
+
 _PICK_COLUMNS = "center_rank int, point_id bigint, features array<double>, pick_distance double"
 _TALLY_COLUMNS = "size bigint, weight bigint, max_error double, total_error double"
 _CHALLENGER_COLUMNS = "step int, point_id bigint, features array<double>, distance double"
@@ -58,10 +61,10 @@ def farthest_first(points: DataFrame, m: int, by: Sequence[str] = ()) -> DataFra
     return nested_coresets(points, [m], by).drop("size")
 
 
-def nested_coresets(points: DataFrame, sizes: Iterable[int], by: Sequence[str] = ()) -> DataFrame:
+def nested_coresets(points: DataFrame, sizes: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """What `farthest_first` gives for each `size`, from a single traversal."""
-    sizes = list(sizes)
-    for size in sizes or [None]:
+    require_some(sizes=sizes)
+    for size in sizes:
         require_integer(1, size=size)
     sizes = sorted(set(sizes))
     points, dimension = checked_points(points)
@@ -186,7 +189,9 @@ def _settle_draft(blocks: _Blocks, size: int, dimension: int, per_step: int) ->
         named = blocks.visit(draft, challenge, _CHALLENGER_COLUMNS)
         order = [F.desc("distance"), "point_id"]
         revised = traverse(draft, top_rows(named, order, per_step, "place", by=[GROUP, "step"]))
-        if revised.join(draft, [GROUP, "center_rank", "point_id"], "left_anti").isEmpty():
+        changes = revised.join(draft, [GROUP, "center_rank", "point_id"], "left_anti").count()
+        log.info("a pass over the blocks changed %d picks of the draft", changes)
+        if changes == 0:
             return revised
         draft = revised
 

@@ -23,6 +23,7 @@ def kcenter_outliers(
 
     Each shard is reduced to k+z+1 weighted representatives, and the radius search runs on those.
     The work on the points is linear. Shards of about sqrt(n (k+z+1)) points balance both phases.
+    If the points have a `weight`, representatives add it up and `z` is a total weight.
     """
     return solve_coreset(materialize(weighted_coreset(points, k, z, num_shards, by)), k, z, by)
 

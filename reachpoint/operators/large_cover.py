@@ -7,6 +7,8 @@ winners at once. Since the weight of successive picks never rises, sorting the a
 their order. Well-separated clusters take two passes, and no input takes more than k.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from reachpoint.scale.groups import GROUP
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.skew import lookup_join
 
+log = logging.getLogger(__name__)
+
 # A cluster often spans several areas, so a pass follows this many areas per wanted pick.
 _AREAS_PER_PICK = 4
 
@@ -51,7 +55,9 @@ def _find_picks(points: DataFrame, alpha: float, dimension: int) -> DataFrame:
         accepted = _unchallenged(winners.join(trials, "trial"), area)
         picks = materialize(with_dimension(_first_k(accepted, picks), dimension))
         trials = materialize(_still_open(picks))
-        if trials.isEmpty():
+        n_open = trials.count()
+        log.info("a pass of the greedy cover left %d trials open", n_open)
+        if n_open == 0:
             return picks
         unfinished = picks.join(trials, "trial", "left_semi")
         live = materialize(_after_covering(live, unfinished, alpha))

@@ -5,10 +5,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.arguments import require_non_negative
+from reachpoint.arguments import require_non_negative, require_some
 from reachpoint.functions.grid import Length, join_cell, with_cells_in_reach
 from reachpoint.functions.vectors import coordinates, euclidean
 from reachpoint.operators.assignment import assign_nearest
@@ -67,7 +67,8 @@ def uncovered_weight(points: DataFrame, centers: DataFrame, radii: Sequence[floa
 
     One nearest-center search answers all radii, and never lists the centers that reach a point.
     """
-    for radius in radii or [None]:
+    require_some(radii=radii)
+    for radius in radii:
         require_non_negative(radius=radius)
     points = points.select("point_id", "features", checked_weight(points))
     if centers.isEmpty():
@@ -75,7 +76,7 @@ def uncovered_weight(points: DataFrame, centers: DataFrame, radii: Sequence[floa
     else:
         assigned = assign_nearest(points, centers)
 
-    def weight_from(radius: float):
+    def weight_from(radius: float) -> Column:
         return F.coalesce(F.sum(F.when(F.col("distance") >= radius, F.col("weight"))), F.lit(0))
 
     per_radius = [

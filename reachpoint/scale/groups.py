@@ -67,7 +67,7 @@ def map_cogroups(
     """Like `map_groups` for the keys found on both sides, which keep their own partitioning."""
     schema, with_keys = _keyed_output(left, keys, columns)
 
-    def on_both(key, left_table, right_table):
+    def on_both(key: tuple, left_table: pa.Table, right_table: pa.Table) -> pa.Table:
         matched = left_table.num_rows and right_table.num_rows
         return with_keys(key, function(left_table, right_table) if matched else None)
 

@@ -8,6 +8,7 @@ A sample tells how many parts a key needs. Its rows are dealt into those by a ha
 so they should be distinct. The sample only shapes the plan: two rows always meet exactly once.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,6 +20,8 @@ from reachpoint.scale.groups import GROUP, spread
 from reachpoint.scale.limits import JOIN_KEY_ROWS, TASK_VALUES
 from reachpoint.scale.lineage import materialize
 
+log = logging.getLogger(__name__)
+
 # A part of a hot key in a lookup fills a task with rows of about this many values.
 _VALUES_PER_ROW = 32
 # The sample holds this many rows for each part.
@@ -84,6 +87,7 @@ def split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | N
     smallest, largest = sizes.agg(F.min("group_size"), F.max("group_size")).first()
     if largest is None or largest <= limit:
         return rows, None
+    log.info("the largest group has %d rows; those above %d are split up", largest, limit)
     if smallest == largest:
         return rows.limit(0), rows.withColumn("group_size", F.lit(largest))
     oversized = materialize(sizes.where(F.col("group_size") > limit))

@@ -25,8 +25,9 @@ def run(spark, tmp_path, capsys):
     """Runs a command on a text and returns what it printed."""
 
     def command(text, line):
-        (tmp_path / "input.txt").write_text(text)
-        main([*line.split(), str(tmp_path / "input.txt"), str(tmp_path / "out")])
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / "input.txt").write_text(text)
+        main([*line.split(), str(tmp_path / "in"), str(tmp_path / "out")])
         return capsys.readouterr().out
 
     return command
@@ -57,7 +58,12 @@ def test_strict_mode_stops_on_a_rejected_line(run):
 
 @pytest.mark.parametrize(
     ("job", "text", "table", "n_accepted"),
-    [("load-transactions", SALES, "transactions", 8), ("load-points", "1,2\nx\n3,4", "points", 2)],
+    [
+        ("load-transactions", SALES, "transactions", 8),
+        ("stream-transactions", SALES, "transactions", 8),
+        ("load-points", "1,2\nx\n3,4", "points", 2),
+    ],
+    ids=["transactions", "stream", "points"],
 )
 def test_loading_twice_adds_no_rows(spark, run, tmp_path, job, text, table, n_accepted):
     run(text, job)
@@ -75,6 +81,17 @@ def test_clustering_stores_centers_and_reports_times(spark, run, tmp_path, job):
     assert "seconds for solving" in printed
 
 
+def test_a_ready_made_query_is_stored(spark, made_up_tables, tmp_path):
+    main(["query", "top_products", made_up_tables.folder, str(tmp_path)])
+    assert load(spark, str(tmp_path)).count() == 20
+
+
+def test_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "pair_count: The number of distinct product" in capsys.readouterr().out
+
+
 def test_clustering_nothing_is_an_error(run):
     with pytest.raises(ValueError, match="no points"):
         run("x,y", "cluster-coreset -k 1 -z 0 --shards 1 --dimension 2")

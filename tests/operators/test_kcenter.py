@@ -162,6 +162,12 @@ def test_initial_radius_of_a_prefix_that_exceeds_a_task(spark, configure):
     assert sorted_rows(radius) == [(500, brute_force.initial_radius(vectors, 5, 300), True)]
 
 
+def test_a_heavy_point_is_no_outlier_for_the_coreset_solver(spark):
+    points = point_table(spark, [0, 1, 2, 900], weight=[1, 1, 1, 9])
+    assert kcenter_outliers(points, k=1, z=3, num_shards=2).first().point_id == 3
+    assert kcenter_outliers(points.drop("weight"), k=1, z=3, num_shards=2).first().point_id == 0
+
+
 def test_result_does_not_depend_on_partitioning(spark, configure):
     points = point_table(spark, clumps(9, 800))
     before = sorted_rows(kcenter_outliers(points, 4, 6, 5))
