@@ -13,7 +13,7 @@ _MATRIX_CELLS = 2**22
 _BISECTIONS = 4
 
 
-def weighted_objective(distances: np.ndarray, weights: np.ndarray, z: int) -> float:
+def summary_objective(distances: np.ndarray, weights: np.ndarray, z: int) -> float:
     """The largest distance that remains once weight `z` is ignored."""
     order = np.argsort(-distances)
     ignored = np.searchsorted(np.cumsum(weights[order]), z, side="right")
@@ -28,7 +28,7 @@ def improving_exchanges(
     candidates = np.array([*start, *(row for row, _ in spread)])
     distances = distance_matrix(points, points[candidates])
     chosen, random = list(range(len(start))), np.random.default_rng(seed)
-    best, improved = weighted_objective(distances[:, chosen].min(axis=1), weights, z), True
+    best, improved = summary_objective(distances[:, chosen].min(axis=1), weights, z), True
     while improved and best > 0:
         improved = False
         for slot in random.permutation(k):
@@ -58,7 +58,7 @@ def tight_centers(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> np
             low = middle
 
     def objective(rows: np.ndarray) -> float:
-        return weighted_objective(Assignment(points).add(*points[rows]).distance, weights, z)
+        return summary_objective(Assignment(points).add(*points[rows]).distance, weights, z)
 
     # With very few distinct points even the first radius is too large, and the heaviest ones win.
     heaviest = np.argsort(-weights, kind="stable")[:k]
@@ -77,5 +77,5 @@ def _best_addition(
         if left_out.min() > z:
             break
         winner, viable = viable[left_out.argmin()], viable[left_out <= z]
-        to_beat = weighted_objective(np.minimum(to_kept, distances[:, winner]), weights, z)
+        to_beat = summary_objective(np.minimum(to_kept, distances[:, winner]), weights, z)
     return winner, to_beat

@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer, require_some
@@ -102,6 +102,23 @@ def coreset_error(points: DataFrame, sizes: Sequence[int], num_shards: int) -> D
     return wanted.join(errors, "m", "left").fillna({"coreset_size": 0})
 
 
+def objective_lower_bound(coreset: DataFrame, k: int, z: int) -> DataFrame:
+    """One row with a `lower_bound` that no `k` centers with `z` outliers can beat on the points.
+
+    Two of any k+z+1 points must share a center, so half their separation is a bound. The same holds
+    for k+1 representatives that each stand for more than z points, less their `max_error`.
+    """
+
+    def bound(representatives: DataFrame, count: int, error: Column) -> DataFrame:
+        half_separation = F.when(F.count("*") == count, F.min("pick_distance") / 2)
+        return farthest_first(representatives, count).agg((half_separation - error).alias("bound"))
+
+    heavy = coreset.where(F.col("weight") > z)
+    largest_error = heavy.agg(F.max("max_error")).scalar()
+    bounds = bound(coreset, k + z + 1, F.lit(0.0)).union(bound(heavy, k + 1, largest_error))
+    return bounds.agg(F.greatest(F.max("bound"), F.lit(0.0)).alias("lower_bound"))
+
+
 def global_farthest_first(points: DataFrame, k: int) -> DataFrame:
     """k-center without outliers: one traversal of all points, with each pick's `cover_radius`.
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.arguments import require_budgets, require_integer
+from reachpoint.arguments import require_budgets, require_integer, require_share
 from reachpoint.kernels.arrays import to_matrix
 from reachpoint.kernels.exchange import improving_exchanges, tight_centers
 from reachpoint.operators.assignment import assign_nearest
@@ -63,15 +63,22 @@ def sampled_kcenter_outliers(
 
 
 def center_local_search(
-    points: DataFrame, centers: DataFrame, coreset: DataFrame, k: int, z: int
+    points: DataFrame,
+    centers: DataFrame,
+    coreset: DataFrame,
+    k: int,
+    z: int,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Exchange centers for other points, and use spare budget, while the objective falls.
 
     Exchanges are tried on the coreset, where they are cheap, and kept only if one scan confirms a
     lower objective on all points. The points that set the objective then join the coreset, which
-    corrects it where it matters. Returns the centers with `initial_objective` and `objective`.
+    corrects it where it matters. A pass that gains at most `tolerance` of the objective is the
+    last. Returns the centers with `initial_objective` and `objective`.
     """
     require_budgets(k, z)
+    require_share(tolerance=tolerance)
     points, dimension = checked_points(points.select("point_id", "features"))
     centers = materialize(centers.select("center_rank", "point_id", "features"))
     summary = coreset.select("point_id", "features", "weight")
@@ -84,7 +91,9 @@ def center_local_search(
         if best is None or best.objective >= objective:
             break
         centers = trials.where(F.col("trial") == best.trial).drop("trial")
-        objective = best.objective
+        before, objective = objective, best.objective
+        if before - objective <= tolerance * before:
+            break
     return centers.withColumns({"initial_objective": F.lit(initial), "objective": F.lit(objective)})
 
 

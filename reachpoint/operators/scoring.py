@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer
 from reachpoint.operators.assignment import assign_nearest, assign_within_groups
+from reachpoint.operators.points import checked_weight
 from reachpoint.operators.radius_search import SEARCH_STATISTICS
 from reachpoint.scale.bounded import local_table
 from reachpoint.scale.groups import side_by_side
@@ -45,8 +46,14 @@ def kcenter_objective(points: DataFrame, centers: DataFrame, z: int) -> float:
     assigned = assign_nearest(points, centers)
     if z < TOP_ROWS.rows(points):
         return objectives(assigned, z).first().objective
-    distances = DescendingValues(assigned, "distance")
-    return distances.at([z + 1])[z + 1] if z < len(distances) else 0.0
+    return _past_outliers(DescendingValues(assigned, "distance"), z)
+
+
+def weighted_objective(points: DataFrame, centers: DataFrame, z: int) -> float:
+    """The objective when each point counts `weight` times, so that `z` is a total weight."""
+    require_integer(0, z=z)
+    assigned = assign_nearest(points, centers)
+    return _past_outliers(DescendingValues(assigned, "distance", checked_weight(points)), z)
 
 
 def outlier_budget_curve(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -136,6 +143,10 @@ def rank_farthest(assigned: DataFrame, n: int, by: Sequence[str] = ()) -> DataFr
     return top_rows(assigned, [F.desc("distance"), "point_id"], n, "outlier_rank", by)
 
 
+def _past_outliers(distances: DescendingValues, z: int) -> float:
+    return distances.at([z + 1])[z + 1] if z < len(distances) else 0.0
+
+
 def _assign_if_any(points: DataFrame, centers: DataFrame) -> DataFrame:
     """`assign_nearest` for the centers of a solver, which finds none if there are no points."""
     if points.isEmpty():

@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets
 from reachpoint.operators.assignment import assign_to_layouts
-from reachpoint.operators.coreset import farthest_first, nested_coresets, weighted_coreset
+from reachpoint.operators.coreset import (
+    farthest_first,
+    nested_coresets,
+    objective_lower_bound,
+    weighted_coreset,
+)
 from reachpoint.operators.kcenter import kcenter_outliers, kcenter_outliers_direct, solve_coreset
 from reachpoint.operators.layouts import layout_objectives
 from reachpoint.operators.points import checked_points
 from reachpoint.operators.radius_search import SEARCH_STATISTICS
-from reachpoint.operators.scoring import objectives, rank_farthest, summarize_solutions
+from reachpoint.operators.scoring import (
+    clustering_report,
+    objectives,
+    rank_farthest,
+    summarize_solutions,
+)
 from reachpoint.scale.bounded import collect_if_small
 from reachpoint.scale.groups import side_by_side
 from reachpoint.scale.lineage import materialize
@@ -87,6 +97,15 @@ def compare_solvers(points: DataFrame, k: int, z: int, num_shards: int) -> DataF
     return scores.select("solver", "n_centers", "max_distance", "objective")
 
 
+def optimality_gap(points: DataFrame, k: int, z: int, num_shards: int) -> DataFrame:
+    """The coreset solver's `objective`, a `lower_bound` for any k centers, and their `ratio`."""
+    points = checked_points(points)[0].select("point_id", "features")
+    coreset = materialize(weighted_coreset(points, k, z, num_shards))
+    report = clustering_report(points, materialize(solve_coreset(coreset, k, z)), k, z)
+    figures = side_by_side([], report.select("objective"), objective_lower_bound(coreset, k, z))
+    return figures.withColumn("ratio", F.try_divide("objective", "lower_bound"))
+
+
 def _coresets_for(points: DataFrame, settings: DataFrame) -> DataFrame:
     shapes = collect_if_small(settings.select("num_shards", "size"), 2)
     if shapes is None:

@@ -90,6 +90,15 @@ def weighted_kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return centers.drop("features")
 
 
+def demand_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten centers that serve all but a hundred orders, by the weighted coreset solver."""
+    demand = valid_weights(points(spark, folder, "demand_points"))
+    centers = materialize(kcenter.kcenter_outliers(demand, K, Z, SHARDS))
+    objective = 0.0 if centers.isEmpty() else scoring.weighted_objective(demand, centers, Z)
+    located = centers.select("center_rank", "point_id", *x_and_y())
+    return located.withColumn("objective", F.lit(objective))
+
+
 def kcenter_outliers_direct(spark: SparkSession, folder: str) -> DataFrame:
     """Up to six centers for the sites, ignoring ten, without a coreset."""
     sites = points(spark, folder, "site_points")
@@ -113,6 +122,11 @@ def solver_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.compare_solvers(points(spark, folder, "site_points"), k=6, z=10, num_shards=4)
 
 
+def optimality_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far, at most, the pickup centers are from the best possible ones."""
+    return tuning.optimality_gap(pickups(spark, folder), K, Z, SHARDS)
+
+
 def stored_coreset_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The objective for every k up to ten, all from one stored coreset of the pickups."""
     output = fresh_folder(spark, "k-sweep")

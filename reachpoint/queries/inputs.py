@@ -14,7 +14,7 @@ DIMENSIONS = {
     "grouped_points": 3,
     "signal_points": 12,
 }
-# The center budget, outlier budget and shard count for pickups, unless a query says otherwise.
+# The center budget, outlier budget and shard count, unless a query says otherwise.
 K, Z, SHARDS = 10, 100, 16
 
 

@@ -7,7 +7,7 @@ position. Only histograms are shuffled, however many rows there are and however
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.functions.evaluation import evaluate_once
@@ -26,10 +26,14 @@ class _Bucket(NamedTuple):
 
 
 class DescendingValues:
-    """The non-negative doubles of one column, addressed by position from the largest."""
+    """The non-negative doubles of one column, addressed by position from the largest.
 
-    def __init__(self, rows: DataFrame, column: str):
-        self._values = rows.select(F.col(column).alias("value"))
+    With `copies`, each row takes up as many positions as that column says.
+    """
+
+    def __init__(self, rows: DataFrame, column: str, copies: Column | None = None):
+        copies = F.lit(1) if copies is None else copies
+        self._values = rows.select(F.col(column).alias("value"), copies.alias("copies"))
         bucket = F.floor(F.log2("value") * _BUCKETS_PER_DOUBLING)
         self._buckets = _histogram(self._values.withColumn("bucket", bucket))
 
@@ -65,5 +69,5 @@ class DescendingValues:
 
 
 def _histogram(values: DataFrame) -> list[_Bucket]:
-    buckets = values.groupBy("bucket").agg(F.min("value"), F.max("value"), F.count("*"))
+    buckets = values.groupBy("bucket").agg(F.min("value"), F.max("value"), F.sum("copies"))
     return sorted(map(_Bucket._make, buckets.drop("bucket").collect()), reverse=True)

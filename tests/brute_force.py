@@ -44,13 +44,13 @@ def reduce_to(points, m, weights=None):
     return np.array(picks), np.bincount(owner, weights, len(picks)).astype(int)
 
 
-def coreset(ids, points, m, num_shards):
+def coreset(ids, points, m, num_shards, weights=None):
     """Tuples of shard, rank, row and weight."""
-    entries = []
+    entries, weights = [], np.ones(len(points)) if weights is None else weights
     for shard in np.unique(ids % num_shards):
         members = np.flatnonzero(ids % num_shards == shard)
-        picks, weights = reduce_to(points[members], m)
-        entries += zip([shard] * len(picks), range(m), members[picks], weights)
+        picks, totals = reduce_to(points[members], m, weights[members])
+        entries += zip([shard] * len(picks), range(m), members[picks], totals)
     return entries
 
 

@@ -6,6 +6,7 @@ from reachpoint.operators.coreset import (
     farthest_first,
     global_farthest_first,
     nested_coresets,
+    objective_lower_bound,
     weighted_coreset,
 )
 from reachpoint.scale.limits import TASK_VALUES
@@ -61,6 +62,18 @@ def test_cover_radius_reaches_zero_when_the_points_run_out(spark):
     assert sorted_rows(picks.drop("features")) == [(0, 0, 10.0), (1, 1, 4.0), (2, 2, 0.0)]
 
 
+def test_lower_bound_comes_close_to_the_best_objective(spark):
+    # One of two centers must serve the towns at 0 and 100, which takes a radius of nearly 51.
+    towns = np.add.outer([0, 100, 300], np.linspace(-1, 1, 400)).ravel()
+    coreset = weighted_coreset(point_table(spark, [*towns, 5000]), k=2, z=5, num_shards=2)
+    assert 49 <= objective_lower_bound(coreset, k=2, z=5).first()[0] <= 51
+
+
+def test_lower_bound_of_light_points_is_half_their_separation(spark):
+    coreset = weighted_coreset(point_table(spark, [0, 10, 30, 70]), k=2, z=2, num_shards=1)
+    assert [objective_lower_bound(coreset, 2, z).first()[0] for z in (1, 2)] == [5, 0]
+
+
 def test_error_of_no_points_is_unknown(spark):
     errors = coreset_error(point_table(spark, []), [2, 4], num_shards=3)
     assert sorted_rows(errors) == [(2, 0, None, None), (4, 0, None, None)]

@@ -10,6 +10,7 @@ from reachpoint.operators.scoring import (
     kcenter_objective,
     label_points,
     outlier_budget_curve,
+    weighted_objective,
 )
 from reachpoint.scale.limits import TOP_ROWS
 from tests import brute_force
@@ -33,6 +34,12 @@ def test_smaller_ids_become_outliers_first(spark, configure, top_rows, z, outlie
     assert [row[0] for row in sorted_rows(labelled.where("is_outlier"))] == outliers
 
 
+def test_a_point_is_ignored_only_if_its_whole_weight_fits_the_budget(spark):
+    points = point_table(spark, [1, 5, 7, 90], weight=[2, 3, 1, 0])
+    objectives = [weighted_objective(points, center_table(spark, [0]), z) for z in (0, 1, 3, 4, 6)]
+    assert objectives == [7, 5, 5, 1, 0]
+
+
 def test_unused_centers_are_listed(spark):
     points, centers = point_table(spark, [0, 1, 90]), center_table(spark, [0, 0, 80])
     assert sorted_rows(center_weights(points, centers)) == [(0, 2), (1, 0), (2, 1)]

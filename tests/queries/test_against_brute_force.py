@@ -119,6 +119,18 @@ def test_weighted_kcenter_outliers(run, tables):
     assert run(clustering.weighted_kcenter_outliers) == solution.table(sites.ids)
 
 
+def test_demand_centers(run, tables):
+    demand = tables.points("demand_points", "weight", "weight >= 0")
+    coreset = brute_force.coreset(demand.ids, demand.vectors, 111, 16, demand.extra)
+    centers = demand[brute_force.solve_coreset(coreset, demand.vectors, 10, 100).rows]
+    orders = demand.vectors.repeat(demand.extra, axis=0)
+    objective = brute_force.objective(orders, centers.vectors, 100)
+    assert run(clustering.demand_centers) == [
+        (rank, point_id, *centers.vectors[rank], objective)
+        for rank, point_id in enumerate(centers.ids)
+    ]
+
+
 def test_kcenter_outliers_direct(run, tables):
     sites = tables.points("site_points")
     solution = brute_force.radius_search(sites.vectors, 6, 10)

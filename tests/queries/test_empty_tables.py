@@ -32,6 +32,7 @@ def empty(made_up_tables, tmp_path_factory) -> str:
         clustering.direct_clustering_report,
         clustering.resumable_radius_search,
         clustering.solver_comparison,
+        clustering.demand_centers,
         clustering.stored_coreset_k_sweep,
         clustering.cluster_labels,
         clustering.location_weights_merge,

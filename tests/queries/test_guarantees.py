@@ -150,6 +150,13 @@ def test_local_search_lowers_the_objective(columns, tables):
     assert after[0] < before[0]
 
 
+def test_the_lower_bound_holds_for_the_best_centers_found(columns, tables):
+    [objective], [bound], [ratio] = columns(clustering.optimality_gap)
+    assert objective == brute_force.objective(tables.pickups.vectors, tables.pickup_centers, 100)
+    assert 0 < bound <= columns(clustering.center_local_search)[-1][0]
+    assert ratio == objective / bound
+
+
 def test_kmeans_has_converged(columns, tables):
     ranks, x, y, sizes, errors, objectives = columns(clustering.kmeans_baseline)
     vectors, centers = tables.pickups.vectors, np.column_stack([x, y])
