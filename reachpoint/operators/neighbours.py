@@ -25,7 +25,6 @@ from reachpoint.operators.points import (
     checked_pair,
     checked_points,
     distinct_locations,
-    join_on_location,
     with_dimension,
 )
 from reachpoint.scale.bounded import Shared, collect_if_small
@@ -83,29 +82,31 @@ def isolated_points(points: DataFrame, neighbour: int, n: int) -> DataFrame:
 
 def search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: int) -> DataFrame:
     """`nearest_neighbours` for checked tables, without holding the targets in any one place."""
-    # Only the first k copies of a vector can be among anyone's k nearest targets, and copies among
-    # the points share one answer.
+    # Only k copies of a vector can be among anyone's k nearest targets.
     copies = F.explode(F.array_repeat("point_id", F.least("weight", F.lit(k)).cast("int")))
     targets = materialize(distinct_locations(targets).select(copies.alias("point_id"), "features"))
-    locations = distinct_locations(points.select("features"), point_id=F.lit(0)).select("features")
     task_rows = TASK_VALUES.rows(points, dimension)
     tiles, sample = _plan_tiles(targets, k, dimension, task_rows)
     tiled = _place_in_tiles(targets, tiles, dimension)
-    visits = materialize(_visits(locations, tiles, NeighbourIndex(sample, k), dimension))
+    visits = _visits(points, tiles, NeighbourIndex(sample, k), dimension)
     visits, tiled, keys = split_hot_keys(visits, tiled, ["tile"], task_rows)
 
     def search(visitors: pa.Table, block: pa.Table) -> dict:
-        features = visitors["features"].combine_chunks()
-        return {"features": features, **_Targets(block, k, dimension).search(features)}
-
-    columns = f"features array<double>, {_NEIGHBOUR_COLUMNS}"
-    merged = distinct_locations(
-        with_dimension(map_cogroups(visits, tiled, keys, search, columns), dimension),
-        point_id=F.min_by("nearest_id", F.struct(F.col("distances")[0], "nearest_id")),
-        distances=F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, k),
+        carried = {name: visitors[name].combine_chunks() for name in ("serial", "point")}
+        return carried | _Targets(block, k, dimension).search(carried["point"].field("features"))
+
+    columns = f"{visits.select('serial', 'point').schema.toDDL()}, {_NEIGHBOUR_COLUMNS}"
+    closest = F.struct(F.col("distances")[0], "nearest_id")
+    merged = (
+        map_cogroups(visits, tiled, keys, search, columns)
+        .groupBy("serial")
+        .agg(
+            F.first("point").alias("point"),
+            F.min_by("nearest_id", closest).alias("nearest_id"),
+            F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, k).alias("distances"),
+        )
     )
-    answers = merged.select("features", F.col("point_id").alias("nearest_id"), "distances")
-    return join_on_location(points, answers, dimension)
+    return with_dimension(merged.select("point.*", "nearest_id", "distances"), dimension)
 
 
 class _Targets:
@@ -150,17 +151,21 @@ def _place_in_tiles(targets: DataFrame, tiles: BoxTree, dimension: int) -> DataF
     return tiled
 
 
-def _visits(
-    locations: DataFrame, tiles: BoxTree, sample: NeighbourIndex, dimension: int
-) -> DataFrame:
-    """Each location with every `tile` that is no farther away than its k-th sampled target."""
-    shared = Shared(locations.sparkSession, (tiles, sample))
+def _visits(points: DataFrame, tiles: BoxTree, sample: NeighbourIndex, dimension: int) -> DataFrame:
+    """Each `point` with every `tile` that is no farther away than its k-th sampled target.
+
+    The visits of a point share a `serial`, which the checkpoint keeps from ever changing.
+    """
+    shared = Shared(points.sparkSession, (tiles, sample))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles, sample = shared.value
         for batch in batches:
-            queries = to_matrix(batch["features"], dimension)
+            queries = to_matrix(batch["point"].field("features"), dimension)
             for query, tile in tiles.within(queries, sample.search(queries)[1][:, -1]):
-                yield pa.record_batch({"features": to_vectors(queries[query]), "tile": tile})
+                yield batch.take(query).append_column("tile", pa.array(tile))
 
-    return locations.mapInArrow(route, "features array<double>, tile bigint")
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = points.select(serial, F.struct("*").alias("point"))
+    schema = numbered.withColumn("tile", F.lit(0).cast("bigint")).schema
+    return materialize(numbered.mapInArrow(route, schema))

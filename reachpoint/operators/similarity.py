@@ -77,7 +77,7 @@ class HashFamily:
 
 
 def approx_radius_join(
-    points: DataFrame, radius: float, recall: float = 0.98, seed: int = 0
+    points: DataFrame, radius: float, recall: float = 0.99, seed: int = 0
 ) -> DataFrame:
     """Unordered pairs strictly within `radius`, as `left_id` below `right_id` and `distance`.
 

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -22,6 +24,16 @@ def test_every_plan_finds_the_same_center(spark, configure, n_centers, broadcast
     assert sorted_rows(assigned.drop("features")) == list(expected)
 
 
+def test_the_tiled_search_keeps_repeated_rows_and_all_their_columns(spark, configure):
+    configure(BROADCAST_VALUES.setting, 8)
+    others = {"seen at": [datetime(2024, 3, 9, 2, 30), None], "tags": [["a", None], None]}
+    points = point_table(spark, [3.2, 70], **others)
+    assigned = assign_nearest(points.union(points), center_table(spark, range(20)))
+    assert sorted_rows(assigned.drop("distance")) == [
+        (*row, rank) for row, rank in zip(sorted_rows(points), (3, 19)) for _ in range(2)
+    ]
+
+
 def test_having_no_centers_is_an_error(spark):
     with pytest.raises(ValueError, match="no centers"):
         assign_nearest(point_table(spark, [1]), center_table(spark, []))
