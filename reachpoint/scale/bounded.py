@@ -11,9 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reachpoint.scale.limits import BROADCAST_VALUES
-
-# Collected rows become part of the query plan, which more than this many would slow down.
-_ROWS_IN_A_PLAN = 10_000
+from reachpoint.scale.lineage import materialize_counted
 
 
 def collect_if_small(rows: DataFrame, values_per_row: int | None = None) -> pa.Table | None:
@@ -23,14 +21,16 @@ def collect_if_small(rows: DataFrame, values_per_row: int | None = None) -> pa.T
     return head if head.num_rows <= limit else None
 
 
-def try_broadcast(rows: DataFrame, values_per_row: int | None = None) -> DataFrame | None:
-    """`rows` as the broadcast side of a join if they fit the limit, otherwise None."""
-    local = collect_if_small(rows, values_per_row)
-    if local is None:
-        return None
-    if local.num_rows <= _ROWS_IN_A_PLAN:
-        rows = rows.sparkSession.createDataFrame(local, rows.schema)
-    return F.broadcast(rows)
+def fits_broadcast(rows: DataFrame, values_per_row: int | None = None) -> tuple[DataFrame, bool]:
+    """`rows`, computed once, and whether they are within the broadcast limit."""
+    rows, count = materialize_counted(rows)
+    return rows, count <= BROADCAST_VALUES.rows(rows, values_per_row or len(rows.columns))
+
+
+def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> DataFrame:
+    """`rows` as a side of a join: broadcast if they are within the limit, otherwise shuffled."""
+    rows, small = fits_broadcast(rows, values_per_row)
+    return F.broadcast(rows) if small else rows.hint("merge")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

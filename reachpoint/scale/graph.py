@@ -1,4 +1,8 @@
-"""Connected components of a graph whose edges are the bigint columns `a` and `b`."""
+"""Connected components of a graph whose edges are the bigint columns `a` and `b`.
+
+Each task merges the edges that it holds, batch by batch. A node that was given several labels
+links them, and those links form the next, smaller graph.
+"""
 
 from collections.abc import Iterator
 
@@ -7,61 +11,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.scale.groups import map_small_table, spread
-from reachpoint.scale.limits import TASK_VALUES
-from reachpoint.scale.lineage import materialize
-
-_LABEL_COLUMNS = "node bigint, label bigint"
+from reachpoint.scale.groups import spread
+from reachpoint.scale.lineage import materialize, materialize_counted
+from reachpoint.scale.skew import lookup_join
 
 
-def connected_labels(edges: DataFrame, locality: str) -> DataFrame:
-    """Each `node` that has an edge, with a `label` that it shares with exactly its component.
+def connected_labels(edges: DataFrame, locality: str | None = None) -> DataFrame:
+    """Each `node` that has an edge, with the smallest node of its component as `label`.
 
-    Edges with the same value in the column `locality` are merged first, batch by batch. If those
-    tend to share nodes, little is left for the merge across tasks.
+    Edges with the same value in the column `locality` are merged first; without one, those that
+    already lie together. If they tend to share nodes, little is left for the merge across tasks.
     """
+    if locality:
+        edges = spread(edges, [locality]).sortWithinPartitions(locality)
+    return _contract(edges.select("a", "b"), depth=0)
 
-    def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(_label_in_memory(batch)) for batch in batches)
 
-    nearby = spread(edges, [locality]).sortWithinPartitions(locality)
-    local = materialize(nearby.mapInArrow(label_batches, _LABEL_COLUMNS))
-    lowest = local.groupBy("node").agg(F.min("label").alias("label"))
-    same_node = local.toDF("node", "a").join(lowest.toDF("node", "b"), "node")
-    return _relabel(lowest, _label_by_contraction(same_node))
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges from `a` to `b`, and the smallest node that each is connected to.
 
-
-def _label_by_contraction(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """Merge each node into a random neighbour until the remaining edges fit a task.
-
-    Every step removes a constant share of the nodes, so long chains take few steps too.
+    Hangs the larger end of every edge under the smaller, flattens the trees, and repeats.
     """
-    edges = materialize(edges.select("a", "b").where("a != b").distinct())
-    if edges.count() <= TASK_VALUES.rows(edges, 2):
-        return map_small_table(edges, _label_in_memory, _LABEL_COLUMNS)
-    tickets = [F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in "ab"]
-    merged = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("draw"))
-        .groupBy("node")
-        .agg(F.min("draw")["id"].alias("label"))
-    )
-    contracted = (
-        edges.toDF("left", "right")
-        .join(merged.toDF("left", "a"), "left")
-        .join(merged.toDF("right", "b"), "right")
-    )
-    return _relabel(merged, _label_by_contraction(contracted, depth + 1))
-
-
-def _relabel(labels: DataFrame, renamed: DataFrame) -> DataFrame:
-    joined = labels.join(renamed.toDF("label", "new_label"), "label", "left")
-    return joined.select("node", F.coalesce("new_label", "label").alias("label"))
-
-
-def _label_in_memory(edges: pa.Table | pa.RecordBatch) -> dict:
-    """Hang the larger end of every edge under the smaller, flatten the trees, and repeat."""
-    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    nodes, ends = np.unique(ends, return_inverse=True)
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -69,4 +40,24 @@ def _label_in_memory(edges: pa.Table | pa.RecordBatch) -> dict:
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return {"node": nodes, "label": nodes[root]}
+    return nodes, nodes[root]
+
+
+def _contract(edges: DataFrame, depth: int) -> DataFrame:
+    local = materialize(edges.mapInArrow(_label_batches, "node bigint, label bigint"))
+    lowest = local.groupBy("node").agg(F.min("label").alias("label"))
+    same_node = local.toDF("node", "a").join(lowest.toDF("node", "b"), "node")
+    bridges, count = materialize_counted(same_node.select("a", "b").where("a != b").distinct())
+    if count == 0:
+        return lowest
+    # Edges meet at a random one of their ends, so that a long chain shrinks by a constant share.
+    meeting = F.least(*(F.xxhash64(end, F.lit(depth)) for end in "ab"))
+    merged = _contract(bridges.repartition(meeting).sortWithinPartitions(meeting), depth + 1)
+    joined = lookup_join(lowest, merged.toDF("label", "merged"), ["label"], "left")
+    return joined.select("node", F.coalesce("merged", "label").alias("label"))
+
+
+def _label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in batches:
+        nodes, labels = smallest_reachable(edges["a"].to_numpy(), edges["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "label": labels})

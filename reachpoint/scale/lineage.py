@@ -4,10 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachpoint.session import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The live checkpoints, each with its number of rows once that has been counted.
+_checkpoints: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +38,29 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpoints[rows] = None
+    return rows
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The checkpoint of `rows` and its number of rows."""
+    rows = materialize(rows)
+    if _checkpoints[rows] is None:
+        _checkpoints[rows] = rows.count()
+    return rows, _checkpoints[rows]
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action as it ends, not at some later collection.
+
+    For steps that shuffle much and end in a checkpoint, after which nothing reads those files.
+    """
+    with overridden(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        yield
 
 
 @contextmanager

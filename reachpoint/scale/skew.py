@@ -15,10 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.scale.bounded import collect_if_small, try_broadcast
+from reachpoint.scale.bounded import broadcast_if_small, fits_broadcast
 from reachpoint.scale.groups import GROUP, spread
 from reachpoint.scale.limits import JOIN_KEY_ROWS, TASK_VALUES
-from reachpoint.scale.lineage import materialize
+from reachpoint.scale.lineage import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +43,9 @@ def lookup_join(
     find it small only after shuffling `rows`. A larger lookup is copied to each part of a hot key.
     """
     keys = list(keys)
-    small = try_broadcast(lookup, values_per_row)
-    if small is not None:
-        return rows.join(small, keys, how)
+    lookup, small = fits_broadcast(lookup, values_per_row)
+    if small:
+        return rows.join(F.broadcast(lookup), keys, how)
     parts = _hot_keys(keys, TASK_VALUES.rows(rows, _VALUES_PER_ROW), _parts=rows)
     hot = _if_any(parts.orderBy(F.desc("_parts"), *keys).limit(_MOST_HOT_KEYS))
     if hot is not None:
@@ -112,12 +112,8 @@ def _hot_keys(keys: list[str], limit: int, **sides: DataFrame) -> DataFrame:
 
 def _if_any(hot: DataFrame) -> DataFrame | None:
     """The hot keys, fixed so that both sides of a join see the same ones; None without any."""
-    local = collect_if_small(hot)
-    if local is None:
-        return materialize(hot)
-    if local.num_rows == 0:
-        return None
-    return F.broadcast(hot.sparkSession.createDataFrame(local, hot.schema))
+    hot, count = materialize_counted(hot)
+    return broadcast_if_small(hot) if count else None
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], **parts: Column) -> DataFrame:
