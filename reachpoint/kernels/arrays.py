@@ -33,3 +33,16 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """The values cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by the integer column `key`, cut only where its value changes."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        keys = rows[key].to_numpy()
+        last_group = int(np.argmax(keys == keys[-1]))
+        if last_group:
+            yield rows[:last_group]
+        held = [rows[last_group:]]
+    yield from held

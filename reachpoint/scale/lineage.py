@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from a reliable checkpoint."""
     if rows not in _checkpoints:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
+        rows = _without_runaway_estimate(rows.checkpoint())
         _checkpoints[rows] = None
     return rows
 
@@ -70,3 +70,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _without_runaway_estimate(checkpoint: DataFrame) -> DataFrame:
+    """Forget a size estimate that has outgrown 64 bits.
+
+    A checkpoint inherits the estimate of its plan, and that of a join is a product. In a loop the
+    number's digits would double with every pass, until planning takes minutes and gigabytes.
+    """
+    plan, spark = checkpoint._jdf.queryExecution(), checkpoint.sparkSession
+    if plan.analyzed().stats().sizeInBytes() < 2**63:
+        return checkpoint
+    rows = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), plan.analyzed().schema(), False)
+    return DataFrame(rows, spark)
