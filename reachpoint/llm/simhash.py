@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_integer
+from reachpoint.kernels.arrays import whole_groups
 from reachpoint.llm.texts import Words, map_texts, ranges
 from reachpoint.scale.bounded import broadcast_if_small
 from reachpoint.scale.graph import connected_labels, smallest_reachable
@@ -168,7 +169,8 @@ def _links(nodes: DataFrame, grids: list[int], distance: int) -> DataFrame:
 
 def _link_tiles(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the close pairs, so that a dense group never yields all its pairs."""
-    for tiles, nodes, points in _whole_tiles(batches):
+    for batch in whole_groups(batches, "tile"):
+        tiles, nodes, points = (column.to_numpy().view(np.uint64) for column in batch.columns)
         links, held = [np.empty((2, 0), np.uint64)], 0
         for pairs in _close_pairs(tiles, nodes, points, distance):
             links.append(pairs)
@@ -179,17 +181,6 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa
         yield pa.record_batch({"a": a, "b": b})
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The columns of sorted batches, cut only where a tile ends."""
-    held = np.empty((3, 0), np.uint64)
-    for batch in batches:
-        held = np.hstack([held, [column.to_numpy().view(np.uint64) for column in batch.columns]])
-        last_tile = np.argmax(held[0] == held[0, -1])
-        yield held[:, :last_tile]
-        held = held[:, last_tile:]
-    yield held
-
-
 def _close_pairs(
     tiles: np.ndarray, nodes: np.ndarray, points: np.ndarray, distance: int
 ) -> Iterator[np.ndarray]:

@@ -1,6 +1,6 @@
 """Whole texts inside a task: blocks of bounded size, their bytes and their words."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +28,11 @@ def block_ranges(texts: pa.Array, max_bytes: int = _BLOCK_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(cuts)]
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into blocks by the size of their column `text`."""
+    return (batch[rows] for batch in batches for rows in block_ranges(batch["text"]))
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """`function` of the column `text`, called on blocks and evaluated once per row."""
 
@@ -71,6 +76,7 @@ class Words:
         starts, stops = run_bounds(inside)
         bounds = np.searchsorted(starts, offsets)
         self.first, self.counts = bounds[:-1], np.diff(bounds)
+        self._text_offsets, self._word_offsets = offsets, np.append(starts, len(raw))
 
         inside[stops] = True
         spaced = raw[inside]
@@ -78,6 +84,10 @@ class Words:
         spaced[self._starts[1:] - 1] = 0x20
         self._spaced = spaced.tobytes()
 
+    def byte_offsets(self, row: int, places: np.ndarray) -> np.ndarray:
+        """Where in one text its words at `places` start; beyond its end for one past the last."""
+        return self._word_offsets[self.first[row] + places] - self._text_offsets[row]
+
     def phrases(self, begin: np.ndarray, end: np.ndarray) -> list[bytes]:
         """The words from each `begin` up to its `end`, at least one, joined by single spaces."""
         spaced, starts, stops = self._spaced, self._starts[begin], self._starts[end] - 1
