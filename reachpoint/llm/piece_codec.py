@@ -103,25 +103,26 @@ class PieceCodec:
 def encode_pieces(
     docs: DataFrame, model_path: str, verify: bool = False, threads: int = 2
 ) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `ids` (no start or end piece is added) and `n_pieces`.
+    """One row per row of `docs`: `doc_id`, `ids`, `n_pieces` and `round_trip`.
 
-    A task uses `threads` threads, or all its cores if it has more. With `verify`, `parity` tells if
-    the `sentencepiece` library gives the same ids, and `round_trip` if they decode to the text. The
-    latter is false where the model loses something: a literal ▁ comes back as a space, for example.
+    No start or end piece is added. `round_trip` tells if the ids decode to the text, which fails
+    where the model loses something: a literal ▁ comes back as a space, for example. With `verify`,
+    the `sentencepiece` library encodes every text too, and `parity` tells if its ids are the same.
+    A task uses `threads` threads, or all its cores if it has more.
 
     An empty text has no ids, and a null text has null ids and 0 pieces. Other columns are ignored.
     """
     require_integer(1, threads=threads)
     shared = Shared(docs.sparkSession, PieceCodec(Path(model_path).read_bytes()))
-    checks = ["parity", "round_trip"] if verify else []
+    checks = ["round_trip", "parity"] if verify else ["round_trip"]
 
     def encode(texts: pa.Array) -> pa.StructArray:
         _size_thread_pool(max(threads, TaskContext.get().cpus()))
         codec = shared.value
-        columns = [ids := codec.encode(texts)]
+        ids = codec.encode(texts)
+        columns = [ids, pc.equal(codec.decode(ids), texts).fill_null(True)]
         if verify:
-            restored = pc.equal(codec.decode(ids), texts).fill_null(True)
-            columns += [pa.array(codec.agrees(texts, ids)), restored]
+            columns.append(pa.array(codec.agrees(texts, ids)))
         return pa.StructArray.from_arrays(columns, ["ids", *checks])
 
     fields = ", ".join(["ids array<int>", *(f"{check} boolean" for check in checks)])

@@ -21,7 +21,8 @@ _CHARSMAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 2
 _VARINT, _LENGTH_DELIMITED = 0, 2
 _FIXED_BYTES = {1: 8, 5: 4}
 
-_NEVER_CHOSEN = -1e9
+# Cutting a text here keeps a unigram model from reading the spelling of a byte piece as that byte.
+_INSIDE_BYTE_SPELLING = "(?<=<)0(?=x[0-9A-F]{2}>)"
 
 
 class Piece(NamedTuple):
@@ -78,7 +79,10 @@ class PieceModel:
         if self.add_dummy_prefix:
             steps.append(normalizers.Prepend(" "))
         tokenizer.normalizer = normalizers.Sequence(steps)
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(METASPACE, "never", split=False)
+        cuts = [pre_tokenizers.Metaspace(METASPACE, "never", split=False)]
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            cuts.append(pre_tokenizers.Split(Regex(_INSIDE_BYTE_SPELLING), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(cuts)
         return tokenizer
 
     def surface(self, piece: Piece) -> bytes:
@@ -97,7 +101,12 @@ class PieceModel:
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
 
     def _unigram(self) -> models.Unigram:
-        scores = [(p.text, p.score if p.kind == NORMAL else _NEVER_CHOSEN) for p in self.pieces]
+        """Control pieces are spelled with a space, which no text has once it is marked."""
+        lowest = min(piece.score for piece in self.pieces if piece.kind == NORMAL)
+        scores = [
+            (text if kind in (NORMAL, BYTE) else f" {text}", score if kind == NORMAL else lowest)
+            for text, score, kind in self.pieces
+        ]
         return models.Unigram(scores, self._unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
