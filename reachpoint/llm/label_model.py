@@ -15,6 +15,8 @@ _MOST_PASSES = 200
 _SETTLED = 1e-6
 # Imagined rows, shared between the labels by their frequency, that keep every rate off 0 and 1.
 _SMOOTHING = 1.0
+# This many votes on unlabelled rows tell about as much about a voter as one on a labelled row.
+_UNLABELLED_PER_LABEL = 200
 
 
 @dataclass(frozen=True)
@@ -36,15 +38,19 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> Self:
         """Fit to `counts[i]` rows with the 0/1 `votes[i]` and `labels[i]`, which is NaN if unknown.
 
-        `trust` is a first guess of the accuracies. If both labels occur, the other rows together
-        weigh no more than the labelled ones, however large the corpus.
+        `trust` is a prior guess of the accuracies, which gives way as a voter's votes pile up. If
+        both labels occur, the other rows together weigh no more than the labelled ones, however
+        large the corpus.
         """
         known, weights = ~np.isnan(labels), counts.astype(float)
+        evidence = np.where(known, weights, weights / _UNLABELLED_PER_LABEL) @ votes
+        prior_share = np.where(known, 0, 1 / (1 + (votes * evidence).max(axis=1, initial=0)))
         if len(set(labels[known])) == 2 and weights[~known].sum() > weights[known].sum():
             weights[~known] *= weights[known].sum() / weights[~known].sum()
-        belief = np.where(known, labels, (votes * trust).max(axis=1, initial=0))
+        belief = guess = np.where(known, labels, (votes * trust).max(axis=1, initial=0))
         for _ in range(_MOST_PASSES):
-            model = cls._maximize(votes, np.stack([1 - belief, belief]) * weights)
+            hedged = belief + votes.any(axis=1) * prior_share * (guess - belief)
+            model = cls._maximize(votes, np.stack([1 - hedged, hedged]) * weights)
             earlier, belief = belief, np.where(known, labels, model.posterior(votes))
             if np.allclose(earlier, belief, rtol=0, atol=_SETTLED):
                 break

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_integer, require_share
 from reachpoint.kernels.arrays import to_lists
 from reachpoint.llm.label_model import LabelModel, sigmoid
-from reachpoint.llm.texts import Words, block_ranges, map_texts, ranges
+from reachpoint.llm.texts import Words, map_texts, ranges, text_blocks
 from reachpoint.llm.voters import STEM_MARK, VOTERS, Terms, Voter
 from reachpoint.scale.bounded import local_table
 from reachpoint.scale.groups import spread
@@ -102,7 +102,7 @@ def fit_toxicity(
     beliefs = sample.select("doc_id", "label", posterior.alias("posterior"))
     beliefs = materialize(beliefs.select("doc_id", F.coalesce("label", "posterior").alias("label")))
     examples = sample.drop("label").join(F.broadcast(beliefs), "doc_id")
-    terms = tuple(row.term for row in _telling_terms(examples))
+    terms = tuple(sorted({row.term for row in _telling_terms(examples)}))
     return ToxicityModel(voters, label_model, terms, _fit_classifier(examples, voters, terms))
 
 
@@ -145,20 +145,20 @@ def _min_hashes(texts: pa.Array) -> pa.ListArray:
 
 
 def _telling_terms(examples: DataFrame) -> list[Row]:
-    """Each `term` whose texts are toxic beyond chance, with their mean label as `precision`.
+    """Each `term` whose texts with so many `hits` are toxic beyond chance, with their `precision`.
 
     The log-likelihood ratio must exceed the log of the number of terms tried, less a little, so
     that chance alone lets about one term through.
     """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in block_ranges(batch["text"])):
+        for block in text_blocks(batches):
             yield from Terms(block["text"]).tally(block["label"].to_numpy())
 
     counts = materialize(
         examples.select("text", "label")
-        .mapInArrow(tally, "term string, texts bigint, total double")
-        .groupBy("term")
+        .mapInArrow(tally, "term string, hits bigint, texts bigint, total double")
+        .groupBy("term", "hits")
         .agg(F.sum("texts").alias("texts"), F.round(F.sum("total"), 6).alias("total"))
         .where("texts >= 3")
     )
@@ -171,25 +171,24 @@ def _telling_terms(examples: DataFrame) -> list[Row]:
         for share, expected in [(precision, base), (1 - precision, 1 - base)]
     )
     return (
-        counts.select("term", precision.alias("precision"), evidence.alias("evidence"))
+        counts.select("term", "hits", precision.alias("precision"), evidence.alias("evidence"))
         .where((F.col("precision") > max(0.4, base)) & (F.col("evidence") > math.log(tried + 1000) - 1))
-        .orderBy(F.desc("evidence"), "term")
+        .orderBy(F.desc("evidence"), "term", "hits")
         .limit(_MOST_TERMS)
         .collect()
     )
 
 
 def _induced_voters(found: list[Row]) -> list[Voter]:
-    """Lexicons of words and of stems, each in two grades, and voters that want several hits."""
+    """Up to eight lexicons: words or stems, sure or likely, telling at once or when repeated."""
     lexicons = {}
     for row in found:
-        grade = "sure" if row.precision >= 0.9 else "likely"
+        grade = "sure" if row.precision >= 0.95 else "likely"
         kind = "stems" if row.term.endswith(STEM_MARK) else "words"
-        lexicons.setdefault(f"{grade} {kind}", []).append(row.term)
+        lexicons.setdefault((f"{grade} {kind}", row.hits), []).append(row.term)
     return [
-        Voter(f"{name}, {hits} or more", tuple(terms), min_hits=hits, trust=trust)
-        for name, terms in sorted(lexicons.items())
-        for hits, trust in [(1, 0.6), (3, 0.9)]
+        Voter(f"{name}, {hits} or more", tuple(terms), min_hits=hits, trust=0.6)
+        for (name, hits), terms in sorted(lexicons.items())
     ]
 
 
@@ -220,7 +219,8 @@ def _features(
     term_row, term, count = terms.count(vocabulary)
     row = np.append(dense_row, term_row)
     feature = np.append(dense_feature, dense.shape[1] + term)
-    value = np.append(dense[dense_row, dense_feature], np.log2(1 + count))
+    rate = count * _TYPICAL_WORDS / (terms.lengths[term_row] + _TYPICAL_WORDS / 6)
+    value = np.append(dense[dense_row, dense_feature], np.log1p(rate))
     order = np.argsort(row, kind="stable")
     return row[order], feature[order], value[order]
 

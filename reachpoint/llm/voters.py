@@ -103,20 +103,21 @@ class Terms:
         return votes
 
     def tally(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Each `term`, the number of `texts` that hold it, and the `total` of their `values`."""
+        """Per `term` and least number of `hits`, 1 or 2: its `texts` and their `total` value."""
         for letters in (None, *_STEM_LETTERS):
             coded = self._cut_to(letters).dictionary_encode()
-            pairs = coded.indices.to_numpy().astype(np.int64)[self._word] * len(values) + self._row
-            pairs.sort()
-            term, row = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(values))
             names = coded.dictionary.cast(pa.string())
-            yield pa.record_batch(
-                {
-                    "term": pc.binary_join_element_wise(names, STEM_MARK if letters else "", ""),
-                    "texts": np.bincount(term),
-                    "total": np.bincount(term, values[row]).astype(float),
-                }
-            ).filter(pc.greater_equal(pc.utf8_length(names), letters or 0))
+            long_enough = pc.utf8_length(names).to_numpy() >= (letters or 0)
+            names = pc.binary_join_element_wise(names, STEM_MARK if letters else "", "")
+            pairs = coded.indices.to_numpy().astype(np.int64)[self._word] * len(values) + self._row
+            pairs, counts = np.unique(pairs, return_counts=True)
+            for hits in (1, 2):
+                term, row = np.divmod(pairs[counts >= hits], len(values))
+                texts = np.bincount(term, minlength=len(names))
+                total = np.bincount(term, values[row], len(names)).astype(float)
+                yield pa.record_batch(
+                    {"term": names, "hits": np.full(len(names), hits), "texts": texts, "total": total}
+                ).filter(long_enough & (texts > 0))
 
     def _cut_to(self, letters: int | None) -> pa.Array:
         return pc.utf8_slice_codeunits(self._distinct, 0, letters) if letters else self._distinct
