@@ -18,7 +18,7 @@ from reachpoint.arguments import require_integer
 from reachpoint.scale.lineage import materialize
 
 _PART = ["conv_id", "part"]
-_TURN_ORDER = ["unnumbered", "turn", "digest"]
+_TURN_ORDER = ["turn", "digest"]
 # Two 64-bit lanes keep chance collisions away even among 10^12 prefixes.
 _LANES = ["hash_a", "hash_b"]
 
@@ -71,9 +71,9 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataF
 
     Conversations compare by their sequence of roles and texts, whatever their turns are numbered.
     Of equal ones, the smallest id stays. A null text is empty, a null role reads "unknown", turns
-    without a number come last, and rows without a `conv_id` belong to no conversation. A repeated
-    row counts once; different turns with one number are ordered by a hash of their content. Other
-    columns are ignored.
+    without a number come just before turn 0, and rows without a `conv_id` belong to no conversation.
+    A repeated row counts once; different turns with one number are ordered by a hash of their
+    content. Other columns are ignored.
     """
     return _maximal(_prefix_hashes(turns, turns_per_part))
 
@@ -81,12 +81,11 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataF
 def _normalized(turns: DataFrame, turns_per_part: int) -> DataFrame:
     require_integer(1, turns_per_part=turns_per_part)
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(0))
     return turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
         F.floor(number / turns_per_part).alias("part"),
-        F.isnull("turn").alias("unnumbered"),
-        number.alias("turn"),
+        F.struct(number, F.isnotnull("turn")).alias("turn"),
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
         role.alias("role"),
         text.alias("text"),
