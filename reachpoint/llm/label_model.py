@@ -11,8 +11,7 @@ from typing import Self
 
 import numpy as np
 
-_MOST_PASSES = 200
-_SETTLED = 1e-6
+_PASSES = 150
 # Imagined rows, shared between the labels by their frequency, that keep every rate off 0 and 1.
 _SMOOTHING = 1.0
 # This many votes on unlabelled rows tell about as much about a voter as one on a labelled row.
@@ -47,13 +46,14 @@ class LabelModel:
         prior_share = np.where(known, 0, 1 / (1 + (votes * evidence).max(axis=1, initial=0)))
         if len(set(labels[known])) == 2 and weights[~known].sum() > weights[known].sum():
             weights[~known] *= weights[known].sum() / weights[~known].sum()
-        belief = guess = np.where(known, labels, (votes * trust).max(axis=1, initial=0))
-        for _ in range(_MOST_PASSES):
+        belief = np.where(known, labels, (votes * trust).max(axis=1, initial=0))
+        guess = 1 - (1 - votes * trust).prod(axis=1)
+        # Weak dependencies are admitted only gradually. Early on, they would explain away the very
+        # agreement between voters that reveals the label.
+        for step in range(_PASSES):
             hedged = belief + votes.any(axis=1) * prior_share * (guess - belief)
-            model = cls._maximize(votes, np.stack([1 - hedged, hedged]) * weights)
-            earlier, belief = belief, np.where(known, labels, model.posterior(votes))
-            if np.allclose(earlier, belief, rtol=0, atol=_SETTLED):
-                break
+            model = cls._maximize(votes, np.stack([1 - hedged, hedged]) * weights, 0.5 * 0.93**step)
+            belief = np.where(known, labels, model.posterior(votes))
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -63,8 +63,11 @@ class LabelModel:
         return sigmoid(np.log(self.prior / (1 - self.prior)) + marked - clean)
 
     @classmethod
-    def _maximize(cls, votes: np.ndarray, mass: np.ndarray) -> Self:
-        """The best model if `mass[label, i]` rows have that label and `votes[i]`."""
+    def _maximize(cls, votes: np.ndarray, mass: np.ndarray, weakest: float) -> Self:
+        """The best model if `mass[label, i]` rows have that label and `votes[i]`.
+
+        It leaves out dependencies with less than the share `weakest` of the strongest one's gain.
+        """
         shares = (mass.sum(axis=1) + [0.9, 0.1]) / (mass.sum() + 1)
         outcomes = np.stack([1 - votes, votes], axis=2).astype(float)
         joint = np.einsum("yn,nia,njb->yijab", mass, outcomes, outcomes, optimize=True)
@@ -72,8 +75,9 @@ class LabelModel:
         totals = joint.sum(axis=(3, 4), keepdims=True)
         first, second = joint.sum(axis=4, keepdims=True), joint.sum(axis=3, keepdims=True)
         gain = (joint * np.log(joint * totals / (first * second))).sum(axis=(0, 3, 4))
+        np.fill_diagonal(gain, 0)
         # A dependency adds two parameters, and must pay for them by the Bayesian criterion.
-        parents = _heaviest_forest(gain - np.log(mass.sum() + 2))
+        parents = _heaviest_forest(gain - max(np.log(mass.sum() + 2), weakest * gain.max(initial=0)))
 
         voters = np.arange(votes.shape[1])
         fired = (first / totals)[:, voters, voters, 1, 0]

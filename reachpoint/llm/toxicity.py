@@ -31,6 +31,7 @@ from reachpoint.scale.sampling import hash_sample
 # Vote patterns are counted and collected, and there are at most 2 to the power of this many.
 _MOST_VOTERS = 20
 _MOST_TERMS = 4096
+_EVIDENCE_MARGIN = 1.5
 _SHINGLE_WORDS = 5
 # Odd multipliers, each of which puts the hashes of a text's shingles in another order.
 _ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -42,7 +43,7 @@ _DESCENT_STEPS = 600
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier. Its `weights` are for a constant, log length, `voters` and `terms`."""
+    """A fitted classifier. Its `weights` are for a constant, brevity, `voters` and `terms`."""
 
     voters: tuple[Voter, ...]
     label_model: LabelModel
@@ -89,7 +90,7 @@ def fit_toxicity(
     sample = _training_sample(docs, labels, sample_size)
 
     # A lexicon looks flawless on the rows it came from, so other rows anchor the label model.
-    anchoring = F.pmod(F.xxhash64("doc_id"), 3) == 0
+    anchoring = F.pmod(F.xxhash64("doc_id"), 4) == 0
     labelled = sample.where(F.isnotnull("label"))
     voters = (*voters, *_induced_voters(_telling_terms(labelled.where(~anchoring))))
     if len(voters) > _MOST_VOTERS:
@@ -145,10 +146,10 @@ def _min_hashes(texts: pa.Array) -> pa.ListArray:
 
 
 def _telling_terms(examples: DataFrame) -> list[Row]:
-    """Each `term` whose texts with so many `hits` are toxic beyond chance, with their `precision`.
+    """Each `term` that marks toxic texts, at all or where it is `dense`, with its `precision`.
 
-    The log-likelihood ratio must exceed the log of the number of terms tried, less a little, so
-    that chance alone lets about one term through.
+    The log-likelihood ratio must exceed the log of the number of terms tried, so that chance
+    alone seldom lets one through.
     """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +158,8 @@ def _telling_terms(examples: DataFrame) -> list[Row]:
 
     counts = materialize(
         examples.select("text", "label")
-        .mapInArrow(tally, "term string, hits bigint, texts bigint, total double")
-        .groupBy("term", "hits")
+        .mapInArrow(tally, "term string, dense boolean, texts bigint, total double")
+        .groupBy("term", "dense")
         .agg(F.sum("texts").alias("texts"), F.round(F.sum("total"), 6).alias("total"))
         .where("texts >= 3")
     )
@@ -171,24 +172,24 @@ def _telling_terms(examples: DataFrame) -> list[Row]:
         for share, expected in [(precision, base), (1 - precision, 1 - base)]
     )
     return (
-        counts.select("term", "hits", precision.alias("precision"), evidence.alias("evidence"))
-        .where((F.col("precision") > max(0.4, base)) & (F.col("evidence") > math.log(tried + 1000) - 1))
-        .orderBy(F.desc("evidence"), "term", "hits")
+        counts.select("term", "dense", precision.alias("precision"), evidence.alias("evidence"))
+        .where((F.col("precision") > max(0.4, base)) & (F.col("evidence") > math.log(tried) + _EVIDENCE_MARGIN))
+        .orderBy(F.desc("evidence"), "term", "dense")
         .limit(_MOST_TERMS)
         .collect()
     )
 
 
 def _induced_voters(found: list[Row]) -> list[Voter]:
-    """Up to eight lexicons: words or stems, sure or likely, telling at once or when repeated."""
+    """Up to eight lexicons: words or stems, sure or likely, telling at once or when dense."""
     lexicons = {}
     for row in found:
         grade = "sure" if row.precision >= 0.95 else "likely"
         kind = "stems" if row.term.endswith(STEM_MARK) else "words"
-        lexicons.setdefault((f"{grade} {kind}", row.hits), []).append(row.term)
+        lexicons.setdefault((f"{grade} {kind}", row.dense), []).append(row.term)
     return [
-        Voter(f"{name}, {hits} or more", tuple(terms), min_hits=hits, trust=0.6)
-        for (name, hits), terms in sorted(lexicons.items())
+        Voter(f"many {name}" if dense else name, tuple(terms), dense=dense, trust=0.6)
+        for (name, dense), terms in sorted(lexicons.items())
     ]
 
 
@@ -213,8 +214,8 @@ def _features(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, number and value of each feature that is not zero, in the order of the rows."""
     terms = Terms(texts)
-    length = np.log1p(terms.lengths / _TYPICAL_WORDS)
-    dense = np.column_stack([np.ones(len(texts)), length, terms.votes(voters)])
+    brevity = _TYPICAL_WORDS / (terms.lengths + _TYPICAL_WORDS) - 0.5
+    dense = np.column_stack([np.ones(len(texts)), brevity, terms.votes(voters)])
     dense_row, dense_feature = np.nonzero(dense)
     term_row, term, count = terms.count(vocabulary)
     row = np.append(dense_row, term_row)
@@ -250,7 +251,7 @@ def _fit_classifier(examples: DataFrame, voters: Sequence[Voter], terms: Sequenc
     feature, value = (field.to_numpy() for field in entries.flatten().flatten())
 
     n_features = 2 + len(voters) + len(terms)
-    lowest = np.where(np.arange(n_features) < 2, -np.inf, 0)
+    lowest = np.where(np.arange(n_features) == 0, -np.inf, 0)
     curvature = np.bincount(feature, value * np.bincount(row, value)[row], n_features) / 4 + _RIDGE
     weights = ahead = np.zeros(n_features)
     for step in range(_DESCENT_STEPS):

@@ -14,19 +14,21 @@ from reachpoint.llm.texts import joined_bytes, run_bounds
 
 STEM_MARK = "*"
 _STEM_LETTERS = range(4, 8)
+_WORDS_PER_DENSE_HIT = 250
 _IN_A_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 
 
 class Voter(NamedTuple):
-    """Fires on `min_hits` occurrences of its `terms`, or on a match of `pattern` (RE2 syntax).
+    """Fires on one of its `terms`, or on a match of `pattern` (RE2 syntax).
 
-    `trust` is a first guess of how often it is right when it fires.
+    A `dense` voter wants two hits at least, and one for every 250 words. `trust` is a prior guess
+    of how often a voter is right when it fires.
     """
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
-    min_hits: int = 1
+    dense: bool = False
     trust: float = 0.8
 
 
@@ -46,7 +48,7 @@ VOTERS = (
     _lexicon("mockery", _MOCKERY),
     _lexicon("contempt", _CONTEMPT),
     _lexicon("profanity", _PROFANITY),
-    _lexicon("tirade", f"{_MOCKERY} {_CONTEMPT} {_PROFANITY}", min_hits=3, trust=0.95),
+    _lexicon("tirade", f"{_MOCKERY} {_CONTEMPT} {_PROFANITY}", dense=True, trust=0.95),
     Voter(
         "threat",
         pattern=r"(?i)(kill yourself|(i will|i'll|gonna) (kill|hurt) you|you (should|deserve to) die)",
@@ -99,11 +101,12 @@ class Terms:
                 column[:] = pc.match_substring_regex(self._texts, voter.pattern).fill_null(False)
             else:
                 own = np.isin(vocabulary, voter.terms)[place]
-                column[:] = np.bincount(row[own], count[own], len(column)) >= voter.min_hits
+                hits = np.bincount(row[own], count[own], len(column))
+                column[:] = hits >= self._hits_needed(voter.dense)
         return votes
 
     def tally(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Per `term` and least number of `hits`, 1 or 2: its `texts` and their `total` value."""
+        """Per `term`, where it occurs and where it is `dense`: the `texts` and their `total` value."""
         for letters in (None, *_STEM_LETTERS):
             coded = self._cut_to(letters).dictionary_encode()
             names = coded.dictionary.cast(pa.string())
@@ -111,14 +114,18 @@ class Terms:
             names = pc.binary_join_element_wise(names, STEM_MARK if letters else "", "")
             pairs = coded.indices.to_numpy().astype(np.int64)[self._word] * len(values) + self._row
             pairs, counts = np.unique(pairs, return_counts=True)
-            for hits in (1, 2):
-                term, row = np.divmod(pairs[counts >= hits], len(values))
+            rows = pairs % len(values)
+            for dense in (False, True):
+                term, row = np.divmod(pairs[counts >= self._hits_needed(dense)[rows]], len(values))
                 texts = np.bincount(term, minlength=len(names))
                 total = np.bincount(term, values[row], len(names)).astype(float)
                 yield pa.record_batch(
-                    {"term": names, "hits": np.full(len(names), hits), "texts": texts, "total": total}
+                    {"term": names, "dense": np.full(len(names), dense), "texts": texts, "total": total}
                 ).filter(long_enough & (texts > 0))
 
+    def _hits_needed(self, dense: bool) -> np.ndarray:
+        return np.where(dense, np.maximum(2, self.lengths / _WORDS_PER_DENSE_HIT), 1)
+
     def _cut_to(self, letters: int | None) -> pa.Array:
         return pc.utf8_slice_codeunits(self._distinct, 0, letters) if letters else self._distinct
 

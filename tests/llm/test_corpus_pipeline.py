@@ -32,7 +32,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(run):
     texts |= {300: original, 301: original, 302: f"{original} edited"}
     # This password is made up for the test.
     texts |= {303: "log in with password=ZZZZZZZZZZZZ please", **dict(enumerate(ODD_TEXTS, 304))}
-    rows = [(id_, text, None, ["a", "b", None][id_ % 3], None) for id_, text in texts.items()]
+    rows = [(id_, text, None, [None, "a", "b"][id_ % 3], None) for id_, text in texts.items()]
 
     clean, unique, redacted, mixed, encoded = run([*rows, rows[99]], [(n, int(n < 30)) for n in range(0, 300, 2)])
 
