@@ -33,11 +33,23 @@ def norm(parts: Iterable[Column]) -> Column:
 
 
 def euclidean(a: ColumnOrName, b: ColumnOrName, dimension: int | None = None) -> Column:
-    """The Euclidean distance between two vectors.
+    """The Euclidean distance between two numeric vectors, computed in doubles.
 
-    With a small `dimension` the sum is written out and stays in generated code. Otherwise vectors
-    of any length are accepted, and the result is null if their lengths differ.
+    It fails unless both hold equally many finite numbers, and that many is `dimension` if given.
     """
+    a, b = (as_column(vector).cast("array<double>") for vector in (a, b))
+    length = F.size(a) if dimension is None else dimension
+    complaint = F.format_string(
+        f"expected two vectors of {dimension or 'equally many'} finite coordinates, got %s and %s",
+        a.cast("string"),
+        b.cast("string"),
+    )
+    comparable = is_valid_vector(a, length) & is_valid_vector(b, length)
+    return F.when(comparable, unchecked_distance(a, b, dimension)).otherwise(F.raise_error(complaint))
+
+
+def unchecked_distance(a: ColumnOrName, b: ColumnOrName, dimension: int | None) -> Column:
+    """`euclidean` for validated tables. With a small `dimension`, it stays in generated code."""
     if dimension is not None and dimension <= _UNROLLED_AXES:
         return norm(map(operator.sub, coordinates(a, dimension), coordinates(b, dimension)))
     squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
@@ -71,7 +83,7 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
-def is_valid_vector(vector: ColumnOrName, dimension: int) -> Column:
+def is_valid_vector(vector: ColumnOrName, dimension: int | Column) -> Column:
     """True for exactly `dimension` finite numbers; false or null otherwise."""
     largest = F.array_max(vector)
     smallest = F.array_min(vector)

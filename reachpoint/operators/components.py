@@ -19,7 +19,7 @@ from reachpoint.functions.grid import (
     snap,
     with_cells_in_reach,
 )
-from reachpoint.functions.vectors import coordinates, euclidean
+from reachpoint.functions.vectors import coordinates, unchecked_distance
 from reachpoint.operators.points import checked_points, distinct_locations
 from reachpoint.scale.graph import connected_labels
 from reachpoint.scale.lineage import materialize
@@ -96,7 +96,7 @@ def _confirm(doubtful: DataFrame, points: DataFrame, radius: float, dimension: i
         found = facing(members, doubtful, "a", "b").join(partners, is_partner, "left_semi")
         return found.select(*_EDGE).distinct()
 
-    is_link = euclidean("a_features", "b_features", dimension) < radius
+    is_link = unchecked_distance("a_features", "b_features", dimension) < radius
     crowded = doubtful.where(F.greatest("a_box.size", "b_box.size") > _SCOUTS)
     if crowded.count() == 0:
         return with_partner(points)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_non_negative, require_some
 from reachpoint.functions.grid import Length, join_cell, with_cells_in_reach
-from reachpoint.functions.vectors import coordinates, euclidean
+from reachpoint.functions.vectors import coordinates, unchecked_distance
 from reachpoint.operators.assignment import assign_nearest
 from reachpoint.operators.points import checked_pair, checked_points, checked_weight
 from reachpoint.scale.groups import GROUP, pack_group, unpack_group
@@ -26,7 +26,7 @@ def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     points, dimension = checked_points(points)
     rows = points.select(pack_group(by), "point_id", "features")
     pairs = balanced_join(as_side(rows, "left"), as_side(rows, "right"), [GROUP])
-    distance = euclidean("left_features", "right_features", dimension)
+    distance = unchecked_distance("left_features", "right_features", dimension)
     return pairs.where(F.col("left_id") < F.col("right_id")).select(
         *unpack_group(by), "left_id", "right_id", distance.alias("distance")
     )
@@ -52,7 +52,7 @@ def grid_pairs(
     left = with_cells_in_reach(left, "cell", position, position, reach, 2 * reach)
     right = right.withColumn("cell", join_cell(position, 2 * reach))
     pairs = balanced_join(as_side(left, "left"), as_side(right, "right"), [*keys, "cell"])
-    return pairs.withColumn("distance", euclidean("left_features", "right_features", dimension))
+    return pairs.withColumn("distance", unchecked_distance("left_features", "right_features", dimension))
 
 
 def uncovered_points(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_positive, require_share
-from reachpoint.functions.vectors import euclidean
+from reachpoint.functions.vectors import unchecked_distance
 from reachpoint.kernels.arrays import to_matrix, to_vectors
 from reachpoint.kernels.geometry import distance_matrix
 from reachpoint.operators.points import checked_points, distinct_locations, join_on_location
@@ -94,7 +94,7 @@ def approx_radius_join(
     family = HashFamily.cheapest(to_matrix(sample, dimension), n_locations, radius, recall)
     bucket = F.explode(family.keys(dimension, seed)).alias("bucket")
     hashed = locations.select("point_id", "features", bucket)
-    distance = euclidean("left_features", "right_features", dimension)
+    distance = unchecked_distance("left_features", "right_features", dimension)
     close = (
         balanced_join(as_side(hashed, "left"), as_side(hashed, "right"), ["bucket"])
         .where((F.col("left_id") < F.col("right_id")) & (distance < radius))
