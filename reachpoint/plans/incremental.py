@@ -12,7 +12,7 @@ from reachpoint.operators.coreset import farthest_first
 from reachpoint.operators.points import checked_points, distinct_locations, with_dimension
 from reachpoint.operators.popularity import filter_purchases
 from reachpoint.operators.sketches import monthly_sketches, roll_up_sketches
-from reachpoint.sources.stored import AppendTable, KeyedTable
+from reachpoint.sources.stored import AppendTable, Delivery, KeyedTable, content_digest
 
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
@@ -20,8 +20,8 @@ _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 def calendar_batches(rows: DataFrame, time: str, period: str) -> Iterator[tuple[str, DataFrame]]:
     """A name and the rows for each month, quarter or year of `time`, oldest first, undated last.
 
-    A batch is a plain range on `time`, so its filter reaches the scan. A name is merged only once:
-    pass complete periods, and give rows that come later a batch name of their own.
+    A batch is a plain range on `time`, so its filter reaches the scan. A merged period that has
+    changed since is refused, so give rows that come late a batch name of their own.
     """
     found = rows.select(period_start(time, period).cast("string")).distinct().collect()
     starts = {start for (start,) in found}
@@ -42,17 +42,22 @@ class MergedTable(ABC):
 
     table: KeyedTable
 
-    @abstractmethod
     def merge(self, rows: DataFrame, batch: str) -> None:
-        """Merge one batch; a batch of the same name that was merged before changes nothing."""
+        """Merge one batch. Doing so again changes nothing, and with other rows it is an error."""
+        delivery = Delivery(batch, content_digest(rows))
+        if not self.table.has(delivery):
+            self._merge(rows, delivery)
 
     def merge_all(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-        """Merge the batches, from the first unfinished one on, and return the stored table."""
+        """Merge the batches that are not finished yet, and return the stored table."""
         for batch, rows in batches:
-            if not self.table.has(batch):
-                self.merge(rows, batch)
+            self.merge(rows, batch)
         return self.read()
 
+    @abstractmethod
+    def _merge(self, rows: DataFrame, batch: Delivery) -> None:
+        """Merge a batch that `table` does not have yet."""
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -64,7 +69,7 @@ class StoredPopularity(MergedTable):
         self.pairs = AppendTable(spark, f"{output}/pairs")
         self.table = KeyedTable(spark, f"{output}/popularity", ["product_id"])
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
+    def _merge(self, rows: DataFrame, batch: Delivery) -> None:
         pair = ["product_id", "customer_id"]
         arrivals = filter_purchases(rows).groupBy(*pair).agg(F.min("loaded_on").alias("added_on"))
         # The gains come from the stored pairs, so a stop between the two writes loses nothing.
@@ -93,7 +98,7 @@ class SketchArchive(MergedTable):
         keys = ["month_start", "product_id"]
         self.table = KeyedTable(spark, f"{output}/sketches", keys, partition_by=["month_start"])
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
+    def _merge(self, rows: DataFrame, batch: Delivery) -> None:
         self.table.accumulate(monthly_sketches(rows), batch, sketch=F.hll_union_agg("sketch"))
 
     def popularity(self, periods: Sequence[str]) -> DataFrame:
@@ -109,7 +114,7 @@ class LocationWeights(MergedTable):
         self._keys = location_keys("features", dimension)
         self.table = KeyedTable(spark, f"{output}/locations", list(self._keys))
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
+    def _merge(self, rows: DataFrame, batch: Delivery) -> None:
         locations = distinct_locations(checked_points(rows, self._dimension)[0])
         keyed = locations.withColumns(self._keys).drop("features")
         self.table.accumulate(keyed, batch, point_id=F.min("point_id"), weight=F.sum("weight"))

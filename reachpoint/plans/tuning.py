@@ -15,7 +15,7 @@ from reachpoint.operators.coreset import (
 )
 from reachpoint.operators.kcenter import kcenter_outliers, kcenter_outliers_direct, solve_coreset
 from reachpoint.operators.layouts import layout_objectives
-from reachpoint.operators.points import checked_points
+from reachpoint.operators.points import checked_points, checked_weight
 from reachpoint.operators.radius_search import SEARCH_STATISTICS
 from reachpoint.operators.scoring import (
     clustering_report,
@@ -26,7 +26,7 @@ from reachpoint.operators.scoring import (
 from reachpoint.scale.bounded import collect_if_small
 from reachpoint.scale.groups import side_by_side
 from reachpoint.scale.lineage import materialize
-from reachpoint.sources.stored import SnapshotTable, store
+from reachpoint.sources.stored import SnapshotTable, content_digest, store
 
 _SETTING = ["k", "z", "num_shards"]
 
@@ -67,10 +67,11 @@ def run_k_sweep(points: DataFrame, max_k: int, z: int, num_shards: int, output:
     """Solve for every `k` up to `max_k` from one coreset, which is kept in `output/coreset`.
 
     A later run reuses a complete coreset, rebuilds an unfinished one, and refuses one that was
-    built for other parameters.
+    built for other parameters or from other points.
     """
     require_budgets(max_k, z)
-    parameters = {"k": max_k, "z": z, "num_shards": num_shards}
+    digest = content_digest(points.select("point_id", "features", checked_weight(points)))
+    parameters = {"k": max_k, "z": z, "num_shards": num_shards, "points": digest}
     coreset = SnapshotTable(points.sparkSession, f"{output}/coreset")
     coreset.require_properties(parameters)
     if not coreset.exists:

@@ -1,18 +1,22 @@
 """Collecting and broadcasting behind a check of the size."""
 
 from collections.abc import Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reachpoint.functions.bits import bit_at
 from reachpoint.scale.limits import BROADCAST_VALUES
 from reachpoint.scale.lineage import materialize_counted
 
+# A Bloom filter has at most two to the power of this many words of 64 bits.
+_FILTER_WORD_BITS = 21
+
 
 def collect_if_small(rows: DataFrame, values_per_row: int | None = None) -> pa.Table | None:
     """All of `rows` if they fit the broadcast limit, otherwise None."""
@@ -33,6 +37,20 @@ def broadcast_if_small(rows: DataFrame, values_per_row: int | None = None) -> Da
     return F.broadcast(rows) if small else rows.hint("merge")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` occur in `wanted`, and a few more, without shuffling `rows`.
+
+    The test is a Bloom filter, whose broadcast has a fixed greatest size. It lets about one stray
+    row in a hundred through for ten million wanted keys, and more beyond that.
+    """
+    ticket = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(ticket, 64 - _FILTER_WORD_BITS)
+    bits = reduce(Column.bitwiseOR, (bit_at(F.shiftright(ticket, 6 * n)) for n in range(3)))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few known rows as a DataFrame whose size Spark knows and that needs no Python task."""
     schema = StructType.fromDDL(columns)

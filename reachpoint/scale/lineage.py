@@ -1,9 +1,12 @@
 """Cutting lineage in shared storage, so that iterative jobs survive the loss of executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachpoint.session import overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULT_SETTING = "spark.reachpoint.resultDir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The live checkpoints, each with its number of rows once that has been counted.
@@ -25,15 +29,23 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+        if not folder and not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reachpoint-"))
+        context.setCheckpointDir(folder or _temporary_folder("checkpoints"))
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for the output of a single run."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for the results of one run, apart from checkpoints and their cleanup.
+
+    It lies under `spark.reachpoint.resultDir`. Without that setting, a cluster uses its warehouse
+    and a single-machine session a temporary folder.
+    """
+    root = spark.conf.get(RESULT_SETTING, None)
+    if not root and _is_local(spark):
+        root = _temporary_folder("results")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/reachpoint-results"
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,6 +84,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+@cache
+def _temporary_folder(purpose: str) -> str:
+    """A new local folder that lasts as long as this process."""
+    folder = tempfile.mkdtemp(prefix=f"reachpoint-{purpose}-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _without_runaway_estimate(checkpoint: DataFrame) -> DataFrame:
     """Forget a size estimate that has outgrown 64 bits.
 

@@ -14,16 +14,16 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def read_all(self, pattern: str) -> list[str]:
-        """The text of every file that matches the glob `pattern`."""
-        texts = []
-        for status in self._files.globStatus(self._child(pattern)) or []:
-            stream = self._files.open(status.getPath())
-            try:
-                texts.append(bytes(stream.readAllBytes()).decode())
-            finally:
-                stream.close()
-        return texts
+    def read_last(self, pattern: str) -> str | None:
+        """The text of the last file by name that matches the glob `pattern`, if there is one."""
+        matches = self._files.globStatus(self._child(pattern))
+        if not matches:
+            return None
+        stream = self._files.open(matches[len(matches) - 1].getPath())
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def create(self, name: str, text: str) -> None:
         """Write a new file so that readers see all of it or nothing."""

@@ -1,22 +1,26 @@
 """Parquet result tables that a job can write again after a stop without counting anything twice.
 
-Every write goes to a new subfolder, and counts once a small record of it exists in `_commits/`.
-A write that was cut short has no record and is never read. A write names the batch it belongs to,
-and a batch that already has a record is skipped. A writer removes its own superseded writes, so
-that a stream does not pile them up, but nothing from an earlier run. Each table expects one writer
-at a time.
+Every write goes to a new folder under `_writes/`, and counts once a small record in `_commits/`
+lists it. The newest record describes the whole table, so opening one reads a single file. A write
+that was cut short is in no record and is never read, and a batch that is on record is skipped.
+
+A writer removes its own superseded writes, so that a stream does not pile them up, but nothing from
+an earlier run. Those would double the rows of a plain Parquet read, which is why the writes lie in
+a folder that such a read does not enter: use `load`, or give `data_folders` to other tools. Each
+table expects one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
-from reachpoint.scale.bounded import broadcast_if_small
+from reachpoint.scale.bounded import possibly_among
 from reachpoint.scale.lineage import materialize
 from reachpoint.sources.files import Folder
 
@@ -24,143 +28,201 @@ from reachpoint.sources.files import Folder
 _KEYED_BY = "keyed_by"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """The record of one finished write. A `complete` one supersedes all writes before it."""
+class Delivery(NamedTuple):
+    """A named batch, with the `content_digest` of its rows."""
+
+    name: str
+    digest: str | None = None
+
+
+# Numbered batches must arrive in ascending order; named ones may come in any.
+Batch = int | str | Delivery | None
+
+
+def content_digest(rows: DataFrame) -> str:
+    """The number of rows and a hash of them that does not depend on their order."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return f"{count} rows, hash {int(total or 0) % 2**64:016x}"
+
+
+class _Write(NamedTuple):
+    """A folder of rows, made of `merged` appended batches, with the `span` of some key in it."""
 
-    number: int
     folder: str
-    batch: str | None
-    complete: bool
-    schema: dict
-    properties: dict
+    batch: str | None = None
+    merged: int = 1
+    span: Sequence[str] = ("", "")
+
+
+@dataclass(frozen=True)
+class _Record:
+    """A table after some write: the writes in force, and the batches that have been applied."""
+
+    number: int = -1
+    writes: Sequence[_Write] = ()
+    last_batch: int = -1
+    deliveries: dict[str, str | None] = field(default_factory=dict)
+    schema: dict | None = None
+    properties: dict = field(default_factory=dict)
 
     @property
-    def record_name(self) -> str:
+    def name(self) -> str:
         return f"_commits/{self.number:010d}.json"
 
 
 class StoredTable:
-    """What all result tables share: their commits, and reading the ones still in force."""
+    """What all result tables share: their record, and reading the writes that are in force."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), compact_after: int = 32
+    ):
         self.spark = spark
         self.path = path
-        self._partition_by = list(partition_by)
+        self._partition_by, self._compact_after = list(partition_by), compact_after
         self._folder = Folder(spark, path)
-        commits = (Commit(**json.loads(text)) for text in self._folder.read_all("_commits/*.json"))
-        self._commits = sorted(commits, key=lambda commit: commit.number)
-        self._own_commits: list[Commit] = []
+        record = _Record(**json.loads(self._folder.read_last("_commits/*.json") or "{}"))
+        self._record = replace(record, writes=[_Write(*write) for write in record.writes])
+        self._made_here: set[str] = set()
 
     @property
     def exists(self) -> bool:
-        return bool(self._commits)
+        return bool(self._record.writes)
 
     @property
     def properties(self) -> dict:
         """What the latest write recorded about itself, such as the parameters of its job."""
-        return self._in_force()[-1].properties
-
-    def has(self, batch: object) -> bool:
-        return batch is not None and any(commit.batch == str(batch) for commit in self._commits)
+        return self._record.properties
+
+    def has(self, batch: Batch) -> bool:
+        """Whether `batch` has been applied. It is an error if that was done with other rows."""
+        if batch is None or isinstance(batch, int):
+            return batch is not None and batch <= self._record.last_batch
+        name, digest = _as_delivery(batch)
+        if (known := self._record.deliveries.get(name, digest)) != digest:
+            raise ValueError(
+                f"{self.path} took {name!r} with {known}, but it now has {digest};"
+                " deliver late rows under a new name"
+            )
+        return name in self._record.deliveries
 
     def require_properties(self, expected: Mapping[str, object]) -> None:
         """Refuse to build on a table that was written for other parameters."""
         if self.exists and self.properties != expected:
             raise ValueError(f"{self.path} was built for {self.properties}, not for {expected}")
 
-    def read(self) -> DataFrame:
-        return self._read(self._in_force()).drop("commit")
+    def data_folders(self) -> list[str]:
+        """The Parquet folders that are in force, oldest first."""
+        return [f"{self.path}/{write.folder}" for write in self._record.writes]
 
-    def _in_force(self) -> list[Commit]:
-        if not self.exists:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        start = max((i for i, commit in enumerate(self._commits) if commit.complete), default=0)
-        return self._commits[start:]
+    def read(self) -> DataFrame:
+        return self._read(self._record.writes).drop("commit")
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType.fromJson(commits[-1].schema).add("commit", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        return reader.parquet(*folders).select(*schema.names)
+    def _read(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            raise FileNotFoundError(f"no such finished write in {self.path}")
+        schema = StructType.fromJson(self._record.schema).add("commit", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_writes")
+        return reader.parquet(*(f"{self.path}/{w.folder}" for w in writes)).select(*schema.names)
 
     def _write(
-        self, rows: DataFrame, batch: object, complete: bool, properties: Mapping | None = None
+        self,
+        rows: DataFrame,
+        batch: Batch,
+        keeping: Sequence[_Write],
+        properties: Mapping | None,
+        **details: object,
     ) -> None:
-        number = self._commits[-1].number + 1 if self.exists else 0
-        commit = Commit(
+        """Make the table consist of the writes `keeping` and a new one of `rows`."""
+        before, number = self._record, self._record.number + 1
+        write = _Write(f"_writes/commit={number:010d}-{uuid.uuid4().hex[:12]}", str(batch), **details)
+        named = [_as_delivery(batch)] if isinstance(batch, str | Delivery) else []
+        after = _Record(
             number=number,
-            folder=f"commit={number:010d}-{uuid.uuid4().hex[:12]}",
-            batch=None if batch is None else str(batch),
-            complete=complete,
+            writes=[*keeping, write],
+            last_batch=batch if isinstance(batch, int) else before.last_batch,
+            deliveries=before.deliveries | dict(named),
             schema=rows.schema.jsonValue(),
             properties=dict(properties or {}),
         )
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{commit.folder}")
-        self._folder.create(commit.record_name, json.dumps(asdict(commit)))
-        if complete and self.exists:
-            self._discard_own_before(self._in_force()[0])
-        self._commits.append(commit)
-        self._own_commits.append(commit)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{write.folder}")
+        self._folder.create(after.name, json.dumps(asdict(after)))
+        self._record = after
 
-    def _discard_own_before(self, oldest_needed: Commit) -> None:
-        """Remove what this object wrote and even a reader of the previous content is done with."""
-        while self._own_commits and self._own_commits[0].number < oldest_needed.number:
-            self._discard(self._own_commits.pop(0))
-
-    def _discard(self, commit: Commit) -> None:
-        # The record stays, because it tells that the batch has been applied.
-        self._folder.remove(commit.folder)
+        # The previous content stays, because a reader may still be busy with it.
+        needed = {before.name, after.name, *(w.folder for w in (*before.writes, *after.writes))}
+        for name in self._made_here - needed:
+            self._folder.remove(name)
+        self._made_here = self._made_here & needed | {after.name, write.folder}
 
 
 class SnapshotTable(StoredTable):
-    """A table that each write replaces as a whole. It remembers only its latest batches."""
+    """A table that each write replaces as a whole."""
 
     def replace(
-        self, rows: DataFrame, batch: object = None, properties: Mapping | None = None
+        self, rows: DataFrame, batch: Batch = None, properties: Mapping | None = None
     ) -> DataFrame:
         """Store `rows` as the new content and return them as read from storage."""
         if not self.has(batch):
-            self._write(rows, batch, complete=True, properties=properties)
+            self._write(rows, batch, [], properties)
         return self.read()
 
-    def _discard(self, commit: Commit) -> None:
-        self._commits.remove(commit)
-        self._folder.remove(commit.record_name)
-        super()._discard(commit)
-
 
 class AppendTable(StoredTable):
-    """A table that grows by one batch at a time."""
+    """A table that grows by one batch at a time.
+
+    Whenever `compact_after` writes of equally many batches have piled up, they are merged into one.
+    The folders to read thus grow only with the logarithm of the number of batches.
+    """
 
     def append(
-        self, rows: DataFrame, batch: object, properties: Mapping | None = None
-    ) -> DataFrame:
-        """Add `rows` unless `batch` was added before; return that batch as read from storage."""
+        self,
+        rows: DataFrame,
+        batch: Batch,
+        properties: Mapping | None = None,
+        span: Sequence[str] = ("", ""),
+    ) -> None:
+        """Add `rows`, unless `batch` was added before."""
         if not self.has(batch):
-            self._write(rows, batch, complete=False, properties=properties)
-        commits = [commit for commit in self._commits if commit.batch == str(batch)]
-        return self._read(commits).drop("commit")
+            self._write(rows, batch, self._record.writes, properties, span=list(span))
+            self._compact()
 
     def append_unseen(
-        self, rows: DataFrame, batch: object, keys: Sequence[str], span: tuple[str, str] = ("", "")
+        self, rows: DataFrame, batch: Batch, keys: Sequence[str], span: Sequence[str] = ("", "")
     ) -> DataFrame:
-        """Like `append`, for just the rows whose `keys` are not stored yet.
+        """`append` the rows whose `keys` are not stored yet, and return those from storage.
 
-        `span` gives the lowest and highest value that some key has in `rows`. Earlier batches whose
-        span lies apart from it cannot hold the same keys and are not read.
+        `span` gives the lowest and highest value that some key has in `rows`. Earlier writes whose
+        span lies apart from it are not read, and the others are sifted before they are shuffled.
         """
         low, high = span
-        overlapping = [
-            commit
-            for commit in self._commits
-            if commit.properties["low"] <= high and low <= commit.properties["high"]
-        ]
-        if overlapping:
+        overlapping = [w for w in self._record.writes if w.span[0] <= high and low <= w.span[1]]
+        if overlapping and not self.has(batch):
+            rows = materialize(rows)
             # Keys compress so well that Spark would take millions of them for a small table.
-            stored = self._read(overlapping).hint("merge")
+            stored = possibly_among(self._read(overlapping), rows, keys).hint("merge")
             rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-        return self.append(rows, batch, {"low": low, "high": high})
+        self.append(rows, batch, span=span)
+        own = [write for write in self._record.writes if write.batch == str(batch)]
+        return self._read(own).drop("commit")
+
+    def _compact(self) -> None:
+        """The latest batch stays by itself, so that a restarted job can still read it back."""
+        while True:
+            latest = max(write for write in self._record.writes if write.merged == 1)
+            tiers = {}
+            for write in self._record.writes:
+                tiers.setdefault(write.merged if write != latest else 0, []).append(write)
+            pile = max(tiers.values(), key=len)
+            if len(pile) < max(2, self._compact_after):
+                return
+            self._write(
+                self._read(pile).drop("commit"),
+                None,
+                [write for write in self._record.writes if write not in pile],
+                self.properties,
+                merged=sum(write.merged for write in pile),
+                span=[min(write.span[0] for write in pile), max(write.span[1] for write in pile)],
+            )
 
 
 class KeyedTable(StoredTable):
@@ -179,37 +241,37 @@ class KeyedTable(StoredTable):
         partition_by: Sequence[str] = (),
         compact_after: int = 32,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, compact_after)
         self._keys = list(keys)
-        self._compact_after = compact_after
 
     def read(self) -> DataFrame:
-        return self._newest(self._read(self._in_force()))
+        return self._newest(self._read(self._record.writes))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in `rows`.
 
         A leading key that is a day or a time also limits the scan to the period of `rows`.
         """
-        versions, leading = self._read(self._in_force()), rows.schema[self._keys[0]]
+        versions, leading = self._read(self._record.writes), rows.schema[self._keys[0]]
         if isinstance(leading.dataType, (DateType, TimestampNTZType)):
             period = rows.agg(*(end(leading.name).cast("string") for end in (F.min, F.max))).first()
             low, high = (F.lit(text).cast(leading.dataType) for text in period)
             versions = versions.where(F.col(leading.name).between(low, high))
-        wanted = broadcast_if_small(rows.select(*self._keys))
-        return self._newest(versions.join(wanted, self._keys, "left_semi"))
+        wanted = rows.select(*self._keys).hint("merge")
+        sifted = possibly_among(versions, rows, self._keys)
+        return self._newest(sifted.join(wanted, self._keys, "left_semi"))
 
-    def upsert(self, rows: DataFrame, batch: object = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch = None) -> None:
         """Replace the stored rows of every key in `rows`, unless `batch` was applied before."""
         if self.has(batch):
             return
-        compact = self.exists and len(self._in_force()) >= self._compact_after
-        if compact:
+        keeping = self._record.writes
+        if len(keeping) >= self._compact_after:
             untouched = self.read().join(rows.select(*self._keys), self._keys, "left_anti")
-            rows = rows.unionByName(untouched)
-        self._write(rows, batch, complete=compact, properties={_KEYED_BY: self._keys})
+            rows, keeping = rows.unionByName(untouched), []
+        self._write(rows, batch, keeping, {_KEYED_BY: self._keys})
 
-    def accumulate(self, rows: DataFrame, batch: object, **combine: Column) -> None:
+    def accumulate(self, rows: DataFrame, batch: Batch, **combine: Column) -> None:
         """Fold one row per key into the stored one, with an aggregate for each other column."""
         if self.exists and not self.has(batch):
             rows = materialize(rows)
@@ -218,7 +280,7 @@ class KeyedTable(StoredTable):
         self.upsert(rows, batch)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self._in_force()) > 1:
+        if len(self._record.writes) > 1:
             age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("commit")))
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
         return versions.drop("commit", "_age")
@@ -236,3 +298,7 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     table = StoredTable(spark, path)
     keys = table.properties.get(_KEYED_BY)
     return KeyedTable(spark, path, keys).read() if keys else table.read()
+
+
+def _as_delivery(batch: str | Delivery) -> Delivery:
+    return Delivery(batch) if isinstance(batch, str) else batch
