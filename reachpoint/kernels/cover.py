@@ -1,6 +1,7 @@
 """The greedy cover and the radius search, for one weighted point set that fits a task."""
 
 import math
+import sys
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,8 @@ from reachpoint.kernels.geometry import box_gap, box_span, distance, distance_ma
 from reachpoint.kernels.nearest import NeighbourIndex, first_copies
 from reachpoint.kernels.traversal import Assignment
 
-OUT_OF_RANGE = "the distances of these points do not fit a double; rescale them"
+# The squares of longer distances overflow, so that they all count as infinite.
+_LONGEST_DISTANCE = math.sqrt(sys.float_info.max)
 
 # Up to this many points, one distance matrix is cheaper than boxes.
 _MATRIX_POINTS = 400
@@ -27,6 +29,20 @@ class Pick(NamedTuple):
     uncovered_weight: int
 
 
+class Solution(NamedTuple):
+    """An accepted cover. If no guess can succeed, the one at an infinite radius, without `guesses`."""
+
+    picks: list[Pick]
+    initial_radius: float
+    final_radius: float
+    guesses: int | None
+
+
+def doubling_helps(radius: float) -> bool:
+    """Whether a later guess can cover more than this one; not if distances under- or overflow."""
+    return 0 < radius <= _LONGEST_DISTANCE
+
+
 def selection_factor(alpha: float) -> float:
     """A pick is judged by the uncovered weight within this multiple of the radius."""
     return 1 + 2 * alpha
@@ -67,23 +83,25 @@ class CoverProblem:
             picks.append(Pick(row, ball_weight, before - left, left))
         return picks
 
-    def search(self, k: int, z: int, alpha: float) -> tuple[list[Pick], float, int]:
-        """The first cover that leaves at most `z`, the initial radius and the number of guesses."""
+    def search(self, k: int, z: int, alpha: float) -> Solution:
+        """The first cover that leaves at most `z` while the radius is doubled."""
         initial = smallest_distance(self.points[: k + z + 1]) / 2
         if initial == 0:
             distinct = first_copies(self.points)
             if len(distinct) == 1:
-                return self.cover(k, math.inf, alpha), 0.0, 1
+                return Solution(self.cover(k, math.inf, alpha), 0.0, 0.0, 1)
             initial = smallest_distance(self.points[distinct[: k + z + 1]]) / 2
-        hopeless = self._packing_radius(k, z) / covering_factor(alpha)
+        hopeless = min(self._packing_radius(k, z), _LONGEST_DISTANCE / 3) / covering_factor(alpha)
         radius, guesses = initial, 1
-        while 0 < radius < math.inf:
+        while radius > 0:
             if radius >= hopeless:
                 picks = self.cover(k, radius, alpha)
                 if not picks or picks[-1].uncovered_weight <= z:
-                    return picks, initial, guesses
+                    return Solution(picks, initial, radius, guesses)
+            if not doubling_helps(radius):
+                break
             radius, guesses = 2 * radius, guesses + 1
-        raise OverflowError(OUT_OF_RANGE)
+        return Solution(self.cover(k, math.inf, alpha), initial, math.inf, None)
 
     def _packing_radius(self, k: int, z: int) -> float:
         """Below this radius, `k` balls miss more than `z` of some k+z+1 well-separated points."""

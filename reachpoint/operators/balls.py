@@ -24,7 +24,7 @@ from reachpoint.functions.grid import (
     join_cell,
     with_cells_in_reach,
 )
-from reachpoint.functions.vectors import coordinates, euclidean
+from reachpoint.functions.vectors import coordinates, unchecked_distance
 from reachpoint.kernels.arrays import to_matrix
 from reachpoint.kernels.balls import ball_bounds, ball_totals
 from reachpoint.operators.points import (
@@ -66,26 +66,6 @@ def heaviest_ball(candidates: DataFrame, points: DataFrame, radius: float) -> Da
     return weighed.select(*_WINNER).orderBy(F.desc("ball_weight"), "point_id").limit(1)
 
 
-def heaviest_ball_per_area(
-    candidates: DataFrame, points: DataFrame, dimension: int, n_areas: int
-) -> DataFrame:
-    """For each of many independent trials, the winners of its `n_areas` best areas, by `place`.
-
-    Both tables hold distinct checked vectors with a bigint `trial`, the trial's positive `radius`
-    and a `point_id`. Points also have a `weight` and their number of `copies`. Candidates also have
-    their `area` and the trial's `floor`, below which a `ball_weight` is of no interest.
-    """
-    winners = (
-        _Weighing(candidates, points, dimension)
-        .totals(n_areas)
-        .where("ball_weight >= floor")
-        .groupBy("trial", "area")
-        .agg(F.max(F.struct(_merit("ball_weight"), *_WINNER)).alias("best"))
-        .select("trial", *(f"best.{name}" for name in _WINNER))
-    )
-    return top_rows(winners, [F.desc("ball_weight"), "point_id"], n_areas, "place", by=["trial"])
-
-
 def _weigh_at(
     candidates: DataFrame, points: DataFrame, radius: float, n_areas: int | None
 ) -> DataFrame:
@@ -97,24 +77,35 @@ def _weigh_at(
         return candidates.withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("bigint")))
     trial = dict.fromkeys(["trial", "area", "floor"], F.lit(0)) | {"radius": F.lit(float(radius))}
     points = points.select("point_id", "features", checked_weight(points), F.lit(1).alias("copies"))
-    as_given = _Weighing(candidates.withColumns(trial), points.withColumns(trial), dimension)
+    as_given = Weighing(candidates.withColumns(trial), points.withColumns(trial), dimension)
     if as_given.is_sparse:
         return as_given.totals(n_areas).drop(*trial)
     without_copies = (
         materialize(distinct_locations(side, copies=F.count("*")).withColumns(trial))
         for side in (candidates, points)
     )
-    weighed = _Weighing(*without_copies, dimension).totals(n_areas)
+    weighed = Weighing(*without_copies, dimension).totals(n_areas)
     return join_on_location(candidates, weighed.select("features", *_TOTALS), dimension)
 
 
-class _Weighing:
-    """Candidates and points on a common grid. How crowded its cells are decides on the plan."""
+class Weighing:
+    """Candidates and points on a common grid. How crowded its cells are decides on the plan.
+
+    Both tables hold distinct checked vectors with a bigint `trial`, the trial's positive `radius`
+    and a `point_id`. Points also have a `weight` and their number of `copies`. Candidates also have
+    their `area` and the trial's `floor`, below which a `ball_weight` is of no interest. Subsets of
+    tables whose weighing `is_sparse` need not be measured again.
+    """
 
-    def __init__(self, candidates: DataFrame, points: DataFrame, dimension: int):
+    def __init__(
+        self, candidates: DataFrame, points: DataFrame, dimension: int, is_sparse: bool = False
+    ):
         self._dimension, self._position = dimension, coordinates("features", dimension)
         cell = join_cell(self._position, _cell_side()).alias("cell")
         self._candidates, self._points = candidates, points.withColumn("cell", cell)
+        self.is_sparse = is_sparse
+        if is_sparse:
+            return
         cells = (
             candidates.select("trial", cell, F.lit(False).alias("is_point"))
             .union(points.select("trial", cell, F.lit(True)))
@@ -134,20 +125,42 @@ class _Weighing:
 
     def totals(self, n_areas: int | None) -> DataFrame:
         """All candidates with their exact totals, or with `n_areas` at least those that can win."""
-        prune = n_areas is not None and not self.is_sparse
-        candidates = self._contenders(n_areas) if prune else self._candidates
-        probes = self._probes(candidates, "features", "features")
-        others = self._points.select(*_CELL, "features", "copies", "weight")
+        candidates = self._candidates if n_areas is None else self._contenders(n_areas)
+        return _with_sums(candidates, self._shares(candidates), _TOTALS)
+
+    def area_winners(self, n_areas: int) -> DataFrame:
+        """Per trial with a positive floor, the winners of its `n_areas` best areas, by `place`."""
         if self.is_sparse:
-            others = others.toDF(*_CELL, "other", *_TOTALS)
-            pairs = spread(probes, _CELL).join(spread(others, _CELL).hint("merge"), _CELL)
-            found = pairs.where(euclidean("features", "other", self._dimension) < F.col("radius"))
+            candidate = ["trial", "area", "floor", "point_id"]
+            position = F.array(*map(F.first, self._position)).alias("features")
+            weight = F.sum("ball_weight").alias("ball_weight")
+            weighed = self._shares(self._candidates).groupBy(*candidate).agg(position, weight)
         else:
-            found = self._by_boxes(probes, others, _exact_totals, _TOTALS)
-        return _with_sums(candidates, found, _TOTALS)
+            weighed = self.totals(n_areas)
+        winners = (
+            weighed.where("ball_weight >= floor")
+            .groupBy("trial", "area")
+            .agg(F.max(F.struct(_merit("ball_weight"), *_WINNER)).alias("best"))
+            .select("trial", *(f"best.{name}" for name in _WINNER))
+        )
+        order = [F.desc("ball_weight"), "point_id"]
+        return top_rows(winners, order, n_areas, "place", by=["trial"])
+
+    def _shares(self, candidates: DataFrame) -> DataFrame:
+        """Rows whose totals add up to those of each candidate."""
+        probes = self._probes(candidates, "features", "features")
+        others = self._points.select(*_CELL, "features", "copies", "weight")
+        if not self.is_sparse:
+            return self._by_boxes(probes, others, _exact_totals, _TOTALS)
+        others = others.toDF(*_CELL, "other", *_TOTALS)
+        pairs = spread(probes, _CELL).join(spread(others, _CELL).hint("merge"), _CELL)
+        distance = unchecked_distance("features", "other", self._dimension)
+        return pairs.where(distance < F.col("radius"))
 
     def _contenders(self, n_areas: int) -> DataFrame:
         """The candidates that may win their area and bring it among the best ones."""
+        if self.is_sparse:
+            return self._candidates
         candidates, (checks, box_size), divisions = self._candidates, self._effort, 1.0
         while checks > _BOX_SPEEDUP * self._budget and box_size >= _FEWEST_CHILDREN * _BOX_SIZE:
             divisions *= min(box_size / _BOX_SIZE, _MOST_CHILDREN) ** (1 / self._dimension)
@@ -173,7 +186,7 @@ class _Weighing:
     def _probes(self, rows: DataFrame, low: str, high: str) -> DataFrame:
         """One copy of each candidate, or box of candidates, for every cell that it can reach."""
         corners = coordinates(low, self._dimension), coordinates(high, self._dimension)
-        rows = rows.select("trial", "radius", "point_id", *dict.fromkeys([low, high]))
+        rows = rows.select("trial", "radius", "area", "floor", "point_id", *dict.fromkeys([low, high]))
         return with_cells_in_reach(rows, "cell", *corners, F.col("radius"), _cell_side())
 
     def _by_boxes(
@@ -182,7 +195,7 @@ class _Weighing:
         """The `sums` that `function` finds for each probe. Small cells share one call."""
         dimension = self._dimension
         shared_bin = F.pmod(F.xxhash64("cell"), self._bins_per_trial)
-        sides = (side.withColumn("cell", shared_bin) for side in (probes, others))
+        sides = (side.withColumn("cell", shared_bin) for side in (probes.drop("area", "floor"), others))
         probes, others, keys = split_hot_keys(*sides, _CELL, cover_rows(probes, dimension))
 
         def weigh(visitors: pa.Table, block: pa.Table) -> dict:

@@ -3,11 +3,11 @@
 A traversal starts at the smallest `point_id` and keeps adding the point farthest from its nearest
 pick, ties to the smaller id. It ends early once every point coincides with a pick.
 
-A group that fits a task is traversed there, after a single shuffle. A larger group gets the same
-picks without ever being in one place. It is dealt into blocks, and a traversal of one block serves
-as a draft. Every block then names its farthest points at each step of the draft, and a traversal
-of those gives the next draft. A draft that survives this unchanged is the exact traversal. Each
-pass extends the correct beginning of the draft, typically by dozens of picks.
+A group that fits a task is traversed there, after a single shuffle. A larger group, and any whole
+table, gets the same picks without ever being in one place. It is dealt into blocks, and a traversal
+of one block serves as a draft. Every block then names its farthest points at each step of the
+draft, and a traversal of those gives the next draft. A draft that survives this unchanged is the
+exact traversal. Each pass extends its correct beginning, typically by dozens of picks.
 """
 
 import logging
@@ -46,6 +46,7 @@ from reachpoint.scale.skew import lookup_join, split_by_size
 
 log = logging.getLogger(__name__)
 
+_FEWEST_BLOCKS = 8
 _PICK_COLUMNS = "center_rank int, point_id bigint, features array<double>, pick_distance double"
 _TALLY_COLUMNS = "size bigint, weight bigint, max_error double, total_error double"
 _CHALLENGER_COLUMNS = "step int, point_id bigint, features array<double>, distance double"
@@ -70,6 +71,8 @@ def nested_coresets(points: DataFrame, sizes: Sequence[int], by: Sequence[str] =
     points, dimension = checked_points(points)
     rows = points.select(pack_group(by), "point_id", "features", checked_weight(points))
     limit = TASK_VALUES.rows(points, dimension)
+    if not by:
+        limit = min(limit, max(1, 2 * rows.count() // _FEWEST_BLOCKS))
     small, large = split_by_size(rows, limit)
     picks = _traverse_in_tasks(small, sizes, dimension)
     if large is not None:
@@ -111,7 +114,8 @@ def objective_lower_bound(coreset: DataFrame, k: int, z: int) -> DataFrame:
 
     def bound(representatives: DataFrame, count: int, error: Column) -> DataFrame:
         half_separation = F.when(F.count("*") == count, F.min("pick_distance") / 2)
-        return farthest_first(representatives, count).agg((half_separation - error).alias("bound"))
+        picks = farthest_first(representatives.withColumn("wanted", F.lit(count)), count, ["wanted"])
+        return picks.agg((half_separation - error).alias("bound"))
 
     heavy = coreset.where(F.col("weight") > z)
     largest_error = heavy.agg(F.max("max_error")).scalar()

@@ -4,13 +4,13 @@ Up to k times, while any weight is uncovered: pick the point, covered or not, wi
 uncovered weight within (1 + 2 alpha) r, ties to the earliest, and cover everything within
 (3 + 4 alpha) r of it. A positive alpha allows for points that stand for others nearby.
 
-Groups that fit a task are solved there, side by side. Larger ones go to `large_cover`, which
-finds the same picks with joins and aggregations.
+A whole table goes to `large_cover`, which works with joins and aggregations. Of many groups, those
+that fit a task are solved there, side by side, with the same picks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_integer, require_non_negative
 from reachpoint.kernels.arrays import to_matrix, to_vectors
 from reachpoint.kernels.cover import CoverProblem, Pick
-from reachpoint.operators.large_cover import cover_across_tasks
+from reachpoint.operators.large_cover import LargeSets, Trial
 from reachpoint.operators.points import (
     checked_points,
     checked_weight,
@@ -45,7 +45,7 @@ class PointSets:
     """
 
     small: DataFrame
-    large: DataFrame | None
+    large: LargeSets | None
     by: Sequence[str]
     dimension: int
 
@@ -55,9 +55,13 @@ class PointSets:
         points: DataFrame,
         by: Sequence[str],
         priority: Column | None = None,
+        is_summary: bool = False,
         **settings: Column,
     ) -> "PointSets":
-        """Divide `points`. Each of the `settings` must be constant within a group."""
+        """Divide `points`. Each of the `settings` must be constant within a group.
+
+        Without `by`, the table is a large set whatever its size, unless it `is_summary`.
+        """
         points, dimension = checked_points(points)
         rows = points.select(
             pack_group(by),
@@ -67,19 +71,25 @@ class PointSets:
             F.col("point_id").cast("bigint"),
             checked_weight(points),
         )
-        limit = cover_rows(points, dimension)
-        small, large = split_by_size(rows, limit)
-        if large is not None:
-            earliest = {"priority": F.min("priority"), "point_id": F.min_by("point_id", "priority")}
-            merged = distinct_locations(large, [GROUP, *settings], **earliest)
-            shrunk, large = split_by_size(materialize(merged), limit)
-            small = small.unionByName(shrunk)
-        return cls(small, None if large is None else large.drop("group_size"), by, dimension)
 
-    def result(self, small: DataFrame, large: DataFrame | None) -> DataFrame:
+        def without_copies(sets: DataFrame) -> DataFrame:
+            earliest = {"priority": F.min("priority"), "point_id": F.min_by("point_id", "priority")}
+            return materialize(distinct_locations(sets, [GROUP, *settings], **earliest))
+
+        if by or is_summary:
+            limit = cover_rows(points, dimension)
+            small, large = split_by_size(rows, limit)
+            if large is not None:
+                shrunk, large = split_by_size(without_copies(large), limit)
+                small = small.unionByName(shrunk)
+        else:
+            small, large = rows.limit(0), without_copies(rows)
+        return cls(small, None if large is None else LargeSets(large, dimension), by, dimension)
+
+    def result(self, small: DataFrame, large: Iterable[DataFrame]) -> DataFrame:
         """The answers for both kinds of set as one table with the caller's key columns."""
         columns = small.drop(GROUP).columns
-        both = small if large is None else small.unionByName(large.select(GROUP, *columns))
+        both = reduce(DataFrame.unionByName, large, small)
         return with_dimension(both.select(*unpack_group(self.by), *columns), self.dimension)
 
 
@@ -97,13 +107,16 @@ def greedy_cover(
     if not isinstance(radius, Column):
         require_non_negative(radius=radius)
     sets = PointSets.of(points, by, k=F.lit(k), radius=F.lit(radius).cast("double"))
-    small, large = sets.small, None
-    if sets.large is not None:
-        large = cover_across_tasks(sets.large.where("radius > 0"), alpha, sets.dimension)
-        small = small.unionByName(_earliest_with_all_weight(sets.large.where("radius = 0")))
-    function = partial(_cover_group, k=k, alpha=alpha, dimension=sets.dimension)
+    small, large, covers = sets.small, sets.large, []
     columns = ", ".join([CENTER_COLUMNS, *(f"{name} bigint" for name in _WEIGHTS)])
-    return sets.result(map_groups(small, [GROUP], function, columns), large)
+    if large is not None:
+        small = small.unionByName(_earliest_with_all_weight(large.rows.where("radius = 0")))
+        for batch in large.in_batches(large.rows.where("radius > 0").select(GROUP, "radius").distinct()):
+            trials = [Trial(one[GROUP], k, one["radius"]) for one in batch]
+            large.cover(trials, alpha)
+            covers.append(large.table([row for trial in trials for row in trial.records()], columns))
+    function = partial(_cover_group, k=k, alpha=alpha, dimension=sets.dimension)
+    return sets.result(map_groups(small, [GROUP], function, columns), covers)
 
 
 def load_problem(table: pa.Table, dimension: int) -> tuple[CoverProblem, np.ndarray]:

@@ -8,8 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachpoint.arguments import require_budgets
+from reachpoint.operators.assignment import assign_within_groups
 from reachpoint.operators.coreset import weighted_coreset
-from reachpoint.operators.radius_search import weighted_kcenter_outliers
+from reachpoint.operators.cover import PointSets
+from reachpoint.operators.radius_search import (
+    search_across_tasks,
+    search_in_tasks,
+    weighted_kcenter_outliers,
+)
+from reachpoint.operators.scoring import objectives
+from reachpoint.scale.groups import GROUP, pack_group
 from reachpoint.scale.lineage import materialize
 
 # A representative may lie up to twice the best radius from the points that it stands for.
@@ -33,7 +42,7 @@ def solve_coreset(
 ) -> DataFrame:
     """The radius search on representatives, taken in order of `shard` and then `center_rank`."""
     priority = F.shiftleft(F.col("shard").cast("bigint"), 32) + F.col("center_rank")
-    return weighted_kcenter_outliers(coreset, k, z, CORESET_ALPHA, by, priority)
+    return weighted_kcenter_outliers(coreset, k, z, CORESET_ALPHA, by, priority, is_summary=True)
 
 
 def kcenter_outliers_direct(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) -> DataFrame:
@@ -41,6 +50,26 @@ def kcenter_outliers_direct(points: DataFrame, k: int, z: int, by: Sequence[str]
     return weighted_kcenter_outliers(points.drop("weight"), k, z, by=by)
 
 
+def scored_direct_solutions(points: DataFrame, k: int, z: int, by: Sequence[str]) -> DataFrame:
+    """`kcenter_outliers_direct` per group, with the group's `n_points` and `objective` on each row.
+
+    The task that solves a group also scores it. Only groups that exceed a task are read again.
+    """
+    require_budgets(k, z)
+    points = points.select(*by, "point_id", "features")
+    sets = PointSets.of(points, by, k=F.lit(k), z=F.lit(z).cast("bigint"))
+
+    def scored(centers: DataFrame) -> DataFrame:
+        members = points.select(pack_group(by).alias("set"), "point_id", "features")
+        assigned = assign_within_groups(members, centers.withColumnRenamed(GROUP, "set"), ["set"])
+        scores = objectives(assigned, z, ["set"]).select(F.col("set").alias(GROUP), "objective")
+        sizes = sets.large.rows.groupBy(GROUP).agg(F.sum("weight").alias("total_weight"))
+        return centers.join(sizes, GROUP).join(scores, GROUP)
+
+    large = map(scored, search_across_tasks(sets, alpha=0))
+    return sets.result(search_in_tasks(sets, alpha=0), large).withColumnRenamed("total_weight", "n_points")
+
+
 def kcenter_outliers_by_group(
     points: DataFrame, by: Sequence[str], k: int, z: int, alpha: float = 0
 ) -> DataFrame:

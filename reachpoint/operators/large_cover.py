@@ -1,136 +1,192 @@
-"""The greedy cover for point sets that do not fit a task, with many picks per pass.
+"""The greedy cover for point sets that are spread over tasks, with many picks per pass.
 
 A pick changes only the balls of candidates within the selection radius plus the covering radius of
 it. A candidate that beats all others within that distance can therefore lose no weight before its
 turn: the one-by-one procedure would pick it too, sooner or later. Each pass accepts all such local
 winners at once. Since the weight of successive picks never rises, sorting the accepted picks gives
 their order. Well-separated clusters take two passes, and no input takes more than k.
+
+The points are checkpointed once and never rewritten. What a trial has picked so far is at most k
+points, which each pass broadcasts to work out what is still uncovered.
 """
 
 import logging
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reachpoint.functions.grid import JOIN_AXES, cell_indices
-from reachpoint.functions.vectors import coordinates
+from reachpoint.functions.vectors import coordinates, unchecked_distance
 from reachpoint.kernels.cover import covering_factor, selection_factor
-from reachpoint.operators.assignment import assign_within_groups, distances_within_groups
-from reachpoint.operators.balls import heaviest_ball_per_area
-from reachpoint.operators.points import with_dimension
+from reachpoint.operators.balls import Weighing
 from reachpoint.scale.groups import GROUP
+from reachpoint.scale.limits import BROADCAST_VALUES
 from reachpoint.scale.lineage import materialize
-from reachpoint.scale.skew import lookup_join
 
 log = logging.getLogger(__name__)
 
 # A cluster often spans several areas, so a pass follows this many areas per wanted pick.
 _AREAS_PER_PICK = 4
+# The state of one set, a few trials of a few picks each, is reckoned at this many values.
+_VALUES_PER_SET = 256
+
+
+@dataclass
+class Center:
+    """One pick. Its id and the last two weights are known once its cover is complete."""
+
+    priority: int
+    features: list[float]
+    ball_weight: int
+    point_id: int | None = None
+    covered_weight: int | None = None
+    uncovered_weight: int | None = None
+
+
+@dataclass
+class Trial:
+    """The cover of one set at one positive radius."""
+
+    group: dict
+    k: int
+    radius: float
+    picks: list[Center] = field(default_factory=list)
+
+    @property
+    def floor(self) -> int:
+        """The weight that a ball must reach to change the picks."""
+        return self.picks[-1].ball_weight if len(self.picks) == self.k else 1
+
+    def records(self, **shared: object) -> list[dict]:
+        """One row per pick, each with the `shared` values."""
+        ranked = enumerate(self.picks)
+        return [{GROUP: self.group, "center_rank": n, **vars(pick), **shared} for n, pick in ranked]
+
+
+@dataclass(frozen=True)
+class LargeSets:
+    """Distinct checkpointed `rows` of `group`, `priority`, `point_id`, `features` and `weight`."""
+
+    rows: DataFrame
+    dimension: int
+
+    def in_batches(self, per_set: DataFrame) -> Iterator[list[dict]]:
+        """A table with one row per set, in portions whose trials fit the broadcast limit."""
+        size = BROADCAST_VALUES.rows(per_set, _VALUES_PER_SET)
+        waiting = per_set = materialize(per_set)
+        while batch := waiting.orderBy(GROUP).limit(size).toArrow().to_pylist():
+            yield batch
+            if len(batch) < size:
+                return
+            waiting = per_set.where(F.col(GROUP) > self.table(batch[-1:]).scalar())
+
+    def table(self, records: Sequence[dict], columns: str = "") -> DataFrame:
+        """A few known rows of `group` and `columns`."""
+        others = StructType.fromDDL(columns) if columns else []
+        schema = StructType([self.rows.schema[GROUP], *others]).toNullable()
+        local = pa.Table.from_pylist(records, to_arrow_schema(schema))
+        return self.rows.sparkSession.createDataFrame(local, schema)
+
+    def cover(self, trials: Sequence[Trial], alpha: float) -> None:
+        """Fill in the `picks` of all trials, in passes that they share."""
+        unfinished, is_sparse = trials, False
+        while unfinished:
+            weighing = Weighing(*self._live_points(unfinished, alpha), self.dimension, is_sparse)
+            winners, is_sparse = self._winners(weighing, unfinished, alpha), weighing.is_sparse
+            unfinished = [trial for trial, own in zip(unfinished, winners) if _advance(trial, own)]
+            log.info("a pass of the greedy cover left %d trials open", len(unfinished))
+        if trials:
+            self._credit_weights(trials, alpha)
+
+    def _with_distances(self, trials: Sequence[Trial]) -> DataFrame:
+        """The rows of each `trial`, with its state and their `distances` to its picks."""
+        state = [
+            {
+                GROUP: trial.group,
+                "trial": number,
+                "guess": trial.radius,
+                "floor": trial.floor,
+                "picked": [pick.priority for pick in trial.picks],
+                "centers": [pick.features for pick in trial.picks],
+            }
+            for number, trial in enumerate(trials)
+        ]
+        columns = (
+            "trial bigint, guess double, floor bigint,"
+            " picked array<bigint>, centers array<array<double>>"
+        )
+        distances = F.transform("centers", lambda c: unchecked_distance("features", c, self.dimension))
+        joined = self.rows.join(F.broadcast(self.table(state, columns)), GROUP)
+        return joined.withColumn("distances", distances)
+
+    def _area(self, alpha: float) -> Column:
+        """Areas are so wide that a pick affects only its own and the adjoining ones."""
+        side = 1.01 * (selection_factor(alpha) + covering_factor(alpha)) * F.col("guess")
+        return F.array(*cell_indices(coordinates("features", self.dimension)[:JOIN_AXES], side))
+
+    def _live_points(self, trials: Sequence[Trial], alpha: float) -> tuple[DataFrame, DataFrame]:
+        """The candidates whose ball is not wholly covered, and the uncovered points with weight."""
+        selection, covering = selection_factor(alpha), covering_factor(alpha)
+        guess, nearest = F.col("guess"), F.coalesce(F.array_min("distances"), F.lit(np.inf))
+        ball = ["trial", (selection * guess).alias("radius"), F.col("priority").alias("point_id")]
+        rows, area = self._with_distances(trials), F.xxhash64(self._area(alpha)).alias("area")
+        candidates = rows.where(nearest >= 0.99 * (covering - selection) * guess)
+        uncovered = rows.where((nearest >= covering * guess) & (F.col("weight") > 0))
+        return (
+            candidates.select(*ball, "features", "floor", area),
+            uncovered.select(*ball, "features", "weight", F.lit(1).alias("copies")),
+        )
 
-
-def cover_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataFrame:
-    """The picked rows of each `group`, whose rows carry its `k` and its positive `radius`."""
-    # The search joins on the group many times, and a number is the cheapest key.
-    numbers = rows.select(GROUP).distinct().withColumn("trial", F.monotonically_increasing_id())
-    rows = materialize(lookup_join(rows, materialize(numbers), [GROUP]))
-    in_order = F.col("priority").alias("point_id")
-    points = rows.select("trial", "k", "radius", in_order, "features", "weight")
-    picks = _with_covered_weights(_find_picks(points, alpha, dimension), points, alpha)
-    return lookup_join(rows, picks.withColumnRenamed("point_id", "priority"), ["trial", "priority"])
-
-
-def _find_picks(points: DataFrame, alpha: float, dimension: int) -> DataFrame:
-    """Each trial's picks. Areas are so wide that a pick affects only its own and adjoining ones."""
-    n_areas = _AREAS_PER_PICK * (points.agg(F.max("k")).first()[0] or 1)
-    area_side = 1.01 * (selection_factor(alpha) + covering_factor(alpha)) * F.col("radius")
-    area = F.array(*cell_indices(coordinates("features", dimension)[:JOIN_AXES], area_side))
-    live = points.withColumn("area", F.xxhash64(area))
-    trials = materialize(points.select("trial", "k", "radius", F.lit(1).alias("floor")).distinct())
-    picks = None
-    while True:
-        balls = live.withColumn("radius", selection_factor(alpha) * F.col("radius"))
-        candidates = lookup_join(balls, trials.select("trial", "floor"), ["trial"])
-        uncovered = balls.where("weight > 0").withColumn("copies", F.lit(1))
-        winners = heaviest_ball_per_area(candidates, uncovered, dimension, n_areas)
-        accepted = _unchallenged(winners.join(trials, "trial"), area)
-        picks = materialize(with_dimension(_first_k(accepted, picks), dimension))
-        trials = materialize(_still_open(picks))
-        n_open = trials.count()
-        log.info("a pass of the greedy cover left %d trials open", n_open)
-        if n_open == 0:
-            return picks
-        unfinished = picks.join(trials, "trial", "left_semi")
-        live = materialize(_after_covering(live, unfinished, alpha))
-
-
-def _after_covering(points: DataFrame, picks: DataFrame, alpha: float) -> DataFrame:
-    """Covered points lose their weight, and drop out once their whole ball is covered."""
-    covering = covering_factor(alpha) * F.col("radius")
-    wholly_covered = 0.99 * (covering - selection_factor(alpha) * F.col("radius"))
-    return (
-        assign_within_groups(points, picks, ["trial"])
-        .where(F.col("distance") >= wholly_covered)
-        .withColumn("weight", F.when(F.col("distance") < covering, 0).otherwise(F.col("weight")))
-        .select(*points.columns)
-    )
-
-
-def _unchallenged(winners: DataFrame, area: Column) -> DataFrame:
-    """The winners of areas that have no better winner in an adjoining area."""
-    ahead = Window.partitionBy("trial").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-
-    def adjoins(other: Column) -> Column:
-        return F.array_max(F.zip_with("indices", other, lambda a, b: F.abs(a - b))) <= 1
-
-    return (
-        winners.withColumn("indices", area.cast("array<double>"))
-        .withColumn("rivals", F.collect_list("indices").over(ahead))
-        .where(~F.exists("rivals", adjoins))
-        .select("trial", "k", "radius", "point_id", "features", "ball_weight", "place")
-    )
-
-
-def _first_k(accepted: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The best k picks so far by `center_rank`; only those of the latest pass have a `place`."""
-    if earlier is not None:
-        earlier = earlier.drop("center_rank", "place")
-        accepted = accepted.unionByName(earlier, allowMissingColumns=True)
-    in_order = Window.partitionBy("trial").orderBy(F.desc("ball_weight"), "point_id")
-    ranked = accepted.withColumn("center_rank", F.row_number().over(in_order) - 1)
-    return ranked.where("center_rank < k")
-
-
-def _still_open(picks: DataFrame) -> DataFrame:
-    """The trials that another pass could change, with the `floor` that a ball must reach to do so.
-
-    No later pick beats the best one of the latest pass. A trial is thus finished if that one came
-    k-th or later, or if there was none.
-    """
-    is_full = F.count("*") == F.col("k")
-    return (
-        picks.groupBy("trial", "k", "radius")
-        .agg(
-            F.when(is_full, F.min("ball_weight")).otherwise(1).alias("floor"),
-            F.bool_or(F.expr("place = 1 AND center_rank + 1 < k")).alias("is_open"),
+    def _winners(self, weighing: Weighing, trials: Sequence[Trial], alpha: float) -> list[list]:
+        """Per trial, best first: the heaviest balls of its best areas, each with its area."""
+        best = weighing.area_winners(_AREAS_PER_PICK * max(trial.k for trial in trials))
+        guess = F.lit([trial.radius for trial in trials])[F.col("trial")]
+        placed = best.withColumn("guess", guess).withColumn("area", self._area(alpha))
+        winners = [[] for _ in trials]
+        for row in sorted(placed.collect(), key=lambda row: row.place):
+            center = Center(row.point_id, row.features, row.ball_weight)
+            winners[row.trial].append((center, row.area))
+        return winners
+
+    def _credit_weights(self, trials: Sequence[Trial], alpha: float) -> None:
+        """Credit each point to the first pick that covers it, and look up the ids of the picks."""
+        covers = F.transform("distances", lambda gap: gap < covering_factor(alpha) * F.col("guess"))
+        if_picked = F.when(
+            F.array_contains("picked", F.col("priority")), F.struct("priority", "point_id")
         )
-        .where("is_open")
-        .drop("is_open")
-    )
-
-
-def _with_covered_weights(picks: DataFrame, points: DataFrame, alpha: float) -> DataFrame:
-    """Credit each point to the first pick that covers it, and keep a running remainder."""
-    covering = F.transform("distances", lambda gap: gap < covering_factor(alpha) * F.col("radius"))
-    # Points that no pick covers get the rank -1, and remain after every pick.
-    first_cover = (F.array_position(covering, True) - 1).cast("int").alias("center_rank")
-    trial = Window.partitionBy("trial")
-    credited = F.when(F.col("center_rank") >= 0, F.col("covered_weight"))
-    left = F.sum("covered_weight").over(trial) - F.sum(credited).over(trial.orderBy("center_rank"))
-    pick = ["trial", "center_rank"]
-    return (
-        distances_within_groups(points, picks, ["trial"])
-        .groupBy("trial", first_cover)
-        .agg(F.sum("weight").alias("covered_weight"))
-        .withColumn("uncovered_weight", left)
-        .join(picks.select(*pick, "point_id", "ball_weight"), pick)
-    )
+        totals = self._with_distances(trials).groupBy("trial", F.array_position(covers, True), if_picked)
+        credited, left, ids = Counter(), Counter(), {}
+        for number, place, picked, weight in totals.agg(F.sum("weight")).collect():
+            credited[number, place] += weight
+            left[number] += weight
+            if picked:
+                ids[number, picked.priority] = picked.point_id
+        for number, trial in enumerate(trials):
+            for place, pick in enumerate(trial.picks, 1):
+                left[number] -= credited[number, place]
+                pick.point_id = ids[number, pick.priority]
+                pick.covered_weight, pick.uncovered_weight = credited[number, place], left[number]
+
+
+def _advance(trial: Trial, winners: list[tuple[Center, list[int]]]) -> bool:
+    """Accept the winners with no better one in an adjoining area; tell if more picks could follow.
+
+    No later pick beats the best winner, so a trial is finished if that one comes k-th or later.
+    """
+
+    def adjoin(area: list[int], other: list[int]) -> bool:
+        return all(abs(a - b) <= 1 for a, b in zip(area, other))
+
+    for place, (center, area) in enumerate(winners):
+        if not any(adjoin(area, other) for _, other in winners[:place]):
+            trial.picks.append(center)
+    trial.picks.sort(key=lambda pick: (-pick.ball_weight, pick.priority))
+    del trial.picks[trial.k :]
+    return bool(winners) and winners[0][0] in trial.picks[: trial.k - 1]

@@ -5,24 +5,27 @@ those must share a cluster, so for unit weights no solution has a smaller radius
 provably fail are counted without being run.
 """
 
-from collections.abc import Sequence
-from functools import partial, reduce
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_non_negative
-from reachpoint.functions.grid import JOIN_AXES, join_cell
-from reachpoint.functions.vectors import coordinates, is_finite
+from reachpoint.functions.grid import JOIN_AXES, cell_indices
+from reachpoint.functions.vectors import coordinates
 from reachpoint.kernels.arrays import to_matrix
-from reachpoint.kernels.cover import OUT_OF_RANGE, covering_factor, smallest_distance
+from reachpoint.kernels.cover import covering_factor, doubling_helps, smallest_distance
+from reachpoint.kernels.traversal import Assignment, weighted_objective
 from reachpoint.operators.cover import CENTER_COLUMNS, PointSets, center_columns, load_problem
-from reachpoint.operators.large_cover import cover_across_tasks
+from reachpoint.operators.large_cover import LargeSets, Trial
 from reachpoint.operators.points import checked_points, distinct_locations
 from reachpoint.operators.proximity import grid_pairs
 from reachpoint.scale.groups import GROUP, map_groups, pack_group, side_by_side, unpack_group
-from reachpoint.scale.limits import TASK_VALUES
+from reachpoint.scale.limits import JOIN_KEY_ROWS, TASK_VALUES
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows
 from reachpoint.scale.skew import lookup_join
@@ -30,9 +33,9 @@ from reachpoint.scale.skew import lookup_join
 SEARCH_STATISTICS = ("initial_radius", "final_radius", "guesses")
 _SOLUTION_COLUMNS = f"{CENTER_COLUMNS}, initial_radius double, final_radius double, guesses int"
 # Guesses that a large set tries in the same passes; the accepted one is usually among the first.
-GUESSES_AT_ONCE = 4
+_GUESSES_AT_ONCE = 4
 # Guesses that one cheap aggregation can rule out before those.
-_GUESSES_SCREENED = 16
+_GUESSES_SCREENED = 24
 
 
 def weighted_kcenter_outliers(
@@ -42,23 +45,25 @@ def weighted_kcenter_outliers(
     alpha: float = 0,
     by: Sequence[str] = (),
     priority: Column | None = None,
+    is_summary: bool = False,
 ) -> DataFrame:
     """Up to `k` centers per group that leave at most weight `z` uncovered.
 
     One row per center: `center_rank` from 0, `point_id`, `features`, and the search's
     `initial_radius`, `final_radius` and `guesses`. A group of weight 0 has no rows. A group with
-    one distinct vector gets its earliest point, radii of 0 and one guess.
+    one distinct vector gets its earliest point, radii of 0 and one guess. If distances under- or
+    overflow so that no guess can succeed, that group alone gets the cover at an infinite
+    `final_radius`, and null for `guesses`.
 
     `k` and `z` may be columns that are constant within a group. `priority` is a bigint that is
-    unique within a group and replaces `point_id` as the order of the points.
+    unique within a group and replaces `point_id` as the order of the points. A whole table is
+    searched across tasks; if it `is_summary` of one, and small, a single task does that faster.
     """
     require_budgets(*(1 if isinstance(budget, Column) else budget for budget in (k, z)))
     require_non_negative(alpha=alpha)
-    sets = PointSets.of(points, by, priority, k=F.lit(k), z=F.lit(z).cast("bigint"))
-    function = partial(_search_group, alpha=alpha, dimension=sets.dimension)
-    small = map_groups(sets.small, [GROUP], function, _SOLUTION_COLUMNS)
-    large = None if sets.large is None else _search_across_tasks(sets.large, alpha, sets.dimension)
-    return sets.result(small, large)
+    sets = PointSets.of(points, by, priority, is_summary, k=F.lit(k), z=F.lit(z).cast("bigint"))
+    small = search_in_tasks(sets, alpha).drop("total_weight", "objective")
+    return sets.result(small, search_across_tasks(sets, alpha))
 
 
 def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) -> DataFrame:
@@ -81,81 +86,123 @@ def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) ->
     return side_by_side([GROUP], sizes, radii, repeats).select(*unpack_group(by), "*").drop(GROUP)
 
 
-def _search_group(table: pa.Table, alpha: float, dimension: int) -> dict:
-    problem, ids = load_problem(table, dimension)
-    picks, initial, guesses = problem.search(table["k"][0].as_py(), table["z"][0].as_py(), alpha)
-    statistics = zip(SEARCH_STATISTICS, (initial, initial * 2 ** (guesses - 1), guesses))
-    repeated = {name: [value] * len(picks) for name, value in statistics}
-    return center_columns(problem, ids, picks) | repeated
+def search_in_tasks(sets: PointSets, alpha: float) -> DataFrame:
+    """The solutions of the small sets, each with the set's `total_weight` and its `objective`."""
+    function = partial(_search_group, alpha=alpha, dimension=sets.dimension)
+    columns = f"{_SOLUTION_COLUMNS}, total_weight bigint, objective double"
+    return map_groups(sets.small, [GROUP], function, columns)
+
+
+def search_across_tasks(sets: PointSets, alpha: float) -> Iterator[DataFrame]:
+    """The solutions of the large sets, a bounded number of sets at a time."""
+    if (large := sets.large) is None:
+        return
+    totals = F.sum("weight").alias("weight"), F.count("*").alias("n_vectors")
+    for batch in large.in_batches(large.rows.groupBy(GROUP, "k", "z").agg(*totals).where("weight > 0")):
+        pending, solutions = [_Search(**one) for one in batch], []
+        _set_initial_radii(large, pending)
+        while pending:
+            _skip_hopeless(large, [one for one in pending if doubling_helps(one.radius)], alpha)
+            trials = [search.next_trials() for search in pending]
+            large.cover([trial for own in trials for trial in own], alpha)
+            outcomes = [search.conclude(own) for search, own in zip(pending, trials)]
+            solutions += [row for outcome in outcomes for row in outcome]
+            pending = [search for search, outcome in zip(pending, outcomes) if not outcome]
+        yield large.table(solutions, _SOLUTION_COLUMNS)
 
 
-def _search_across_tasks(rows: DataFrame, alpha: float, dimension: int) -> DataFrame | None:
-    """The solutions of the large sets, or None if none of them has any weight."""
-    largest_k, prefix = rows.agg(F.max("k"), F.max(F.expr("k + z + 1"))).first()
-    pending, solutions = materialize(_first_guesses(rows, prefix, dimension)), []
-    while not pending.isEmpty():
-        pending = materialize(_skip_hopeless(rows, pending, largest_k, alpha, dimension))
-        trials = _per_guess(rows, pending, GUESSES_AT_ONCE)
-        trials = trials.withColumn(GROUP, F.struct(GROUP, "guesses"))
-        picks = cover_across_tasks(trials, alpha, dimension).withColumn(GROUP, F.col(GROUP)[GROUP])
-        succeeds = F.when(F.col("uncovered_weight") <= F.col("z"), F.col("guesses"))
-        accepted = (
-            picks.withColumn("first_success", F.min(succeeds).over(Window.partitionBy(GROUP)))
-            .where("guesses = first_success")
-            .withColumnRenamed("radius", "final_radius")
-        )
-        solutions.append(materialize(accepted))
-        unsolved = pending.join(solutions[-1], GROUP, "left_anti")
-        pending = materialize(unsolved.withColumn("guesses", F.col("guesses") + GUESSES_AT_ONCE))
-    return reduce(DataFrame.unionByName, solutions) if solutions else None
+def _search_group(table: pa.Table, alpha: float, dimension: int) -> dict:
+    (problem, ids), z = load_problem(table, dimension), table["z"][0].as_py()
+    picks, *statistics = problem.search(table["k"][0].as_py(), z, alpha)
+    nearest = Assignment(problem.points).add(*(problem.points[pick.row] for pick in picks))
+    figures = dict(zip(SEARCH_STATISTICS, statistics)) | {
+        "total_weight": problem.weights.sum(),
+        "objective": weighted_objective(nearest.distance, problem.weights, z),
+    }
+    repeated = {name: [value] * len(picks) for name, value in figures.items()}
+    return center_columns(problem, ids, picks) | repeated
 
 
-def _first_guesses(rows: DataFrame, prefix: int, dimension: int) -> DataFrame:
-    """Per group of positive weight: the weight `to_cover`, `initial_radius` and `guesses` of 1."""
+@dataclass
+class _Search:
+    """The search of one large set, whose next guess has the number `guesses` and this `radius`."""
+
+    group: dict
+    k: int
+    z: int
+    weight: int
+    n_vectors: int
+    initial_radius: float = 0.0
+    radius: float = 0.0
+    guesses: int = 1
+
+    def skip(self, count: int) -> None:
+        while count and doubling_helps(self.radius):
+            self.radius, self.guesses, count = 2 * self.radius, self.guesses + 1, count - 1
+
+    def next_trials(self) -> list[Trial]:
+        if not doubling_helps(self.radius):
+            return [Trial(self.group, self.k, math.inf)]
+        return [Trial(self.group, self.k, self.radius * 2**n) for n in range(_GUESSES_AT_ONCE)]
+
+    def conclude(self, trials: list[Trial]) -> list[dict]:
+        """The rows of the solution, or none if the search goes on after these trials."""
+        for trial in trials:
+            accepted = trial.picks[-1].uncovered_weight <= self.z and self.radius > 0
+            if accepted or self.n_vectors == 1:
+                statistics = self.initial_radius, self.radius, self.guesses
+            elif doubling_helps(self.radius):
+                self.skip(1)
+                continue
+            else:
+                statistics = self.initial_radius, math.inf, None
+            return trial.records(**dict(zip(SEARCH_STATISTICS, statistics)))
+        return []
+
+
+def _rows_of(large: LargeSets, searches: list[_Search]) -> DataFrame:
+    """The rows of each search's set, with the search's `number` and next `radius`."""
+    state = [{GROUP: one.group, "number": n, "radius": one.radius} for n, one in enumerate(searches)]
+    return large.rows.join(F.broadcast(large.table(state, "number int, radius double")), GROUP)
+
+
+def _set_initial_radii(large: LargeSets, searches: list[_Search]) -> None:
+    prefix = max(min(search.k + search.z + 1, search.n_vectors) for search in searches)
+    rows = _rows_of(large, searches).withColumn(GROUP, F.col("number"))
     first = top_rows(rows, ["priority"], prefix, "place", by=[GROUP]).where("place <= k + z + 1")
-    return (
-        rows.where("weight > 0")
-        .groupBy(GROUP)
-        .agg((F.sum("weight") - F.first("z")).alias("to_cover"))
-        .join(_half_smallest_distance(first, prefix, dimension), GROUP)
-        .withColumn("guesses", F.lit(1))
-    )
+    for number, radius in _half_smallest_distance(first, prefix, large.dimension).collect():
+        searches[number].initial_radius = searches[number].radius = radius
 
 
-def _skip_hopeless(
-    rows: DataFrame, pending: DataFrame, k: int, alpha: float, dimension: int
-) -> DataFrame:
-    """Advance each pending group's `guesses` past those that must fail.
+def _skip_hopeless(large: LargeSets, searches: list[_Search], alpha: float) -> None:
+    """Advance each search past the guesses that must fail.
 
     A ball touches at most two cells per axis of a grid a little wider than the ball. If even the
-    heaviest cells that k balls could touch hold too little weight, no cover can succeed.
+    heaviest cells that k balls could touch hold too little weight, no cover can succeed. Points are
+    counted on the finest of these grids, and its cells are rolled up into the coarser ones.
     """
-    side = 2.01 * covering_factor(alpha) * F.col("radius")
-    trial = pending.columns
-    cells = (
-        _per_guess(rows, pending, _GUESSES_SCREENED)
-        .groupBy(*trial, join_cell(coordinates("features", dimension), side).alias("cell"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    touched = k * 2 ** min(dimension, JOIN_AXES)
-    plausible = F.when(F.col("coverable") >= F.col("to_cover"), F.col("guesses"))
-    return (
-        top_rows(cells, [F.desc("weight")], touched, "place", by=trial)
-        .groupBy(*trial)
-        .agg(F.sum("weight").alias("coverable"))
-        .groupBy(GROUP, "to_cover", "initial_radius")
-        .agg(F.coalesce(F.min(plausible), F.max("guesses") + 1).alias("guesses"))
-    )
-
-
-def _per_guess(rows: DataFrame, pending: DataFrame, count: int) -> DataFrame:
-    """The rows of each pending group once for each of its next guesses, with that `radius`."""
-    upcoming = F.explode(F.sequence("guesses", F.col("guesses") + count - 1))
-    radius = F.col("initial_radius") * F.pow(2.0, F.col("guesses") - 1)
-    usable = is_finite(radius) & (radius > 0)
-    checked = F.when(usable, radius).otherwise(F.raise_error(OUT_OF_RANGE))
-    ladder = pending.withColumn("guesses", upcoming).withColumn("radius", checked)
-    return lookup_join(rows, ladder, [GROUP])
+    position = coordinates("features", large.dimension)[:JOIN_AXES]
+    finest = cell_indices(position, 2.01 * covering_factor(alpha) * F.col("radius"))
+    axes, guess = [f"axis{axis}" for axis in range(len(finest))], ["number", "doublings"]
+    coarser = [F.call_function("shiftright", F.col(axis), F.col("doublings")) for axis in axes]
+    while searches:
+        cells = (
+            _rows_of(large, searches)
+            .groupBy("number", *map(Column.alias, finest, axes))
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("doublings", F.explode(F.sequence(F.lit(0), F.lit(_GUESSES_SCREENED - 1))))
+            .groupBy(*guess, *coarser)
+            .agg(F.sum("weight").alias("weight"))
+        )
+        touched = max(search.k for search in searches) * 2 ** len(axes)
+        heaviest = top_rows(cells, [F.desc("weight")], touched, "place", by=guess)
+        hopeless = [0] * len(searches)
+        for number, _, coverable in heaviest.groupBy(*guess).sum("weight").collect():
+            hopeless[number] += coverable < searches[number].weight - searches[number].z
+        for search, count in zip(searches, hopeless):
+            search.skip(count)
+        unsettled = (one for one, count in zip(searches, hopeless) if count == _GUESSES_SCREENED)
+        searches = [search for search in unsettled if doubling_helps(search.radius)]
 
 
 def _half_smallest_distance(first: DataFrame, at_most: int, dimension: int) -> DataFrame:
@@ -165,7 +212,7 @@ def _half_smallest_distance(first: DataFrame, at_most: int, dimension: int) -> D
         gap = smallest_distance(to_matrix(table["features"], dimension))
         return {"gap": [gap if table.num_rows > 1 else None]}
 
-    block_rows = max(2, TASK_VALUES.rows(first, 4 * dimension))
+    block_rows = max(2, min(JOIN_KEY_ROWS.rows(first), TASK_VALUES.rows(first, 4 * dimension)))
     blocks = first.withColumn("block", F.floor((F.col("place") - 1) / block_rows))
     gaps = map_groups(blocks, [GROUP, "block"], closest, "gap double")
     if at_most > block_rows:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.arguments import require_budgets, require_integer, require_non_negative
-from reachpoint.operators.cover import greedy_cover
-from reachpoint.operators.points import checked_points
-from reachpoint.operators.radius_search import GUESSES_AT_ONCE, initial_radius
+from reachpoint.arguments import require_budgets, require_integer
+from reachpoint.kernels.cover import doubling_helps
+from reachpoint.operators.cover import CENTER_COLUMNS, PointSets
+from reachpoint.operators.large_cover import LargeSets, Trial
+from reachpoint.operators.points import checked_points, with_dimension
+from reachpoint.operators.radius_search import initial_radius
 from reachpoint.scale.bounded import local_table
-from reachpoint.scale.lineage import materialize
-from reachpoint.sources.stored import AppendTable, SnapshotTable
+from reachpoint.scale.groups import GROUP, WHOLE_TABLE
+from reachpoint.sources.stored import AppendTable, SnapshotTable, content_digest
 
 _GUESS_COLUMNS = "guess int, radius double, n_centers int, n_uncovered bigint, accepted boolean"
 
@@ -18,25 +20,25 @@ class ResumableSearch:
     """Records each finished guess in `output/guesses`, and the solution in `output/centers`.
 
     Unlike `kcenter_outliers_direct` it runs the hopeless guesses too, since each is on record. A
-    record that was made for other budgets or another number of points is refused.
+    record that was made for other budgets or other points is refused.
     """
 
     def __init__(self, points: DataFrame, k: int, z: int, output: str):
         require_budgets(k, z)
         self._points = checked_points(points)[0].select("point_id", "features")
         self._k, self._z = k, z
-        self._parameters = {"k": k, "z": z, "n_points": self._points.count()}
+        self._parameters = {"k": k, "z": z, "points": content_digest(self._points)}
         self.guesses = AppendTable(points.sparkSession, f"{output}/guesses")
         self.centers = SnapshotTable(points.sparkSession, f"{output}/centers")
         self.guesses.require_properties(self._parameters)
 
-    def run(self, guesses_at_once: int = GUESSES_AT_ONCE) -> DataFrame:
+    def run(self, guesses_at_once: int = 8) -> DataFrame:
         """Continue after the last recorded guess until one is accepted; return the whole record.
 
         Guesses that share their Spark jobs finish, and are recorded, together.
         """
         require_integer(1, guesses_at_once=guesses_at_once)
-        if self._parameters["n_points"] == 0:
+        if self._points.isEmpty():
             return local_table(self.guesses.spark, [], _GUESS_COLUMNS)
         if self.guesses.exists:
             last = self.guesses.read().orderBy(F.desc("guess")).first()
@@ -44,31 +46,29 @@ class ResumableSearch:
         else:
             start = initial_radius(self._points, self._k, self._z).first()
             number, radius, accepted = 1, start.initial_radius, False
+        points = None if accepted else PointSets.of(self._points, by=()).large
         while not accepted:
-            accepted = self._try_guesses(number, radius, guesses_at_once)
-            number, radius = number + guesses_at_once, radius * 2**guesses_at_once
+            if number > 1 and not doubling_helps(radius / 2):
+                raise OverflowError("the distances of these points do not fit a double; rescale them")
+            radii = [radius * 2**doublings for doublings in range(guesses_at_once)]
+            accepted = self._try_guesses(points, number, radii)
+            number, radius = number + guesses_at_once, 2 * radii[-1]
         return self.guesses.read()
 
-    def _try_guesses(self, first: int, first_radius: float, count: int) -> bool:
+    def _try_guesses(self, points: LargeSets, first: int, radii: list[float]) -> bool:
         """Run and record some guesses, up to the first accepted one; tell whether there was one."""
-        require_non_negative(radius=first_radius)
-        numbers = F.explode(F.lit(list(range(first, first + count))))
-        growth = F.pow(2.0, F.col("guess") - first)
         # The radius is 0 only for a single distinct vector, which any positive radius covers.
-        radius = (first_radius or 1.0) * growth
-        trials = self._points.withColumn("guess", numbers)
-        picks = materialize(greedy_cover(trials, self._k, radius, by=["guess"]))
-        left = F.min("uncovered_weight")
-        outcomes = sorted(
-            picks.groupBy("guess")
-            .agg(first_radius * growth, F.count("*"), left, (left <= self._z).alias("accepted"))
-            .collect()
-        )
-        last = next((outcome for outcome in outcomes if outcome.accepted), outcomes[-1])
-        # Centers go first: a guess that is on record as accepted always has them.
-        if last.accepted:
-            chosen = picks.where(F.col("guess") == last.guess)
-            self.centers.replace(chosen.select("center_rank", "point_id", "features"), last.guess)
-        made = local_table(self.guesses.spark, outcomes[: last.guess - first + 1], _GUESS_COLUMNS)
+        trials = [Trial(WHOLE_TABLE, self._k, radius or 1.0) for radius in radii]
+        points.cover(trials, alpha=0)
+        outcomes = []
+        for number, (radius, trial) in enumerate(zip(radii, trials), first):
+            left = trial.picks[-1].uncovered_weight
+            outcomes.append((number, radius, len(trial.picks), left, accepted := left <= self._z))
+            # Centers go first: a guess that is on record as accepted always has them.
+            if accepted:
+                centers = points.table(trial.records(), CENTER_COLUMNS).drop(GROUP)
+                self.centers.replace(with_dimension(centers, points.dimension), number)
+                break
+        made = local_table(self.guesses.spark, outcomes, _GUESS_COLUMNS)
         self.guesses.append(made, first, self._parameters)
-        return last.accepted
+        return accepted

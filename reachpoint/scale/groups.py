@@ -14,13 +14,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 GROUP = "group"
+# The value of that column where there are no keys.
+WHOLE_TABLE = {"whole_table": 0}
 
 GroupFunction = Callable[..., Mapping[str, object] | None]
 
 
 def pack_group(by: Sequence[str]) -> Column:
     """The key columns `by` as the single column `group`."""
-    return (F.struct(*by) if by else F.struct(F.lit(0).alias("whole_table"))).alias(GROUP)
+    fields = by or [F.lit(value).alias(name) for name, value in WHOLE_TABLE.items()]
+    return F.struct(*fields).alias(GROUP)
 
 
 def unpack_group(by: Sequence[str]) -> list[Column]:

@@ -63,6 +63,28 @@ def test_locations_merge_in_any_order_and_count_each_batch_once(spark, output, s
     assert sorted_rows(merged) == [([0.0], 0, 3), ([5.0], 3, 1)]
 
 
+def test_rows_that_reach_a_merged_period_late_are_never_lost_silently(spark, output):
+    points = point_table(spark, [1, 2, 1], logged_at=[datetime(2024, 1, 5)] * 3)
+
+    def merge_months(rows):
+        months = calendar_batches(rows, "logged_at", "month")
+        return LocationWeights(spark, output, dimension=1).merge_all(months)
+
+    merge_months(points.where("point_id < 2"))
+    with pytest.raises(ValueError, match="with 2 rows.*now has 3 rows"):
+        merge_months(points)
+    late = [("late rows", points.where("point_id = 2"))]
+    merged = LocationWeights(spark, output, dimension=1).merge_all(late)
+    assert sorted_rows(merged) == [([1.0], 0, 2), ([2.0], 1, 1)]
+
+
+def test_a_half_merged_delivery_cannot_be_finished_with_other_rows(spark, sales, output, stopped_at):
+    with stopped_at("popularity", write=0):
+        StoredPopularity(spark, output).merge(sales.where("product_id = 'a'"), "monday")
+    with pytest.raises(ValueError, match="new name"):
+        StoredPopularity(spark, output).merge(sales, "monday")
+
+
 def test_rerunning_a_day_replaces_only_that_day(spark, output, tmp_path):
     times = [datetime(2024, 1, 1) + timedelta(days=n // 3) for n in range(6)]
     points = point_table(spark, range(6), logged_at=times)
@@ -71,7 +93,7 @@ def test_rerunning_a_day_replaces_only_that_day(spark, output, tmp_path):
     daily.update(points.where("point_id = 4"))
     assert sorted_rows(daily.table.read().select("point_id", "weight")) == [(0, 2), (2, 1), (4, 1)]
     assert sorted_rows(daily.merged("month").select("point_id", "weight")) == [(0, 3), (4, 1)]
-    assert len(list(tmp_path.glob("daily/*/day=2024-01-01"))) == 1
+    assert len(list(tmp_path.glob("daily/_writes/*/day=2024-01-01"))) == 1
 
 
 def test_merging_a_month_twice_changes_no_estimate(spark, sales, output):
@@ -89,7 +111,7 @@ def test_incomplete_popularity_requests_are_reported(spark, sales, output, tmp_p
     assert sorted_rows(run_popularity_requests(sales, table, output)) == [(1, 1, "a", 2)]
     incomplete = load(spark, f"{output}/incomplete_requests").select("request_id", "missing")
     assert sorted_rows(incomplete) == [(2, "h"), (3, "h, country")]
-    assert list(tmp_path.glob("answers/*/request_id=1"))
+    assert list(tmp_path.glob("answers/_writes/*/request_id=1"))
 
 
 def test_clustering_requests_keep_the_centers_of_valid_ones(spark, output):
@@ -111,9 +133,11 @@ def test_sweep_rebuilds_reuses_and_guards_its_coreset(spark, output, tmp_path, s
         run_k_sweep(points, 3, 4, 2, output)
     first, second = (sorted_rows(run_k_sweep(points, 3, 4, 2, output)) for _ in range(2))
     assert first == second and len(first) == 3
-    assert len(list(tmp_path.glob("coreset/commit=*"))) == 2
+    assert len(list(tmp_path.glob("coreset/_writes/*"))) == 2
     with pytest.raises(ValueError, match="was built for"):
         run_k_sweep(points, 3, 5, 2, output)
+    with pytest.raises(ValueError, match="was built for"):
+        run_k_sweep(point_table(spark, clumps(2, 200)), 3, 4, 2, output)
 
 
 def test_search_resumes_without_repeating_a_guess(spark, output, tmp_path, stopped_at):
@@ -124,12 +148,14 @@ def test_search_resumes_without_repeating_a_guess(spark, output, tmp_path, stopp
             ResumableSearch(points, 2, 20, output).run(guesses_at_once=1)
     search = ResumableSearch(points, 2, 20, output)
     assert sorted_rows(search.guesses.read()) == expected.history[:-1] != []
-    writes_before = len(list(tmp_path.glob("guesses/commit=*")))
+    writes_before = len(list(tmp_path.glob("guesses/_writes/*")))
     assert sorted_rows(search.run()) == sorted_rows(search.run()) == expected.history
     assert sorted_rows(search.centers.read().drop("features")) == list(enumerate(expected.rows))
-    assert len(list(tmp_path.glob("guesses/commit=*"))) == writes_before + 1
+    assert len(list(tmp_path.glob("guesses/_writes/*"))) == writes_before + 1
     with pytest.raises(ValueError, match="was built for"):
         ResumableSearch(points, 3, 20, output)
+    with pytest.raises(ValueError, match="was built for"):
+        ResumableSearch(point_table(spark, vectors[::-1]), 2, 20, output)
 
 
 def test_search_on_one_distinct_vector(spark, output):
@@ -139,7 +165,7 @@ def test_search_on_one_distinct_vector(spark, output):
 
 def test_labels_are_stored_by_center_with_outliers_apart(spark, output, tmp_path):
     run_cluster_labels(point_table(spark, [0, 1, 500, 501, 9000]), 2, 1, 1, output)
-    folders = {(path.parent.name, path.name) for path in tmp_path.glob("points/*/*/center_rank=*")}
+    folders = {(path.parent.name, path.name) for path in tmp_path.rglob("center_rank=*")}
     assert folders == {
         ("is_outlier=false", "center_rank=0"),
         ("is_outlier=false", "center_rank=1"),

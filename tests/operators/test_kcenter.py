@@ -7,10 +7,17 @@ from reachpoint.operators.kcenter import (
     kcenter_outliers,
     kcenter_outliers_by_group,
     kcenter_outliers_direct,
+    scored_direct_solutions,
 )
 from reachpoint.operators.radius_search import initial_radius, weighted_kcenter_outliers
 from reachpoint.operators.scoring import kcenter_objective
-from reachpoint.scale.limits import COVER_POINTS, JOIN_KEY_ROWS, TASK_VALUES, TOP_ROWS
+from reachpoint.scale.limits import (
+    BROADCAST_VALUES,
+    COVER_POINTS,
+    JOIN_KEY_ROWS,
+    TASK_VALUES,
+    TOP_ROWS,
+)
 from tests import brute_force
 from tests.support import clumps, point_table, sorted_rows
 
@@ -76,8 +83,24 @@ def test_coreset_solver_on_three_clusters(spark, z, num_shards, ids, final_radiu
     ],
 )
 def test_edge_cases_of_the_search(spark, places, weights, k, z, ids, final_radius, guesses):
-    solution = weighted_kcenter_outliers(point_table(spark, places, weight=weights), k, z)
-    assert_solution(solution, ids, final_radius, guesses)
+    points = point_table(spark, places, weight=weights)
+    for is_summary in (False, True):
+        solution = weighted_kcenter_outliers(points, k, z, is_summary=is_summary)
+        assert_solution(solution, ids, final_radius, guesses)
+
+
+@pytest.mark.parametrize("cover_points", [1, 100])
+def test_a_set_whose_distances_overflow_affects_no_other(spark, configure, cover_points):
+    configure(COVER_POINTS.setting, cover_points)
+    places = {"fine": [0, 2, 3], "far": [1, 1e200], "hopeless": [-1e200, 0, 1e200]}
+    names = [name for name, own in places.items() for _ in own]
+    points = point_table(spark, np.concatenate([*places.values()]), name=names)
+    solutions = scored_direct_solutions(points, k=1, z=1, by=["name"])
+    assert sorted_rows(solutions.drop("center_rank", "features")) == [
+        ("far", 3, np.inf, np.inf, 1, 2, 0.0),
+        ("fine", 0, 0.5, 1.0, 2, 3, 2.0),
+        ("hopeless", 5, np.inf, np.inf, None, 3, np.inf),
+    ]
 
 
 @pytest.mark.parametrize(("radius", "alpha"), [(8, 0), (3, 1.5), (0, 0)])
@@ -120,6 +143,7 @@ def test_picks_accepted_together_equal_those_made_one_by_one(
 
 def test_large_and_small_sets_are_solved_alike(spark, configure):
     configure(COVER_POINTS.setting, 60)
+    configure(BROADCAST_VALUES.setting, 256)
     random = np.random.default_rng(5)
     vectors, weights = clumps(5, 1200, dimension=3), random.integers(0, 4, 1200)
     sets = random.choice(6, 1200, p=[0.4, 0.3, 0.13, 0.13, 0.03, 0.01])
@@ -201,7 +225,6 @@ def test_bad_arguments_are_refused(spark, call):
         ([1.0, float("nan")], 1, "expected 2 finite coordinates"),
         (None, 1, "expected 2 finite coordinates"),
         ([1.0, 1.0], -1, "weights must be at least 0"),
-        ([1e300, -1e300], 1, "do not fit a double"),
     ],
 )
 def test_unchecked_bad_input_fails_loudly(spark, features, weight, complaint):
