@@ -5,39 +5,32 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from reachpoint.kernels.cover import CoverProblem
-from reachpoint.kernels.geometry import distance_matrix
-from reachpoint.kernels.traversal import Assignment
+from reachpoint.kernels.geometry import distance, distance_matrix
+from reachpoint.kernels.traversal import Assignment, weighted_objective
 
-# Candidate-to-point distances that are held at once.
-_MATRIX_CELLS = 2**22
+# Candidate-to-point distances that are computed at once.
+_MATRIX_CELLS = 2**17
 _BISECTIONS = 4
 
 
-def summary_objective(distances: np.ndarray, weights: np.ndarray, z: int) -> float:
-    """The largest distance that remains once weight `z` is ignored."""
-    order = np.argsort(-distances)
-    ignored = np.searchsorted(np.cumsum(weights[order]), z, side="right")
-    return distances[order[ignored]] if ignored < len(order) else 0.0
-
-
 def improving_exchanges(
     points: np.ndarray, weights: np.ndarray, start: Sequence[int], k: int, z: int, seed: int = 0
 ) -> Iterator[np.ndarray]:
-    """Yield the rows of the centers after each exchange, or addition up to `k`, that helps."""
-    spread = Assignment(points).add(*points[start]).traverse(_MATRIX_CELLS // len(points))
-    candidates = np.array([*start, *(row for row, _ in spread)])
-    distances = distance_matrix(points, points[candidates])
-    chosen, random = list(range(len(start))), np.random.default_rng(seed)
-    best, improved = summary_objective(distances[:, chosen].min(axis=1), weights, z), True
+    """Yield the rows of the centers after each exchange, or addition up to `k`, that helps.
+
+    Every point is a candidate, so at the end no single exchange lowers the objective.
+    """
+    chosen, random = list(start), np.random.default_rng(seed)
+    best = weighted_objective(Assignment(points).add(*points[chosen]).distance, weights, z)
+    improved = True
     while improved and best > 0:
         improved = False
         for slot in random.permutation(k):
-            kept = chosen[:slot] + chosen[slot + 1 :]
-            to_kept = distances[:, kept].min(axis=1, initial=np.inf)
-            candidate, objective = _best_addition(distances, to_kept, weights, z, best)
+            to_kept = Assignment(points).add(*points[chosen[:slot] + chosen[slot + 1 :]]).distance
+            candidate, objective = _best_addition(points, to_kept, weights, z, best)
             if objective < best:
                 chosen[slot : slot + 1], best, improved = [candidate], objective, True
-                yield candidates[chosen]
+                yield np.array(chosen)
 
 
 def tight_centers(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> np.ndarray:
@@ -47,9 +40,9 @@ def tight_centers(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> np
     exchanges then improve on the cover that it finds.
     """
     problem = CoverProblem(points, weights)
-    picks, initial, guesses = problem.search(k, z, alpha=0)
-    low, high = initial * 2.0 ** (guesses - 2), initial * 2.0 ** (guesses - 1)
-    for _ in range(_BISECTIONS if guesses > 1 else 0):
+    picks, initial, high, _ = problem.search(k, z, alpha=0)
+    low = high / 2
+    for _ in range(_BISECTIONS if high > initial else 0):
         middle = (low + high) / 2
         trial = problem.cover(k, middle, alpha=0)
         if trial[-1].uncovered_weight <= z:
@@ -58,7 +51,7 @@ def tight_centers(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> np
             low = middle
 
     def objective(rows: np.ndarray) -> float:
-        return summary_objective(Assignment(points).add(*points[rows]).distance, weights, z)
+        return weighted_objective(Assignment(points).add(*points[rows]).distance, weights, z)
 
     # With very few distinct points even the first radius is too large, and the heaviest ones win.
     heaviest = np.argsort(-weights, kind="stable")[:k]
@@ -67,15 +60,21 @@ def tight_centers(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> np
 
 
 def _best_addition(
-    distances: np.ndarray, to_kept: np.ndarray, weights: np.ndarray, z: int, to_beat: float
+    points: np.ndarray, to_kept: np.ndarray, weights: np.ndarray, z: int, to_beat: float
 ) -> tuple[int, float]:
-    """The candidate that gives the kept centers the lowest objective, if it is below `to_beat`."""
-    viable, winner = np.arange(distances.shape[1]), -1
+    """The point that gives the kept centers the lowest objective, if it is below `to_beat`."""
+    viable, winner = np.arange(len(points)), -1
     while to_beat > 0:
-        exposed = to_kept >= to_beat
-        left_out = weights[exposed] @ (distances[exposed][:, viable] >= to_beat)
-        if left_out.min() > z:
+        exposed, left_out = np.flatnonzero(to_kept >= to_beat), np.zeros(len(viable), np.int64)
+        # A candidate drops out as soon as it has missed more than `z`, which most do early.
+        while len(exposed) and len(viable):
+            some, exposed = np.split(exposed, [1 + _MATRIX_CELLS // len(viable)])
+            candidates = np.asfortranarray(points[viable])
+            left_out += weights[some] @ (distance_matrix(points[some], candidates) >= to_beat)
+            viable, left_out = viable[left_out <= z], left_out[left_out <= z]
+        if not len(viable):
             break
-        winner, viable = viable[left_out.argmin()], viable[left_out <= z]
-        to_beat = summary_objective(np.minimum(to_kept, distances[:, winner]), weights, z)
+        winner = viable[left_out.argmin()]
+        nearest = np.minimum(to_kept, distance(points, points[winner]))
+        to_beat = weighted_objective(nearest, weights, z)
     return winner, to_beat

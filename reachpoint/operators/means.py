@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_integer, require_share
 from reachpoint.functions.vectors import coordinates
 from reachpoint.kernels.arrays import to_matrix
-from reachpoint.kernels.geometry import distance_matrix
-from reachpoint.kernels.traversal import Assignment
 from reachpoint.operators.assignment import assign_to_vectors
 from reachpoint.operators.points import checked_pair, with_dimension
-from reachpoint.operators.scoring import mark_outliers, rank_farthest
+from reachpoint.operators.scoring import mark_outliers
 from reachpoint.scale.bounded import collect_if_small, local_table
-from reachpoint.scale.sampling import hash_sample
 
-_SEEDING_SAMPLE = 1000
 # Moves are rounded to this many bits of a cluster's spread. The order in which tasks add up their
 # sums changes only lower bits, so a rerun finds the same centers.
 _MOVE_BITS = 20
@@ -99,11 +95,10 @@ def kmeans(points: DataFrame, centers: DataFrame, k: int, tolerance: float = 0.0
     require_integer(1, k=k)
     require_share(tolerance=tolerance)
     points, start = _prepare(points, centers)
-    clusters = None
-    seeds = _top_up(points, start, k) if len(start) else None
-    while seeds is not None:
-        clusters = _converge(points, seeds, 0, tolerance)
-        seeds = _reseed(points, clusters, k)
+    clusters, used = None, start
+    while len(used) and (clusters is None or len(used) < len(clusters.centers)):
+        clusters = _converge(points, _top_up(points, used, k), 0, tolerance)
+        used = clusters.centers[clusters.n_members > 0]
     return _as_table(points, clusters, start.shape[1]).drop("n_outliers")
 
 
@@ -127,25 +122,18 @@ def _converge(points: DataFrame, centers: np.ndarray, z: int, tolerance: float)
 
 
 def _top_up(points: DataFrame, centers: np.ndarray, k: int) -> np.ndarray:
-    """Add sampled points as centers, each time the one that lowers the sample's cost most."""
-    sample = hash_sample(points, _SEEDING_SAMPLE, points.count()).toArrow()["features"]
-    sample = to_matrix(sample, centers.shape[1])
-    squares = np.square(distance_matrix(sample, sample))
-    errors = np.square(Assignment(sample).add(*centers).distance)
-    while len(centers) < k and errors.any():
-        best = np.minimum(squares, errors).sum(axis=1).argmin()
-        centers, errors = np.vstack([centers, sample[best]]), np.minimum(errors, squares[best])
-    return centers
-
+    """Add points as centers, each drawn from all with a chance by its squared distance (k-means++).
 
-def _reseed(points: DataFrame, clusters: _Clusters, k: int) -> np.ndarray | None:
-    """The used centers plus the farthest point, or None if there is nothing to drop or add."""
-    used = clusters.centers[clusters.n_members > 0]
-    if 0 < len(used) < k:
-        farthest = rank_farthest(assign_to_vectors(points, used), 1).first()
-        if farthest.distance > 0:
-            return np.vstack([used, farthest.features])
-    return used if 0 < len(used) < len(clusters.centers) else None
+    The draw is a race between hashes of the ids, so a rerun draws the same points.
+    """
+    while len(centers) < k:
+        uniform = (F.pmod(F.xxhash64("point_id", F.lit(len(centers))), 2**52) + 0.5) / 2**52
+        arrival = F.sqrt(-F.log(uniform)) / F.col("distance")
+        apart = assign_to_vectors(points, centers).where("distance > 0")
+        if (drawn := apart.orderBy(arrival, "point_id").first()) is None:
+            break
+        centers = np.vstack([centers, drawn.features])
+    return centers
 
 
 def _as_table(points: DataFrame, clusters: _Clusters | None, dimension: int) -> DataFrame:

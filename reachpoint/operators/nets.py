@@ -22,9 +22,9 @@ from reachpoint.operators.assignment import assign_nearest
 from reachpoint.operators.points import as_centers, checked_points, with_dimension
 from reachpoint.operators.proximity import radius_join, uncovered_points
 from reachpoint.scale.groups import map_groups
-from reachpoint.scale.limits import JOIN_KEY_ROWS, TASK_VALUES
 from reachpoint.scale.lineage import materialize
 
+_CELLS_PER_TILE = 2**18
 # An irrational share of a tile, so that no two passes have a border in the same place.
 _TILE_SHIFT = (math.sqrt(5) - 1) / 2
 
@@ -37,27 +37,26 @@ def radius_net(points: DataFrame, radius: float) -> DataFrame:
     require_positive(radius=radius)
     points, dimension = checked_points(points)
     points = uncovered = points.select("point_id", "features")
+    if points.isEmpty():
+        return points.withColumn("weight", F.lit(0).cast("bigint"))
     parts = []
     for step in itertools.count():
-        if uncovered.count() <= JOIN_KEY_ROWS.rows(points):
-            parts.append(_net_per_tile(uncovered.withColumn("tile", F.lit(0)), radius, dimension))
-            break
         thinned = _thin(uncovered, radius, dimension, step)
         proposed = materialize(_net_per_tile(thinned, radius, dimension))
         clashes = radius_join(proposed, proposed, radius).where("left_id > right_id")
         losers = clashes.select(F.col("left_id").alias("point_id"))
         parts.append(materialize(proposed.join(losers, "point_id", "left_anti")))
         uncovered = materialize(uncovered_points(uncovered, as_centers(parts[-1]), radius))
+        if uncovered.isEmpty():
+            break
     net = materialize(reduce(DataFrame.unionByName, parts))
-    if net.isEmpty():
-        return net.withColumn("weight", F.lit(0).cast("bigint"))
     weights = assign_nearest(points, as_centers(net)).groupBy("center_rank").count()
     return net.join(weights.toDF("point_id", "weight"), "point_id")
 
 
 def _thin(points: DataFrame, radius: float, dimension: int, step: int) -> DataFrame:
-    """One point per fine grid cell, with a `tile` that has no more cells than a task may hold."""
-    cells_across = max(2, int(TASK_VALUES.rows(points, dimension) ** (1 / dimension)))
+    """One point per fine grid cell, with a `tile` of a fixed number of cells."""
+    cells_across = max(2, int(_CELLS_PER_TILE ** (1 / dimension)))
     position = coordinates("features", dimension)
     cell = snap(position, radius / math.sqrt(cells_across))
     firsts = (

@@ -11,13 +11,11 @@ from reachpoint.arguments import require_budgets, require_integer, require_share
 from reachpoint.kernels.arrays import to_matrix
 from reachpoint.kernels.exchange import improving_exchanges, tight_centers
 from reachpoint.operators.assignment import assign_nearest
-from reachpoint.operators.coreset import farthest_first
 from reachpoint.operators.cover import CENTER_COLUMNS
 from reachpoint.operators.layouts import layout_objectives
 from reachpoint.operators.points import checked_points, distinct_locations, with_dimension
 from reachpoint.operators.scoring import kcenter_objective, rank_farthest
 from reachpoint.scale.groups import map_groups, map_small_table
-from reachpoint.scale.limits import cover_rows
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.sampling import hash_sample
 
@@ -25,14 +23,16 @@ from reachpoint.scale.sampling import hash_sample
 _DESCENTS = 8
 # Points beyond the outliers that a pass adds to the summary, because they set the objective.
 _WITNESSES = 200
-_SUMMARY_POINTS = 4096
 
 
 def solve_summary(summary: DataFrame, k: int, z: int) -> DataFrame:
-    """1 to `k` distinct centers for a sample or weighted summary, close to the best for it."""
+    """1 to `k` distinct centers for a sample or weighted summary, close to the best for it.
+
+    The summary is solved in one task, so it must have a size that the caller has chosen.
+    """
     require_budgets(k, z)
     summary, dimension = checked_points(summary)
-    rows = _at_most(distinct_locations(summary), cover_rows(summary, dimension))
+    rows = distinct_locations(summary)
 
     def solve(table: pa.Table) -> dict:
         table = table.sort_by("point_id")
@@ -85,7 +85,7 @@ def center_local_search(
     objective = initial = 0.0 if centers.isEmpty() else kcenter_objective(points, centers, z)
     while objective > 0:
         witnesses = rank_farthest(assign_nearest(points, centers), z + _WITNESSES)
-        summary = _at_most(_including(summary, witnesses), max(_SUMMARY_POINTS, 4 * (k + z)))
+        summary = materialize(_including(summary, witnesses))
         trials = materialize(_propose(summary, centers, k, z, dimension))
         best = layout_objectives(points, trials, z, "trial").orderBy("objective", "trial").first()
         if best is None or best.objective >= objective:
@@ -133,11 +133,3 @@ def _including(summary: DataFrame, points: DataFrame) -> DataFrame:
     columns = ["point_id", "features"]
     both = summary.select(*columns, "weight").union(points.select(*columns, F.lit(1)))
     return both.groupBy(*columns).agg(F.max("weight").alias("weight"))
-
-
-def _at_most(summary: DataFrame, size: int) -> DataFrame:
-    """The summary; if it is larger, `size` representatives with the same total weight."""
-    summary = materialize(summary)
-    if summary.count() <= size:
-        return summary
-    return farthest_first(summary, size).select(*summary.columns)

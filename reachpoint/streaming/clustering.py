@@ -24,11 +24,11 @@ from reachpoint.arguments import require_budgets, require_integer
 from reachpoint.kernels.arrays import in_blocks, to_matrix, to_vectors
 from reachpoint.kernels.cover import smallest_distance
 from reachpoint.kernels.traversal import Assignment, greedy_net
-from reachpoint.operators.points import checked_points, with_dimension
+from reachpoint.operators.assignment import assign_nearest
+from reachpoint.operators.points import as_centers, checked_points, with_dimension
 from reachpoint.operators.refinement import solve_summary
 from reachpoint.scale.bounded import local_table
 from reachpoint.scale.groups import map_small_table
-from reachpoint.scale.limits import TASK_VALUES
 from reachpoint.scale.lineage import materialize
 from reachpoint.sources.stored import SnapshotTable
 from reachpoint.streaming.job import StreamJob
@@ -38,6 +38,8 @@ _PICK_COLUMNS = f"{_WEIGHTED_POINT}, max_error double"
 _SUMMARY_COLUMNS = f"{_WEIGHTED_POINT}, separation double"
 # The solver's summary has this many rows for each one that a coreset needs at least.
 _SUMMARY_OVERSIZE = 8
+# A block of points, and a portion of picks, have this many rows for each row of the summary.
+_BLOCK_OVERSIZE, _PORTION_OVERSIZE = 256, 32
 
 
 class StreamCoreset(StreamJob):
@@ -61,20 +63,27 @@ class StreamCoreset(StreamJob):
         return self.summary.read().drop("separation")
 
     def _merged_with(self, batch: DataFrame) -> DataFrame:
+        """One task merges a random portion of the picks, and all tasks then drop those it covers.
+
+        What remains is smaller by about the ratio of the portion to the summary.
+        """
         batch, dimension = checked_points(batch)
-        size, limit = self.size, TASK_VALUES.rows(batch, dimension)
-        reduce_blocks = partial(_reduce_blocks, block_rows=limit, size=size, dimension=dimension)
-        merge = partial(_merge, size=size, dimension=dimension)
-        picks = materialize(batch.mapInArrow(reduce_blocks, _PICK_COLUMNS))
-        # One task does the merging, so the picks of a very large batch are handed over in portions.
-        portions = max(1, math.ceil(picks.count() / limit))
+        shape = {"size": self.size, "dimension": dimension}
+        picks = batch.mapInArrow(partial(_reduce_blocks, **shape), _PICK_COLUMNS)
         nothing_yet = local_table(self.spark, [], _SUMMARY_COLUMNS)
         summary = self.summary.read() if self.summary.exists else nothing_yet
-        for portion in range(portions):
-            new = picks.where(F.pmod(F.xxhash64("point_id"), portions) == portion)
-            rows = summary.unionByName(new, allowMissingColumns=True)
-            summary = materialize(map_small_table(rows, merge, _SUMMARY_COLUMNS))
-        return with_dimension(summary, dimension)
+        for step in itertools.count():
+            picks = materialize(picks)
+            n_picks, error = picks.agg(F.count("*"), F.max("max_error")).first()
+            portions = max(1, math.ceil(n_picks / (_PORTION_OVERSIZE * self.size)))
+            drawn = F.pmod(F.xxhash64("point_id", F.lit(step)), portions) == 0
+            portion = picks.where(drawn).withColumn("max_error", F.lit(error).cast("double"))
+            rows = summary.unionByName(portion, allowMissingColumns=True)
+            summary = map_small_table(rows, partial(_merge, **shape), _SUMMARY_COLUMNS)
+            summary = with_dimension(summary, dimension)
+            if portions == 1:
+                return summary
+            summary, picks = _absorb(materialize(summary), picks.where(~drawn))
 
 
 class StreamKCenter(StreamCoreset):
@@ -97,11 +106,25 @@ class StreamKCenter(StreamCoreset):
         return self.centers.read()
 
 
+def _absorb(summary: DataFrame, picks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summary with the weight of the picks within its separation, and the other picks."""
+    if (first := summary.first()) is None:
+        return summary, picks
+    assigned = materialize(assign_nearest(picks, as_centers(summary)))
+    is_close = F.col("distance") <= first.separation
+    gains = assigned.where(is_close).groupBy("center_rank").sum("weight").toDF("point_id", "gain")
+    heavier = F.col("weight") + F.coalesce("gain", F.lit(0))
+    return (
+        summary.join(gains, "point_id", "left").withColumn("weight", heavier).drop("gain"),
+        assigned.where(~is_close).select(*picks.columns),
+    )
+
+
 def _reduce_blocks(
-    batches: Iterator[pa.RecordBatch], block_rows: int, size: int, dimension: int
+    batches: Iterator[pa.RecordBatch], size: int, dimension: int
 ) -> Iterator[pa.RecordBatch]:
     """Replace each block of a partition by `size` weighted picks, which know its `max_error`."""
-    for block in in_blocks(batches, block_rows):
+    for block in in_blocks(batches, _BLOCK_OVERSIZE * size):
         assignment = Assignment(to_matrix(block["features"], dimension))
         rows = [row for row, _ in assignment.traverse(size)]
         yield pa.record_batch(

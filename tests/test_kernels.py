@@ -26,19 +26,19 @@ repeatable = settings(max_examples=60, deadline=None, derandomize=True, database
 @given(point_sets, st.integers(1, 5), st.integers(0, 40), st.sampled_from([0, 2]))
 def test_radius_search(points, k, z, alpha):
     weights = (np.arange(len(points)) + 1) % 4
-    picks, initial, guesses = CoverProblem(points, weights).search(k, z, alpha)
+    picks, *statistics = CoverProblem(points, weights).search(k, z, alpha)
     expected = brute_force.radius_search(points, k, z, alpha, weights)
     assert [pick.row for pick in picks] == list(expected.rows)
-    assert (initial, initial * 2 ** (guesses - 1), guesses) == expected.statistics
+    assert tuple(statistics) == expected.statistics
 
 
 @repeatable
 @given(point_sets, st.integers(1, 5), st.integers(0, 40))
 def test_objective_is_below_three_final_radii(points, k, z):
-    picks, initial, guesses = CoverProblem(points, np.ones(len(points), int)).search(k, z, 0)
+    picks, initial, final, _ = CoverProblem(points, np.ones(len(points), int)).search(k, z, 0)
     objective = brute_force.objective(points, points[[pick.row for pick in picks]], z)
     assert len(picks) <= k
-    assert objective < 3 * initial * 2 ** (guesses - 1) or objective == initial == 0
+    assert objective < 3 * final or objective == initial == 0
 
 
 @repeatable
@@ -92,3 +92,10 @@ def test_every_exchange_lowers_the_objective(points, k, z):
     objectives = [brute_force.objective(points, points[rows], z) for rows in path]
     assert objectives == sorted(set(objectives), reverse=True)
     assert all(len(set(rows)) == len(rows) <= k for rows in path)
+
+
+def test_the_one_helpful_candidate_is_found_in_a_large_summary():
+    angles = np.linspace(0, 2 * np.pi, 5000, endpoint=False)
+    points = np.vstack([(1e-4, 0), np.column_stack([np.cos(angles), np.sin(angles)]), (0, 0)])
+    path = improving_exchanges(points, np.ones(len(points), int), [0], k=1, z=0)
+    assert [list(rows) for rows in path] == [[len(points) - 1]]
