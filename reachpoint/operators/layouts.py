@@ -12,8 +12,10 @@ from reachpoint.arguments import require_integer
 from reachpoint.operators.assignment import assign_nearest, assign_to_layouts
 from reachpoint.operators.neighbours import nearest_neighbours
 from reachpoint.operators.scoring import center_weights, objectives, rank_farthest
+from reachpoint.scale.bounded import local_table
 from reachpoint.scale.groups import side_by_side
 from reachpoint.scale.lineage import materialize
+from reachpoint.scale.selection import DescendingValues
 
 # An estimated quantile is off by at most the number of points divided by this, in positions.
 QUANTILE_ACCURACY = 20_000
@@ -39,18 +41,15 @@ def approx_objective_quantiles(
     """An `estimate` of each layout's objective when `per_mille` thousandths are outliers."""
     if not per_mille or not all(0 <= share < 1000 for share in per_mille):
         raise ValueError(f"per_mille must hold numbers from 0 to 999, got {per_mille!r}")
-    kept = [1 - share / 1000 for share in per_mille]
-    quantiles = (
-        assign_to_layouts(points, layouts, by)
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("n_points"),
-            F.lit(list(per_mille)).alias("per_mille"),
-            F.percentile_approx("distance", kept, QUANTILE_ACCURACY).alias("estimate"),
-        )
-    )
-    rows = quantiles.select(by, "n_points", F.inline(F.arrays_zip("per_mille", "estimate")))
-    return rows.select(by, "per_mille", "n_points", "estimate")
+    distances = DescendingValues(assign_to_layouts(points, layouts, by), "distance", by=by)
+    wanted = {
+        (name, share, size): (name, size * share // 1000 + 1)
+        for name, size in distances.sizes().items()
+        for share in per_mille
+    }
+    found = distances.near(wanted.values(), error=1 / QUANTILE_ACCURACY)
+    columns = f"{layouts.select(by).schema.toDDL()}, per_mille int, n_points bigint, estimate double"
+    return local_table(points.sparkSession, [(*row, found[at]) for row, at in wanted.items()], columns)
 
 
 def layout_reassignment(points: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Equal distances count separately, and with at most z points it is 0.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer
@@ -29,6 +29,11 @@ def farthest_points(points: DataFrame, centers: DataFrame, n: int) -> DataFrame:
 def objectives(assigned: DataFrame, z: int, by: Sequence[str] = ()) -> DataFrame:
     """Each group's `objective` and `max_distance`, from points that already have a `distance`."""
     require_integer(0, z=z)
+    if not by and z >= TOP_ROWS.rows(assigned):
+        distances = DescendingValues(assigned, "distance")
+        found = distances.at(place for place in (1, z + 1) if place <= len(distances))
+        figures = [(found.get(z + 1, 0.0), found.get(1))]
+        return local_table(assigned.sparkSession, figures, "objective double, max_distance double")
     past_outliers = F.when(F.col("outlier_rank") > z, F.col("distance"))
     return (
         rank_farthest(assigned.select(*by, "point_id", "distance"), z + 1, by)
@@ -42,18 +47,15 @@ def objectives(assigned: DataFrame, z: int, by: Sequence[str] = ()) -> DataFrame
 
 def kcenter_objective(points: DataFrame, centers: DataFrame, z: int) -> float:
     """The objective of `centers`. A budget in proportion to the data needs no sort either."""
-    require_integer(0, z=z)
-    assigned = assign_nearest(points, centers)
-    if z < TOP_ROWS.rows(points):
-        return objectives(assigned, z).first().objective
-    return _past_outliers(DescendingValues(assigned, "distance"), z)
+    return objectives(assign_nearest(points, centers), z).first().objective
 
 
 def weighted_objective(points: DataFrame, centers: DataFrame, z: int) -> float:
     """The objective when each point counts `weight` times, so that `z` is a total weight."""
     require_integer(0, z=z)
     assigned = assign_nearest(points, centers)
-    return _past_outliers(DescendingValues(assigned, "distance", checked_weight(points)), z)
+    distances = DescendingValues(assigned, "distance", checked_weight(points))
+    return distances.at([z + 1])[z + 1] if z < len(distances) else 0.0
 
 
 def outlier_budget_curve(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -77,8 +79,7 @@ def mark_outliers(assigned: DataFrame, z: int) -> DataFrame:
     Only the last outlier is fetched. Comparing with it labels every point where it lies.
     """
     require_integer(0, z=z)
-    outliers = rank_farthest(assigned.select("point_id", "distance"), z)
-    last = outliers.orderBy(F.desc("outlier_rank")).first() if z else None
+    last = _last_outlier(assigned.select("point_id", "distance"), z) if z else None
     if last is None:
         return assigned.withColumn("is_outlier", F.lit(False))
     level = (F.col("distance") == last.distance) & (F.col("point_id") <= last.point_id)
@@ -143,8 +144,13 @@ def rank_farthest(assigned: DataFrame, n: int, by: Sequence[str] = ()) -> DataFr
     return top_rows(assigned, [F.desc("distance"), "point_id"], n, "outlier_rank", by)
 
 
-def _past_outliers(distances: DescendingValues, z: int) -> float:
-    return distances.at([z + 1])[z + 1] if z < len(distances) else 0.0
+def _last_outlier(assigned: DataFrame, z: int) -> Row | None:
+    """For a large `z`, histograms find its distance, and only the points that tie are ranked."""
+    if z > TOP_ROWS.rows(assigned) and len(distances := DescendingValues(assigned, "distance")):
+        (level,) = distances.at([min(z, len(distances))]).values()
+        z = min(z, len(distances)) - assigned.where(F.col("distance") > level).count()
+        assigned = assigned.where(F.col("distance") == level)
+    return rank_farthest(assigned, z).orderBy(F.desc("outlier_rank")).first()
 
 
 def _assign_if_any(points: DataFrame, centers: DataFrame) -> DataFrame:

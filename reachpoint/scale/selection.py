@@ -4,6 +4,7 @@ Each pass counts the values into a bounded histogram and keeps only the buckets
 position. Only histograms are shuffled, however many rows there are and however many are equal.
 """
 
+from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -14,60 +15,78 @@ from reachpoint.functions.evaluation import evaluate_once
 
 # The first histogram is logarithmic, so it needs no knowledge of the range of the values.
 _BUCKETS_PER_DOUBLING = 64
-_BUCKETS_PER_RANGE = 2**14
+_BUCKETS_PER_PASS, _FEWEST_PER_RANGE = 2**15, 2**8
 
 
 class _Bucket(NamedTuple):
-    """The `size` values from `low` to `high`, both of which occur."""
+    """The `size` values of one `group` from `low` to `high`, both of which occur."""
 
     low: float
     high: float
     size: int
+    group: object
 
 
 class DescendingValues:
     """The non-negative doubles of one column, addressed by position from the largest.
 
-    With `copies`, each row takes up as many positions as that column says.
+    With `copies`, each row takes up as many positions as that column says. With `by`, a column of a
+    few non-null values, positions count within each group, and the groups share their passes.
     """
 
-    def __init__(self, rows: DataFrame, column: str, copies: Column | None = None):
-        copies = F.lit(1) if copies is None else copies
-        self._values = rows.select(F.col(column).alias("value"), copies.alias("copies"))
+    def __init__(
+        self, rows: DataFrame, column: str, copies: Column | None = None, by: str | None = None
+    ):
+        copies, group = F.lit(1) if copies is None else copies, F.col(by) if by else F.lit(0)
+        self._values = rows.select(column, copies, group).toDF("value", "copies", "group")
         bucket = F.floor(F.log2("value") * _BUCKETS_PER_DOUBLING)
         self._buckets = _histogram(self._values.withColumn("bucket", bucket))
 
     def __len__(self) -> int:
-        return sum(bucket.size for bucket in self._buckets)
+        return self.sizes().total()
+
+    def sizes(self) -> Counter:
+        """The number of positions in each group."""
+        sizes = Counter()
+        for bucket in self._buckets:
+            sizes[bucket.group] += bucket.size
+        return sizes
 
     def at(self, positions: Iterable[int]) -> dict[int, float]:
-        """The value at each position, from 1."""
-        positions = list(positions)
+        """The value at each position, from 1, where there are no groups."""
+        found = self.near((0, position) for position in positions)
+        return {position: value for (_, position), value in found.items()}
+
+    def near(self, places: Iterable[tuple[object, int]], error: float = 0) -> dict[tuple, float]:
+        """For each group and position, a value at most the share `error` of the group from it."""
+        places, sizes = list(places), self.sizes()
         while True:
-            holders = dict(zip(positions, map(self._holder, positions)))
-            mixed = {bucket for bucket in holders.values() if bucket.low < bucket.high}
+            holders = {place: self._holder(*place) for place in places}
+            mixed = {b for b in holders.values() if b.low < b.high and b.size > error * sizes[b.group]}
             if not mixed:
-                return {position: bucket.low for position, bucket in holders.items()}
+                return {place: bucket.low for place, bucket in holders.items()}
             self._split(mixed)
 
-    def _holder(self, position: int) -> _Bucket:
+    def _holder(self, group: object, position: int) -> _Bucket:
         for bucket in self._buckets:
-            position -= bucket.size
+            position -= bucket.size if bucket.group == group else 0
             if position <= 0:
                 return bucket
         raise IndexError("there are not that many values")
 
     def _split(self, buckets: set[_Bucket]) -> None:
-        value = F.col("value")
+        value, group = F.col("value"), F.col("group")
         places = [
-            F.when(value.between(low, high), 2 * number + (value - low) / (high - low))
-            for number, (low, high, _) in enumerate(buckets)
+            F.when((group == key) & value.between(low, high), 2 * n + (value - low) / (high - low))
+            for n, (low, high, _, key) in enumerate(buckets)
         ]
-        finer = evaluate_once(F.floor(F.coalesce(*places) * _BUCKETS_PER_RANGE))
+        per_range = max(_FEWEST_PER_RANGE, _BUCKETS_PER_PASS // len(buckets))
+        finer = evaluate_once(F.floor(F.coalesce(*places) * per_range))
         parts = _histogram(self._values.withColumn("bucket", finer).where(F.isnotnull("bucket")))
         self._buckets = sorted({*self._buckets, *parts} - buckets, reverse=True)
 
 
 def _histogram(values: DataFrame) -> list[_Bucket]:
-    buckets = values.groupBy("bucket").agg(F.min("value"), F.max("value"), F.sum("copies"))
-    return sorted(map(_Bucket._make, buckets.drop("bucket").collect()), reverse=True)
+    extent = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("copies").alias("size")
+    buckets = values.groupBy("group", "bucket").agg(*extent).select(*_Bucket._fields)
+    return sorted(map(_Bucket._make, buckets.collect()), reverse=True)

@@ -10,9 +10,10 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reachpoint.kernels.cover import smallest_distance
-from reachpoint.scale.bounded import collect_if_small
+from reachpoint.scale.bounded import collect_if_small, possibly_among
+from reachpoint.scale.graph import connected_labels
 from reachpoint.scale.limits import BROADCAST_VALUES, TASK_VALUES, TOP_ROWS
-from reachpoint.scale.lineage import shared_folder
+from reachpoint.scale.lineage import RESULT_SETTING, fresh_folder, materialize, shared_folder
 from reachpoint.scale.ranking import top_rows, with_position
 from reachpoint.scale.selection import DescendingValues
 from reachpoint.scale.skew import lookup_join, split_hot_keys
@@ -80,6 +81,35 @@ def test_selection_is_exact_for_ties_zeros_and_neighbouring_doubles(spark):
     assert ordered.at(positions) == {place: np.sort(values)[-place] for place in positions}
 
 
+def test_history_is_sifted_by_the_wanted_keys_without_being_shuffled(spark, capsys):
+    history = spark.range(100_000).withColumn("payload", F.col("id") + 1)
+    sifted = possibly_among(history, spark.range(0, 200_000, 100), ["id"])
+    sifted.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 1 and "(id#" not in shuffles[0]
+    assert sifted.where("id % 100 = 0").count() == 1000 and sifted.count() < 1100
+
+
+def test_a_scattered_chain_contracts_to_its_smallest_node(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    edges = spark.range(200).where("id != 120").selectExpr("id AS a", "id + 1 AS b").repartition(8)
+    assert sorted_rows(connected_labels(edges)) == [(n, 121 * (n > 120)) for n in range(201)]
+
+
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark):
+    rows = spark.range(1000).withMetadata("id", {"kept": True})
+    for _ in range(6):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
+    assert rows.count() == 1000 and rows.schema["id"].metadata == {"kept": True}
+
+
+def test_results_lie_apart_from_checkpoints(spark, configure):
+    assert not fresh_folder(spark, "job").startswith(shared_folder(spark).removeprefix("file:"))
+    configure(RESULT_SETTING, "hdfs:///results")
+    assert fresh_folder(spark, "job").startswith("hdfs:///results/job-")
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     task = cloudpickle.dumps(partial(smallest_distance, np.array([[0.0], [3.0]])))
     script = "import pickle, sys; sys.modules['reachpoint'] = None; "
