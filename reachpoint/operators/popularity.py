@@ -35,12 +35,15 @@ def filter_purchases(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_purchase())
 
 
+def is_in_country(country: str) -> Column:
+    """True for the rows of exactly this country, and for every row with `all`."""
+    require_text(country=country)
+    return F.lit(True) if country == ALL_COUNTRIES else F.col("country") == country
+
+
 def filter_country(transactions: DataFrame, country: str) -> DataFrame:
     """Keep the rows of exactly this country, or every row for `all`."""
-    require_text(country=country)
-    if country == ALL_COUNTRIES:
-        return transactions
-    return transactions.where(F.col("country") == country)
+    return transactions.where(is_in_country(country))
 
 
 def row_count(rows: DataFrame) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer, require_text
 from reachpoint.operators.coreset import weighted_coreset
-from reachpoint.operators.kcenter import kcenter_outliers, kcenter_outliers_direct, solve_coreset
+from reachpoint.operators.kcenter import kcenter_outliers, scored_direct_solutions, solve_coreset
 from reachpoint.operators.radius_search import SEARCH_STATISTICS
-from reachpoint.operators.scoring import clustering_report, label_points
+from reachpoint.operators.scoring import kcenter_objective, label_points, summarize_solutions
 from reachpoint.plans.ingest import screen_points
 from reachpoint.plans.timing import Stopwatch
 from reachpoint.scale.lineage import materialize
 from reachpoint.sources.stored import store
-from reachpoint.sources.text import number_points
 
 
 @dataclass(frozen=True)
@@ -37,14 +36,18 @@ def run_direct_clustering(
     """Solve every point file on its own with the direct solver; one report row per file."""
     require_budgets(k, z)
     require_text(output=output)
-    clock, per_file = Stopwatch(), ["file_name"]
+    clock = Stopwatch()
     with clock.phase("reading"):
-        accepted = screen_points(lines, dimension, output, strict).accepted
+        accepted = screen_points(lines, dimension, output, strict).accepted()
         points = accepted.withColumnRenamed("line_no", "point_id")
     with clock.phase("solving"):
-        centers = store(kcenter_outliers_direct(points, k, z, per_file), f"{output}/centers")
-    with clock.phase("scoring"):
-        report = materialize(clustering_report(points, centers, k, z, by=per_file))
+        centers = store(scored_direct_solutions(points, k, z, ["file_name"]), f"{output}/centers")
+    report = (
+        centers.groupBy("file_name", "n_points", *SEARCH_STATISTICS, "objective")
+        .agg(F.count("*").cast("int").alias("n_centers"))
+        .withColumns({"k": F.lit(k), "z": F.lit(z)})
+        .select("file_name", "n_points", "k", "z", "n_centers", *SEARCH_STATISTICS, "objective")
+    )
     return _finish(report, centers, clock, output)
 
 
@@ -65,25 +68,25 @@ def run_coreset_clustering(
     with clock.phase("reading"):
         screened = screen_points(lines, dimension, output, strict)
         counts = screened.counts()
-        if counts["n_rejected"] == counts["n_rows"]:
+        if counts.n_rejected == counts.n_rows:
             raise ValueError("the input holds no points")
-        points = number_points(screened.accepted).select("point_id", "features")
+        points = screened.points().select("point_id", "features")
     with clock.phase("coreset"):
         coreset = materialize(weighted_coreset(points, k, z, num_shards))
     with clock.phase("solving"):
         centers = store(solve_coreset(coreset, k, z), f"{output}/centers")
     with clock.phase("scoring"):
-        report = materialize(clustering_report(points, centers, k, z, num_shards))
-    report = report.select(
-        "n_points",
-        F.lit(counts["n_rejected"]).cast("bigint").alias("n_rejected"),
-        "k",
-        "z",
-        "num_shards",
+        objective = kcenter_objective(screened.accepted().withColumnRenamed("line_no", "point_id"), centers, z)
+    report = summarize_solutions(centers).select(
+        F.lit(counts.n_rows - counts.n_rejected).cast("bigint").alias("n_points"),
+        F.lit(counts.n_rejected).cast("bigint").alias("n_rejected"),
+        F.lit(k).alias("k"),
+        F.lit(z).alias("z"),
+        F.lit(num_shards).alias("num_shards"),
         F.lit(coreset.count()).cast("bigint").alias("coreset_size"),
         "n_centers",
         *SEARCH_STATISTICS,
-        "objective",
+        F.lit(objective).alias("objective"),
     )
     return _finish(report, centers, clock, output)
 

@@ -4,78 +4,80 @@ The jobs take a table of lines, as `sources.text.read_lines` makes it from a fil
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachpoint.operators.points import assign_shards, with_dimension
+from reachpoint.operators.points import assign_shards
 from reachpoint.scale.lineage import materialize
 from reachpoint.sources.stored import store
 from reachpoint.sources.text import (
+    SPLIT,
+    SPLIT_TOTALS,
+    PointLines,
     accepted_lines,
-    number_points,
-    parse_point_lines,
+    number_lines,
     parse_transaction_lines,
+    place_columns,
     rejected_lines,
     require_all_accepted,
-    usual_dimension,
+    with_line_numbers,
 )
 
 
-@dataclass(frozen=True)
-class Screened:
-    """The `accepted` lines of an input, and the `reasons` for rejecting each of all its lines."""
+def screen(parsed: DataFrame, output: str, strict: bool) -> None:
+    """Write the rejected lines to `output/rejected`, or fail on the first one if `strict`."""
+    if strict:
+        require_all_accepted(parsed)
+    store(rejected_lines(parsed), f"{output}/rejected")
 
-    accepted: DataFrame
-    reasons: DataFrame
 
-    def counts(self) -> dict[str, int]:
-        """`n_rows`, the number of lines, and `n_rejected`."""
-        totals = F.count("*").alias("n_rows"), F.count("reason").alias("n_rejected")
-        return self.reasons.agg(*totals).first().asDict()
+def screen_points(lines: DataFrame, dimension: int | None, output: str, strict: bool) -> PointLines:
+    """Parse and `screen` point lines; without `dimension`, the most common one is expected."""
+    points = PointLines(lines, dimension)
+    screen(points.parsed, output, strict)
+    return points
 
 
-def screen(parsed: DataFrame, output: str, strict: bool, keep: Sequence[str] = ()) -> Screened:
-    """Write the rejected lines to `output/rejected`, or fail on the first one if `strict`.
+def screen_distinct(
+    parsed: DataFrame, wanted: Column, keys: Sequence[str], output: str, strict: bool
+) -> tuple[DataFrame, tuple[int, int, int]]:
+    """`screen` the lines, and return the distinct non-null `keys` of the `wanted` accepted ones.
 
-    A job that needs only the fields `keep` gets them from a checkpoint, so that the text is read
-    and parsed once.
+    Also returns the number of all lines, of rejected lines and of distinct keys. One aggregation
+    over the text yields all of this, so that nothing is stored or shuffled per input line.
     """
-    if keep:
-        only_if_rejected = [
-            F.when(F.isnotnull("reason"), F.col(name)).alias(name)
-            for name in rejected_lines(parsed).drop(*keep).columns
-        ]
-        parsed = materialize(parsed.select(*keep, *only_if_rejected))
-    if strict:
-        require_all_accepted(parsed)
-    store(rejected_lines(parsed), f"{output}/rejected")
-    accepted = accepted_lines(parsed)
-    return Screened(accepted.select(*keep) if keep else accepted, parsed.select("reason"))
-
-
-def screen_points(lines: DataFrame, dimension: int | None, output: str, strict: bool) -> Screened:
-    """`screen` for point lines; without `dimension`, the most common one is expected."""
-    dimension = usual_dimension(lines) if dimension is None else dimension
-    parsed = parse_point_lines(lines, dimension)
-    screened = screen(parsed, output, strict, keep=["file_name", "line_no", "features"])
-    return replace(screened, accepted=with_dimension(screened.accepted, dimension))
+    is_rejected, is_scan = F.isnotnull("reason"), "line_no" not in parsed.columns
+    kept = {key: F.when(~is_rejected & wanted, F.col(key)) for key in keys}
+    kept["rejected"] = F.when(is_rejected, F.struct(*place_columns(parsed), "line", "reason"))
+    rows = parsed.withColumns(kept)
+    if is_scan:
+        tally = rows.groupingSets([[*kept], [*SPLIT]], *kept, *SPLIT).agg(*map(F.expr, SPLIT_TOTALS))
+    else:
+        tally = rows.groupBy(*kept).agg(F.count("*").alias("n_lines"))
+    tally = materialize(tally)
+
+    splits = tally.where(F.isnotnull("split_start")) if is_scan else None
+    lines = tally.where(F.isnull("split_start")) if is_scan else tally
+    rejected = lines.where(F.isnotnull("rejected")).select("rejected.*")
+    screen(with_line_numbers(rejected, splits), output, strict)
+    counts = lines.agg(F.sum("n_lines"), F.count("rejected"), F.count(keys[0])).fillna(0).first()
+    return lines.select(*keys).dropna(), tuple(counts)
 
 
 def load_transactions(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Store the typed transactions in `output/transactions`. A rerun replaces them."""
-    screened = screen(parse_transaction_lines(lines), output, strict)
-    return store(screened.accepted, f"{output}/transactions")
+    parsed = parse_transaction_lines(number_lines(lines))
+    screen(parsed, output, strict)
+    return store(accepted_lines(parsed), f"{output}/transactions")
 
 
 def load_points(
     lines: DataFrame, output: str, dimension: int | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the points, numbered in line order, in `output/points`. A rerun replaces them."""
-    screened = screen_points(lines, dimension, output, strict)
-    return store(number_points(screened.accepted), f"{output}/points")
+    return store(screen_points(lines, dimension, output, strict).points(), f"{output}/points")
 
 
 def quarantine_lines(parsed: Mapping[str, DataFrame], output: str) -> DataFrame:

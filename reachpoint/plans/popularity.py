@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_integer, require_text
 from reachpoint.operators.popularity import (
     answer_popularity_requests,
-    filter_country,
+    count_buyers,
+    is_in_country,
+    is_purchase,
     list_products,
-    product_popularity,
 )
-from reachpoint.plans.ingest import screen
-from reachpoint.scale.lineage import materialize
+from reachpoint.plans.ingest import screen_distinct
 from reachpoint.sources.stored import store
 from reachpoint.sources.text import parse_transaction_lines, read_lines
 
@@ -39,7 +39,7 @@ def popularity_from_files(
     require_integer(1, partitions=partitions)
     require_integer(h=h)
     require_text(country=country, path=path, output=output)
-    lines = read_lines(spark, path, numbered=False)
+    lines = read_lines(spark, path)
     if lines.rdd.getNumPartitions() < partitions:
         lines = lines.repartition(partitions)
     return run_popularity(lines, h, country, output, strict)
@@ -55,12 +55,11 @@ def run_popularity(
     """
     require_integer(h=h)
     require_text(country=country, output=output)
-    fields = ["product_id", "quantity", "customer_id", "country"]
-    screened = screen(parse_transaction_lines(lines), output, strict, keep=fields)
-    popularity = materialize(product_popularity(filter_country(screened.accepted, country)))
-    counts = screened.counts() | {"n_pairs": popularity.agg(F.sum("popularity")).first()[0] or 0}
+    parsed, wanted = parse_transaction_lines(lines), is_purchase() & is_in_country(country)
+    pairs, totals = screen_distinct(parsed, wanted, ["product_id", "customer_id"], output, strict)
+    counts = dict(zip(["n_rows", "n_rejected", "n_pairs"], totals))
     repeated = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
-    listed = list_products(popularity, h).withColumns(repeated)
+    listed = list_products(count_buyers(pairs), h).withColumns(repeated)
     report = store(listed, f"{output}/report", properties=counts)
     return PopularityResult(report.orderBy("product_rank" if h else "list_position"), counts)
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reachpoint.scale.bounded import fits_broadcast
 from reachpoint.scale.groups import pack_group
 from reachpoint.scale.limits import TOP_ROWS
 from reachpoint.scale.lineage import materialize
@@ -16,35 +17,44 @@ Order = Sequence[Column | str]
 def with_position(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the bigint column `name`: each row's place in its group under `order`, from 1.
 
-    A range sort cuts large groups into runs, which are numbered side by side.
-    """
-    ordered = rows.orderBy(*by, *order).withColumn("_partition", F.spark_partition_id())
-    return number_runs(ordered, "_partition", name, by).drop("_partition")
-
-
-def number_runs(rows: DataFrame, run: str, name: str, by: Sequence[str]) -> DataFrame:
-    """Number each group's rows from 1, where each `run` lies in order within one partition.
-
-    The rows are checkpointed first, so that a retried task cannot see other runs than the ones
-    that were counted. Only the run lengths pass through a window.
+    A range sort cuts large groups into runs, which are numbered side by side. The runs are
+    checkpointed first, so that a retried task cannot see others than the ones that were counted.
     """
+    place = {"_key": pack_group(by), "_run": F.spark_partition_id()}
     rows = materialize(
-        rows.withColumns({"_key": pack_group(by), "_serial": F.monotonically_increasing_id()})
-    )
-    so_far = Window.partitionBy("_key").orderBy(run)
-    run_start = F.sum("length").over(so_far) - F.col("length") + 1
-    shifts = (
-        rows.groupBy("_key", run)
-        .agg(F.count("*").alias("length"), F.min("_serial").alias("first_serial"))
-        .select("_key", run, (run_start - F.col("first_serial")).alias("_shift"))
+        rows.orderBy(*by, *order).withColumns(place | {"_serial": F.monotonically_increasing_id()})
     )
+    runs = rows.groupBy(*place).agg(F.count("*").alias("length"), F.min("_serial").alias("first"))
+    shift = total_before("length", Window.partitionBy("_key").orderBy("_run")) + 1 - F.col("first")
     return (
-        lookup_join(rows, shifts, ["_key", run])
+        lookup_join(rows, runs.select(*place, shift.alias("_shift")), list(place))
         .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_key", "_serial", "_shift")
+        .drop(*place, "_serial", "_shift")
     )
 
 
+def total_before(column: str, in_order: WindowSpec) -> Column:
+    """The sum of `column` over the earlier rows of a window whose order has no ties."""
+    return F.sum(column).over(in_order) - F.col(column)
+
+
+def join_run_offsets(rows: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give `rows` the columns of their run, and as `offset` the total `length` of the earlier runs.
+
+    `runs` has one row per value of `keys`, which also order them. Only `runs` is ever sorted.
+    """
+    runs, few = fits_broadcast(runs)
+    if few:
+        offsets = runs.withColumn("offset", total_before("length", Window.orderBy(*keys)))
+        return rows.join(F.broadcast(offsets), list(keys))
+    runs = materialize(runs.orderBy(*keys).withColumn("_range", F.spark_partition_id()))
+    ranges = runs.groupBy("_range").agg(F.sum("length").alias("length"))
+    bases = ranges.select("_range", total_before("length", Window.orderBy("_range")).alias("_base"))
+    offset = F.col("_base") + total_before("length", Window.partitionBy("_range").orderBy(*keys))
+    offsets = runs.join(bases, "_range").withColumn("offset", offset).drop("_range", "_base")
+    return lookup_join(rows, offsets, keys)
+
+
 def top_rows(
     rows: DataFrame, order: Order, n: int, name: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,12 +2,17 @@
 
 Parsing never drops a line. It adds a `reason` column that is null for accepted lines, so that a
 job can set the others aside or stop on them.
+
+Lines come from a table with `file_name`, `line_no` and `line`, or fresh from a scan. A scan reads
+large files in parallel splits and cannot know line numbers. Its lines carry their `split_start` and
+a `serial` that counts up within the split, from which a job derives them once it has counted.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_integer, require_text
+from reachpoint.functions.bits import bit_at, bits_below
 from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.functions.parsing import (
     count_fields,
@@ -18,7 +23,9 @@ from reachpoint.functions.parsing import (
 )
 from reachpoint.functions.vectors import is_valid_vector
 from reachpoint.operators.points import with_dimension
-from reachpoint.scale.ranking import number_runs, with_position
+from reachpoint.scale.lineage import materialize
+from reachpoint.scale.ranking import join_run_offsets, total_before
+from reachpoint.scale.skew import lookup_join
 from reachpoint.sources.tables import file_stream
 
 # The fields of a transaction line, in order.
@@ -33,20 +40,18 @@ TRANSACTION_FIELDS = (
     "country",
 )
 
+SPLIT = ("file_name", "split_start")
+SPLIT_TOTALS = ("count(*) AS n_lines", "min(serial) AS first_serial")
+
 
 class RejectedLineError(ValueError):
     """Strict reading met a line that it cannot accept."""
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """A text file or folder as `file_name, line_no, line`, with `line_no` from 0 in each file.
-
-    Large files are still read in parallel splits. Numbering costs a checkpoint of the text, so
-    jobs that do not depend on line order can leave `line_no` out with `numbered=False`.
-    """
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A scan of a text file or folder, as `file_name`, `split_start`, `line` and `serial`."""
     require_text(path=path)
-    lines = _with_origin(spark.read.text(path))
-    return number_lines(lines) if numbered else lines.drop("split_start")
+    return _with_origin(spark.read.text(path)).withColumn("serial", F.monotonically_increasing_id())
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,12 +60,28 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(file_stream(spark).text(path))
 
 
+def place_columns(lines: DataFrame) -> list[str]:
+    """The columns of `lines` that tell where a line stands."""
+    return [name for name in (*SPLIT, "serial", "line_no") if name in lines.columns]
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Add `line_no` to freshly scanned lines, unless they come from a table that has it."""
+    """Any lines as `file_name`, `line_no` (from 0) and `line`; those of a scan via a checkpoint."""
+    if "line_no" in lines.columns:
+        return lines
+    if "serial" not in lines.columns:
+        lines = lines.withColumn("serial", F.monotonically_increasing_id())
+    lines = materialize(lines)
+    return with_line_numbers(lines, _split_totals(lines)).select("file_name", "line_no", "line")
+
+
+def with_line_numbers(lines: DataFrame, splits: DataFrame | None) -> DataFrame:
+    """Add `line_no` to some lines of a scan, given the `SPLIT_TOTALS` of all; others have it."""
     if "line_no" in lines.columns:
         return lines
-    lines = number_runs(lines, "split_start", "position", by=["file_name"])
-    return lines.select("file_name", (F.col("position") - 1).alias("line_no"), "line")
+    earlier = total_before("n_lines", Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*SPLIT, (earlier - F.col("first_serial")).alias("line_no"))
+    return lookup_join(lines, shifts, SPLIT).withColumn("line_no", F.expr("line_no + serial"))
 
 
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:
@@ -127,16 +148,57 @@ def require_all_accepted(parsed: DataFrame) -> None:
         raise RejectedLineError(f"rejected input line: {offender.asDict()}")
 
 
-def number_points(accepted: DataFrame) -> DataFrame:
-    """Give accepted point lines a `point_id` from 0, without gaps, in file and line order."""
-    numbered = with_position(accepted, ["file_name", "line_no"], "position")
-    point_id = (F.col("position") - 1).alias("point_id")
-    return numbered.select(point_id, "file_name", "line_no", "features")
+class PointLines:
+    """Point lines, parsed into a single checkpoint that keeps the text of only the rejected ones.
+
+    Without `dimension`, the most common number of coordinates is expected.
+    """
+
+    def __init__(self, lines: DataFrame, dimension: int | None):
+        self._dimension = usual_dimension(lines) if dimension is None else dimension
+        parsed = parse_point_lines(lines.select(*place_columns(lines), "line"), self._dimension)
+        text = F.when(F.isnotnull("reason"), F.col("line"))
+        self._lines = materialize(parsed.withColumn("line", text))
+        self._is_scan = "line_no" not in lines.columns
+        self._splits = materialize(_split_totals(self._lines)) if self._is_scan else None
+        self.parsed = with_line_numbers(self._lines, self._splits)
+
+    def counts(self) -> Row:
+        """`n_rows`, the number of lines, and `n_rejected`."""
+        return self._lines.selectExpr("count(*) AS n_rows", "count(reason) AS n_rejected").first()
+
+    def accepted(self) -> DataFrame:
+        """The `file_name`, `line_no` and `features` of the accepted lines."""
+        points = accepted_lines(self.parsed).select("file_name", "line_no", "features")
+        return with_dimension(points, self._dimension)
+
+    def points(self) -> DataFrame:
+        """The accepted lines with a `point_id` from 0, without gaps, in file and line order.
+
+        The points are not sorted. They are counted in runs, and an id is the count of the earlier
+        runs plus the place in its own. A scan's runs are its splits, which are still in order. A
+        table is in no order, so its runs are 64 line numbers each, with a bit for those present.
+        """
+        points = accepted_lines(self._lines)
+        if self._is_scan:
+            points = points.withColumn("ordinal", F.monotonically_increasing_id())
+            run, summary = F.col("split_start"), F.min("ordinal")
+            place = F.col("ordinal") - F.col("summary")
+        else:
+            run, summary = F.shiftright("line_no", 6), F.bit_or(bit_at(F.col("line_no")))
+            place = bits_below(F.col("summary"), F.col("line_no"))
+        points, keys = points.withColumn("run", run), ["file_name", "run"]
+        runs = points.groupBy(*keys).agg(F.count("*").alias("length"), summary.alias("summary"))
+        numbered = with_line_numbers(join_run_offsets(points, runs, keys), self._splits).select(
+            (F.col("offset") + place).alias("point_id"), "file_name", "line_no", "features"
+        )
+        return with_dimension(numbered, self._dimension)
 
 
 def read_transactions(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Transaction files as a table. A bad line is an error; without `strict` it is skipped."""
-    parsed = parse_transaction_lines(read_lines(spark, path, numbered=False))
+    require_text(path=path)
+    parsed = parse_transaction_lines(_with_origin(spark.read.text(path)).drop("split_start"))
     if strict:
         require_all_accepted(parsed)
     return accepted_lines(parsed)
@@ -149,17 +211,21 @@ def read_points(
 
     Without `dimension`, the most common number of coordinates is expected.
     """
-    lines = read_lines(spark, path)
-    dimension = usual_dimension(lines) if dimension is None else dimension
-    parsed = parse_point_lines(lines, dimension)
+    lines = PointLines(read_lines(spark, path), dimension)
     if strict:
-        require_all_accepted(parsed)
-    return number_points(with_dimension(accepted_lines(parsed), dimension))
+        require_all_accepted(lines.parsed)
+    return lines.points()
+
+
+def _split_totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*SPLIT).agg(*map(F.expr, SPLIT_TOTALS))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.url_decode(escaped).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )

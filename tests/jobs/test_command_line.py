@@ -45,12 +45,19 @@ def run(spark, tmp_path, capsys):
 )
 def test_popularity_is_written_in_list_order(run, tmp_path, top, country, n_pairs, listed):
     printed = run(SALES, f"popularity --partitions 3 --top {top} --country {country}")
-    files = sorted(tmp_path.glob("out/report/commit=*/*.parquet"))
+    files = sorted(tmp_path.glob("out/report/_writes/*/*.parquet"))
     written = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert [(row["product_id"], row["popularity"]) for row in written] == listed
     assert f"n_rows: 9\nn_rejected: 1\nn_pairs: {n_pairs}\n" in printed
 
 
+def test_rejected_lines_keep_their_place_however_the_file_is_split(spark, configure, run, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 150)
+    assert "n_rows: 27\nn_rejected: 3\n" in run(SALES * 3, "popularity --partitions 40 --top 1 --country all")
+    rejected = load(spark, f"{tmp_path}/out/rejected").select("line_no", "line")
+    assert sorted_rows(rejected) == [(line_no, "not a sale") for line_no in (8, 17, 26)]
+
+
 def test_strict_mode_stops_on_a_rejected_line(run):
     with pytest.raises(RejectedLineError, match="not a sale"):
         run(SALES, "popularity --partitions 1 --top 1 --country all --strict")

@@ -1,8 +1,11 @@
 """The plans have the shape that lets them scale."""
 
 import pytest
+from pyspark.sql import GroupedData
 
 from reachpoint.queries import clustering, layouts, popularity, proximity
+from reachpoint.scale.groups import WHOLE_TABLE
+from reachpoint.sources.text import read_points
 
 
 @pytest.fixture
@@ -56,3 +59,46 @@ def test_distance_conditions_ride_on_an_equi_join(plan_of, query):
     plan = plan_of(query)
     assert "SortMergeJoin" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch) -> list:
+    """The checkpoints that are made during a test."""
+    made, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: made.append(checkpoint(rows)) or made[-1])
+    return made
+
+
+def test_point_files_are_numbered_from_one_copy_without_a_shuffle(spark, tmp_path, checkpoints, capsys):
+    (tmp_path / "points.txt").write_text("1,2\n" * 500)
+    read_points(spark, str(tmp_path), dimension=2).explain("formatted")
+    plan = capsys.readouterr().out
+    assert [rows.count() for rows in checkpoints if rows.count() > 1] == [500]
+    assert "rangepartitioning" not in plan and "hashpartitioning" not in plan
+
+
+def test_popularity_checkpoints_only_pairs_and_rejected_lines(spark, made_up_tables, checkpoints):
+    report = popularity.popularity_top_report(spark, made_up_tables.folder).first()
+    assert [rows.count() for rows in checkpoints] == [report.n_pairs + report.n_rejected + 1]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (clustering.greedy_cover, "site_points"),
+        (clustering.kcenter_outliers_direct, "site_points"),
+        (clustering.global_farthest_first, "signal_points"),
+    ],
+)
+def test_no_whole_table_is_one_group(spark, made_up_tables, monkeypatch, query, table):
+    sizes, apply = [0], GroupedData.applyInArrow
+
+    def measure(grouped, *arguments):
+        rows = grouped._df.toArrow()
+        sizes.append(rows["group"].to_pylist().count(WHOLE_TABLE))
+        return apply(grouped, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measure)
+    query(spark, made_up_tables.folder)
+    assert max(sizes) < len(made_up_tables.points(table).ids) / 2

@@ -11,10 +11,17 @@ from reachpoint.functions.vectors import euclidean
 from reachpoint.kernels.geometry import distance
 from reachpoint.operators.points import InvalidPointError, assign_shards, validation_report
 from reachpoint.scale.bounded import local_table
+from reachpoint.scale.limits import BROADCAST_VALUES
 from reachpoint.sources.stored import AppendTable, KeyedTable, SnapshotTable, load, store
 from reachpoint.sources.tables import stream_table
-from reachpoint.sources.text import RejectedLineError, read_lines, read_points, read_transactions
-from tests.support import line_table, point_table, sorted_rows
+from reachpoint.sources.text import (
+    PointLines,
+    RejectedLineError,
+    read_lines,
+    read_points,
+    read_transactions,
+)
+from tests.support import LINE_COLUMNS, line_table, point_table, sorted_rows
 
 
 @pytest.mark.parametrize("split_bytes", [300, 2**27])
@@ -28,6 +35,27 @@ def test_ids_follow_the_lines_however_files_are_split(spark, configure, tmp_path
     assert sorted_rows(points.drop("file_name")) == expected
 
 
+def test_ids_follow_file_names_by_code_point(spark, tmp_path):
+    names = sorted(f"a{mark}b.txt" for mark in (" ", "!", "^", "Z", "%", "%20", "+"))
+    for number, name in enumerate(names):
+        (tmp_path / name).write_text(f"{number}\n")
+    assert sorted_rows(read_points(spark, str(tmp_path))) == [
+        (number, f"file:{tmp_path}/{name}", 0, [number]) for number, name in enumerate(names)
+    ]
+
+
+@pytest.mark.parametrize("broadcast_values", [10**6, 8])
+def test_a_line_table_is_numbered_in_any_order_and_with_gaps(spark, configure, broadcast_values):
+    configure(BROADCAST_VALUES.setting, broadcast_values)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    places = [(name, n) for name in ("a", "b") for n in [*range(200), 255, 10**12]]
+    rows = [(name, n, "x" if n % 5 == 1 else "1,2") for name, n in reversed(places)]
+    lines = local_table(spark, rows, LINE_COLUMNS).repartition(5)
+    accepted = [place for place in places if place[1] % 5 != 1]
+    numbered = PointLines(lines, dimension=2).points().drop("features")
+    assert sorted_rows(numbered) == [(n, *place) for n, place in enumerate(accepted)]
+
+
 def test_points_of_any_dimension(spark, tmp_path):
     (tmp_path / "points.txt").write_text("1,2,3\n4,5\n6,7,8")
     assert read_points(spark, str(tmp_path), strict=False).count() == 2
@@ -76,6 +104,24 @@ def test_all_ways_to_compute_a_distance_give_the_same_double(spark):
     ]
 
 
+def test_floats_are_measured_as_doubles(spark):
+    a, b = np.random.default_rng(2).normal(size=(2, 100, 5)).astype(np.float32).astype(float)
+    pairs = point_table(spark, a, other=b.tolist())
+    floats = [F.col(name).cast("array<float>") for name in ("features", "other")]
+    measured = pairs.select("point_id", euclidean(*floats), euclidean(*floats, 5))
+    assert sorted_rows(measured) == [(n, gap, gap) for n, gap in enumerate(distance(a, b))]
+
+
+@pytest.mark.parametrize(
+    ("other", "dimension"),
+    [([0, 0, 9], 2), ([0, 0], None), ([0, 0, np.nan], 3), ([0, None, 1], None), (None, None)],
+)
+def test_a_distance_needs_finite_vectors_of_one_length(spark, other, dimension):
+    pair = local_table(spark, [([0, 0, 5], other)], "a array<double>, b array<double>")
+    with pytest.raises(PySparkException, match="expected two vectors"):
+        pair.select(euclidean("a", "b", dimension)).collect()
+
+
 def test_strict_validation_names_the_table_and_a_point(spark):
     good, bad = point_table(spark, [1, 2]), point_table(spark, [1, 2], weight=[0, -1])
     report = validation_report({"good": (good, 1)}, strict=True)
@@ -101,11 +147,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
     store(spark.range(1), str(tmp_path))
-    (earlier,) = tmp_path.glob("commit=*")
+    (earlier,) = tmp_path.glob("_writes/*")
     table = SnapshotTable(spark, str(tmp_path))
     for size in range(2, 7):
         table.replace(spark.range(size))
-    assert earlier.exists() and len(list(tmp_path.glob("commit=*"))) == 3
+    assert earlier.exists() and len(list(tmp_path.glob("_writes/*"))) == 3
     assert load(spark, str(tmp_path)).count() == 6
 
 
@@ -115,6 +161,23 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert AppendTable(spark, str(tmp_path)).read().count() == 4
 
 
+def test_a_plain_read_after_a_rerun_cannot_give_doubled_rows(spark, tmp_path):
+    for _ in range(2):
+        store(spark.range(10), str(tmp_path))
+    with pytest.raises(PySparkException):
+        spark.read.parquet(str(tmp_path))
+    assert spark.read.parquet(*SnapshotTable(spark, str(tmp_path)).data_folders()).count() == 10
+
+
+def test_appended_batches_are_merged_in_tiers(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), compact_after=2)
+    for batch in range(9):
+        unseen = table.append_unseen(spark.range(batch + 1), batch, ["id"])
+        assert sorted_rows(unseen) == [(batch,)]
+    assert len(table.data_folders()) == 2 and len(list(tmp_path.glob("_commits/*.json"))) == 2
+    assert sorted_rows(load(spark, str(tmp_path))) == [(n,) for n in range(9)]
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     empty = local_table(spark, [], "day date, n int")
     assert store(empty, str(tmp_path), ["day"]).dtypes == empty.dtypes
@@ -127,7 +190,7 @@ def test_compaction_frees_old_writes_but_remembers_their_batches(spark, tmp_path
     for batch in range(7):
         table.upsert(spark.range(batch, batch + 1), batch)
     reopened = KeyedTable(spark, str(tmp_path), ["id"])
-    assert len(list(tmp_path.glob("commit=*"))) == 3
+    assert len(list(tmp_path.glob("_writes/*"))) == 3
     assert reopened.has(0) and reopened.read().count() == 7
 
 
