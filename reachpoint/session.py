@@ -8,11 +8,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Iterative operators checkpoint every pass; let Spark drop checkpoints nobody holds any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # All-time distinct counts keep one state row per pair, which outgrows the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The passes of an iterative operator repeat more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes wide plans slow to build.

@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reachpoint.scale.lineage import cached
+from reachpoint.session import overridden
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# All-time distinct counts keep one state row per pair, which outgrows Spark's default: the heap.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -37,14 +45,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "1 minute", or without one until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update" if self.aggregates else "append")
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(self._handle)
             .trigger(**trigger)
-            .start()
         )
+        has_chosen = self.spark.conf.get(_STATE_STORE, None) is not None
+        with overridden(self.spark, {} if has_chosen else _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, and return the result."""

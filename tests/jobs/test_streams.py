@@ -7,6 +7,7 @@ import pytest
 from reachpoint.operators.points import valid_points
 from reachpoint.queries import streams_sql
 from reachpoint.queries.inputs import layout
+from reachpoint.sources.tables import stream_table
 from reachpoint.sources.text import stream_lines
 from reachpoint.streaming.clustering import StreamCoreset, StreamKCenter
 from reachpoint.streaming.monitoring import CenterLoad, OutlierAlerts, WeeklyObjective
@@ -94,6 +95,24 @@ def test_summary_error_does_not_build_up_over_batches(spark, tmp_path, stopped_a
     assert len(list(tmp_path.glob("out/summary/_commits/*.json"))) <= 4
 
 
+def test_picks_of_many_partitions_are_merged_by_sampling_and_pruning(spark, tmp_path):
+    vectors = clumps(5, 2000, spread=3, extent=200)
+    job = StreamCoreset(spark, str(tmp_path), size=3)
+    job.store(point_table(spark, vectors).repartition(80), batch_id=0)
+    ids, _, weights = zip(*sorted_rows(job.result()))
+    radius = brute_force.objective(vectors, vectors[brute_force.farthest_first(vectors, 3)], 0)
+    assert len(ids) <= 3 and sum(weights) == 2000
+    assert brute_force.can_assign(vectors, vectors[list(ids)], weights, 8 * radius)
+
+
+def test_stream_state_is_kept_on_disk_in_any_session(spark, made_up_tables, tmp_path):
+    stream = stream_table(spark, made_up_tables.folder, "invoice_rows")
+    query = LivePopularity(spark, str(tmp_path)).start(stream)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_centers_follow_a_cluster_that_appears_later(spark, tmp_path):
     places = [*range(30), *range(1000, 1030), -5000, *range(9000, 9030)]
     rows = point_table(spark, places).toArrow().sort_by("point_id")
