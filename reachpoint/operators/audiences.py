@@ -11,7 +11,8 @@ from reachpoint.operators.popularity import (
     top_products,
 )
 from reachpoint.scale.bounded import local_table
-from reachpoint.scale.lineage import materialize
+from reachpoint.scale.groups import spread
+from reachpoint.scale.lineage import cached, materialize
 from reachpoint.scale.ranking import top_rows
 from reachpoint.scale.skew import lookup_join
 
@@ -51,20 +52,19 @@ def leader_shared_buyers(transactions: DataFrame, leaders: int, companions: int)
 def greedy_product_reach(transactions: DataFrame, h: int) -> DataFrame:
     """Up to `h` products, each the one that reaches the most customers not reached before it.
 
-    Every pick removes all pairs of the customers it reaches. Heavy buyers go first, so the table
-    that the next pick counts shrinks quickly.
+    The pairs are partitioned by customer once. Leaving out the customers of the picks so far then
+    takes neither a shuffle nor a copy, and only per-product counts travel.
     """
     require_integer(1, h=h)
-    unreached = materialize(product_customer_pairs(transactions))
-    popularity = gains = materialize(count_buyers(unreached))
-    picks, reached = [], 0
-    while (best := gains.orderBy(*most_first()).first()) is not None:
-        reached += best.popularity
-        picks.append((len(picks) + 1, best.product_id, best.popularity, reached))
-        if len(picks) == h:
-            break
-        buyers = unreached.where(F.col("product_id") == best.product_id).select("customer_id")
-        unreached = materialize(lookup_join(unreached, buyers, ["customer_id"], "left_anti"))
-        gains = count_buyers(unreached)
+    by_customer = spread(product_customer_pairs(transactions), ["customer_id"])
+    with cached(by_customer.sortWithinPartitions("customer_id")) as pairs:
+        popularity = gains = materialize(count_buyers(pairs))
+        picks, reached = [], 0
+        while len(picks) < h and (best := gains.orderBy(*most_first()).first()) is not None:
+            reached += best.popularity
+            picks.append((len(picks) + 1, best.product_id, best.popularity, reached))
+            buyers = pairs.where(F.col("product_id").isin([pick[1] for pick in picks]))
+            buyers = buyers.select("customer_id").hint("merge")
+            gains = count_buyers(pairs.join(buyers, "customer_id", "left_anti"))
     chosen = local_table(transactions.sparkSession, picks, _REACH_COLUMNS)
     return chosen.join(popularity, "product_id").select(*chosen.columns, "popularity")

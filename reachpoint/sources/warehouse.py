@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachpoint.scale.skew import lookup_join
+
 RETURNED = "R"
 
 
@@ -15,8 +17,10 @@ def warehouse_purchases(
     """
     quantity = F.col("l_quantity")
     kept = (quantity >= 1) & ~F.isnan(quantity) & ~F.col("l_returnflag").eqNullSafe(RETURNED)
-    countries = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
-    buyers = orders.join(countries, F.col("o_custkey") == F.col("c_custkey"))
+    nations = nation.select(F.col("n_nationkey").alias("c_nationkey"), "n_name")
+    customers = customer.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey")
+    countries = lookup_join(customers, nations, ["c_nationkey"]).drop("c_nationkey")
+    buyers = lookup_join(orders.select("o_orderkey", "o_custkey"), countries, ["o_custkey"])
     return (
         lineitem.where(kept)
         .join(buyers, F.col("l_orderkey") == F.col("o_orderkey"))
