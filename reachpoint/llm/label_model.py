@@ -11,7 +11,7 @@ from typing import Self
 
 import numpy as np
 
-_PASSES = 150
+_PASSES, _PASSES_PER_TREE = 200, 25
 # Imagined rows, shared between the labels by their frequency, that keep every rate off 0 and 1.
 _SMOOTHING = 1.0
 # This many votes on unlabelled rows tell about as much about a voter as one on a labelled row.
@@ -49,18 +49,32 @@ class LabelModel:
         belief = np.where(known, labels, (votes * trust).max(axis=1, initial=0))
         guess = 1 - (1 - votes * trust).prod(axis=1)
         # Weak dependencies are admitted only gradually. Early on, they would explain away the very
-        # agreement between voters that reveals the label.
+        # agreement between voters that reveals the label. The best of the trees on the way wins.
+        fits = []
         for step in range(_PASSES):
             hedged = belief + votes.any(axis=1) * prior_share * (guess - belief)
-            model = cls._maximize(votes, np.stack([1 - hedged, hedged]) * weights, 0.5 * 0.93**step)
-            belief = np.where(known, labels, model.posterior(votes))
-        return model
+            mass = np.stack([1 - hedged, hedged]) * weights
+            fits.append(cls._maximize(votes, mass, weakest=0.5 * 0.3 ** (step // _PASSES_PER_TREE)))
+            belief = np.where(known, labels, fits[-1].posterior(votes))
+        settled = fits[_PASSES_PER_TREE - 1 :: _PASSES_PER_TREE]
+        return max(settled, key=lambda model: model._merit(votes, weights, labels))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of votes."""
+        clean, marked = self._log_chances(votes)
+        return sigmoid(marked - clean)
+
+    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """For each label, the log of the chance of that label together with each row of votes."""
         rates = self.rates[:, np.arange(votes.shape[1]), votes[:, self.parents]]
-        clean, marked = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(np.log(self.prior / (1 - self.prior)) + marked - clean)
+        priors = np.log([[1 - self.prior], [self.prior]])
+        return priors + np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
+
+    def _merit(self, votes: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> float:
+        """The log-likelihood of what was observed, less the price of the dependencies."""
+        possible = np.where(labels == [[1], [0]], -np.inf, self._log_chances(votes))
+        dependencies = (self.parents != np.arange(len(self.parents))).sum()
+        return weights @ np.logaddexp(*possible) - dependencies * _price(weights)
 
     @classmethod
     def _maximize(cls, votes: np.ndarray, mass: np.ndarray, weakest: float) -> Self:
@@ -76,8 +90,7 @@ class LabelModel:
         first, second = joint.sum(axis=4, keepdims=True), joint.sum(axis=3, keepdims=True)
         gain = (joint * np.log(joint * totals / (first * second))).sum(axis=(0, 3, 4))
         np.fill_diagonal(gain, 0)
-        # A dependency adds two parameters, and must pay for them by the Bayesian criterion.
-        parents = _heaviest_forest(gain - max(np.log(mass.sum() + 2), weakest * gain.max(initial=0)))
+        parents = _heaviest_forest(gain - max(_price(mass), weakest * gain.max(initial=0)))
 
         voters = np.arange(votes.shape[1])
         fired = (first / totals)[:, voters, voters, 1, 0]
@@ -93,6 +106,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _price(weights: np.ndarray) -> float:
+    """What the Bayesian information criterion charges for the two parameters of a dependency."""
+    return np.log(weights.sum() + 2)
+
+
 def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
     """Each node's parent in a maximum spanning forest of the positive edges, by Prim's algorithm."""
     parents, best = np.arange(len(weights)), np.zeros(len(weights))
