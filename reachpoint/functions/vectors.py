@@ -45,7 +45,8 @@ def euclidean(a: ColumnOrName, b: ColumnOrName, dimension: int | None = None) ->
         b.cast("string"),
     )
     comparable = is_valid_vector(a, length) & is_valid_vector(b, length)
-    return F.when(comparable, unchecked_distance(a, b, dimension)).otherwise(F.raise_error(complaint))
+    distance = unchecked_distance(a, b, dimension)
+    return F.when(comparable, distance).otherwise(F.raise_error(complaint))
 
 
 def unchecked_distance(a: ColumnOrName, b: ColumnOrName, dimension: int | None) -> Column:

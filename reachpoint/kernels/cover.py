@@ -30,7 +30,7 @@ class Pick(NamedTuple):
 
 
 class Solution(NamedTuple):
-    """An accepted cover. If no guess can succeed, the one at an infinite radius, without `guesses`."""
+    """An accepted cover; if no guess can succeed, that at an infinite radius and no `guesses`."""
 
     picks: list[Pick]
     initial_radius: float

@@ -51,6 +51,7 @@ _BOX_SPEEDUP = 16
 _TOTALS = ("n_points", "ball_weight")
 _BOUNDS = ("at_least", "at_most", "on_rim")
 _WINNER = ("point_id", "features", "ball_weight")
+_CANDIDATE = ["trial", "area", "floor", "point_id"]
 _CELL = ["trial", "cell"]
 _BOX = ["trial", "area", "box"]
 
@@ -131,10 +132,9 @@ class Weighing:
     def area_winners(self, n_areas: int) -> DataFrame:
         """Per trial with a positive floor, the winners of its `n_areas` best areas, by `place`."""
         if self.is_sparse:
-            candidate = ["trial", "area", "floor", "point_id"]
             position = F.array(*map(F.first, self._position)).alias("features")
             weight = F.sum("ball_weight").alias("ball_weight")
-            weighed = self._shares(self._candidates).groupBy(*candidate).agg(position, weight)
+            weighed = self._shares(self._candidates).groupBy(*_CANDIDATE).agg(position, weight)
         else:
             weighed = self.totals(n_areas)
         winners = (
@@ -186,7 +186,7 @@ class Weighing:
     def _probes(self, rows: DataFrame, low: str, high: str) -> DataFrame:
         """One copy of each candidate, or box of candidates, for every cell that it can reach."""
         corners = coordinates(low, self._dimension), coordinates(high, self._dimension)
-        rows = rows.select("trial", "radius", "area", "floor", "point_id", *dict.fromkeys([low, high]))
+        rows = rows.select(*dict.fromkeys([*_CANDIDATE, "radius", low, high]))
         return with_cells_in_reach(rows, "cell", *corners, F.col("radius"), _cell_side())
 
     def _by_boxes(
@@ -195,7 +195,8 @@ class Weighing:
         """The `sums` that `function` finds for each probe. Small cells share one call."""
         dimension = self._dimension
         shared_bin = F.pmod(F.xxhash64("cell"), self._bins_per_trial)
-        sides = (side.withColumn("cell", shared_bin) for side in (probes.drop("area", "floor"), others))
+        probes = probes.drop("area", "floor")
+        sides = (side.withColumn("cell", shared_bin) for side in (probes, others))
         probes, others, keys = split_hot_keys(*sides, _CELL, cover_rows(probes, dimension))
 
         def weigh(visitors: pa.Table, block: pa.Table) -> dict:

@@ -114,7 +114,8 @@ def objective_lower_bound(coreset: DataFrame, k: int, z: int) -> DataFrame:
 
     def bound(representatives: DataFrame, count: int, error: Column) -> DataFrame:
         half_separation = F.when(F.count("*") == count, F.min("pick_distance") / 2)
-        picks = farthest_first(representatives.withColumn("wanted", F.lit(count)), count, ["wanted"])
+        summary = representatives.withColumn("wanted", F.lit(count))
+        picks = farthest_first(summary, count, by=["wanted"])
         return picks.agg((half_separation - error).alias("bound"))
 
     heavy = coreset.where(F.col("weight") > z)

@@ -111,10 +111,12 @@ def greedy_cover(
     columns = ", ".join([CENTER_COLUMNS, *(f"{name} bigint" for name in _WEIGHTS)])
     if large is not None:
         small = small.unionByName(_earliest_with_all_weight(large.rows.where("radius = 0")))
-        for batch in large.in_batches(large.rows.where("radius > 0").select(GROUP, "radius").distinct()):
+        radii = large.rows.where("radius > 0").select(GROUP, "radius").distinct()
+        for batch in large.in_batches(radii):
             trials = [Trial(one[GROUP], k, one["radius"]) for one in batch]
             large.cover(trials, alpha)
-            covers.append(large.table([row for trial in trials for row in trial.records()], columns))
+            picks = [row for trial in trials for row in trial.records()]
+            covers.append(large.table(picks, columns))
     function = partial(_cover_group, k=k, alpha=alpha, dimension=sets.dimension)
     return sets.result(map_groups(small, [GROUP], function, columns), covers)
 

@@ -67,7 +67,8 @@ def scored_direct_solutions(points: DataFrame, k: int, z: int, by: Sequence[str]
         return centers.join(sizes, GROUP).join(scores, GROUP)
 
     large = map(scored, search_across_tasks(sets, alpha=0))
-    return sets.result(search_in_tasks(sets, alpha=0), large).withColumnRenamed("total_weight", "n_points")
+    solutions = sets.result(search_in_tasks(sets, alpha=0), large)
+    return solutions.withColumnRenamed("total_weight", "n_points")
 
 
 def kcenter_outliers_by_group(

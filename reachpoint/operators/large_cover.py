@@ -122,7 +122,9 @@ class LargeSets:
             "trial bigint, guess double, floor bigint,"
             " picked array<bigint>, centers array<array<double>>"
         )
-        distances = F.transform("centers", lambda c: unchecked_distance("features", c, self.dimension))
+        distances = F.transform(
+            "centers", lambda center: unchecked_distance("features", center, self.dimension)
+        )
         joined = self.rows.join(F.broadcast(self.table(state, columns)), GROUP)
         return joined.withColumn("distances", distances)
 
@@ -161,7 +163,8 @@ class LargeSets:
         if_picked = F.when(
             F.array_contains("picked", F.col("priority")), F.struct("priority", "point_id")
         )
-        totals = self._with_distances(trials).groupBy("trial", F.array_position(covers, True), if_picked)
+        first_cover = F.array_position(covers, True)
+        totals = self._with_distances(trials).groupBy("trial", first_cover, if_picked)
         credited, left, ids = Counter(), Counter(), {}
         for number, place, picked, weight in totals.agg(F.sum("weight")).collect():
             credited[number, place] += weight

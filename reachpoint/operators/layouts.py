@@ -48,8 +48,10 @@ def approx_objective_quantiles(
         for share in per_mille
     }
     found = distances.near(wanted.values(), error=1 / QUANTILE_ACCURACY)
-    columns = f"{layouts.select(by).schema.toDDL()}, per_mille int, n_points bigint, estimate double"
-    return local_table(points.sparkSession, [(*row, found[at]) for row, at in wanted.items()], columns)
+    name = layouts.select(by).schema.toDDL()
+    columns = f"{name}, per_mille int, n_points bigint, estimate double"
+    estimates = [(*row, found[place]) for row, place in wanted.items()]
+    return local_table(points.sparkSession, estimates, columns)
 
 
 def layout_reassignment(points: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def grid_pairs(
     left = with_cells_in_reach(left, "cell", position, position, reach, 2 * reach)
     right = right.withColumn("cell", join_cell(position, 2 * reach))
     pairs = balanced_join(as_side(left, "left"), as_side(right, "right"), [*keys, "cell"])
-    return pairs.withColumn("distance", unchecked_distance("left_features", "right_features", dimension))
+    distance = unchecked_distance("left_features", "right_features", dimension)
+    return pairs.withColumn("distance", distance)
 
 
 def uncovered_points(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:

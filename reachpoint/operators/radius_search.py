@@ -98,7 +98,8 @@ def search_across_tasks(sets: PointSets, alpha: float) -> Iterator[DataFrame]:
     if (large := sets.large) is None:
         return
     totals = F.sum("weight").alias("weight"), F.count("*").alias("n_vectors")
-    for batch in large.in_batches(large.rows.groupBy(GROUP, "k", "z").agg(*totals).where("weight > 0")):
+    weighty = large.rows.groupBy(GROUP, "k", "z").agg(*totals).where("weight > 0")
+    for batch in large.in_batches(weighty):
         pending, solutions = [_Search(**one) for one in batch], []
         _set_initial_radii(large, pending)
         while pending:
@@ -162,7 +163,7 @@ class _Search:
 
 def _rows_of(large: LargeSets, searches: list[_Search]) -> DataFrame:
     """The rows of each search's set, with the search's `number` and next `radius`."""
-    state = [{GROUP: one.group, "number": n, "radius": one.radius} for n, one in enumerate(searches)]
+    state = [vars(search) | {"number": number} for number, search in enumerate(searches)]
     return large.rows.join(F.broadcast(large.table(state, "number int, radius double")), GROUP)
 
 

@@ -76,7 +76,9 @@ def run_coreset_clustering(
     with clock.phase("solving"):
         centers = store(solve_coreset(coreset, k, z), f"{output}/centers")
     with clock.phase("scoring"):
-        objective = kcenter_objective(screened.accepted().withColumnRenamed("line_no", "point_id"), centers, z)
+        # Ids only break ties here, so line numbers will do and spare the numbering join.
+        unnumbered = screened.accepted().withColumnRenamed("line_no", "point_id")
+        objective = kcenter_objective(unnumbered, centers, z)
     report = summarize_solutions(centers).select(
         F.lit(counts.n_rows - counts.n_rejected).cast("bigint").alias("n_points"),
         F.lit(counts.n_rejected).cast("bigint").alias("n_rejected"),

@@ -53,7 +53,8 @@ def screen_distinct(
     kept["rejected"] = F.when(is_rejected, F.struct(*place_columns(parsed), "line", "reason"))
     rows = parsed.withColumns(kept)
     if is_scan:
-        tally = rows.groupingSets([[*kept], [*SPLIT]], *kept, *SPLIT).agg(*map(F.expr, SPLIT_TOTALS))
+        both = rows.groupingSets([[*kept], [*SPLIT]], *kept, *SPLIT)
+        tally = both.agg(*map(F.expr, SPLIT_TOTALS))
     else:
         tally = rows.groupBy(*kept).agg(F.count("*").alias("n_lines"))
     tally = materialize(tally)

@@ -49,7 +49,7 @@ class ResumableSearch:
         points = None if accepted else PointSets.of(self._points, by=()).large
         while not accepted:
             if number > 1 and not doubling_helps(radius / 2):
-                raise OverflowError("the distances of these points do not fit a double; rescale them")
+                raise OverflowError("the distances of these points do not fit a double")
             radii = [radius * 2**doublings for doublings in range(guesses_at_once)]
             accepted = self._try_guesses(points, number, radii)
             number, radius = number + guesses_at_once, 2 * radii[-1]

@@ -105,5 +105,6 @@ def _without_runaway_estimate(checkpoint: DataFrame) -> DataFrame:
     plan, spark = checkpoint._jdf.queryExecution(), checkpoint.sparkSession
     if plan.analyzed().stats().sizeInBytes() < 2**63:
         return checkpoint
-    rows = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), plan.analyzed().schema(), False)
+    schema, is_streaming = plan.analyzed().schema(), False
+    rows = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), schema, is_streaming)
     return DataFrame(rows, spark)

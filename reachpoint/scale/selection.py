@@ -62,7 +62,8 @@ class DescendingValues:
         places, sizes = list(places), self.sizes()
         while True:
             holders = {place: self._holder(*place) for place in places}
-            mixed = {b for b in holders.values() if b.low < b.high and b.size > error * sizes[b.group]}
+            wide = (bucket for bucket in holders.values() if bucket.low < bucket.high)
+            mixed = {bucket for bucket in wide if bucket.size > error * sizes[bucket.group]}
             if not mixed:
                 return {place: bucket.low for place, bucket in holders.items()}
             self._split(mixed)
@@ -87,6 +88,6 @@ class DescendingValues:
 
 
 def _histogram(values: DataFrame) -> list[_Bucket]:
-    extent = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("copies").alias("size")
+    extent = map(F.expr, ["min(value) AS low", "max(value) AS high", "sum(copies) AS size"])
     buckets = values.groupBy("group", "bucket").agg(*extent).select(*_Bucket._fields)
     return sorted(map(_Bucket._make, buckets.collect()), reverse=True)

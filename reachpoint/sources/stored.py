@@ -74,7 +74,11 @@ class StoredTable:
     """What all result tables share: their record, and reading the writes that are in force."""
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        compact_after: int = 32,
     ):
         self.spark = spark
         self.path = path
@@ -134,7 +138,8 @@ class StoredTable:
     ) -> None:
         """Make the table consist of the writes `keeping` and a new one of `rows`."""
         before, number = self._record, self._record.number + 1
-        write = _Write(f"_writes/commit={number:010d}-{uuid.uuid4().hex[:12]}", str(batch), **details)
+        folder = f"_writes/commit={number:010d}-{uuid.uuid4().hex[:12]}"
+        write = _Write(folder, str(batch), **details)
         named = [_as_delivery(batch)] if isinstance(batch, str | Delivery) else []
         after = _Record(
             number=number,

@@ -78,7 +78,7 @@ def test_rows_that_reach_a_merged_period_late_are_never_lost_silently(spark, out
     assert sorted_rows(merged) == [([1.0], 0, 2), ([2.0], 1, 1)]
 
 
-def test_a_half_merged_delivery_cannot_be_finished_with_other_rows(spark, sales, output, stopped_at):
+def test_a_half_merged_delivery_refuses_other_rows(spark, sales, output, stopped_at):
     with stopped_at("popularity", write=0):
         StoredPopularity(spark, output).merge(sales.where("product_id = 'a'"), "monday")
     with pytest.raises(ValueError, match="new name"):

@@ -53,7 +53,8 @@ def test_popularity_is_written_in_list_order(run, tmp_path, top, country, n_pair
 
 def test_rejected_lines_keep_their_place_however_the_file_is_split(spark, configure, run, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 150)
-    assert "n_rows: 27\nn_rejected: 3\n" in run(SALES * 3, "popularity --partitions 40 --top 1 --country all")
+    printed = run(SALES * 3, "popularity --partitions 40 --top 1 --country all")
+    assert "n_rows: 27\nn_rejected: 3\n" in printed
     rejected = load(spark, f"{tmp_path}/out/rejected").select("line_no", "line")
     assert sorted_rows(rejected) == [(line_no, "not a sale") for line_no in (8, 17, 26)]
 

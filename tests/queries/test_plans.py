@@ -70,7 +70,7 @@ def checkpoints(spark, monkeypatch) -> list:
     return made
 
 
-def test_point_files_are_numbered_from_one_copy_without_a_shuffle(spark, tmp_path, checkpoints, capsys):
+def test_point_files_are_numbered_from_one_unshuffled_copy(spark, tmp_path, checkpoints, capsys):
     (tmp_path / "points.txt").write_text("1,2\n" * 500)
     read_points(spark, str(tmp_path), dimension=2).explain("formatted")
     plan = capsys.readouterr().out
