@@ -1,7 +1,7 @@
 """Approximate search by inner product: inverted lists with an adaptive dimension scan.
 
 Every vector joins the list of the centroid nearest to its direction, and a query probes the lists
-whose centroids it scores highest. One extra coordinate lifts all vectors to the same length, so that
+whose centroids it scores highest. One extra coordinate lifts all vectors to one length, so that
 the largest inner product is the smallest distance. After a random rotation, the distance over the
 first dimensions estimates the whole, and a hypothesis test after each block of dimensions abandons
 the candidates that are significantly farther than the k-th nearest so far (Gao and Long, 2023).
@@ -22,7 +22,6 @@ from reachpoint.llm.exact_search import search_exactly
 from reachpoint.llm.texts import ranges
 from reachpoint.llm.vector_scan import (
     TileSearch,
-    VectorTable,
     block_masses,
     dimension_blocks,
     search_tiles,
@@ -54,7 +53,7 @@ class VectorIndex:
     """An index of all rows of `vectors` (`vec_id`, `embedding`).
 
     Only the centroids are fitted on a sample, of at most `sample_values` components; there are
-    `n_lists` of them, by default the square root of the number of rows, as far as the sample allows.
+    `n_lists` of them, by default the square root of the row count, as far as the sample allows.
     A long list spans several shards, so no task gets all of a crowded one.
 
     Rows with a null id, a null or zero vector, or a null or non-finite component take no part. A
@@ -62,7 +61,11 @@ class VectorIndex:
     """
 
     def __init__(
-        self, vectors: DataFrame, n_lists: int | None = None, sample_values: int = 2**21, seed: int = 0
+        self,
+        vectors: DataFrame,
+        n_lists: int | None = None,
+        sample_values: int = 2**21,
+        seed: int = 0,
     ):
         require_integer(1, n_lists=n_lists or 1, sample_values=sample_values)
         spark, random = vectors.sparkSession, np.random.default_rng(seed)
@@ -214,7 +217,9 @@ def _route(
         yield routed.append_column("shard", pa.array(shard))
 
 
-def _scan_lists(queries: pa.Table, vectors: pa.Table, lists: Shared, k: int, caution: float) -> dict:
+def _scan_lists(
+    queries: pa.Table, vectors: pa.Table, lists: Shared, k: int, caution: float
+) -> dict:
     centroids, _, _, rotation, largest_norm = lists.value
     vectors = vectors.sort_by([("list", "ascending"), ("id", "ascending")])
     tile = TileSearch(queries, vectors, centroids.shape[1], k)
@@ -223,7 +228,7 @@ def _scan_lists(queries: pa.Table, vectors: pa.Table, lists: Shared, k: int, cau
     lift = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=0), 0))
     left, right = rotation[:, :-1] @ directions.T, rotation @ np.vstack([scaled, lift])
     left_mass, right_mass = block_masses(left).cumsum(axis=0), block_masses(right).cumsum(axis=0)
-    score_unit = np.maximum(np.linalg.norm(tile.queries, axis=0) * largest_norm, np.finfo(float).tiny)
+    score_unit = (np.linalg.norm(tile.queries, axis=0) * largest_norm).clip(np.finfo(float).tiny)
     seen = np.array([block.stop for block in dimension_blocks(len(left))])
     tolerated = np.minimum(seen / len(left) * np.square(1 + caution / np.sqrt(seen)), 1)
 

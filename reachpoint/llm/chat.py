@@ -71,7 +71,7 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = 1024) -> DataF
 
     Conversations compare by their sequence of roles and texts, whatever their turns are numbered.
     Of equal ones, the smallest id stays. A null text is empty, a null role reads "unknown", turns
-    without a number come just before turn 0, and rows without a `conv_id` belong to no conversation.
+    without a number come just before turn 0, and rows without a `conv_id` are in no conversation.
     A repeated row counts once; different turns with one number are ordered by a hash of their
     content. Other columns are ignored.
     """

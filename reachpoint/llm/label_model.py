@@ -34,7 +34,9 @@ class LabelModel:
     correlations: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, trust: np.ndarray) -> Self:
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, trust: np.ndarray
+    ) -> Self:
         """Fit to `counts[i]` rows with the 0/1 `votes[i]` and `labels[i]`, which is NaN if unknown.
 
         `trust` is a prior guess of the accuracies, which gives way as a voter's votes pile up. If
@@ -96,7 +98,8 @@ class LabelModel:
         fired = (first / totals)[:, voters, voters, 1, 0]
         given_parent = (joint / first)[:, parents, voters][..., 1]
         rates = np.where((parents == voters)[:, None], fired[..., None], given_parent)
-        covariance = np.tensordot(shares, ((joint - first * second / totals) / totals)[..., 1, 1], 1)
+        excess = (joint - first * second / totals) / totals
+        covariance = np.tensordot(shares, excess[..., 1, 1], 1)
         spread = np.sqrt(shares @ (fired * (1 - fired)))
         accuracies = shares[1] * fired[1] / (shares @ fired)
         return cls(shares[1], parents, rates, accuracies, covariance / np.outer(spread, spread))
@@ -112,7 +115,7 @@ def _price(weights: np.ndarray) -> float:
 
 
 def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning forest of the positive edges, by Prim's algorithm."""
+    """Each node's parent in a maximum spanning forest of the positive edges (Prim's algorithm)."""
     parents, best = np.arange(len(weights)), np.zeros(len(weights))
     waiting = np.ones(len(weights), bool)
     while waiting.any():

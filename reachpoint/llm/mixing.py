@@ -134,7 +134,11 @@ class SourceMix:
             .withColumn("rank", self._rank())
             .where("rank BETWEEN low AND high")
             .groupBy(GROUP, "scale", "missing", F.shiftright("rank", shift).alias("bucket"))
-            .agg(F.sum("size").alias("words"), F.min("rank").alias("low"), F.max("rank").alias("high"))
+            .agg(
+                F.sum("size").alias("words"),
+                F.min("rank").alias("low"),
+                F.max("rank").alias("high"),
+            )
         )
         earlier = F.sum("words").over(Window.partitionBy(GROUP).orderBy("bucket")) - F.col("words")
         left = (F.col("missing") - earlier).alias("missing")
@@ -159,7 +163,8 @@ def _with_targets(
     """Add `target` by raising the words per unit of weight until no further source is full."""
     weight, cap = F.col("weight"), max_copies * F.col("source_size")
     usable = weights.where((weight > 0) & (weight < float("inf")))
-    summed = usable.groupBy(pack_group(["source"])).agg(F.sum(weight.cast("double")).alias("weight"))
+    total = F.sum(weight.cast("double")).alias("weight")
+    summed = usable.groupBy(pack_group(["source"])).agg(total)
     sources = materialize(sources.join(summed, GROUP, "left").fillna({"weight": 0.0}))
     level, n_full = 0.0, -1
     while True:

@@ -45,7 +45,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, proto: bytes) -> Self:
-        """Read a unigram or BPE model; refuse features that the rebuilt tokenizer would get wrong."""
+        """Read a unigram or BPE model; refuse features that the rebuilt one would get wrong."""
         fields = list(_fields(proto))
         trainer, normalizer = (
             dict(_fields(b"".join(value for number, value in fields if number == spec)))

@@ -33,7 +33,8 @@ WITH texts AS (
     SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeated
     FROM windows
 ), verdicts AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,

@@ -184,7 +184,7 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa
 def _close_pairs(
     tiles: np.ndarray, nodes: np.ndarray, points: np.ndarray, distance: int
 ) -> Iterator[np.ndarray]:
-    """Compare each row with the next in its tile, then with the one after, for all tiles at once."""
+    """Compare each row with the next in its tile, then with the one after, in all tiles at once."""
     left, gap = np.arange(len(tiles) - 1), 1
     while len(left := left[tiles[left] == tiles[left + gap]]):
         in_range = left[np.bitwise_count(points[left] ^ points[left + gap]) <= distance]

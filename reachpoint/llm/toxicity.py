@@ -31,6 +31,7 @@ from reachpoint.scale.sampling import hash_sample
 # Vote patterns are counted and collected, and there are at most 2 to the power of this many.
 _MOST_VOTERS = 20
 _MOST_TERMS = 4096
+_LEAST_PRECISION = 0.4
 _EVIDENCE_MARGIN = 1.5
 _SHINGLE_WORDS = 5
 # Odd multipliers, each of which puts the hashes of a text's shingles in another order.
@@ -51,7 +52,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`docs` with `score`: the chance that `text` is toxic. A null text scores as an empty one."""
+        """`docs` with `score`, the chance that `text` is toxic. A null text counts as empty."""
         return docs.withColumn("score", self._score())
 
     def keep_clean(self, docs: DataFrame, threshold: float) -> DataFrame:
@@ -128,7 +129,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     signature = F.explode(F.col("signatures")).alias("signature")
     first = F.min("doc_id").over(Window.partitionBy("signature", "label"))
     copies = (
-        sample.select("doc_id", "label", map_texts(_min_hashes, "array<bigint>").alias("signatures"))
+        sample.withColumn("signatures", map_texts(_min_hashes, "array<bigint>"))
         .select("doc_id", "label", signature)
         .select("doc_id", first.alias("first"))
         .where("first < doc_id")
@@ -173,7 +174,8 @@ def _telling_terms(examples: DataFrame) -> list[Row]:
     )
     return (
         counts.select("term", "dense", precision.alias("precision"), evidence.alias("evidence"))
-        .where((F.col("precision") > max(0.4, base)) & (F.col("evidence") > math.log(tried) + _EVIDENCE_MARGIN))
+        .where(F.col("precision") > max(_LEAST_PRECISION, base))
+        .where(F.col("evidence") > math.log(tried) + _EVIDENCE_MARGIN)
         .orderBy(F.desc("evidence"), "term", "dense")
         .limit(_MOST_TERMS)
         .collect()
@@ -226,7 +228,7 @@ def _features(
     return row[order], feature[order], value[order]
 
 
-def _packed_features(texts: pa.Array, voters: Sequence[Voter], terms: Sequence[str]) -> pa.ListArray:
+def _packed_features(texts: pa.Array, voters: Sequence[Voter], terms: Sequence[str]) -> pa.Array:
     row, feature, value = _features(texts, voters, terms)
     entries = pa.StructArray.from_arrays([feature, value], ["feature", "value"])
     return to_lists(entries, np.bincount(row, minlength=len(texts)))
@@ -236,7 +238,9 @@ def _chances(row: np.ndarray, contributions: np.ndarray, n_rows: int) -> np.ndar
     return sigmoid(_PRIOR_LOG_ODDS + np.bincount(row, contributions, n_rows))
 
 
-def _fit_classifier(examples: DataFrame, voters: Sequence[Voter], terms: Sequence[str]) -> np.ndarray:
+def _fit_classifier(
+    examples: DataFrame, voters: Sequence[Voter], terms: Sequence[str]
+) -> np.ndarray:
     """Ridge logistic regression on soft labels, by accelerated projected gradient descent.
 
     No vote or term gets a negative weight, so adding an insult never makes a text look cleaner.

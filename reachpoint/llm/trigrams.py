@@ -57,7 +57,8 @@ def postings(texts: pa.Array, only: Iterable[int] | None = None) -> dict[int, np
     codes = raw[:-2].astype(np.int32) << 16 | raw[1:-1].astype(np.int32) << 8 | raw[2:]
     places = np.arange(len(codes)) if only is None else np.flatnonzero(_membership(only)[codes])
     rows = np.searchsorted(offsets, places, "right") - 1
-    trigrams, rows = np.divmod(np.unique(codes[places].astype(np.int64) * len(texts) + rows), len(texts))
+    pairs = np.unique(codes[places].astype(np.int64) * len(texts) + rows)
+    trigrams, rows = np.divmod(pairs, len(texts))
     firsts = np.flatnonzero(np.diff(trigrams, prepend=-1))
     return dict(zip(trigrams[firsts].tolist(), np.split(rows, firsts[1:])))
 

@@ -31,7 +31,7 @@ _INTERVAL_VALUES = 16
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
-    """When each entry stood on each list: from `valid_from` up to `valid_to`, null if it still does.
+    """When each entry stood on each list: from `valid_from` up to `valid_to` (null: still does).
 
     A change counts from the start of its day. Listing an entry again extends its interval, and
     removing an unlisted one does nothing. If changes of one day disagree, blocking beats allowing

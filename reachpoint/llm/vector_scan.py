@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.scale.groups import GroupFunction, map_cogroups, spread
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.ranking import top_rows
@@ -47,21 +48,28 @@ class VectorTable(NamedTuple):
 
 
 def usable_vectors(table: DataFrame, id_column: str, allow_zero: bool = True) -> VectorTable:
-    """The rows with an id and a vector of finite length. A repeated id keeps its greatest vector."""
+    """The rows with an id and a vector of finite length; of a repeated id, the greatest vector."""
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = F.isnotnull("id") & (F.col("squares") < math.inf)
     rows = materialize(
-        table.select(F.col(id_column).cast("bigint").alias("id"), "embedding", squares.alias("squares"))
+        table.select(F.col(id_column).cast("bigint").alias("id"), "embedding")
+        .withColumn("squares", evaluate_once(squares))
         .where(usable if allow_zero else usable & (F.col("squares") > 0))
         .groupBy("id")
         .agg(F.max("embedding").alias("embedding"), F.max("squares").alias("squares"))
     )
-    size, dimension, squares = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max("squares")).first()
+    extremes = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max("squares"))
+    size, dimension, squares = extremes.first()
     return VectorTable(rows.drop("squares"), size, dimension or 1, math.sqrt(squares or 0))
 
 
 def search_tiles(
-    queries: DataFrame, vectors: DataFrame, n_blocks: int, search: GroupFunction, k: int, score_type: str
+    queries: DataFrame,
+    vectors: DataFrame,
+    n_blocks: int,
+    search: GroupFunction,
+    k: int,
+    score_type: str,
 ) -> DataFrame:
     """Run `search` on the queries and vectors of each `shard`, and merge the best `k` per query."""
     tile = ["shard", "block"]
@@ -89,7 +97,8 @@ def dimension_blocks(dimension: int) -> list[slice]:
 
 def block_masses(columns: np.ndarray) -> np.ndarray:
     """For each dimension block and each vector in vertical layout, the sum of its squares."""
-    return np.array([np.square(columns[block]).sum(axis=0) for block in dimension_blocks(len(columns))])
+    blocks = dimension_blocks(len(columns))
+    return np.array([np.square(columns[block]).sum(axis=0) for block in blocks])
 
 
 class TileSearch:
@@ -107,7 +116,12 @@ class TileSearch:
         self._score = np.empty(0, np.result_type(self.queries, self.vectors))
 
     def scan(
-        self, left: np.ndarray, right: np.ndarray, askers: np.ndarray, members: range, keep: PruningRule
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        askers: np.ndarray,
+        members: range,
+        keep: PruningRule,
     ) -> None:
         """Offer the vectors at `members` to the queries at `askers`.
 
@@ -138,7 +152,8 @@ class TileSearch:
 
     def _admit(self, query: np.ndarray, vector: np.ndarray) -> None:
         score = self._exact_scores(query, vector)
-        contends = (score >= self.floor[query]) & (self._query_ids[query] != self._vector_ids[vector])
+        is_other = self._query_ids[query] != self._vector_ids[vector]
+        contends = is_other & (score >= self.floor[query])
         query, vector, score = (
             np.concatenate([held, new[contends]])
             for held, new in [(self._query, query), (self._vector, vector), (self._score, score)]
@@ -150,7 +165,7 @@ class TileSearch:
         self.floor[query[last]] = score[last]
 
     def _exact_scores(self, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        """Inner products added up in dimension order. Whole numbers saturate instead of wrapping."""
+        """Inner products added up in dimension order. Whole numbers saturate and never wrap."""
 
         def products(kind: type) -> np.ndarray:
             axes = zip(self.queries, self.vectors)

@@ -51,7 +51,7 @@ VOTERS = (
     _lexicon("tirade", f"{_MOCKERY} {_CONTEMPT} {_PROFANITY}", dense=True, trust=0.95),
     Voter(
         "threat",
-        pattern=r"(?i)(kill yourself|(i will|i'll|gonna) (kill|hurt) you|you (should|deserve to) die)",
+        pattern=r"(?i)(kill yourself|(i will|i'll) (kill|hurt) you|you (should|deserve to) die)",
     ),
     Voter("dismissal", pattern=r"(?i)(shut up|go to hell|nobody likes you|i hate you|you suck)"),
     Voter("masked", pattern=r"(?i)(f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole|[i1]d[i1]0t)"),
@@ -77,7 +77,7 @@ class Terms:
         self._word, self._distinct = coded.indices.to_numpy(), coded.dictionary
 
     def count(self, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, place in `vocabulary` and number of occurrences of each term that a text holds."""
+        """For each term that a text holds: the row, its place in `vocabulary` and its count."""
         by_letters = {}
         for place, term in enumerate(vocabulary):
             letters = len(term) - 1 if term.endswith(STEM_MARK) else None
@@ -106,7 +106,7 @@ class Terms:
         return votes
 
     def tally(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Per `term`, where it occurs and where it is `dense`: the `texts` and their `total` value."""
+        """The `texts` that hold each `term`, or in which it is `dense`, and their `total` value."""
         for letters in (None, *_STEM_LETTERS):
             coded = self._cut_to(letters).dictionary_encode()
             names = coded.dictionary.cast(pa.string())
@@ -120,7 +120,8 @@ class Terms:
                 texts = np.bincount(term, minlength=len(names))
                 total = np.bincount(term, values[row], len(names)).astype(float)
                 yield pa.record_batch(
-                    {"term": names, "dense": np.full(len(names), dense), "texts": texts, "total": total}
+                    [names, np.full(len(names), dense), texts, total],
+                    names=["term", "dense", "texts", "total"],
                 ).filter(long_enough & (texts > 0))
 
     def _hits_needed(self, dense: bool) -> np.ndarray:

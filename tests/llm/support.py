@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reachpoint.scale.bounded import local_table
 
 # Names that the operators use for columns of their own.
-CLASHING = """anchor at block cell copies count digest end entry fingerprint first group id label list
-    node part position rank row score shard size spans start target variant weight""".split()
+CLASHING = """anchor at block cell copies count digest end entry fingerprint first group id label
+    list node part position rank row score shard size spans start target variant weight""".split()
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "a b c\x1fd\x00e", "ÄÖ İ 🦉 東京"]
 
 
@@ -29,7 +29,8 @@ def documents(spark, rows):
 def vector_tables(spark, rows, every, element="float"):
     """Queries and vectors from rows of id and embedding."""
     vectors = table(spark, rows, f"vec_id bigint, embedding array<{element}>")
-    return vectors.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id"), vectors
+    queries = vectors.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id")
+    return queries, vectors
 
 
 def prose(seed, n_words, vocabulary=5000) -> list[str]:

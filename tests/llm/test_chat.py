@@ -54,17 +54,19 @@ def test_snapshots_branches_and_copies_however_turns_are_numbered(spark, turns_p
 
 
 def test_nulls_and_another_template(spark):
-    rows = [(1, None, "bot", "last"), (1, 0, None, None), (1, 1, "bot", "hi"), (None, 0, "bot", "x")]
+    rows = [(1, None, "bot", "oops"), (1, 0, None, None), (1, 1, "bot", "hi"), (None, 0, "bot", "")]
+    spans = [{"start": 6, "end": 14}, {"start": 34, "end": 40}]
     template = ChatTemplate("[", "] ", "</s>", "", trained_role="bot")
     assert sorted_rows(format_chats(table(spark, rows, COLUMNS), template).drop("part")) == [
-        (1, 3, 1, "[bot] last</s>[unknown] </s>[bot] hi</s>", [{"start": 6, "end": 14}, {"start": 34, "end": 40}])
+        (1, 3, 1, "[bot] oops</s>[unknown] </s>[bot] hi</s>", spans)
     ]
 
 
 def test_tied_turns_compare_alike_and_roles_do_not_run_into_texts(spark):
     rows = [(1, 0, "u", "a"), (1, 0, "u", "b"), (2, 5, "u", "b"), (2, 5, "u", "a")]
     rows += [(3, 0, "x:", "y"), (4, 0, "x", ":y")]
-    assert sorted_rows(maximal_conversations(table(spark, rows, COLUMNS))) == [(1, 2), (3, 1), (4, 1)]
+    kept = maximal_conversations(table(spark, rows, COLUMNS))
+    assert sorted_rows(kept) == [(1, 2), (3, 1), (4, 1)]
 
 
 def test_empty_table(spark):

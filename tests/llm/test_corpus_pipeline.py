@@ -19,7 +19,8 @@ def run(spark, tmp_path):
         docs.write.parquet(f"{tmp_path}/documents.parquet")
         table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
         result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-        written = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+        folders = [f"{tmp_path}/out/{name}" for name, _ in corpus_pipeline.STAGES]
+        written = list(map(spark.read.parquet, folders))
         assert all(stage.dtypes == docs.dtypes for stage in written[:-1])
         return [stage.collect() for stage in (*written[:-1], result)]
 
@@ -34,12 +35,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(run):
     texts |= {303: "log in with password=ZZZZZZZZZZZZ please", **dict(enumerate(ODD_TEXTS, 304))}
     rows = [(id_, text, None, [None, "a", "b"][id_ % 3], None) for id_, text in texts.items()]
 
-    clean, unique, redacted, mixed, encoded = run([*rows, rows[99]], [(n, int(n < 30)) for n in range(0, 300, 2)])
+    labels = [(id_, int(id_ < 30)) for id_ in range(0, 300, 2)]
+    clean, unique, redacted, mixed, encoded = run([*rows, rows[99]], labels)
 
     assert sorted(row.doc_id for row in clean) == sorted([*range(30, 310), 99])
     assert sorted(row.doc_id for row in unique) == sorted({*range(30, 310)} - {301, 302, 305, 306})
     texts[303] = "log in with password=[REDACTED] please"
-    assert {row.doc_id: row.text for row in redacted} == {row.doc_id: texts[row.doc_id] for row in unique}
+    assert sorted(row[:2] for row in redacted) == sorted((id_, texts[id_]) for id_, *_ in unique)
     assert all(row.n_chars == len(row.text) for row in redacted if row.text)
     assert set(mixed) < set(redacted) and max(Counter(mixed).values()) in (2, 3)
     pieces = SentencePieceProcessor(model_file=queries.piece_model_path())

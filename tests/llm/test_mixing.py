@@ -34,7 +34,8 @@ def assert_mixed(allocation, rows):
         (id_, len(words_of(text)), source) for id_, text, source in rows
     )
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 3
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1
         taken[row.source] += row.taken
@@ -61,7 +62,8 @@ def test_full_hot_empty_and_null_sources_under_any_plan(spark, configure):
     mixed = queries.weighted_mix(docs.repartition(5)).documents()
     copies = allocation.groupBy("doc_id").agg(F.sum("copies").alias("n")).where("n > 0")
     assert mixed.columns == docs.columns
-    assert sorted_rows(mixed.where("size = 'extra'").groupBy("doc_id").count()) == sorted_rows(copies)
+    repeats = mixed.where("size = 'extra'").groupBy("doc_id").count()
+    assert sorted_rows(repeats) == sorted_rows(copies)
 
 
 def test_documents_are_sampled_with_their_unequal_chances(spark):

@@ -52,7 +52,7 @@ def satisfies(text, query):
     return query == EVERY_TEXT or query.evaluate(held.__contains__, min, max)
 
 
-atoms = st.sampled_from(["a", "B", "abc", "é", "[ab]", "[^a]", "[a-z]", ".", r"\d", "(?i:cab)", " "])
+atoms = st.sampled_from([*"aBé .", "abc", "[ab]", "[^a]", "[a-z]", r"\d", "(?i:cab)"])
 expressions = st.recursive(
     atoms,
     lambda inner: st.lists(inner, min_size=2, max_size=4).map("".join)
@@ -108,7 +108,8 @@ def test_stored_index_names_the_candidates_of_new_rules(spark):
 
 
 def test_redaction_masks_overlapping_secrets_once(spark):
-    docs = documents(spark, [(1, f"é token={'0f' * 8}ZZ, {MADE_UP['access']}"), (2, None), (3, "ok")])
+    leaky = f"é token={'0f' * 8}ZZ, {MADE_UP['access']}"
+    docs = documents(spark, [(1, leaky), (2, None), (3, "ok")])
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
     assert sorted_rows(redacted.select("doc_id", "text")) == [
@@ -123,7 +124,12 @@ def test_query_on_the_corpus_and_the_made_up_secrets(spark, corpus, tmp_path):
     rows += enumerate(TEXTS, rows[-1][0] + 1)
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     base = [
-        ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+        (
+            "assign",
+            r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+            2,
+            12,
+        ),
         ("access", "AKIA[A-Z0-9]+", 0, 18),
         ("hex", "[0-9a-f]+", 0, 16),
     ]

@@ -42,7 +42,8 @@ def test_chains_and_crowded_cells_lose_no_link(spark, configure, distance):
     crowd = np.array([flips(random.integers(9), among=24) for _ in range(500)], np.uint64)
     prints, ids = np.append(chain, crowd), random.permutation(800).tolist()
     signed = prints.view(np.int64).tolist()
-    found = group_fingerprints(table(spark, zip(ids, signed), "doc_id long, fingerprint long"), distance)
+    given = table(spark, zip(ids, signed), "doc_id long, fingerprint long")
+    found = group_fingerprints(given, distance)
     assert sorted_rows(found) == sorted(zip(ids, signed, components(ids, prints, distance)))
 
 
@@ -57,7 +58,7 @@ def test_close_points_share_a_cell_at_any_corpus_size(n_points, distance):
 
 def test_one_document_of_each_group_stays(spark):
     text, other = " ".join(prose(2, 3000)), " ".join(prose(3, 3000))
-    rows = [(5, text), (2, f"{text} more"), (7, other), (7, other), (8, None), (9, ""), (None, text)]
+    rows = [(5, text), (2, f"{text} more"), *[(7, other)] * 2, (8, None), (9, ""), (None, text)]
     docs = documents(spark, rows).select("text", "first", "doc_id", "node")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -49,7 +49,8 @@ def test_label_model_finds_accuracies_and_a_copycat_without_labels():
 def test_query_is_accurate_on_held_out_labels(spark, corpus):
     labels = dict(corpus.sql("SELECT doc_id, toxic FROM labels").fetchall())
     found = sorted_rows(queries.toxicity_scores(spark, corpus.folder))
-    assert [row[:1] for row in found] == corpus.sql("SELECT doc_id FROM documents ORDER BY 1").fetchall()
+    ids = corpus.sql("SELECT doc_id FROM documents ORDER BY 1").fetchall()
+    assert [row[:1] for row in found] == ids
     for id_, held_out, score, predicted in found:
         assert held_out == (zlib.crc32(str(id_).encode()) % 4 == 2)
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
@@ -74,11 +75,12 @@ def test_voters_suffice_and_odd_rows_score_low(spark):
     odd = [(None, "no id"), (-1, " ".join(prose(0, 300_000))), *enumerate(ODD_TEXTS, 2001)] * 2
     buried = (-8, " ".join([*prose(0, 300_000), "idiot", "scum"]))
     docs = documents(spark, [*rows, *odd, buried])
-    model = fit_toxicity(docs, label_table(spark, [(None, 1), (1, None), (9999, 1)]), sample_size=500)
+    useless_labels = label_table(spark, [(None, 1), (1, None), (9999, 1)])
+    model = fit_toxicity(docs, useless_labels, sample_size=500)
     kept = model.keep_clean(docs, 0.3)
     assert kept.columns == docs.columns
     clean = docs.where("doc_id IS NULL OR doc_id % 8 != 0")
-    assert sorted_rows(kept.select("doc_id", "score")) == sorted_rows(clean.select("doc_id", "score"))
+    assert sorted_rows(kept.drop("text")) == sorted_rows(clean.drop("text"))
 
 
 def test_a_model_of_an_empty_table_scores_low(spark):

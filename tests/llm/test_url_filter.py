@@ -26,11 +26,11 @@ def captures(spark, rows):
 
 
 def test_changes_become_intervals(spark):
-    history = [(False, 1), (True, 2), (True, 2), (True, 4), (False, 6), (False, 7), (True, 9), (False, 9)]
+    history = [(True, on) for on in (2, 2, 4, 9)] + [(False, on) for on in (1, 6, 7, 9)]
     rows = [("l", "A.test./x/", "block", *change) for change in history]
     rows += [("l", "a.test/x", "allow", True, 12), (None, "b.test", "block", True, 3)]
     rows += [("l", "c.test", "block", True, None), ("l", "c.test", None, True, 1)]
-    rows += [("l", "c.test", "block", None, 1), ("l", None, "block", True, 1), ("l", "", "block", True, 1)]
+    rows += [("l", "c.test", "block", None, 1), *(("l", no, "block", True, 1) for no in (None, ""))]
     assert sorted_rows(validity_intervals(changes(spark, rows)).drop("shape")) == [
         (None, "b.test", True, day(3), None),
         ("l", "a.test/x", False, day(12), None),
@@ -60,8 +60,8 @@ def test_urls_in_all_forms_and_at_the_ends_of_an_interval(spark, capsys):
     passed = ["http://notbad.test", "http://bad.test@good.test/bad.test", "http://ok.bad.test/x"]
     passed += ["mixed.test/adsl", "mixed.test/ADS", "mixed.test?/ads", None, "", "://", "a b"]
     rows = [(url, datetime(2024, 3, 15), url in blocked) for url in blocked + passed]
-    rows += [("bad.test", datetime(2024, 3, 9, 23, 59), False), ("bad.test", datetime(2024, 3, 10), True)]
-    rows += [("bad.test", datetime(2024, 3, 19, 23, 59), True), ("bad.test", datetime(2024, 3, 20), False)]
+    rows += [("bad.test", datetime(2024, 3, on, 23, 59), on == 19) for on in (9, 19)]
+    rows += [("bad.test", datetime(2024, 3, on), on == 10) for on in (10, 20)]
     rows += [("bad.test", None, False)]
     fetched = captures(spark, 2 * [(n or None, url, time) for n, (url, time, _) in enumerate(rows)])
 
@@ -69,9 +69,11 @@ def test_urls_in_all_forms_and_at_the_ends_of_an_interval(spark, capsys):
     assert verdicts == [(n or None, row[2]) for n, row in enumerate(rows)]
     kept = drop_blocked(fetched, listed)
     assert kept.columns == fetched.columns
-    assert sorted_rows(kept.groupBy("capture_id").count()) == [(n, 2) for n, gone in verdicts if not gone]
+    twice = [(n, 2) for n, gone in verdicts if not gone]
+    assert sorted_rows(kept.groupBy("capture_id").count()) == twice
     judge_captures(fetched, listed).explain()
-    assert not any(map(capsys.readouterr().out.count, ["Python", "Arrow", "NestedLoop", "Cartesian"]))
+    plan = capsys.readouterr().out
+    assert not any(node in plan for node in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
 @pytest.mark.parametrize("broadcast_values", [10**6, 10])
@@ -85,7 +87,13 @@ def test_verdicts_equal_a_replay_of_the_changes(spark, configure, broadcast_valu
         return "/".join([host, *draw.choices("pq", k=draw.randrange(3))])
 
     log = [
-        (draw.choice("lm"), place(), draw.choice(["block", "allow"]), draw.random() < 0.6, draw.randint(2, 25))
+        (
+            draw.choice("lm"),
+            place(),
+            draw.choice(["block", "allow"]),
+            draw.random() < 0.6,
+            draw.randint(2, 25),
+        )
         for _ in range(150)
     ]
     rows = [(n, place(), datetime(2024, 3, draw.randint(1, 28), n % 24)) for n in range(900)]
@@ -94,8 +102,10 @@ def test_verdicts_equal_a_replay_of_the_changes(spark, configure, broadcast_valu
         state = {}
         for name, entry, verdict, listed, on in sorted(log, key=lambda c: (c[4], c[3], c[2])):
             (host, *path), (own_host, *own_path) = entry.split("/"), url.split("/")
-            if on <= fetched_at.day and f".{own_host}".endswith(f".{host}") and own_path[: len(path)] == path:
-                state[name, entry] = listed and (len(host), len(path), verdict == "block", name, entry)
+            covers = f".{own_host}".endswith(f".{host}") and own_path[: len(path)] == path
+            if covers and on <= fetched_at.day:
+                precedence = len(host), len(path), verdict == "block", name, entry
+                state[name, entry] = listed and precedence
         return max(filter(None, state.values()), default=(0, 0, False, None, None))[2:]
 
     found = judge_captures(captures(spark, rows), changes(spark, log))
@@ -107,4 +117,5 @@ def test_verdicts_equal_a_replay_of_the_changes(spark, configure, broadcast_valu
 def test_empty_tables(spark):
     one = captures(spark, [(1, "a.test", datetime(2024, 3, 5))])
     assert drop_blocked(one, changes(spark, [])).count() == 1
-    assert judge_captures(captures(spark, []), changes(spark, [("l", "a.test", "block", True, 1)])).isEmpty()
+    listed = changes(spark, [("l", "a.test", "block", True, 1)])
+    assert judge_captures(captures(spark, []), listed).isEmpty()

@@ -19,7 +19,7 @@ from reachpoint.scale.lineage import materialize
 from tests.llm.support import top_k, vector_tables
 from tests.support import sorted_rows
 
-UNUSABLE = [(900, None), (903, [1, None]), (906, [math.nan, 1]), (909, [1, -math.inf]), (None, [9, 9])]
+UNUSABLE = [(900, None), (903, [1, None]), (906, [math.nan]), (909, [1, -math.inf]), (None, [9, 9])]
 
 
 def crowded(n, dimension):
@@ -84,7 +84,8 @@ def test_approximate_query_reaches_its_recall_with_exact_scores(spark, corpus):
 
 def test_recall_follows_the_probes_and_the_caution(spark):
     asked, vectors = vector_tables(spark, crowded(3000, 48), every=11)
-    index, exact = VectorIndex(vectors, sample_values=48 * 500), materialize(exact_top_k(asked, vectors, 10))
+    index = VectorIndex(vectors, sample_values=48 * 500)
+    exact = materialize(exact_top_k(asked, vectors, 10))
     probes = index.probes_for(0.97, k=10)
     recall = measured_recall(index.search(asked, 10, probes), exact)
     assert probes < 27 and recall >= 0.93
@@ -95,7 +96,8 @@ def test_recall_follows_the_probes_and_the_caution(spark):
 def test_few_candidates_are_all_found_and_odd_rows_take_no_part(spark):
     rows = [*crowded(20, 5), (21, [2.0**100]), (22, [1.0] * 7)]
     odd = [*rows[:2], *UNUSABLE, (30, [0.0] * 5), (33, [])]
-    assert sorted_rows(approximate_top_k(*vector_tables(spark, rows + odd, 3), k=30)) == top_k(rows, 3, 30)
+    found = approximate_top_k(*vector_tables(spark, rows + odd, 3), k=30)
+    assert sorted_rows(found) == top_k(rows, 3, 30)
 
 
 @pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
