@@ -9,30 +9,38 @@ is extended word by word in both directions. Windows inside the match are settle
 crosses the mismatch can only equal one that breaks off at the same place with the same word, so
 what is left of the seed goes on under that longer anchor, until no two documents share one.
 
-Each seed thus meets one partner per pass, however many documents hold the passage, and no repeat
-is missed. Overlapping matches are finally merged into maximal repeats.
+Each seed thus meets one partner per step, however many documents hold the passage, and no repeat
+is missed. The seeds of a crowded anchor are split over tasks, each with a copy of the earliest, and
+are dealt anew after every step. Overlapping matches are finally merged into maximal repeats.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_integer
-from reachpoint.functions.evaluation import evaluate_once
-from reachpoint.llm.texts import WORD_PATTERN, Words, block_ranges, ranges
+from reachpoint.kernels.arrays import whole_groups
+from reachpoint.llm.texts import Words, ranges, text_blocks
+from reachpoint.scale.bounded import broadcast_if_small
 from reachpoint.scale.groups import spread
-from reachpoint.scale.lineage import materialize, short_lived_shuffles
+from reachpoint.scale.limits import JOIN_KEY_ROWS
+from reachpoint.scale.lineage import materialize, materialize_counted, short_lived_shuffles
 
 # `variant`, a hash of the text, keeps different texts apart that carry the same id.
 _DOCUMENT = ["doc_id", "variant"]
 # Positions count words: the context lies from `start` up to `end`, and the anchor begins `at`.
 _PLACE = ["start", "at", "end"]
 _SEED_COLUMNS = "anchor bigint, doc_id bigint, variant int, start int, at int, end int"
+_CONTEXT_COLUMNS = f"{_SEED_COLUMNS}, offset int, context string"
+_EARLIEST_FIRST = [*_DOCUMENT, "at"]
+_ODD = 0x2545F4914F6CDD1D
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 _POSITION_BITS = np.uint64(2**32 - 1)
 
@@ -50,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     removals = repeated_passages(docs, min_words).groupBy(*_DOCUMENT).agg(spans)
     marked = _documents(docs).join(removals.hint("merge"), _DOCUMENT, "left")
-    return marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans")).mapInArrow(
+    marked = marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+    return marked.mapInArrow(
         _cut_spans,
         f"doc_id bigint, n_words bigint, n_removed bigint, spans {_SPANS_TYPE}, text string",
     )
@@ -64,10 +73,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         shared = materialize(_shared_seeds(docs, min_words))
         matches = [shared.where("copied").select(*_DOCUMENT, "start", "end")]
         seeds = materialize(_with_contexts(shared.where("NOT copied"), docs))
-        while not seeds.isEmpty():
-            outcomes = materialize(_outcomes(_extend(seeds), min_words))
-            matches.append(outcomes.where("anchor IS NULL").select(*_DOCUMENT, "start", "end"))
-            seeds = outcomes.where("anchor IS NOT NULL")
+        while True:
+            crowded, n_crowded = materialize_counted(_crowded_anchors(seeds))
+            outcomes = materialize(_extend(seeds, crowded, min_words))
+            matches.append(outcomes.where("context IS NULL").select(*_DOCUMENT, "start", "end"))
+            if n_crowded == 0:
+                break
+            seeds = outcomes.where("context IS NOT NULL")
         return materialize(_merge_overlaps(reduce(DataFrame.union, matches)))
 
 
@@ -80,7 +92,8 @@ def _shared_seeds(docs: DataFrame, min_words: int) -> DataFrame:
     """The seeds that may be part of a match, found without shuffling any text.
 
     A seed is `copied` if an earlier document has a seed with the same hash of the whole context.
-    It then matches from end to end, and only that first one needs extending.
+    It then matches from end to end, and only that first one needs extending. Aggregates are
+    checkpointed before they are joined back, which lets Spark split the join of a common anchor.
     """
     seeds = materialize(
         docs.mapInArrow(partial(_winnow, min_words=min_words), f"{_SEED_COLUMNS}, digest bigint")
@@ -104,7 +117,7 @@ def _shared_seeds(docs: DataFrame, min_words: int) -> DataFrame:
 def _winnow(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """The seeds of each text. Longer anchors would be more; shorter ones would match by chance."""
     anchor_words = (min_words + 2) // 3
-    for docs in _blocks(batches):
+    for docs in text_blocks(batches):
         words = Words(docs["text"])
         n_windows = np.maximum(words.counts - min_words + 1, 0)
         windows = ranges(words.first, n_windows)
@@ -140,10 +153,10 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _with_contexts(seeds: DataFrame, docs: DataFrame) -> DataFrame:
-    """The seeds with the words of their `context`, joined by spaces."""
+    """Add each seed's `context`, its words joined by spaces, and the anchor's `offset` in it."""
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in text_blocks(batches):
             words = Words(block["text"])
             owner = np.repeat(np.arange(len(block)), block["seeds"].value_lengths())
             found = pa.RecordBatch.from_struct_array(block["seeds"].flatten())
@@ -153,6 +166,7 @@ def _with_contexts(seeds: DataFrame, docs: DataFrame) -> DataFrame:
                     "anchor": found["anchor"],
                     **{name: block[name].take(owner) for name in _DOCUMENT},
                     **{name: found[name] for name in _PLACE},
+                    "offset": pc.subtract(found["at"], found["start"]),
                     "context": pa.array(words.phrases(start, end), pa.binary()).view(pa.string()),
                 }
             )
@@ -160,60 +174,105 @@ def _with_contexts(seeds: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = seeds.groupBy(*_DOCUMENT).agg(
         F.collect_set(F.struct("anchor", *_PLACE)).alias("seeds")
     )
-    return docs.join(wanted.hint("merge"), _DOCUMENT).mapInArrow(
-        cut_out, f"{_SEED_COLUMNS}, context string"
-    )
+    return docs.join(wanted.hint("merge"), _DOCUMENT).mapInArrow(cut_out, _CONTEXT_COLUMNS)
 
 
-def _extend(seeds: DataFrame) -> DataFrame:
-    """Each seed's `words`, which from `low` up to `high` match its anchor's earliest seed.
+def _crowded_anchors(seeds: DataFrame) -> DataFrame:
+    parts = F.ceil(F.count("*") / JOIN_KEY_ROWS.rows(seeds)).alias("parts")
+    return seeds.groupBy("anchor").agg(parts).where("parts > 1")
 
-    The earliest seeds are checkpointed apart, which lets Spark split the join of a common anchor.
-    """
-    offset = (F.col("at") - F.col("start")).alias("offset")
-    earliest = materialize(
-        seeds.groupBy("anchor")
-        .agg(
-            F.min(F.struct("doc_id", offset, "context")).alias("partner"),
-            F.max("doc_id").alias("last"),
-        )
-        .where("partner.doc_id < last")
+
+def _extend(seeds: DataFrame, crowded: DataFrame, min_words: int) -> DataFrame:
+    """The matches, which have no `context`, and what is left of the seeds of crowded anchors."""
+    crowded = broadcast_if_small(crowded)
+    earliest = (
+        seeds.join(crowded, "anchor")
+        .groupBy("anchor", "parts")
+        .agg(F.min_by(F.struct(*seeds.columns), F.struct(*_EARLIEST_FIRST)).alias("seed"))
+        .select("seed.*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     )
-    pairs = seeds.join(earliest.hint("merge"), "anchor").withColumns(
-        {"words": F.split("context", " "), "others": F.split("partner.context", " ")}
+    own_part = F.pmod(F.xxhash64(*_EARLIEST_FIRST), F.col("parts")).alias("part")
+    tiles = (
+        seeds.join(crowded, "anchor", "left")
+        .select(*seeds.columns, own_part)
+        .union(earliest)
+        .withColumn("tile", F.xxhash64("anchor", "part"))
     )
-    sides = [(F.col("words"), offset), (F.col("others"), F.col("partner.offset"))]
-    backwards = _common_prefix(*(F.reverse(F.slice(words, 1, at)) for words, at in sides))
-    forwards = _common_prefix(*(F.slice(words, at + 1, F.size(words)) for words, at in sides))
-    match = F.struct((F.col("at") - backwards).alias("low"), (F.col("at") + forwards).alias("high"))
-    return pairs.withColumn("match", evaluate_once(match)).select("*", "match.*")
-
-
-def _common_prefix(left: Column, right: Column) -> Column:
-    same = F.zip_with(left, right, Column.eqNullSafe)
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-
-def _outcomes(extended: DataFrame, min_words: int) -> DataFrame:
-    """The matches, which have no anchor, and the seeds of the windows that cross a mismatch."""
-    start, end, low, high = map(F.col, ["start", "end", "low", "high"])
-
-    def stretch(anchor: Column, first: Column, last: Column, context: Column) -> Column:
-        named = zip(["anchor", "start", "end", "context"], [anchor, first, last, context])
-        return F.when(last - first >= min_words, F.struct(*(c.alias(name) for name, c in named)))
-
-    def seed(mismatch: Column, first: Column, last: Column) -> Column:
-        anchor = F.xxhash64("anchor", mismatch - F.col("at"), F.get("words", mismatch - start))
-        context = F.array_join(F.slice("words", first - start + 1, last - first), " ")
-        return stretch(anchor, first, last, context)
-
-    match = stretch(F.lit(None).cast("bigint"), low, high, F.lit(None).cast("string"))
-    outcomes = F.array(
-        F.when(F.col("doc_id") > F.col("partner.doc_id"), match),
-        F.when(low > start, seed(low - 1, start, F.least(end, low - 1 + min_words))),
-        F.when(high < end, seed(high, F.greatest(low, high + 1 - min_words), end)),
-    )
-    return extended.select(*_DOCUMENT, "at", F.inline(outcomes)).where(F.isnotnull("start"))
+    def extend_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            in_order = batch.sort_by([(name, "ascending") for name in _EARLIEST_FIRST])
+            yield from _Extension(in_order, min_words).outcomes()
+
+    together = spread(tiles, ["tile"]).sortWithinPartitions("tile")
+    return together.mapInArrow(extend_tiles, _CONTEXT_COLUMNS)
+
+
+class _Stretches(NamedTuple):
+    """Parts of contexts: the columns from `low` up to `high` of the seeds at `row`."""
+
+    row: np.ndarray
+    anchor: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def where(self, condition: np.ndarray) -> "_Stretches":
+        return _Stretches(*(values[condition] for values in self))
+
+
+class _Extension:
+    """Seeds in order of their documents, as rows of word numbers with the anchors aligned."""
+
+    def __init__(self, seeds: pa.RecordBatch, min_words: int):
+        self._is_split = seeds["part"].is_valid().to_numpy(zero_copy_only=False)
+        self._seeds, self._min_words = seeds.drop_columns(["part", "tile"]), min_words
+        contexts = pc.split_pattern(seeds["context"].cast(pa.binary()), " ")
+        coded, lengths = contexts.flatten().dictionary_encode(), contexts.value_lengths().to_numpy()
+        hashes = [xxhash.xxh64_intdigest(word) for word in coded.dictionary.to_pylist()]
+        self._word_hashes = np.array(hashes, np.uint64).view(np.int64)
+
+        rows, low = np.arange(len(seeds)), min_words - seeds["offset"].to_numpy()
+        self._whole = _Stretches(rows, seeds["anchor"].to_numpy(), low, low + lengths)
+        self._words = np.full((len(seeds), 2 * min_words + 1), -1, np.int32)
+        self._words[np.repeat(rows, lengths), ranges(low, lengths)] = coded.indices
+
+    def outcomes(self) -> Iterator[pa.RecordBatch]:
+        pending = self._whole
+        while len(pending.row):
+            matches, pending = self._step(pending)
+            yield self._as_rows(matches, context=pa.nulls(len(matches.row), pa.string()))
+            yield self._as_rows(pending.where(self._is_split[pending.row]))
+            pending = pending.where(~self._is_split[pending.row])
+
+    def _step(self, seeds: _Stretches) -> tuple[_Stretches, _Stretches]:
+        """The matches with each anchor's earliest seed, and the windows that cross a mismatch."""
+        row, anchor, low, high = seeds
+        width = middle = self._min_words
+        _, firsts, group = np.unique(anchor, return_index=True, return_inverse=True)
+        partner = row[firsts][group]
+        same = self._words[row] == self._words[partner]
+        same[:, [0, -1]] = False
+        left = np.maximum(middle - same[:, middle - 1 :: -1].argmin(axis=1), low)
+        right = np.minimum(middle + same[:, middle:].argmin(axis=1), high)
+
+        def crossing(mismatch: np.ndarray, start: np.ndarray, end: np.ndarray) -> _Stretches:
+            longer = (anchor + mismatch) * _ODD + self._word_hashes[self._words[row, mismatch]]
+            holds_a_window = (start <= mismatch) & (mismatch < end) & (end - start >= width)
+            return _Stretches(row, longer, start, end).where(holds_a_window)
+
+        leftwards = crossing(left - 1, low, np.minimum(high, left - 1 + width))
+        rightwards = crossing(right, np.maximum(left, right + 1 - width), high)
+        ids = self._seeds["doc_id"].to_numpy()
+        repeats = (right - left >= width) & (ids[row] > ids[partner])
+        matches = _Stretches(row, anchor, left, right).where(repeats)
+        return matches, _Stretches(*map(np.append, leftwards, rightwards))
+
+    def _as_rows(self, stretches: _Stretches, **columns: pa.Array) -> pa.RecordBatch:
+        seeds = self._seeds.take(stretches.row)
+        shift = seeds["at"].to_numpy() - self._min_words
+        start, end = ((edge + shift).astype(np.int32) for edge in (stretches.low, stretches.high))
+        columns |= {"anchor": stretches.anchor, "start": start, "end": end}
+        return pa.record_batch(dict(zip(seeds.column_names, seeds.columns)) | columns)
 
 
 def _merge_overlaps(matches: DataFrame) -> DataFrame:
@@ -230,27 +289,21 @@ def _merge_overlaps(matches: DataFrame) -> DataFrame:
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    word = re.compile(WORD_PATTERN.encode())
-    for docs in _blocks(batches):
-        texts = docs["text"].cast(pa.binary()).to_pylist()
+    for docs in text_blocks(batches):
+        words, texts = Words(docs["text"]), docs["text"].cast(pa.binary()).to_pylist()
         n_removed = np.zeros(len(docs), np.int64)
         for row, spans in enumerate(docs["spans"].to_pylist()):
             if spans:
-                text = texts[row]
-                starts = [*(found.start() for found in word.finditer(text)), len(text)]
-                cuts = [0, *(starts[edge] for span in spans for edge in span.values()), len(text)]
-                texts[row] = b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
-                n_removed[row] = sum(span["end"] - span["start"] for span in spans)
+                edges = np.array([(span["start"], span["end"]) for span in spans])
+                cuts = [0, *words.byte_offsets(row, edges.ravel()), None]
+                texts[row] = b"".join(texts[row][a:b] for a, b in zip(cuts[::2], cuts[1::2]))
+                n_removed[row] = np.diff(edges).sum()
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
-                "n_words": Words(docs["text"]).counts,
+                "n_words": words.counts,
                 "n_removed": n_removed,
                 "spans": docs["spans"],
                 "text": pa.array(texts, pa.binary()).view(pa.string()),
             }
         )
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in block_ranges(batch["text"]))
