@@ -32,6 +32,8 @@ from reachpoint.scale.bounded import Shared, local_table
 from reachpoint.scale.lineage import materialize
 from reachpoint.scale.sampling import hash_sample
 
+# The rotation is broadcast, and has the square of this many entries at most.
+_MOST_DIMENSIONS = 4096
 _KMEANS_PASSES = 10
 _FEWEST_SAMPLED_PER_LIST = 8
 # Vectors are compared with all centroids this many at a time.
@@ -70,6 +72,8 @@ class VectorIndex:
         require_integer(1, n_lists=n_lists or 1, sample_values=sample_values)
         spark, random = vectors.sparkSession, np.random.default_rng(seed)
         self._table = table = usable_vectors(vectors, "vec_id", allow_zero=False)
+        if table.dimension > _MOST_DIMENSIONS:
+            raise ValueError(f"at most {_MOST_DIMENSIONS} dimensions, got {table.dimension}")
         self._seed = seed
         sample = self._sample(max(1, sample_values // table.dimension), seed).toArrow()
         centroids = _spherical_kmeans(

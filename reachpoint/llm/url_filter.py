@@ -25,8 +25,6 @@ _URL = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
     r"(\[[0-9A-Fa-f:.]+\]|[^/?#:@\s]+)(?::[0-9]*)?(/[^?#]*?)?\s*(?:[?#]|$)"
 )
-# A host name has at most 127 labels. Entries with longer hosts or paths are refused.
-_MOST_PARTS = 127
 _INTERVAL_VALUES = 16
 
 
@@ -119,13 +117,13 @@ def _entry(url: Column, shape: Column) -> Column:
 
 
 def _covering_entries(url: Column, intervals: DataFrame) -> Column:
-    """The entries that would cover a URL, of only those lengths that occur on the lists."""
-    too_long = F.greatest("shape.labels", "shape.segments") > _MOST_PARTS
-    refusal = F.raise_error(F.concat(F.lit("list entry with too many parts: "), F.col("entry")))
-    lengths = F.when(too_long, refusal).otherwise(F.col("shape"))
+    """The entries that would cover a URL, of only those shapes that occur on the lists.
+
+    However long the lists are, their longest host and path bound the number of shapes.
+    """
     shapes = [
         F.struct(F.lit(shape.labels).alias("labels"), F.lit(shape.segments).alias("segments"))
-        for shape in intervals.agg(F.collect_set(lengths)).first()[0]
+        for shape in intervals.agg(F.collect_set("shape")).first()[0]
     ]
     known = F.array(*shapes).cast("array<struct<labels: int, segments: int>>")
     return F.array_compact(F.transform(known, lambda shape: _entry(url, shape)))

@@ -48,11 +48,12 @@ def test_urls_in_all_forms_and_at_the_ends_of_an_interval(spark, capsys):
             ("l", "mixed.test/ads", "block", True, 1),
             ("m", "ok.bad.test", "allow", True, 1),
             ("l", "[::1]", "block", True, 1),
+            ("l", "long.test/" + "a/" * 999, "block", True, 1),
         ],
     )
     blocked = [
         " HTTPS://user:x@WWW.Bad.Test.:8080?q#f ",
-        "bad.test/" + "a/" * 100_000,
+        "long.test/" + "a/" * 100_000,
         "//mixed.test//ads/1 2",
         "http://mixed.test/ads?x=/y",
         "http://[::1]:80/",

@@ -51,9 +51,10 @@ def test_whole_scores_are_exact_beyond_doubles_and_saturate(spark):
 
 
 def test_quantizing_floors_and_keeps_bad_components_bad(spark):
-    vectors = vector_tables(spark, [(1, [0.5, -0.001, None, math.nan, math.inf]), (2, None)], 1)[1]
+    rows = [(1, [0.5, -0.001, 3e38, None, math.nan, math.inf]), (2, None)]
+    vectors = vector_tables(spark, rows, every=1)[1]
     assert sorted_rows(quantize(vectors, 256).select("vec_id", "embedding")) == [
-        (1, [128, -1, None, None, None]),
+        (1, [128, -1, 2**63 - 1, None, None, None]),
         (2, None),
     ]
 
