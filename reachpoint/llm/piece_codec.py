@@ -1,13 +1,16 @@
 """SentencePiece encoding and decoding of whole texts, on the `tokenizers` library.
 
 The model is rebuilt once, checked against the `sentencepiece` library, and broadcast. Tasks encode
-their own rows in multithreaded batches, so nothing is shuffled.
+their own rows in multithreaded batches, so nothing is shuffled. Where no piece of the model spans
+two words, a task encodes each distinct word only once.
 """
 
 import os
 import re
 from collections.abc import Iterator
+from itertools import batched, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,12 @@ from reachpoint.llm.piece_model import METASPACE, PieceModel
 from reachpoint.llm.texts import map_texts
 from reachpoint.scale.bounded import Shared
 
-# Long texts are encoded in stretches of about this length, which keeps threads evenly busy.
-_STRETCH_CHARS = 1024
-_BETWEEN_WORDS = re.compile("(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
+# A single space between two words, which the dummy prefix of the second one puts back.
+_BETWEEN_WORDS = re.compile(r" (?<=[!-~\w] )(?=[!-~\w])")
+# A task forgets the words that it has encoded once they take up about this much memory.
+_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 2**25, 150
+_PLAIN_WORD = re.compile(rf"[!-~\w](?:[^ {METASPACE}]*[!-~\w])?")
+_WORDS_PER_RUN = 128
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 # Texts on which a wrongly rebuilt normaliser, marker, score or fallback shows.
 _PROBES = (
@@ -36,6 +42,13 @@ _PROBES = (
 )
 
 
+class Encoded(NamedTuple):
+    """The ids of each text, and whether `sentencepiece` gives all its words the same ones."""
+
+    ids: pa.ListArray
+    parity: list[bool]
+
+
 class PieceCodec:
     """Encodes and decodes Arrow arrays with one unigram or BPE model.
 
@@ -47,21 +60,28 @@ class PieceCodec:
         self._original = SentencePieceProcessor(model_proto=proto)
         self._tokenizer = model.tokenizer()
         self._may_cut = model.encodes_words_alone()
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+        self._disputed: set[str] = set()
         self._surfaces = pa.array(map(model.surface, model.pieces), pa.large_binary())
         strips = model.add_dummy_prefix or model.remove_extra_whitespaces
-        self._opens_with_dummy = np.array([strips and p.text[:1] == METASPACE for p in model.pieces])
+        self._opens_with_dummy = strips & np.array([p.text[:1] == METASPACE for p in model.pieces])
         probes = pa.array(_PROBES)
-        if not all(self.agrees(probes, self.encode(probes))):
+        if self.encode(probes).ids.to_pylist() != [self._original.encode(text) for text in _PROBES]:
             raise ValueError("the rebuilt tokenizer does not reproduce this model's pieces")
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, or null for null."""
-        stretches = [list(self._stretches(text or "")) for text in texts.to_pylist()]
-        batch = [stretch for text in stretches for stretch in text]
-        encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        offsets = ids.offsets.take(np.cumsum([0, *map(len, stretches)]))
-        return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
+    def encode(self, texts: pa.Array) -> Encoded:
+        """Encode a batch; null stays null. Only words not met before go to the two libraries."""
+        whole = texts.fill_null("").to_pylist()
+        words = [_BETWEEN_WORDS.split(text) if self._may_cut else [text] for text in whole]
+        self._learn(set().union(*words))
+        packed = [b"".join(map(self._known.__getitem__, own)) for own in words]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
+        return Encoded(
+            pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null()),
+            [not self._disputed or self._disputed.isdisjoint(own) for own in words],
+        )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null if the list is null or holds anything but an id."""
@@ -83,52 +103,58 @@ class PieceCodec:
         texts = [_lenient_text(utf8[skip:]) for utf8, skip in zip(joined, skipped)]
         return pa.array(texts, pa.string(), mask=~valid)
 
-    def agrees(self, texts: pa.Array, ids: pa.ListArray) -> list[bool]:
-        """Whether the `sentencepiece` library gives each whole text the same ids."""
-        flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-        return [
-            self._original.encode(text or "") == flat[start:stop].tolist()
-            for text, start, stop in zip(texts.to_pylist(), offsets, offsets[1:])
-        ]
-
-    def _stretches(self, text: str) -> Iterator[str]:
-        """The text cut at single spaces, each of which the next dummy prefix puts back."""
-        start = 0
-        while self._may_cut and (space := _BETWEEN_WORDS.search(text, start + _STRETCH_CHARS)):
-            yield text[start : space.start()]
-            start = space.end()
-        yield text[start:]
-
-
-def encode_pieces(
-    docs: DataFrame, model_path: str, verify: bool = False, threads: int = 2
-) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `ids`, `n_pieces` and `round_trip`.
-
-    No start or end piece is added. `round_trip` tells if the ids decode to the text, which fails
-    where the model loses something: a literal ▁ comes back as a space, for example. With `verify`,
-    the `sentencepiece` library encodes every text too, and `parity` tells if its ids are the same.
-    A task uses `threads` threads, or all its cores if it has more.
+    def _learn(self, words: set[str]) -> None:
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes, self._disputed = {}, 0, set()
+        new = words.difference(self._known)
+        plain = {word for word in new if self._may_cut and _PLAIN_WORD.fullmatch(word)}
+        runs = [*batched(plain, _WORDS_PER_RUN), *batched(new - plain, 1)]
+        while runs:
+            runs = [(word,) for run in self._learn_runs(runs) for word in run]
+
+    def _learn_runs(self, runs: list[tuple[str, ...]]) -> Iterator[tuple[str, ...]]:
+        """Encode each run of words as one text, which is much faster than word by word.
+
+        Yields the runs that cannot be taken apart again, or on which the libraries disagree.
+        """
+        texts = [" ".join(run) for run in runs]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for run, text, encoding in zip(runs, texts, encodings):
+            ids = encoding.ids
+            agreed, ids = ids == self._original.encode(text), np.array(ids, np.int32)
+            starts = np.flatnonzero(self._opens_with_dummy[ids] if len(run) > 1 else [True])
+            if len(run) > 1 and not (agreed and len(starts) == len(run)):
+                yield run
+                continue
+            packed, cuts = ids.tobytes(), pairwise([*(starts * ids.itemsize).tolist(), None])
+            self._known.update(zip(run, [packed[start:stop] for start, stop in cuts]))
+            self._known_bytes += 2 * len(packed) + _BYTES_PER_ENTRY * len(run)
+            self._disputed.update(() if agreed else run)
+
+
+def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
+    """One row per row of `docs`: `doc_id`, `ids`, `parity`, `round_trip` and `n_pieces`.
+
+    No start or end piece is added. `parity` tells if the `sentencepiece` library gives every word
+    of the text the same ids. `round_trip` tells if the ids decode to the text, which fails where
+    the model loses something: a literal ▁ comes back as a space, for example. A task uses `threads`
+    threads, or all its cores if it has more.
 
     An empty text has no ids, and a null text has null ids and 0 pieces. Other columns are ignored.
     """
     require_integer(1, threads=threads)
     shared = Shared(docs.sparkSession, PieceCodec(Path(model_path).read_bytes()))
-    checks = ["round_trip", "parity"] if verify else ["round_trip"]
 
     def encode(texts: pa.Array) -> pa.StructArray:
         _size_thread_pool(max(threads, TaskContext.get().cpus()))
-        codec = shared.value
-        ids = codec.encode(texts)
-        columns = [ids, pc.equal(codec.decode(ids), texts).fill_null(True)]
-        if verify:
-            columns.append(pa.array(codec.agrees(texts, ids)))
-        return pa.StructArray.from_arrays(columns, ["ids", *checks])
-
-    fields = ", ".join(["ids array<int>", *(f"{check} boolean" for check in checks)])
-    encoded = docs.select("doc_id", map_texts(encode, fields).alias("encoded"))
+        ids, parity = shared.value.encode(texts)
+        round_trip = pc.equal(shared.value.decode(ids), texts).fill_null(True)
+        checked = pa.record_batch({"ids": ids, "parity": parity, "round_trip": round_trip})
+        return checked.to_struct_array()
+
+    encoded = map_texts(encode, "ids array<int>, parity boolean, round_trip boolean")
     n_pieces = F.coalesce(F.array_size("encoded.ids"), F.lit(0)).cast("bigint").alias("n_pieces")
-    return encoded.select("doc_id", "encoded.ids", n_pieces, *(f"encoded.{c}" for c in checks))
+    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*", n_pieces)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -37,7 +37,7 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids, checked against the `sentencepiece` library and by decoding."""
-    return encode_pieces(read_table(spark, folder, "documents"), piece_model_path(), verify=True)
+    return encode_pieces(read_table(spark, folder, "documents"), piece_model_path())
 
 
 def exact_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from tokenizers.normalizers import Lowercase, Sequence
 
-from reachpoint.llm import decode_pieces, encode_pieces, queries
+from reachpoint.llm import decode_pieces, encode_pieces, piece_codec, queries
 from reachpoint.llm.piece_codec import PieceCodec
 from reachpoint.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN
 from tests.llm.support import ODD_TEXTS, documents, prose, table
@@ -60,7 +61,7 @@ def hand_made_model(algorithm, byte_fallback=False, more=()) -> bytes:
 @repeatable
 @given(st.lists(texts_of_runs | st.text(max_size=30), min_size=1, max_size=4))
 def test_ids_equal_those_of_sentencepiece(codec, original, texts):
-    ids = codec.encode(pa.array(texts))
+    ids = codec.encode(pa.array(texts)).ids
     assert ids.to_pylist() == [original.encode(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
@@ -90,7 +91,7 @@ def test_other_kinds_of_model(algorithm, byte_fallback, normalizer):
     @repeatable
     @given(texts_of_runs)
     def check(text):
-        assert codec.encode(pa.array([text])).to_pylist() == [original.encode(text)]
+        assert codec.encode(pa.array([text])).ids.to_pylist() == [original.encode(text)]
 
     check()
 
@@ -103,23 +104,31 @@ def test_unusable_models_are_refused(proto):
         PieceCodec(proto)
 
 
-def test_parity_check_notices_wrong_ids(codec):
-    texts = pa.array(["one", "two"])
-    assert codec.agrees(texts, codec.encode(pa.array(["one", "too"]))) == [True, False]
+def test_parity_check_notices_a_wrong_tokenizer():
+    codec = PieceCodec(hand_made_model(BPE))
+    codec._tokenizer.normalizer = Sequence([Lowercase(), codec._tokenizer.normalizer])
+    assert codec.encode(pa.array(["the cab", "the CAB", None])).parity == [True, False, True]
+
+
+def test_forgetting_words_changes_no_ids(codec, original, monkeypatch):
+    monkeypatch.setattr(piece_codec, "_REMEMBERED_BYTES", 1000)
+    for text in (" ".join(prose(seed, 30)) for seed in range(5)):
+        assert codec.encode(pa.array([text])).ids.to_pylist() == [original.encode(text)]
 
 
 def test_whole_odd_texts_come_back(spark, original):
-    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, " ".join(prose(1, 60_000))]), (9, "x"), (9, "x")]
-    encoded = encode_pieces(documents(spark, rows), queries.piece_model_path(), verify=True)
+    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, " ".join(prose(1, 60_000))]), *[(9, "x")] * 2]
+    encoded = encode_pieces(documents(spark, rows), queries.piece_model_path())
     ids = [None if text is None else original.encode(text) for _, text in rows]
-    expected = [(row[0], own, len(own or ""), True, True) for row, own in zip(rows, ids)]
+    expected = [(row[0], own, True, True, len(own or "")) for row, own in zip(rows, ids)]
     assert sorted_rows(encoded) == expected
     assert sorted_rows(decode_pieces(encoded, queries.piece_model_path())) == rows
 
 
 def test_bad_ids_decode_to_null(spark):
     rows = enumerate([None, [None], [5, -1], [32_000], [], [1, 2]])
-    decoded = decode_pieces(table(spark, rows, "doc_id long, ids array<int>"), queries.piece_model_path())
+    encoded = table(spark, rows, "doc_id long, ids array<int>")
+    decoded = decode_pieces(encoded, queries.piece_model_path())
     assert [text for _, text in sorted_rows(decoded)] == [None, None, None, None, "", ""]
 
 
