@@ -13,8 +13,9 @@ from reachpoint.functions.grid import Length, join_cell, with_cells_in_reach
 from reachpoint.functions.vectors import coordinates, unchecked_distance
 from reachpoint.operators.assignment import assign_nearest
 from reachpoint.operators.points import checked_pair, checked_points, checked_weight
-from reachpoint.scale.groups import GROUP, pack_group, unpack_group
-from reachpoint.scale.skew import balanced_join
+from reachpoint.scale.groups import GROUP, pack_group, spread, unpack_group
+from reachpoint.scale.limits import JOIN_KEY_ROWS
+from reachpoint.scale.skew import balanced_join, lookup_join
 
 
 def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -25,10 +26,23 @@ def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     points, dimension = checked_points(points)
     rows = points.select(pack_group(by), "point_id", "features")
-    pairs = balanced_join(as_side(rows, "left"), as_side(rows, "right"), [GROUP])
-    distance = unchecked_distance("left_features", "right_features", dimension)
-    return pairs.where(F.col("left_id") < F.col("right_id")).select(
-        *unpack_group(by), "left_id", "right_id", distance.alias("distance")
+    last = F.floor((F.count("*") - 1) / JOIN_KEY_ROWS.rows(rows)).alias("last")
+    large = rows.groupBy(GROUP).agg(last).where("last > 0")
+    rows = lookup_join(rows, large, [GROUP], "left").fillna({"last": 0})
+    own = F.pmod(F.xxhash64("point_id"), F.col("last") + 1)
+    left = rows.withColumn("low", own).withColumn("high", F.explode(F.sequence(own, "last")))
+    right = rows.withColumn("high", own).withColumn("low", F.explode(F.sequence(F.lit(0), own)))
+    blocks = [GROUP, "low", "high"]
+    left, right = spread(as_side(left, "left"), blocks), spread(as_side(right, "right"), blocks)
+    return (
+        left.join(right.hint("merge"), blocks)
+        .where("low < high OR left_id < right_id")
+        .select(
+            *unpack_group(by),
+            F.least("left_id", "right_id").alias("left_id"),
+            F.greatest("left_id", "right_id").alias("right_id"),
+            unchecked_distance("left_features", "right_features", dimension).alias("distance"),
+        )
     )
 
 
