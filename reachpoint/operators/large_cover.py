@@ -80,11 +80,12 @@ class LargeSets:
     def in_batches(self, per_set: DataFrame) -> Iterator[list[dict]]:
         """A table with one row per set, in portions whose trials fit the broadcast limit."""
         size = BROADCAST_VALUES.rows(per_set, _VALUES_PER_SET)
-        waiting = per_set = materialize(per_set)
+        waiting = per_set
         while batch := waiting.orderBy(GROUP).limit(size).toArrow().to_pylist():
             yield batch
             if len(batch) < size:
                 return
+            per_set = materialize(per_set)
             waiting = per_set.where(F.col(GROUP) > self.table(batch[-1:]).scalar())
 
     def table(self, records: Sequence[dict], columns: str = "") -> DataFrame:

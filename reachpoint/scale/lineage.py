@@ -16,6 +16,7 @@ from reachpoint.session import overridden
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RESULT_SETTING = "spark.reachpoint.resultDir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RUNAWAY_ESTIMATE = 2**1024
 
 # The live checkpoints, each with its number of rows once that has been counted.
 _checkpoints: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
@@ -97,13 +98,13 @@ def _temporary_folder(purpose: str) -> str:
 
 
 def _without_runaway_estimate(checkpoint: DataFrame) -> DataFrame:
-    """Forget a size estimate that has outgrown 64 bits.
+    """Forget a size estimate that has grown to hundreds of digits.
 
     A checkpoint inherits the estimate of its plan, and that of a join is a product. In a loop the
     number's digits would double with every pass, until planning takes minutes and gigabytes.
     """
     plan, spark = checkpoint._jdf.queryExecution(), checkpoint.sparkSession
-    if plan.analyzed().stats().sizeInBytes() < 2**63:
+    if plan.analyzed().stats().sizeInBytes() < _RUNAWAY_ESTIMATE:
         return checkpoint
     schema, is_streaming = plan.analyzed().schema(), False
     rows = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), schema, is_streaming)

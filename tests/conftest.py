@@ -14,6 +14,11 @@ def spark(pytestconfig):
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs: describing and remembering them would cost more than they do.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on it.
