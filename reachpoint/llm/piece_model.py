@@ -93,9 +93,12 @@ class PieceModel:
         return special.get(piece.kind, piece.text.replace(METASPACE, " ")).encode()
 
     def encodes_words_alone(self) -> bool:
-        """Whether a text can be cut at a space between two words without changing its pieces."""
+        """Whether a text can be cut at a space between two words without changing its pieces.
+
+        A unigram model adds up scores along the text, and the rounding of that sum decides ties.
+        """
         spanning = any(METASPACE in piece.text.lstrip(METASPACE) for piece in self.pieces)
-        return self.add_dummy_prefix and not spanning
+        return self.algorithm == BPE and self.add_dummy_prefix and not spanning
 
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
