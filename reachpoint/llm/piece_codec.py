@@ -31,6 +31,8 @@ _BETWEEN_WORDS = re.compile(r" (?<=[!-~\w] )(?=[!-~\w])")
 _REMEMBERED_BYTES, _BYTES_PER_ENTRY = 2**25, 150
 _PLAIN_WORD = re.compile(rf"[!-~\w](?:[^ {METASPACE}]*[!-~\w])?")
 _WORDS_PER_RUN = 128
+# The tokenizer spends about a hundred bytes on each piece of a batch, and never gives them back.
+_BLOCK_BYTES = 2**19
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 # Texts on which a wrongly rebuilt normaliser, marker, score or fallback shows.
 _PROBES = (
@@ -152,7 +154,7 @@ def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2) -> DataFra
         checked = pa.record_batch({"ids": ids, "parity": parity, "round_trip": round_trip})
         return checked.to_struct_array()
 
-    encoded = map_texts(encode, "ids array<int>, parity boolean, round_trip boolean")
+    encoded = map_texts(encode, "ids array<int>, parity boolean, round_trip boolean", _BLOCK_BYTES)
     n_pieces = F.coalesce(F.array_size("encoded.ids"), F.lit(0)).cast("bigint").alias("n_pieces")
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*", n_pieces)
 

@@ -65,7 +65,9 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
         raise ValueError(f"max_distance must be below {_AXES}, got {max_distance}")
     prints = prints.select("doc_id", F.col("fingerprint").alias("node"))
     nodes, n_nodes = materialize_counted(prints.groupBy("node").agg(F.min("doc_id").alias("first")))
-    labels = connected_labels(_links(nodes, _grids(n_nodes, max_distance), max_distance))
+    # Without this checkpoint, each task would hold two Python workers at once.
+    links = materialize(_links(nodes, _grids(n_nodes, max_distance), max_distance))
+    labels = connected_labels(links)
     label = F.coalesce("label", "node").alias("label")
     labelled = materialize(nodes.join(labels, "node", "left").select("node", "first", label))
     names = labelled.groupBy("label").agg(F.min("first").alias("component_id"))

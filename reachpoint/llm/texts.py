@@ -33,12 +33,14 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in block_ranges(batch["text"]))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = _BLOCK_BYTES
+) -> Column:
     """`function` of the column `text`, called on blocks and evaluated once per row."""
 
     def on_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (function(texts[rows]) for rows in block_ranges(texts))
+            yield from (function(texts[rows]) for rows in block_ranges(texts, max_bytes))
 
     return evaluate_once(F.arrow_udf(on_blocks, result_type)(F.col("text").cast("string")))
 
