@@ -36,13 +36,16 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def map_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = _BLOCK_BYTES
 ) -> Column:
-    """`function` of the column `text`, called on blocks and evaluated once per row."""
+    """`function` of the column `text`, called on blocks and evaluated once per row.
+
+    Bytes that are not UTF-8 reach it as U+FFFD.
+    """
 
     def on_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (function(texts[rows]) for rows in block_ranges(texts, max_bytes))
 
-    return evaluate_once(F.arrow_udf(on_blocks, result_type)(F.col("text").cast("string")))
+    return evaluate_once(F.arrow_udf(on_blocks, result_type)(F.make_valid_utf8("text")))
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
