@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from reachpoint.queries.catalog import all_queries
+from reachpoint.scale.lineage import materialize
 from tests.tables import Tables
 
 
@@ -17,3 +20,32 @@ def tables(request) -> Tables:
     if request.param == "made-up":
         return request.getfixturevalue("made_up_tables")
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    """Runs queries in sessions of their own, several at once, since each keeps few cores busy.
+
+    Gives a function from a query to its result, which also runs queries that were not announced.
+    """
+
+    def start(queries, folder, settings=()):
+        def run(query):
+            session = spark.newSession()
+            for name, value in dict(settings).items():
+                session.conf.set(name, value)
+            return materialize(query(session, folder))
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            finished = {query: pool.submit(run, query) for query in queries}
+        return lambda query: finished[query].result() if query in finished else run(query)
+
+    return start
+
+
+@pytest.fixture(scope="session")
+def result(request, side_by_side, tables):
+    """The result of a query on `tables`. All are run ahead, unless few tests were selected."""
+    queries = all_queries().values()
+    n_tests = sum("result" in test.fixturenames for test in request.session.items)
+    return side_by_side(queries if 2 * n_tests > len(queries) else [], tables.folder)

@@ -14,8 +14,8 @@ from tests.support import sorted_rows
 
 
 @pytest.fixture
-def run(spark, tables):
-    return lambda query: sorted_rows(query(spark, tables.folder))
+def run(result):
+    return lambda query: sorted_rows(result(query))
 
 
 def test_kcenter_outliers(run, tables):

@@ -76,8 +76,8 @@ QUERIES_AND_SQL = [
 @pytest.mark.parametrize(
     ("query", "sql"), QUERIES_AND_SQL, ids=[query.__name__ for query, _ in QUERIES_AND_SQL]
 )
-def test_query_equals_its_sql(spark, tables, query, sql):
-    actual, expected = query(spark, tables.folder).toArrow(), tables.sql(sql).to_arrow_table()
+def test_query_equals_its_sql(result, tables, query, sql):
+    actual, expected = result(query).toArrow(), tables.sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert sorted_rows(actual) == sorted_rows(expected)

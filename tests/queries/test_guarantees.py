@@ -13,9 +13,9 @@ from tests.support import sorted_rows
 
 
 @pytest.fixture
-def columns(spark, tables):
+def columns(result):
     """A query's result as one array per column, in sorted row order."""
-    return lambda query: list(map(np.array, zip(*sorted_rows(query(spark, tables.folder)))))
+    return lambda query: list(map(np.array, zip(*sorted_rows(result(query)))))
 
 
 def assert_close_counts(rows, exact_rows):
@@ -35,15 +35,15 @@ def test_shards_are_nearly_equal(columns, tables):
     assert np.abs(np.bincount(shards) - even).max() <= 1 + 6 * math.sqrt(even)
 
 
-def test_estimated_popularity_is_close(spark, tables):
-    estimates = sorted_rows(popularity.approx_product_popularity(spark, tables.folder))
+def test_estimated_popularity_is_close(result, tables):
+    estimates = sorted_rows(result(popularity.approx_product_popularity))
     assert_close_counts(estimates, tables.sql(PRODUCT_POPULARITY).fetchall())
 
 
-def test_estimated_leaders_err_only_near_the_cut(spark, tables):
+def test_estimated_leaders_err_only_near_the_cut(result, tables):
     exact = dict(tables.sql(PRODUCT_POPULARITY).fetchall())
     cut = sorted(exact.values(), reverse=True)[49]
-    leaders = popularity.approx_top_products(spark, tables.folder)
+    leaders = result(popularity.approx_top_products)
     ranks, products, estimates = zip(*sorted_rows(leaders))
     listed = list(zip(products, estimates))
     assert list(ranks) == list(range(1, 51))
@@ -53,23 +53,23 @@ def test_estimated_leaders_err_only_near_the_cut(spark, tables):
     assert min(exact[name] for name in products) >= 0.9 * cut - 4
 
 
-def test_rolled_up_sketches_are_close(spark, tables):
+def test_rolled_up_sketches_are_close(result, tables):
     exact = tables.sql(
         f"""WITH {PURCHASES}
         SELECT kind, date_trunc(kind, invoice_ts)::DATE, product_id, count(DISTINCT customer_id)
         FROM purchases, (VALUES ('quarter'), ('year')) AS periods(kind)
         WHERE invoice_ts IS NOT NULL GROUP BY ALL"""
     ).fetchall()
-    estimates = popularity.popularity_sketch_rollup(spark, tables.folder)
+    estimates = result(popularity.popularity_sketch_rollup)
     assert_close_counts(sorted_rows(estimates), exact)
 
 
-def test_estimated_quantiles_are_near_their_position(spark, tables):
+def test_estimated_quantiles_are_near_their_position(result, tables):
     ordered = "SELECT layout_name, list(distance ORDER BY distance DESC) FROM nearest GROUP BY ALL"
     gaps = dict(tables.sql(f"WITH {NEAREST_PER_LAYOUT} {ordered}").fetchall())
-    result = sorted_rows(layouts.approx_objective_quantiles(spark, tables.folder))
-    assert [row[:2] for row in result] == [(n, s) for n in sorted(gaps) for s in (1, 10, 100, 500)]
-    for name, per_mille, n, estimate in result:
+    found = sorted_rows(result(layouts.approx_objective_quantiles))
+    assert [row[:2] for row in found] == [(n, s) for n in sorted(gaps) for s in (1, 10, 100, 500)]
+    for name, per_mille, n, estimate in found:
         place, slack = n * per_mille // 1000, 2 + n // 5000
         assert n == len(gaps[name])
         allowed = gaps[name][max(0, place - slack) : place + slack + 1]
@@ -88,12 +88,12 @@ def test_estimated_ball_counts_lie_between_two_exact_ones(columns, tables):
         assert (estimates[part] <= (gaps < 0.011).sum(axis=1)).all()
 
 
-def test_hashing_finds_nearly_all_close_pairs(spark, tables):
+def test_hashing_finds_nearly_all_close_pairs(result, tables):
     points = tables.points("signal_points")
     gaps = brute_force.distances(points.vectors, points.vectors)
     left, right = np.nonzero(np.triu(gaps < 0.5, 1))
     true_pairs = set(zip(points.ids[left], points.ids[right], gaps[left, right]))
-    found = sorted_rows(proximity.approx_radius_join(spark, tables.folder))
+    found = sorted_rows(result(proximity.approx_radius_join))
     missed = true_pairs - set(found)
     assert len(set(found)) == len(found) and set(found) <= true_pairs
     assert len(missed) <= math.ceil(0.05 * len(true_pairs))

@@ -13,31 +13,30 @@ LOW_LIMITS = {
     limits.JOIN_KEY_ROWS: 64,
     limits.TOP_ROWS: 90,
 }
+QUERIES = [
+    clustering.center_local_search,
+    clustering.sampled_kcenter_outliers,
+    clustering.kmeans_baseline,
+    clustering.cluster_labels,
+    clustering.direct_clustering_report,
+    clustering.weighted_kcenter_outliers,
+    layouts.kcenter_objective,
+    proximity.ball_weights,
+    proximity.radius_join,
+    proximity.radius_net,
+    streams.stream_coreset,
+    streams.stream_kcenter_outliers,
+]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        clustering.center_local_search,
-        clustering.sampled_kcenter_outliers,
-        clustering.kmeans_baseline,
-        clustering.cluster_labels,
-        clustering.direct_clustering_report,
-        clustering.weighted_kcenter_outliers,
-        layouts.kcenter_objective,
-        proximity.ball_weights,
-        proximity.radius_join,
-        proximity.radius_net,
-        streams.stream_coreset,
-        streams.stream_kcenter_outliers,
-    ],
-)
-def test_limits_change_no_result(spark, made_up_tables, configure, query):
-    def run():
-        # A sum of doubles depends, in its last bits, on the order in which tasks add it up.
-        return sorted_rows(query(spark, made_up_tables.folder).drop("squared_error"))
+@pytest.fixture(scope="module")
+def both_results(side_by_side, made_up_tables):
+    low = {limit.setting: value for limit, value in LOW_LIMITS.items()}
+    return [side_by_side(QUERIES, made_up_tables.folder, settings) for settings in ({}, low)]
 
-    expected = run()
-    for limit, value in LOW_LIMITS.items():
-        configure(limit.setting, value)
-    assert run() == expected
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_limits_change_no_result(both_results, query):
+    # A sum of doubles depends, in its last bits, on the order in which tasks add it up.
+    usual, limited = (sorted_rows(result(query).drop("squared_error")) for result in both_results)
+    assert limited == usual
