@@ -40,6 +40,9 @@ _PLACE = ["start", "at", "end"]
 _SEED_COLUMNS = "anchor bigint, doc_id bigint, variant int, start int, at int, end int"
 _CONTEXT_COLUMNS = f"{_SEED_COLUMNS}, offset int, context string"
 _EARLIEST_FIRST = [*_DOCUMENT, "at"]
+# With its context, a seed weighs as much as this many narrow rows.
+_ROWS_PER_SEED = 16
+# An odd multiplier that mixes an anchor into a longer one.
 _ODD = 0x2545F4914F6CDD1D
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -178,7 +181,7 @@ def _with_contexts(seeds: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _crowded_anchors(seeds: DataFrame) -> DataFrame:
-    parts = F.ceil(F.count("*") / JOIN_KEY_ROWS.rows(seeds)).alias("parts")
+    parts = F.ceil(F.count("*") / JOIN_KEY_ROWS.rows(seeds, _ROWS_PER_SEED)).alias("parts")
     return seeds.groupBy("anchor").agg(parts).where("parts > 1")
 
 

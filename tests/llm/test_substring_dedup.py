@@ -45,9 +45,9 @@ def test_texts_of_few_words_where_everything_nearly_matches(spark, width, words)
     assert_equals_all_windows(spark, rows + rows[-5:], width)
 
 
-@pytest.mark.parametrize("crowded_above", [4096, 12])
-def test_common_passages_edited_copies_and_odd_texts(spark, configure, crowded_above):
-    configure(JOIN_KEY_ROWS.setting, crowded_above)
+@pytest.mark.parametrize("join_key_rows", [4096, 192])
+def test_common_passages_edited_copies_and_odd_texts(spark, configure, join_key_rows):
+    configure(JOIN_KEY_ROWS.setting, join_key_rows)
     draw, passage, long = random.Random(1), prose("passage", 130), prose("long", 150_000)
     texts = [*ODD_TEXTS, "x " * 300, "x " * 50, "x " * 49, " ".join(long), " ".join(long[70_000:])]
     for n in range(150):
