@@ -38,6 +38,8 @@ _SHINGLE_WORDS = 5
 _ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _TYPICAL_WORDS = 300
 _PRIOR_LOG_ODDS = -3.0
+# In training, a given label weighs as much as this many posterior ones.
+_GIVEN_LABEL_WEIGHT = 5.0
 _RIDGE = 0.3
 _DESCENT_STEPS = 600
 
@@ -101,8 +103,12 @@ def fit_toxicity(
     posterior = map_texts(
         lambda texts: pa.array(label_model.posterior(Terms(texts).votes(voters))), "double"
     )
-    beliefs = sample.select("doc_id", "label", posterior.alias("posterior"))
-    beliefs = materialize(beliefs.select("doc_id", F.coalesce("label", "posterior").alias("label")))
+    importance = F.when(F.isnull("label"), 1.0).otherwise(_GIVEN_LABEL_WEIGHT).alias("importance")
+    beliefs = materialize(
+        sample.select("doc_id", "label", posterior.alias("posterior")).select(
+            "doc_id", F.coalesce("label", "posterior").alias("label"), importance
+        )
+    )
     examples = sample.drop("label").join(F.broadcast(beliefs), "doc_id")
     terms = tuple(sorted({row.term for row in _telling_terms(examples)}))
     return ToxicityModel(voters, label_model, terms, _fit_classifier(examples, voters, terms))
@@ -159,16 +165,16 @@ def _telling_terms(examples: DataFrame) -> list[Row]:
 
     counts = materialize(
         examples.select("text", "label")
-        .mapInArrow(tally, "term string, dense boolean, texts bigint, total double")
+        .mapInArrow(tally, "term string, dense boolean, texts double, weight double, total double")
         .groupBy("term", "dense")
-        .agg(F.sum("texts").alias("texts"), F.round(F.sum("total"), 6).alias("total"))
+        .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("texts", "weight", "total")))
         .where("texts >= 3")
     )
-    tried, base = counts.agg(F.count("*"), F.sum("total") / F.sum("texts")).first()
+    tried, base = counts.agg(F.count("*"), F.sum("total") / F.sum("weight")).first()
     if not base or base >= 1:
         return []
-    precision, base = F.col("total") / F.col("texts"), float(f"{base:.6g}")
-    evidence = F.col("texts") * sum(
+    precision, base = F.col("total") / F.col("weight"), float(f"{base:.6g}")
+    evidence = F.col("weight") * sum(
         F.coalesce(share * F.log(share / max(expected, 1e-9)), F.lit(0))
         for share, expected in [(precision, base), (1 - precision, 1 - base)]
     )
@@ -249,8 +255,11 @@ def _fit_classifier(
         partial(_packed_features, voters=voters, terms=terms),
         "array<struct<feature: bigint, value: double>>",
     )
-    table = examples.select("doc_id", "label", packed.alias("entries")).toArrow().sort_by("doc_id")
+    examples = examples.select("doc_id", "label", "importance", packed.alias("entries"))
+    table = examples.toArrow().sort_by("doc_id")
     entries, labels = table["entries"].combine_chunks(), table["label"].to_numpy()
+    importance = table["importance"].to_numpy()
+    importance = importance / importance.max(initial=1)
     row = np.repeat(np.arange(len(table)), entries.value_lengths())
     feature, value = (field.to_numpy() for field in entries.flatten().flatten())
 
@@ -259,7 +268,7 @@ def _fit_classifier(
     curvature = np.bincount(feature, value * np.bincount(row, value)[row], n_features) / 4 + _RIDGE
     weights = ahead = np.zeros(n_features)
     for step in range(_DESCENT_STEPS):
-        errors = _chances(row, value * ahead[feature], len(labels)) - labels
+        errors = importance * (_chances(row, value * ahead[feature], len(labels)) - labels)
         gradient = np.bincount(feature, value * errors[row], n_features) + _RIDGE * ahead
         earlier, weights = weights, np.maximum(ahead - gradient / curvature, lowest)
         ahead = weights + step / (step + 3) * (weights - earlier)

@@ -15,14 +15,15 @@ from reachpoint.llm.texts import joined_bytes, run_bounds
 STEM_MARK = "*"
 _STEM_LETTERS = range(4, 8)
 _WORDS_PER_DENSE_HIT = 250
+_MOST_FORMS = 3
 _IN_A_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 
 
 class Voter(NamedTuple):
     """Fires on one of its `terms`, or on a match of `pattern` (RE2 syntax).
 
-    A `dense` voter wants two hits at least, and one for every 250 words. `trust` is a prior guess
-    of how often a voter is right when it fires.
+    A `dense` voter wants two hits at least, and one for every 250 words; a word is one hit, however
+    many of the terms it matches. `trust` is a prior guess of how often a voter is right if it fires.
     """
 
     name: str
@@ -78,52 +79,75 @@ class Terms:
 
     def count(self, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each term that a text holds: the row, its place in `vocabulary` and its count."""
-        by_letters = {}
-        for place, term in enumerate(vocabulary):
-            letters = len(term) - 1 if term.endswith(STEM_MARK) else None
-            by_letters.setdefault(letters, {})[term.removesuffix(STEM_MARK)] = place
         hits = [np.empty(0, np.int64)]
-        for letters, places in by_letters.items():
-            found = pc.index_in(self._cut_to(letters), pa.array(places, pa.large_string()))
-            place = np.array([*places.values(), -1])[found.fill_null(-1).to_numpy()][self._word]
-            hit = np.flatnonzero(place >= 0)
-            hits.append(self._row[hit] * len(vocabulary) + place[hit])
+        for place in self._places(vocabulary):
+            hit = np.flatnonzero((place >= 0)[self._word])
+            hits.append(self._row[hit] * len(vocabulary) + place[self._word[hit]])
         pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
         return *np.divmod(pairs, max(len(vocabulary), 1)), counts
 
     def votes(self, voters: Sequence[Voter]) -> np.ndarray:
         """A row per text and a column per voter, with 1 where it fires."""
-        vocabulary = sorted({term for voter in voters for term in voter.terms})
-        row, place, count = self.count(vocabulary)
+        lexicons = self._lexicon_bits(voters)
+        hit = np.flatnonzero((lexicons > 0)[self._word])
+        row, lexicons = self._row[hit], lexicons[self._word[hit]]
         votes = np.zeros((len(self.lengths), len(voters)), np.int64)
-        for column, voter in zip(votes.T, voters):
+        for number, (column, voter) in enumerate(zip(votes.T, voters)):
             if voter.pattern:
                 column[:] = pc.match_substring_regex(self._texts, voter.pattern).fill_null(False)
             else:
-                own = np.isin(vocabulary, voter.terms)[place]
-                hits = np.bincount(row[own], count[own], len(column))
+                hits = np.bincount(row, lexicons >> number & 1, len(column))
                 column[:] = hits >= self._hits_needed(voter.dense)
         return votes
 
     def tally(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The `texts` that hold each `term`, or in which it is `dense`, and their `total` value."""
+        """The `texts` that hold each `term`, or in which it is `dense`: their `weight` and `total`.
+
+        The total is that of the texts' weighted `values`. A text weighs 1, or for a dense stem the
+        number of its different words, up to three: those tell more than one word said again.
+        """
+        pairs, repeats = np.unique(self._row * len(self._distinct) + self._word, return_counts=True)
+        word_row, word = np.divmod(pairs, max(len(self._distinct), 1))
         for letters in (None, *_STEM_LETTERS):
             coded = self._cut_to(letters).dictionary_encode()
             names = coded.dictionary.cast(pa.string())
             long_enough = pc.utf8_length(names).to_numpy() >= (letters or 0)
             names = pc.binary_join_element_wise(names, STEM_MARK if letters else "", "")
-            pairs = coded.indices.to_numpy().astype(np.int64)[self._word] * len(values) + self._row
-            pairs, counts = np.unique(pairs, return_counts=True)
-            rows = pairs % len(values)
+            pairs = coded.indices.to_numpy().astype(np.int64)[word] * len(values) + word_row
+            pairs, pair, forms = np.unique(pairs, return_inverse=True, return_counts=True)
+            (terms, rows), hits = np.divmod(pairs, len(values)), np.bincount(pair, repeats)
             for dense in (False, True):
-                term, row = np.divmod(pairs[counts >= self._hits_needed(dense)[rows]], len(values))
-                texts = np.bincount(term, minlength=len(names))
-                total = np.bincount(term, values[row], len(names)).astype(float)
+                held = hits >= self._hits_needed(dense)[rows]
+                weight = np.minimum(forms[held], _MOST_FORMS if dense else 1)
+                texts, weight, total = (
+                    np.bincount(terms[held], summand, len(names)).astype(float)
+                    for summand in (None, weight, weight * values[rows[held]])
+                )
                 yield pa.record_batch(
-                    [names, np.full(len(names), dense), texts, total],
-                    names=["term", "dense", "texts", "total"],
+                    [names, np.full(len(names), dense), texts, weight, total],
+                    names=["term", "dense", "texts", "weight", "total"],
                 ).filter(long_enough & (texts > 0))
 
+    def _places(self, vocabulary: Sequence[str]) -> Iterator[np.ndarray]:
+        """Per length of stem, and for whole words: each distinct word's place, or -1 for none."""
+        by_letters = {}
+        for place, term in enumerate(vocabulary):
+            letters = len(term) - 1 if term.endswith(STEM_MARK) else None
+            by_letters.setdefault(letters, {})[term.removesuffix(STEM_MARK)] = place
+        for letters, places in by_letters.items():
+            found = pc.index_in(self._cut_to(letters), pa.array(places, pa.large_string()))
+            yield np.array([*places.values(), -1])[found.fill_null(-1).to_numpy()]
+
+    def _lexicon_bits(self, voters: Sequence[Voter]) -> np.ndarray:
+        """For each distinct word, a bit for every voter that lists it or one of its stems."""
+        listed = {}
+        for number, voter in enumerate(voters):
+            listed |= {term: listed.get(term, 0) | 1 << number for term in voter.terms}
+        of_term, of_word = np.array([*listed.values(), 0]), np.zeros(len(self._distinct), np.int64)
+        for place in self._places(list(listed)):
+            of_word |= of_term[place]
+        return of_word
+
     def _hits_needed(self, dense: bool) -> np.ndarray:
         return np.where(dense, np.maximum(2, self.lengths / _WORDS_PER_DENSE_HIT), 1)
 

@@ -2,11 +2,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reachpoint.llm import fit_toxicity, queries
 from reachpoint.llm.label_model import LabelModel
+from reachpoint.llm.voters import Terms, Voter
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 from tests.support import sorted_rows
 
@@ -46,6 +48,22 @@ def test_label_model_finds_accuracies_and_a_copycat_without_labels():
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]]))[0] < 0.05
 
 
+def test_a_word_is_one_hit_however_many_stems_it_matches():
+    nested = ("zorb*", "zorbu*", "zorbul*", "zorbulo")
+    voters = [Voter("any", nested), Voter("many", nested, dense=True), Voter("other", ("quux",))]
+    texts = pa.array(["a zorbulo", "Zorba, zorbulo!", "zorba zorba" + " a" * 999, "quux", None])
+    votes = Terms(texts).votes(voters)
+    assert votes.T.tolist() == [[1, 1, 1, 0, 0], [0, 1, 0, 0, 0], [0, 0, 0, 1, 0]]
+
+
+def test_different_words_of_a_stem_weigh_more_than_one_said_again():
+    texts = pa.array(["zorba " * 9, "zorba zorbik", " ".join(SLANG), "zorba", None])
+    rows = pa.Table.from_batches(Terms(texts).tally(np.array([0, 1, 1, 0, 0.0]))).to_pylist()
+    figures = [tuple(row.values())[1:] for row in rows if row["term"] == "zorb*"]
+    assert figures == [(False, 4, 4, 2), (True, 3, 1 + 2 + 3, 2 + 3)]
+    assert not any(map(len, Terms(pa.array([None, " "])).tally(np.ones(2))))
+
+
 def test_query_is_accurate_on_held_out_labels(spark, corpus):
     labels = dict(corpus.sql("SELECT doc_id, toxic FROM labels").fetchall())
     found = sorted_rows(queries.toxicity_scores(spark, corpus.folder))
