@@ -117,8 +117,11 @@ def _if_any(hot: DataFrame) -> DataFrame | None:
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], **parts: Column) -> DataFrame:
+    """Null counts as a key here: it matches nothing, but an outer join still shuffles its rows."""
+    hot = hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     named = (part.alias(name) for name, part in parts.items())
-    return rows.join(hot, keys, "left").select(*rows.columns, *named)
+    return rows.join(hot, same_key, "left").select(*rows.columns, *named)
 
 
 def _one_of(rows: DataFrame, parts: str) -> Column:

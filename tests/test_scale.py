@@ -65,6 +65,16 @@ def test_a_large_lookup_spreads_its_hot_key_and_loses_no_row(spark, configure, s
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
 
 
+def test_an_outer_lookup_spreads_the_rows_without_a_key(spark, configure, skewed):
+    configure(BROADCAST_VALUES.setting, 10)
+    configure(TASK_VALUES.setting, 3200)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lookup = skewed.groupBy("key").agg(F.min("id").alias("value"))
+    joined = lookup_join(skewed, lookup, ["key"], "left")
+    assert sorted_rows(joined) == sorted_rows(skewed.join(lookup, "key", "left"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
+
+
 def test_a_table_is_collected_whole_or_not_at_all(spark, configure):
     configure(BROADCAST_VALUES.setting, 10)
     assert collect_if_small(spark.range(5), values_per_row=2).num_rows == 5
