@@ -82,7 +82,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group of `simhash_groups`, with all its columns.
 
-    Of rows that repeat both an id and a text, one stays. Rows with a null id all stay.
+    Of rows that repeat both an id and a text, one stays. Different texts under one id stay together
+    if that id leads any group, and go together otherwise. Rows with a null id all stay.
     """
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
     notable = materialize(

@@ -65,5 +65,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted_rows(kept.select("doc_id", "node")) == [(id_, "extra") for id_ in (None, 2, 7, 8)]
 
 
+def test_different_texts_under_one_id_stay_or_go_together(spark):
+    first, second, third = (" ".join(prose(seed, 50)) for seed in range(3))
+    rows = [(1, first), (2, second), (3, first), (3, second), (4, first), (4, third)]
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    assert sorted_rows(kept) == sorted(row for row in rows if row[0] != 3)
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
