@@ -23,7 +23,7 @@ class Voter(NamedTuple):
     """Fires on one of its `terms`, or on a match of `pattern` (RE2 syntax).
 
     A `dense` voter wants two hits at least, and one for every 250 words; a word is one hit, however
-    many of the terms it matches. `trust` is a prior guess of how often a voter is right if it fires.
+    many terms it matches. `trust` is a prior guess of how often a voter is right when it fires.
     """
 
     name: str

@@ -1,3 +1,4 @@
+import os
 import random
 import zlib
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from reachpoint.llm import fit_toxicity, queries
 from reachpoint.llm.label_model import LabelModel
 from reachpoint.llm.voters import Terms, Voter
+from reachpoint.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table
 from tests.support import sorted_rows
 
@@ -76,6 +78,14 @@ def test_query_is_accurate_on_held_out_labels(spark, corpus):
     assert 2 * (truth & guess).sum() / (truth.sum() + guess.sum()) >= 0.75
 
 
+def test_more_labels_reach_the_languages_that_no_built_in_lexicon_knows(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "labels"), "doc_id")
+    truth, guess = np.array(judged.select("toxic", "predicted").collect()).T
+    assert 2 * (truth & guess).sum() / (truth.sum() + guess.sum()) >= 0.92
+
+
 def test_unknown_slang_is_learned_from_training_labels_alone(spark):
     docs = documents(spark, made_up_corpus(SLANG))
     labels = label_table(spark, [(id_, int(id_ % 8 == 0)) for id_ in range(800)])
