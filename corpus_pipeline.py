@@ -2,13 +2,19 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`
 and `labels`. All but the last return the columns of `documents`.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachpoint.llm import drop_near_duplicates, encode_pieces, queries, redact_secrets
 from reachpoint.scale.lineage import fresh_folder
+from reachpoint.session import get_session
 from reachpoint.sources.tables import read_table
 
 
@@ -59,3 +65,20 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    options = parser.parse_args(arguments)
+    spark = get_session("reachpoint corpus")
+    run(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        folder = f"{options.output}/{name}"
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
