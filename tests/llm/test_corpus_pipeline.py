@@ -50,5 +50,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(run):
     )
 
 
+def test_command_line_reports_the_rows_of_each_stage(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secret_scan", corpus_pipeline.redact)])
+    docs = table(spark, [(id_, "a text", None, None, 6) for id_ in range(3)], COLUMNS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    assert capsys.readouterr().out == f"secret_scan: 3 rows in {tmp_path}/out/secret_scan\n"
+
+
 def test_empty_tables(run):
     assert run([], []) == [[]] * 5
