@@ -39,7 +39,7 @@ TEXTS = [
 
 def plain_findings(text):
     found = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.kind == "assign" else rule.group))
         for rule in RULES
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -97,6 +97,12 @@ def test_indexed_scan_equals_a_full_one(spark):
     ]
 
 
+def test_an_assignment_is_found_with_its_name_and_redacted_without(spark):
+    docs = documents(spark, [(1, f"🦉 Token: '{'Z' * 12}' password={'Z' * 11}")])
+    assert list(map(tuple, scan_secrets(docs).first().findings)) == [("assign", 2, 22)]
+    assert redact_secrets(docs).first().text == f"🦉 Token: '[REDACTED]' password={'Z' * 11}"
+
+
 def test_stored_index_names_the_candidates_of_new_rules(spark):
     rows = [(1, "order ORD-17"), (2, "word"), (3, None), (4, "rd- lord"), (4, "rd- lord")]
     rules = [Rule("order", r"ORD-\d+"), Rule("digit", r"\d")]
@@ -136,7 +142,7 @@ def test_query_on_the_corpus_and_the_made_up_secrets(spark, corpus, tmp_path):
     expected = []
     for id_, text in rows:
         spans = sorted(
-            (match.start(group), order, kind, match.end(group))
+            (match.start(), order, kind, match.end())
             for order, (kind, pattern, group, least) in enumerate(base)
             for match in re.finditer(pattern, text or "", re.ASCII)
             if len(match[group]) >= least
