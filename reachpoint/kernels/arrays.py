@@ -25,6 +25,33 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return np.asfortranarray(pc.list_flatten(vectors).to_numpy().reshape(-1, dimension))
 
 
+def points_by_id(
+    batches: Iterable[pa.RecordBatch], dimension: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The `point_id`, the matrix of `features` and the `weight` of all rows by id, nulls last.
+
+    No batch is kept, and the columns are sorted one at a time, so the points are never held twice.
+    """
+    types = [np.int64, np.bool_, np.int64, *[np.float64] * dimension]
+    buffers = [bytearray() for _ in types]
+    for batch in batches:
+        ids, vectors = batch["point_id"], to_matrix(batch["features"], dimension)
+        columns = ids.fill_null(0), ids.is_null(), batch["weight"], *vectors.T
+        for number, column in enumerate(columns):
+            buffers[number] += np.asarray(column, types[number]).tobytes()
+    order = np.lexsort(tuple(map(np.frombuffer, buffers[:2], types)))
+
+    def next_sorted(out: np.ndarray | None = None) -> np.ndarray:
+        # In its default mode, `take` would fill a copy of `out` first.
+        return np.frombuffer(buffers.pop(0), types.pop(0)).take(order, out=out, mode="clip")
+
+    ids, weights = pa.array(next_sorted(), mask=next_sorted()), next_sorted()
+    matrix = np.empty((len(order), dimension), order="F")
+    for axis in matrix.T:
+        next_sorted(axis)
+    return ids, matrix, weights
+
+
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """One list per row of the matrix."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))

@@ -50,6 +50,14 @@ class Assignment:
         np.add.at(totals, self.owner, weights)
         return totals
 
+    def errors(self, weights: np.ndarray) -> np.ndarray:
+        """For each pick, the weighted sum of the distances of the points that it owns."""
+        errors = np.zeros(self.size)
+        for start in range(0, len(self.points), _CACHED_ROWS):
+            part = slice(start, start + _CACHED_ROWS)
+            np.add.at(errors, self.owner[part], self.distance[part] * weights[part])
+        return errors
+
 
 def weighted_objective(distances: np.ndarray, weights: np.ndarray, z: int) -> float:
     """The largest distance that remains once weight `z` is ignored."""

@@ -12,7 +12,7 @@ exact traversal. Each pass extends its correct beginning, typically by dozens of
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer, require_some
-from reachpoint.kernels.arrays import to_matrix
+from reachpoint.kernels.arrays import points_by_id, to_matrix, to_vectors
 from reachpoint.kernels.traversal import Assignment
 from reachpoint.operators.points import (
     assign_shards,
@@ -34,7 +34,7 @@ from reachpoint.scale.groups import (
     GROUP,
     GroupFunction,
     map_cogroups,
-    map_groups,
+    map_group_batches,
     pack_group,
     spread,
     unpack_group,
@@ -146,7 +146,7 @@ def global_farthest_first(points: DataFrame, k: int) -> DataFrame:
 
 def _traverse_in_tasks(rows: DataFrame, sizes: list[int], dimension: int) -> DataFrame:
     function = partial(_traverse_group, sizes=sizes, dimension=dimension)
-    return map_groups(rows, [GROUP], function, f"{_PICK_COLUMNS}, {_TALLY_COLUMNS}")
+    return map_group_batches(rows, [GROUP], function, f"{_PICK_COLUMNS}, {_TALLY_COLUMNS}")
 
 
 def _traverse_in_blocks(rows: DataFrame, sizes: list[int], dimension: int, limit: int) -> DataFrame:
@@ -218,25 +218,25 @@ def _settle_draft(blocks: _Blocks, size: int, dimension: int, per_step: int) ->
         draft = revised
 
 
-def _traverse_group(table: pa.Table, sizes: list[int], dimension: int) -> dict:
-    table = table.sort_by("point_id")
-    assignment = Assignment(to_matrix(table["features"], dimension))
+def _traverse_group(batches: Iterable[pa.RecordBatch], sizes: list[int], dimension: int) -> dict:
+    ids, vectors, weights = points_by_id(batches, dimension)
+    assignment = Assignment(vectors)
     picks, tallies = [], []
     for size in sizes:
         picks += assignment.traverse(size)
-        tallies.append(_tally(assignment, table["weight"].to_numpy(), size))
+        tallies.append(_tally(assignment, weights, size))
     result = _stack(tallies)
     rows, gaps = (np.array(values)[result["center_rank"]] for values in zip(*picks))
     return result | {
-        "point_id": table["point_id"].take(rows).combine_chunks(),
-        "features": table["features"].take(rows).combine_chunks(),
+        "point_id": ids.take(rows),
+        "features": to_vectors(vectors[rows]),
         "pick_distance": np.where(result["center_rank"] > 0, gaps, math.nan),
     }
 
 
 def _challenge_draft(block: pa.Table, draft: pa.Table, size: int, dimension: int) -> dict:
-    block = block.sort_by("point_id")
-    assignment = Assignment(to_matrix(block["features"], dimension))
+    ids, vectors = points_by_id(block.to_batches(), dimension)[:2]
+    assignment = Assignment(vectors)
     picks = to_matrix(draft.sort_by("center_rank")["features"], dimension)
     steps = []
     for step in range(min(size, len(picks) + 1)):
@@ -245,8 +245,8 @@ def _challenge_draft(block: pa.Table, draft: pa.Table, size: int, dimension: int
         steps.append({"step": np.full(len(rows), step), "row": rows, "distance": gaps})
         assignment.add(*picks[step : step + 1])
     result = _stack(steps)
-    named = block.take(result["row"])
-    return result | {name: named[name].combine_chunks() for name in ("point_id", "features")}
+    named = result["row"]
+    return result | {"point_id": ids.take(named), "features": to_vectors(vectors[named])}
 
 
 def _tally_block(block: pa.Table, picks: pa.Table, sizes: list[int], dimension: int) -> dict:
@@ -261,13 +261,12 @@ def _tally_block(block: pa.Table, picks: pa.Table, sizes: list[int], dimension:
 def _tally(assignment: Assignment, weights: np.ndarray, size: int) -> dict[str, np.ndarray]:
     max_error = np.zeros(assignment.size)
     np.maximum.at(max_error, assignment.owner, assignment.distance)
-    errors = assignment.distance * weights
     return {
         "size": np.full(assignment.size, size),
         "center_rank": np.arange(assignment.size),
         "weight": assignment.totals(weights),
         "max_error": max_error,
-        "total_error": np.bincount(assignment.owner, errors, minlength=assignment.size),
+        "total_error": assignment.errors(weights),
     }
 
 

@@ -4,7 +4,7 @@ Grouped operators pack the caller's key columns into one struct column, `group`.
 with itself even when a key is null, and it also stands for "no keys: the whole table".
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -59,6 +59,20 @@ def map_groups(
     return grouped.applyInArrow(lambda key, table: with_keys(key, function(table)), schema)
 
 
+def map_group_batches(
+    rows: DataFrame, keys: Sequence[str], function: GroupFunction, columns: str
+) -> DataFrame:
+    """Like `map_groups`, but `function` gets a group batch by batch and keeps what it needs."""
+    schema, with_keys = _keyed_output(rows, keys, columns)
+
+    def on_batches(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield from with_keys(key, function(batches)).to_batches()
+
+    return spread(rows, keys).groupBy(*keys).applyInArrow(on_batches, schema)
+
+
 def map_small_table(rows: DataFrame, function: GroupFunction, columns: str) -> DataFrame:
     """Like `map_groups`, for a table that the caller has already reduced to fit one task."""
     return map_groups(rows.select(pack_group(()), "*"), [GROUP], function, columns).drop(GROUP)

@@ -1,7 +1,12 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reachpoint.kernels.arrays import points_by_id, to_vectors
 from reachpoint.operators.coreset import (
+    _traverse_group,
     coreset_error,
     farthest_first,
     global_farthest_first,
@@ -40,6 +45,39 @@ def test_traversal_is_exact_for_groups_of_any_size(spark, configure, task_values
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_a_task_holds_its_shard_only_once():
+    n_points, held = 400_000, []
+
+    def batches():
+        random = np.random.default_rng(5)
+        for first in range(100):
+            ids = np.arange(first, n_points, 100)
+            features = pa.concat_arrays([to_vectors(random.random((len(ids), 2)))])
+            yield pa.record_batch({"point_id": ids, "features": features, "weight": ids % 2})
+            held.append(pa.total_allocated_bytes())
+
+    _traverse_group([next(batches())], [5], 2)
+    tracemalloc.start()
+    try:
+        picks = _traverse_group(batches(), [5], 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert picks["weight"].sum() == n_points // 2
+    # An id, two coordinates and a weight take 32 bytes.
+    assert peak + max(held) - held[0] < 2 * 32 * n_points
+
+
+def test_points_are_ordered_by_id_across_batches():
+    ids = [2**63 - 1, None, 3, -1, 3, None, 0]
+    vectors = np.arange(14.0).reshape(7, 2)
+    table = pa.table({"point_id": ids, "features": to_vectors(vectors), "weight": range(7)})
+    found_ids, found_vectors, weights = points_by_id(table.to_batches(2), 2)
+    order = [3, 6, 2, 4, 0, 1, 5]
+    assert found_ids.to_pylist() == [ids[row] for row in order] and weights.tolist() == order
+    assert np.array_equal(found_vectors, vectors[order])
+
+
 def test_short_shards_keep_every_distinct_point(spark):
     points = point_table(spark, [0, 1, 2, 3, 0, 1], ids=[0, 1, 2, 3, 4, -7])
     coreset = weighted_coreset(points, k=3, z=2, num_shards=4)
