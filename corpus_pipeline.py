@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a clean, deduplicated and weighted training corpus.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`
-and `labels`. All but the last return the columns of `documents`.
+and `labels`. All but the last return the columns of `documents`. Stages that hand texts to Python
+switch the session to small Arrow batches, which must still hold when their result is written.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py TABLES OUTPUT
 """
@@ -14,23 +15,26 @@ from pyspark.sql import functions as F
 
 from reachpoint.llm import drop_near_duplicates, encode_pieces, queries, redact_secrets
 from reachpoint.scale.lineage import fresh_folder
-from reachpoint.session import get_session
+from reachpoint.session import get_session, use_small_arrow_batches
 from reachpoint.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier fitted to this corpus does not reject; null texts stay."""
+    use_small_arrow_batches(spark)
     model = queries.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return model.keep_clean(docs, queries.TOXICITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates; null and blank texts are one group."""
+    use_small_arrow_batches(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with its secrets masked and `n_chars` counted anew (null for a null text)."""
+    use_small_arrow_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -41,6 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every row, checked by decoding them again; null ids for a null text."""
+    use_small_arrow_batches(spark)
     return encode_pieces(docs, queries.piece_model_path())
 
 

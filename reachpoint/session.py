@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 2**20
 
 
 def get_session(
@@ -23,6 +25,16 @@ def get_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python a megabyte at a time, unless the session names a size.
+
+    Spark's usual 10,000 rows are tens of megabytes of whole texts. Each task buffers those several
+    times outside the heap and again in its Python worker, and little of that memory is given back.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, _SMALL_BATCH_BYTES)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for a block of work, and then restore what was there."""

@@ -1,10 +1,12 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from reachpoint.llm import queries
+from reachpoint.session import ARROW_BATCH_SETTING
 from tests.llm.support import ODD_TEXTS, prose, table
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -58,5 +60,28 @@ def test_command_line_reports_the_rows_of_each_stage(spark, tmp_path, monkeypatc
     assert capsys.readouterr().out == f"secret_scan: 3 rows in {tmp_path}/out/secret_scan\n"
 
 
+def test_long_texts_reach_python_whole_and_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.append_column("bytes", pa.array([batch.nbytes] * len(batch)))
+
+    def probe(docs):
+        return docs.mapInArrow(sizes, "text string, bytes bigint")
+
+    monkeypatch.setattr(corpus_pipeline, "redact_secrets", probe)
+    session = spark.newSession()
+    docs = session.range(1000, 3000, numPartitions=1).selectExpr("repeat(id, 2000) AS text")
+    seen = corpus_pipeline.redact(session, docs, "").drop("text").collect()
+    assert [row.n_chars for row in seen] == [8000] * 2000
+    assert max(row.bytes for row in seen) < 2**21
+
+
+def test_a_batch_size_that_the_session_names_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(ARROW_BATCH_SETTING, "8m")
+    corpus_pipeline.redact(session, table(session, [], COLUMNS), "")
+    assert session.conf.get(ARROW_BATCH_SETTING) == "8m"
+
+
 def test_empty_tables(run):
     assert run([], []) == [[]] * 5
