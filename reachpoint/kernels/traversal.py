@@ -19,6 +19,16 @@ class Assignment:
         self.owner = np.zeros(len(points), np.int32)
         self.size = 0
 
+    @classmethod
+    def resume(
+        cls, points: np.ndarray, distances: np.ndarray, owners: np.ndarray, size: int
+    ) -> "Assignment":
+        """Go on after `size` picks, writing into the given arrays."""
+        assignment = cls(points[:0])
+        assignment.points, assignment.distance = points, distances
+        assignment.owner, assignment.size = owners, size
+        return assignment
+
     def add(self, *picks: np.ndarray) -> "Assignment":
         for pick in picks:
             for start in range(0, len(self.points), _CACHED_ROWS):

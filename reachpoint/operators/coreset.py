@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer, require_some
 from reachpoint.kernels.arrays import points_by_id, to_matrix, to_vectors
+from reachpoint.kernels.parts import Scratch, Traversal
 from reachpoint.kernels.traversal import Assignment
 from reachpoint.operators.points import (
     assign_shards,
@@ -219,17 +220,18 @@ def _settle_draft(blocks: _Blocks, size: int, dimension: int, per_step: int) ->
 
 
 def _traverse_group(batches: Iterable[pa.RecordBatch], sizes: list[int], dimension: int) -> dict:
-    ids, vectors, weights = points_by_id(batches, dimension)
-    assignment = Assignment(vectors)
-    picks, tallies = [], []
-    for size in sizes:
-        picks += assignment.traverse(size)
-        tallies.append(_tally(assignment, weights, size))
+    tallies = []
+    with Scratch() as scratch:
+        traversal = Traversal(batches, dimension, scratch)
+        for size in sizes:
+            traversal.extend(size)
+            parts = (_tally(*part, size) for part in traversal.assignments())
+            tallies.append(reduce(_add_tallies, parts))
     result = _stack(tallies)
-    rows, gaps = (np.array(values)[result["center_rank"]] for values in zip(*picks))
+    ids, vectors, gaps = zip(*(traversal.picks[rank] for rank in result["center_rank"]))
     return result | {
-        "point_id": ids.take(rows),
-        "features": to_vectors(vectors[rows]),
+        "point_id": pa.array(ids, pa.int64()),
+        "features": to_vectors(np.array(vectors)),
         "pick_distance": np.where(result["center_rank"] > 0, gaps, math.nan),
     }
 
@@ -270,5 +272,13 @@ def _tally(assignment: Assignment, weights: np.ndarray, size: int) -> dict[str,
     }
 
 
+def _add_tallies(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return a | {
+        "weight": a["weight"] + b["weight"],
+        "max_error": np.maximum(a["max_error"], b["max_error"]),
+        "total_error": a["total_error"] + b["total_error"],
+    }
+
+
 def _stack(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

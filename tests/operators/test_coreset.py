@@ -68,6 +68,55 @@ def test_a_task_holds_its_shard_only_once():
     assert peak + max(held) - held[0] < 2 * 32 * n_points
 
 
+def random_batches(n_points: int):
+    random = np.random.default_rng(5)
+    for first in range(0, n_points, 10_000):
+        ids = np.arange(first, first + 10_000)
+        features = to_vectors(random.random((len(ids), 2)))
+        yield pa.record_batch({"point_id": ids, "features": features, "weight": ids % 2})
+
+
+def peak_bytes(function, *arguments) -> int:
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_a_task_does_not_grow_with_its_shard():
+    _traverse_group(random_batches(10_000), [5], 2)
+    small, large = (
+        peak_bytes(_traverse_group, random_batches(n_points), [5], 2)
+        for n_points in (250_000, 1_000_000)
+    )
+    assert large < 1.1 * small
+
+
+@pytest.mark.parametrize(("dimension", "extent"), [(2, 500), (2, 1), (7, 500)])
+def test_a_shard_in_parts_is_traversed_exactly(dimension, extent):
+    n_points, random = 200_001, np.random.default_rng(8)
+    vectors = clumps(8, n_points, dimension).clip(-extent, extent)
+    weights, missing = random.integers(0, 5, n_points), random.random(n_points) < 0.1
+    ids = pa.array(2**62 + random.integers(0, 1000, n_points), mask=missing)
+    table = pa.table({"point_id": ids, "features": to_vectors(vectors), "weight": weights})
+
+    picks = pa.table(_traverse_group(table.to_batches(9_999), [3, 14], dimension))
+
+    order = np.lexsort((ids.fill_null(0), missing))
+    ids, vectors, weights = ids.take(order), vectors[order], weights[order]
+    for size in (3, 14):
+        found = picks.filter(picks["size"].to_numpy() == size).to_pydict()
+        rows, totals = brute_force.reduce_to(vectors, size, weights)
+        owner, gaps = brute_force.nearest(vectors, vectors[rows])
+        assert found["point_id"] == ids.take(rows).to_pylist()
+        assert found["features"] == vectors[rows].tolist()
+        assert found["weight"] == list(totals)
+        assert found["max_error"] == [gaps[owner == rank].max() for rank in range(len(rows))]
+        assert found["total_error"] == pytest.approx(np.bincount(owner, gaps * weights), rel=1e-9)
+
+
 def test_points_are_ordered_by_id_across_batches():
     ids = [2**63 - 1, None, 3, -1, 3, None, 0]
     vectors = np.arange(14.0).reshape(7, 2)
