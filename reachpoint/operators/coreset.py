@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reachpoint.arguments import require_budgets, require_integer, require_some
 from reachpoint.kernels.arrays import points_by_id, to_matrix, to_vectors
-from reachpoint.kernels.parts import Scratch, Traversal
+from reachpoint.kernels.parts import Scratch, Traversal, in_parts
 from reachpoint.kernels.traversal import Assignment
 from reachpoint.operators.points import (
     assign_shards,
@@ -237,27 +237,45 @@ def _traverse_group(batches: Iterable[pa.RecordBatch], sizes: list[int], dimensi
 
 
 def _challenge_draft(block: pa.Table, draft: pa.Table, size: int, dimension: int) -> dict:
-    ids, vectors = points_by_id(block.to_batches(), dimension)[:2]
-    assignment = Assignment(vectors)
     picks = to_matrix(draft.sort_by("center_rank")["features"], dimension)
+    quota = draft["block"][0]["quota"].as_py()
+    # Of the earlier parts, only the points named at some step compete with the next part.
+    contenders = []
+    for part in in_parts(block.to_batches(), dimension):
+        ids, vectors, weights = points_by_id([*contenders, *part.to_batches()], dimension)
+        result = _farthest_by_step(vectors, picks, size, quota)
+        points = {"point_id": ids, "features": to_vectors(vectors), "weight": weights}
+        contenders = [pa.record_batch(points).take(np.unique(result["row"]))]
+    named = result["row"]
+    return result | {"point_id": ids.take(named), "features": to_vectors(vectors[named])}
+
+
+def _farthest_by_step(
+    vectors: np.ndarray, picks: np.ndarray, size: int, quota: int
+) -> dict[str, np.ndarray]:
+    assignment = Assignment(vectors)
     steps = []
     for step in range(min(size, len(picks) + 1)):
-        rows = assignment.farthest(draft["block"][0]["quota"].as_py())
+        rows = assignment.farthest(quota)
         gaps = assignment.distance[rows]
         steps.append({"step": np.full(len(rows), step), "row": rows, "distance": gaps})
         assignment.add(*picks[step : step + 1])
-    result = _stack(steps)
-    named = result["row"]
-    return result | {"point_id": ids.take(named), "features": to_vectors(vectors[named])}
+    return _stack(steps)
 
 
 def _tally_block(block: pa.Table, picks: pa.Table, sizes: list[int], dimension: int) -> dict:
-    assignment = Assignment(to_matrix(block["features"], dimension))
     vectors = to_matrix(picks.sort_by("center_rank")["features"], dimension)
-    weights = block["weight"].to_numpy()
-    return _stack(
-        [_tally(assignment.add(*vectors[assignment.size : size]), weights, size) for size in sizes]
-    )
+
+    def tally_part(part: pa.Table) -> dict[str, np.ndarray]:
+        assignment = Assignment(to_matrix(part["features"], dimension))
+        weights = part["weight"].to_numpy()
+        tallies = [
+            _tally(assignment.add(*vectors[assignment.size : size]), weights, size)
+            for size in sizes
+        ]
+        return _stack(tallies)
+
+    return reduce(_add_tallies, map(tally_part, in_parts(block.to_batches(), dimension)))
 
 
 def _tally(assignment: Assignment, weights: np.ndarray, size: int) -> dict[str, np.ndarray]:

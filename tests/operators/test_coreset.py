@@ -6,6 +6,8 @@ import pytest
 
 from reachpoint.kernels.arrays import points_by_id, to_vectors
 from reachpoint.operators.coreset import (
+    _challenge_draft,
+    _tally_block,
     _traverse_group,
     coreset_error,
     farthest_first,
@@ -117,6 +119,45 @@ def test_a_shard_in_parts_is_traversed_exactly(dimension, extent):
         assert found["total_error"] == pytest.approx(np.bincount(owner, gaps * weights), rel=1e-9)
 
 
+def draft_table(vectors: np.ndarray, quota: int) -> pa.Table:
+    ranks, blocks = range(len(vectors)), [{"quota": quota}] * len(vectors)
+    return pa.table({"block": blocks, "center_rank": ranks, "features": to_vectors(vectors)})
+
+
+@pytest.mark.parametrize(("visit", "size"), [(_challenge_draft, 5), (_tally_block, [5])])
+def test_a_block_is_visited_without_a_copy_of_it(visit, size):
+    draft = draft_table(np.random.default_rng(6).random((5, 2)), quota=20)
+    visit(pa.Table.from_batches(random_batches(10_000)), draft, size, 2)
+    blocks = (pa.Table.from_batches(random_batches(n_points)) for n_points in (250_000, 1_000_000))
+    small, large = (peak_bytes(visit, block.combine_chunks(), draft, size, 2) for block in blocks)
+    assert large < 1.1 * small
+
+
+def test_a_block_in_parts_names_its_farthest_points_and_tallies_all():
+    n_points, quota, random = 200_001, 20, np.random.default_rng(9)
+    vectors, weights = clumps(9, n_points).clip(-150, 150), random.integers(0, 5, n_points)
+    columns = {"point_id": range(n_points), "features": to_vectors(vectors), "weight": weights}
+    block, picks = pa.table(columns).take(random.permutation(n_points)), vectors[:6]
+
+    named = _challenge_draft(block, draft_table(picks, quota), 7, 2)
+    tally = _tally_block(block, draft_table(picks, quota), [2, 6], 2)
+
+    assert 0 in named["point_id"].to_numpy()[named["step"] == 0]
+    for step in range(1, 7):
+        gaps = brute_force.nearest(vectors, picks[:step])[1]
+        ids = named["point_id"].to_numpy()[named["step"] == step]
+        assert gaps.argmax() in ids and len(ids) <= quota + 1
+        assert np.array_equal(named["distance"][named["step"] == step], gaps[ids])
+        assert np.array_equal(np.sort(gaps[ids])[-quota:], np.sort(gaps)[-quota:])
+    for size in (2, 6):
+        owner, gaps = brute_force.nearest(vectors, picks[:size])
+        found = {name: values[tally["size"] == size].tolist() for name, values in tally.items()}
+        assert found["weight"] == np.bincount(owner, weights, size).tolist()
+        assert found["max_error"] == [gaps[owner == rank].max(initial=0) for rank in range(size)]
+        errors = np.bincount(owner, gaps * weights, size)
+        assert found["total_error"] == pytest.approx(errors, rel=1e-9)
+
+
 def test_points_are_ordered_by_id_across_batches():
     ids = [2**63 - 1, None, 3, -1, 3, None, 0]
     vectors = np.arange(14.0).reshape(7, 2)
