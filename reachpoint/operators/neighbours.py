nearest_site: shuffle most points only once

Symptom: With too many sites to broadcast, the query shuffled over five times what it read.
Evidence: Every point was shuffled to its tiles (19 MB) and again to merge their answers (37 MB), though few need more than one tile; 600,000 points, 60,000 sites, broadcast limit at a tenth in both runs so that the sites exceed it.
Fix: Send each point to its own tile as a narrow row and finish it there; only points with another tile within the distance found travel on and are merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 471 -> 456 s, shuffle 0.61 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1188 -> 782 s, shuffle 3.77 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 120 -> 86 MB; with hot keys, at 1 GB of input CPU 442 -> 486 s, shuffle 0.61 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -1,9 +1,9 @@
 """Exact nearest neighbours between two tables of any size, with no limit on the distance.
 
 A target table within the broadcast limit is indexed once and searched in place, without a shuffle.
-A larger one is cut into tiles of similar population, along the medians of a sample. The sample also
-bounds how far each point must look, so a point visits only the tiles within that reach: usually its
-own, and a few more for a stray.
+A larger one is cut into tiles of similar population, along the medians of a sample. Each point is
+shuffled once, to its own tile, and what it finds there bounds how far it must look. Only a point
+with another tile within that reach, one at a border or a stray, travels on and has answers merged.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reachpoint.arguments import require_integer
 from reachpoint.functions.evaluation import evaluate_once
 from reachpoint.functions.grid import bounding_box
-from reachpoint.functions.vectors import coordinates
+from reachpoint.functions.vectors import coordinates, location_keys, vector_from_keys
 from reachpoint.kernels.arrays import to_matrix, to_vectors
 from reachpoint.kernels.boxes import BoxTree
 from reachpoint.kernels.nearest import NeighbourIndex
@@ -36,7 +36,7 @@ from reachpoint.scale.sampling import hash_sample
 from reachpoint.scale.skew import split_hot_keys
 
 _NEIGHBOUR_COLUMNS = "nearest_id bigint, distances array<double>"
-# The more sampled targets a tile has, the fewer of its points must also visit a neighbouring one.
+# The more sampled targets a tile has, the more even the tiles and the shorter the reach of a stray.
 _SAMPLE_PER_TILE = 512
 # Tiles come out unequal. They aim at this fraction of what a task may hold or a partition gets.
 _TILES_PER_TASK = 4
@@ -87,9 +87,17 @@ def search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: in
     targets = materialize(distinct_locations(targets).select(copies.alias("point_id"), "features"))
     task_rows = TASK_VALUES.rows(points, dimension)
     tiles, sample = _plan_tiles(targets, k, dimension, task_rows)
-    tiled = _place_in_tiles(targets, tiles, dimension)
-    visits = _visits(points, tiles, NeighbourIndex(sample, k), dimension)
-    visits, tiled, keys = split_hot_keys(visits, tiled, ["tile"], task_rows)
+    tiled, sizes = _place_in_tiles(targets, tiles, dimension)
+
+    # Neutral names keep the caller's columns apart from those that the search adds.
+    names = [name if name == "features" else f"_{n}" for n, name in enumerate(points.columns)]
+    at_home = _search_own_tile(points.toDF(*names), tiled, tiles, sizes, k, dimension, task_rows)
+    settled = at_home.where("settled").select(*names, "nearest_id", "distances")
+    unsettled = at_home.where("NOT settled").select(
+        F.struct(*names).alias("point"), F.get("distances", k - 1).alias("reach")
+    )
+    visits = _visits(unsettled, tiles, NeighbourIndex(sample, k), dimension)
+    visits, tiled, keys = split_hot_keys(visits, _as_axes(tiled, dimension), ["tile"], task_rows)
 
     def search(visitors: pa.Table, block: pa.Table) -> dict:
         carried = {name: visitors[name].combine_chunks() for name in ("serial", "point")}
@@ -98,7 +106,7 @@ def search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: in
     columns = f"{visits.select('serial', 'point').schema.toDDL()}, {_NEIGHBOUR_COLUMNS}"
     closest = F.struct(F.col("distances")[0], "nearest_id")
     merged = (
-        map_cogroups(visits, tiled, keys, search, columns)
+        map_cogroups(visits, _as_vectors(tiled, dimension), keys, search, columns)
         .groupBy("serial")
         .agg(
             F.first("point").alias("point"),
@@ -106,7 +114,8 @@ def search_in_tiles(points: DataFrame, targets: DataFrame, k: int, dimension: in
             F.slice(F.sort_array(F.flatten(F.collect_list("distances"))), 1, k).alias("distances"),
         )
     )
-    return with_dimension(merged.select("point.*", "nearest_id", "distances"), dimension)
+    found = settled.union(merged.select("point.*", "nearest_id", "distances"))
+    return with_dimension(found.toDF(*points.columns, "nearest_id", "distances"), dimension)
 
 
 class _Targets:
@@ -134,25 +143,78 @@ def _plan_tiles(
     return BoxTree(sample, leaf_size=max(2, math.ceil(len(sample) / n_tiles))), sample
 
 
-def _place_in_tiles(targets: DataFrame, tiles: BoxTree, dimension: int) -> DataFrame:
-    """Add each target's `tile`, and shrink or widen the boxes of `tiles` to fit their targets."""
-    shared = Shared(targets.sparkSession, tiles)
+def _with_own_tile(points: DataFrame, tiles: BoxTree, dimension: int) -> DataFrame:
+    """Add the `tile` in whose part of the space each point lies."""
+    shared = Shared(points.sparkSession, tiles)
 
     @F.arrow_udf("bigint")
     def home(features: pa.Array) -> pa.Array:
         return pa.array(shared.value.home(to_matrix(features, dimension)))
 
-    tiled = materialize(targets.withColumn("tile", home("features")))
-    boxes = tiled.groupBy("tile").agg(*bounding_box(coordinates("features", dimension))).toArrow()
-    low, high = tiles.low.copy(), tiles.high.copy()
+    return points.withColumn("tile", home("features"))
+
+
+def _place_in_tiles(
+    targets: DataFrame, tiles: BoxTree, dimension: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The targets with their `tile`, and how many each tile has.
+
+    The boxes of `tiles` are shrunk or widened to fit their targets.
+    """
+    tiled = materialize(_with_own_tile(targets, tiles, dimension))
+    corners = bounding_box(coordinates("features", dimension))
+    boxes = tiled.groupBy("tile").agg(*corners, F.count("*").alias("size")).toArrow()
+    low, high, sizes = tiles.low.copy(), tiles.high.copy(), np.zeros(len(tiles.low), int)
     low[boxes["tile"].to_numpy()] = to_matrix(boxes["low"], dimension)
     high[boxes["tile"].to_numpy()] = to_matrix(boxes["high"], dimension)
+    sizes[boxes["tile"].to_numpy()] = boxes["size"].to_numpy()
     tiles.set_boxes(low, high)
-    return tiled
+    return tiled, sizes
+
+
+def _search_own_tile(
+    points: DataFrame,
+    tiled: DataFrame,
+    tiles: BoxTree,
+    sizes: np.ndarray,
+    k: int,
+    dimension: int,
+    task_rows: int,
+) -> DataFrame:
+    """Add each point's neighbours in its own tile; they are `settled` if no other tile is as near.
+
+    They are null in a tile with fewer than `k` targets, or with more than one task may hold.
+    """
+    shared, names = Shared(points.sparkSession, (tiles, sizes)), points.columns
+
+    def search(residents: pa.Table, block: pa.Table) -> dict:
+        tiles, sizes = shared.value
+        own_tile = residents["tile"][0].as_py()
+        carried = {name: residents[name].combine_chunks() for name in names}
+        if block.num_rows < max(k, sizes[own_tile]):
+            unknown, settled = pa.nulls(len(residents)), np.zeros(len(residents), bool)
+            return carried | {"nearest_id": unknown, "distances": unknown, "settled": settled}
+        found = _Targets(block, k, dimension).search(carried["features"])
+        reach, settled = to_matrix(found["distances"], k)[:, -1], np.ones(len(residents), bool)
+        for query, tile in tiles.within(to_matrix(carried["features"], dimension), reach):
+            settled[query[tile != own_tile]] = False
+        return carried | found | {"settled": settled}
+
+    # The serial lets equal rows of a crowded tile be dealt into different parts. It stays behind.
+    placed = _as_axes(_with_own_tile(points, tiles, dimension), dimension)
+    placed = materialize(placed.withColumn("serial", F.monotonically_increasing_id()))
+    *sides, keys = split_hot_keys(placed, _as_axes(tiled, dimension), ["tile"], task_rows)
+    if "right_part" in keys:
+        # A point must come out once, even where the targets of its tile are split.
+        sides = [side.where("right_part = 0") for side in sides]
+    residents, blocks = (_as_vectors(side.drop("serial"), dimension) for side in sides)
+    columns = f"{points.schema.toDDL()}, {_NEIGHBOUR_COLUMNS}, settled boolean"
+    found = map_cogroups(residents, blocks, keys, search, columns, left_outer=True).drop(*keys)
+    return _as_vectors(materialize(_as_axes(found, dimension)), dimension)
 
 
 def _visits(points: DataFrame, tiles: BoxTree, sample: NeighbourIndex, dimension: int) -> DataFrame:
-    """Each `point` with every `tile` that is no farther away than its k-th sampled target.
+    """Each `point` with every `tile` no farther away than its `reach` and its k-th sampled target.
 
     The visits of a point share a `serial`, which the checkpoint keeps from ever changing.
     """
@@ -162,10 +224,21 @@ def _visits(points: DataFrame, tiles: BoxTree, sample: NeighbourIndex, dimension
         tiles, sample = shared.value
         for batch in batches:
             queries = to_matrix(batch["point"].field("features"), dimension)
-            for query, tile in tiles.within(queries, sample.search(queries)[1][:, -1]):
+            reach = np.minimum(batch["reach"].fill_null(math.inf), sample.search(queries)[1][:, -1])
+            for query, tile in tiles.within(queries, reach):
                 yield batch.take(query).append_column("tile", pa.array(tile))
 
-    serial = F.monotonically_increasing_id().alias("serial")
-    numbered = points.select(serial, F.struct("*").alias("point"))
+    numbered = points.select(F.monotonically_increasing_id().alias("serial"), "point", "reach")
     schema = numbered.withColumn("tile", F.lit(0).cast("bigint")).schema
-    return materialize(numbered.mapInArrow(route, schema))
+    return materialize(numbered.mapInArrow(route, schema).drop("reach"))
+
+
+def _as_axes(points: DataFrame, dimension: int) -> DataFrame:
+    """`features` as plain columns, which are smaller than an array in a shuffle or checkpoint."""
+    return points.withColumns(location_keys("features", dimension)).drop("features")
+
+
+def _as_vectors(points: DataFrame, dimension: int) -> DataFrame:
+    """Put together the `features` that `_as_axes` took apart."""
+    axes = location_keys("features", dimension)
+    return points.withColumn("features", vector_from_keys(axes)).drop(*axes)

@@ -79,13 +79,21 @@ def map_small_table(rows: DataFrame, function: GroupFunction, columns: str) -> D
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], function: GroupFunction, columns: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: GroupFunction,
+    columns: str,
+    left_outer: bool = False,
 ) -> DataFrame:
-    """Like `map_groups` for the keys found on both sides, which keep their own partitioning."""
+    """Like `map_groups` for the keys found on both sides, which keep their own partitioning.
+
+    With `left_outer`, a key that only `left` has counts too, and meets an empty table.
+    """
     schema, with_keys = _keyed_output(left, keys, columns)
 
     def on_both(key: tuple, left_table: pa.Table, right_table: pa.Table) -> pa.Table:
-        matched = left_table.num_rows and right_table.num_rows
+        matched = left_table.num_rows and (right_table.num_rows or left_outer)
         return with_keys(key, function(left_table, right_table) if matched else None)
 
     # Fresh column identities let both sides descend from one table.

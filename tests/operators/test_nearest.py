@@ -3,6 +3,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from reachpoint.operators import neighbours
 from reachpoint.operators.assignment import assign_nearest, assign_to_layouts, assign_within_groups
 from reachpoint.operators.neighbours import isolated_points, nearest_neighbours
 from reachpoint.scale.limits import BROADCAST_VALUES, TASK_VALUES
@@ -34,6 +35,65 @@ def test_the_tiled_search_keeps_repeated_rows_and_all_their_columns(spark, confi
     ]
 
 
+@pytest.fixture
+def sent_to_tiles(monkeypatch) -> list:
+    """The points of each tiled search during a test, with the keys that they are grouped by."""
+    sent, search = [], neighbours.map_cogroups
+
+    def record(points, targets, keys, *arguments, **options):
+        sent.append((points, keys))
+        return search(points, targets, keys, *arguments, **options)
+
+    monkeypatch.setattr(neighbours, "map_cogroups", record)
+    return sent
+
+
+def test_only_points_near_a_border_travel_beyond_their_tile(spark, configure, sent_to_tiles):
+    configure(BROADCAST_VALUES.setting, 400)
+    vectors, centers = np.split(np.random.default_rng(3).uniform(0, 1000, (21_000, 2)), [1000])
+    assigned = assign_nearest(point_table(spark, vectors), center_table(spark, centers))
+    expected = zip(range(1000), *brute_force.nearest(vectors, centers))
+    assert sorted_rows(assigned.drop("features")) == list(expected)
+    assert sum(points.count() for points, _ in sent_to_tiles if "serial" in points.columns) < 300
+    assert sum(points.count() for points, _ in sent_to_tiles) < 1300
+
+
+def test_equal_rows_of_a_crowded_tile_are_spread_over_tasks(spark, configure, sent_to_tiles):
+    configure(BROADCAST_VALUES.setting, 100)
+    configure(TASK_VALUES.setting, 100)
+    points = point_table(spark, [7.25] * 1000, ids=[5] * 1000)
+    assigned = assign_nearest(points, center_table(spark, range(200)))
+    assert sorted_rows(assigned.drop("features")) == [(5, 7, 0.25)] * 1000
+    for points, keys in sent_to_tiles:
+        assert points.groupBy(*keys).count().where("count > 200").isEmpty()
+
+
+@pytest.mark.parametrize("dimension", [2, 20])
+def test_points_of_empty_and_overfull_tiles_come_out_once(spark, configure, dimension):
+    configure(BROADCAST_VALUES.setting, 16 * dimension)
+    configure(TASK_VALUES.setting, 10 * dimension)
+    # Most targets share the lowest first coordinate, so tiles that end at that value stay empty.
+    targets = [(0, y) for y in range(150)] + [(1000, y) for y in range(40)]
+    vectors = [(x, y / 2) for x in (-3, 0, 500, 2000) for y in range(-9, 320, 7)]
+    vectors, targets = (np.pad(side, [(0, 0), (0, dimension - 2)]) for side in (vectors, targets))
+    gaps = brute_force.distances(vectors.astype(float), targets.astype(float))
+    found = nearest_neighbours(point_table(spark, vectors), point_table(spark, targets), k=2)
+    expected = zip(range(len(vectors)), gaps.argmin(axis=1), np.sort(gaps)[:, :2].tolist())
+    assert sorted_rows(found.drop("features")) == list(expected)
+
+
+@pytest.mark.parametrize("n_rows", [0, 4])
+def test_the_tiled_search_treats_odd_rows_like_the_plan_for_few_centers(spark, configure, n_rows):
+    odd = {"point_id": [None, None, 7, 7], "tile": [np.nan, None, 1, 1], "serial": ["", None] * 2}
+    points = point_table(spark, [-1e300, 9.5, 4.5, 12], **odd).limit(n_rows)
+    centers = center_table(spark, [*range(20), 4, 9])
+    expected = assign_nearest(points, centers)
+    configure(BROADCAST_VALUES.setting, 8)
+    assigned = assign_nearest(points, centers)
+    assert assigned.dtypes == expected.dtypes
+    assert sorted_rows(assigned) == sorted_rows(expected)
+
+
 def test_having_no_centers_is_an_error(spark):
     with pytest.raises(ValueError, match="no centers"):
         assign_nearest(point_table(spark, [1]), center_table(spark, []))
