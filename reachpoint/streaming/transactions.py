@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,7 +154,17 @@ def _first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = pa.table(batch).group_by(list(keys), use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+            yield from _alike_together(distinct).to_batches()
 
     combinations = stream.select(*keys)
     return combinations.mapInArrow(without_repeats, combinations.schema).dropDuplicates()
+
+
+def _alike_together(rows: pa.Table) -> pa.Table:
+    """`rows` in an order that compresses well, since a shuffle writes them as they come.
+
+    Spark stores the lengths of a row's texts ahead of the texts, so those lead the order too.
+    """
+    lengths = [pc.binary_length(column) for column in rows.columns if column.type == pa.string()]
+    order = pa.table({str(n): column for n, column in enumerate(lengths + rows.columns)})
+    return rows.take(pc.sort_indices(order, [(name, "ascending") for name in order.column_names]))

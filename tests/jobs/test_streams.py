@@ -1,6 +1,9 @@
 """Streams give the batch answer, however the rows arrive and wherever the job is stopped."""
 
+from datetime import datetime
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -74,6 +77,72 @@ def test_a_restarted_stream_counts_every_row_once(
     assert run() == expected
 
 
+def shuffled_bytes(rows):
+    """The bytes written by all shuffles of a plan that runs without adaptive execution."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+    return total
+
+
+def test_mixed_purchases_shuffle_as_compactly_as_sorted_ones(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", False)
+    # Made-up purchases, few enough for one Arrow batch.
+    country, product, customer = np.random.default_rng(0).integers([20, 30, 500], size=(9000, 3)).T
+    mixed = pa.table(
+        {
+            "country": [f"Country {n}" for n in country],
+            "product_id": (product**3).astype(str),
+            "customer_id": customer,
+            "quantity": np.ones(9000, np.int32),
+        }
+    )
+    in_order = mixed.sort_by([(name, "ascending") for name in mixed.column_names])
+    pq.write_table(mixed, tmp_path / "mixed")
+    pq.write_table(in_order, tmp_path / "sorted")
+    job = CountryLeaders(spark, str(tmp_path / "out"), h=5)
+    from_mixed, from_sorted = (
+        shuffled_bytes(job.prepare(spark.read.parquet(str(tmp_path / name))))
+        for name in ("mixed", "sorted")
+    )
+    assert 0 < from_mixed <= 1.05 * from_sorted
+
+
+def test_null_empty_and_repeated_keys_across_batches(spark, tmp_path):
+    # Made-up sales whose texts differ only in length, case or a space.
+    noon = datetime(2024, 1, 5, 12)
+    sales = pa.table(
+        {
+            "country": ["N", "N", "N", "N", "N ", "", None, "N", "N", "N"],
+            "product_id": ["9", "9", "10", "", "a", "A", "9", None, "9", "9"],
+            "customer_id": [1, 1, 1, -1, 2, 2, 3, 4, None, 5],
+            "quantity": [1, 1, 1, 1, 1, 1, 1, 1, 1, None],
+            "invoice_ts": [None, noon, *[None] * 8],
+        }
+    )
+    stream = file_by_file(spark, tmp_path / "in", [sales[7:], sales[:1], sales])
+    leaders = CountryLeaders(spark, str(tmp_path / "leaders"), h=5).catch_up(stream)
+    assert sorted_rows(leaders) == [
+        ("", 1, "A", 1),
+        ("N", 1, "", 1),
+        ("N", 2, "10", 1),
+        ("N", 3, "9", 1),
+        ("N ", 1, "a", 1),
+    ]
+    popularity = LivePopularity(spark, str(tmp_path / "popularity")).catch_up(stream)
+    assert sorted_rows(popularity) == [
+        ("", 1, None),
+        ("10", 1, None),
+        ("9", 2, noon),
+        ("A", 1, None),
+        ("a", 1, None),
+    ]
+
+
 @pytest.mark.parametrize("arrival", ["shuffled", "spreading outward", "closing in"])
 def test_summary_error_does_not_build_up_over_batches(spark, tmp_path, stopped_at, arrival):
     vectors = clumps(4, 900, spread=3, extent=200)
