stream_product_popularity: look up each state key only once

Symptom: Keeping exact counts took 968 CPU seconds a GB, three quarters of it in the deduplication stage.
Evidence: A profile puts that time in native RocksDB calls. Each write was preceded by a second lookup that only feeds the row count in progress reports: 100 lookups for 50 new pairs.
Fix: Start streams with RocksDB's trackTotalNumberOfRows off unless the session sets it. Progress then shows numRowsTotal as 0; results are the same and existing checkpoints still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 776 s, shuffle 0.63 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4473 -> 3333 s, shuffle 3.85 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 791 -> 813 s, shuffle 0.52 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -14,6 +14,8 @@ _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# To report `numRowsTotal` as progress, RocksDB looks up every key once more before writing it.
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 class StreamJob(ABC):
@@ -53,7 +55,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         has_chosen = self.spark.conf.get(_STATE_STORE, None) is not None
-        with overridden(self.spark, {} if has_chosen else _STATE_ON_DISK):
+        counting = {_COUNT_STATE_ROWS: self.spark.conf.get(_COUNT_STATE_ROWS, "false")}
+        with overridden(self.spark, counting | ({} if has_chosen else _STATE_ON_DISK)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -182,6 +182,26 @@ def test_stream_state_is_kept_on_disk_in_any_session(spark, made_up_tables, tmp_
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_state_rows_are_looked_up_once_and_counted_only_on_request(spark, configure, tmp_path):
+    def state_after(customers):
+        # Made-up purchases of a single product.
+        sale = {"product_id": "9", "quantity": 1, "invoice_ts": datetime(2024, 1, 5)}
+        sales = pa.Table.from_pylist([sale | {"customer_id": n} for n in customers])
+        job = LivePopularity(spark, str(tmp_path / "out"))
+        query = job.start(file_by_file(spark, tmp_path / "in", [sales]))
+        query.awaitTermination()
+        assert job.result().first().popularity == customers.stop
+        return query.lastProgress.stateOperators
+
+    lookups = [state.customMetrics["rocksdbGetCount"] for state in state_after(range(50))]
+    assert sorted(lookups) == [1, 50]
+
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    assert spark.conf.get(setting, None) is None
+    configure(setting, "true")
+    assert sorted(state.numRowsTotal for state in state_after(range(40, 60))) == [1, 60]
+
+
 def test_centers_follow_a_cluster_that_appears_later(spark, tmp_path):
     places = [*range(30), *range(1000, 1030), -5000, *range(9000, 9030)]
     rows = point_table(spark, places).toArrow().sort_by("point_id")
